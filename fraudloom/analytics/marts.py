@@ -14,7 +14,7 @@ from fraudloom.storage import folders
 def enriched_transactions(evidence: Evidence) -> DataFrame:
     """Exactly one row per transaction, with its terminal, its owner and the state of the owner's documents."""
     located = with_city(evidence.transactions, evidence.terminals, "terminal_type")
-    owned = located.join(evidence.master.owners(), "card_num", "left")
+    owned = located.join(evidence.owners, "card_num", "left")
     return with_entry_count(owned, evidence.blacklist).select(
         "trans_id",
         day_of().alias("trans_day"),

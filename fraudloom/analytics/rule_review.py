@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from fraudloom.fraud import sequences
 from fraudloom.fraud.rules import Evidence, any_flag, flag, hits, judge, judge_all
 from fraudloom.fraud.settings import ALL_RULES, AMOUNT_PROBING, CITY_HOP, PASSPORT, SEQUENCE_RULES
-from fraudloom.functions.banking import full_name, holds, succeeded, total_amount
+from fraudloom.functions.banking import holds, succeeded, total_amount
 from fraudloom.functions.times import day_of
+from fraudloom.sources.master import MasterData
 
 FLAGS = [flag(rule) for rule in ALL_RULES]
 
@@ -53,10 +54,10 @@ def overlap(evidence: Evidence) -> DataFrame:
 def client_ranking(evidence: Evidence, size: int = 100) -> DataFrame:
     """The `size` clients on whom the most rules fire, most often."""
     worst_first = [F.desc("rule_count"), F.desc("hit_count"), F.asc("client_id")]
-    cases = (
+    return (
         judge(evidence)
         .where(any_flag())
-        .groupBy("client_id")
+        .groupBy("client_id", "fio", "phone")
         .agg(
             sum(F.bool_or(name).cast("long") for name in FLAGS).alias("rule_count"),
             F.sum(_hit_count()).alias("hit_count"),
@@ -66,9 +67,7 @@ def client_ranking(evidence: Evidence, size: int = 100) -> DataFrame:
         .orderBy(*worst_first)
         .limit(size)
         .withColumn("case_rank", F.row_number().over(Window.orderBy(*worst_first)))
-    )
-    return cases.join(evidence.master.clients.withColumn("fio", full_name()), "client_id").select(
-        "client_id", "case_rank", "fio", "phone", "rule_count", "hit_count", "first_hit_at", "last_hit_at"
+        .select("client_id", "case_rank", "fio", "phone", "rule_count", "hit_count", "first_hit_at", "last_hit_at")
     )
 
 
@@ -133,7 +132,7 @@ def threshold_backtest(
     # Whatever any setting flags, the loosest setting of its rule flags too.
     loosest = trials[CITY_HOP, 0, max(hop_minutes)] | trials[AMOUNT_PROBING, min(probing_rejections), max(probing_minutes)]
     per_client = (
-        order.join(neighbours.where(loosest), evidence.master.owners())
+        order.join(neighbours.where(loosest), evidence.owners)
         .groupBy("client_id")
         .agg(*(F.count_if(fires).alias(f"trial_{number}") for number, fires in enumerate(trials.values())))
     )
@@ -168,7 +167,7 @@ def hits_changed(before: Evidence, added: DataFrame, terminals: DataFrame, black
     )
 
 
-def blind_spots(evidence: Evidence) -> DataFrame:
+def blind_spots(transactions: DataFrame, terminals: DataFrame, master: MasterData) -> DataFrame:
     """Per day, the transactions by the first thing that keeps the rules from judging them fully."""
     reason = (
         F.when(F.col("trans_date").isNull(), "no_time")
@@ -181,8 +180,8 @@ def blind_spots(evidence: Evidence) -> DataFrame:
         .otherwise("covered")
     )
     return (
-        sequences.with_city(evidence.transactions, evidence.terminals, "terminal_id")
-        .join(evidence.master.card_links(), "card_num", "left")
+        sequences.with_city(transactions, terminals, "terminal_id")
+        .join(master.card_links(), "card_num", "left")
         .groupBy(day_of().alias("trans_day"), reason.alias("reason"))
         .agg(F.count("*").alias("trans_count"), total_amount().alias("amt_total"))
     )

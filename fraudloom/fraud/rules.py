@@ -22,7 +22,6 @@ from fraudloom.fraud.settings import (
     RuleSettings,
 )
 from fraudloom.functions.times import moment
-from fraudloom.sources.master import MasterData
 
 
 class Tables(Protocol):
@@ -34,16 +33,16 @@ class Tables(Protocol):
 
 @dataclass(frozen=True)
 class Evidence:
-    """Everything that the rules look at."""
+    """Everything that the rules look at. `owners` are the rows of `MasterData.owners`."""
 
     transactions: DataFrame
     terminals: DataFrame
     blacklist: DataFrame
-    master: MasterData
+    owners: DataFrame
 
     @classmethod
-    def of(cls, tables: Tables, master: MasterData) -> "Evidence":
-        return cls(tables.read("fact_transactions"), tables.read("dim_terminals"), tables.read("fact_blacklist"), master)
+    def of(cls, tables: Tables, owners: DataFrame) -> "Evidence":
+        return cls(*map(tables.read, ["fact_transactions", "dim_terminals", "fact_blacklist"]), owners)
 
     def known_before(self, time: datetime) -> "Evidence":
         """Only the transactions and blacklist entries that were loaded before `time`."""
@@ -69,7 +68,7 @@ def judge(
     No rule fires without an owner. The transactions are shuffled by card once: the two sequence rules share the
     sort, and the owners are brought to the slices in which the transactions already lie.
     """
-    rows, owners = sequences.timed(evidence.transactions), evidence.master.owners()
+    rows, owners = sequences.timed(evidence.transactions), evidence.owners
     if PASSPORT in rules:
         owners = documents.with_first_block(owners, evidence.blacklist)
     if set(SEQUENCE_RULES).isdisjoint(rules):

@@ -21,7 +21,7 @@ from fraudloom.storage.warehouse import Warehouse
 def new_facts(batch: FeedBatch, stored: DataFrame, run_dt: datetime) -> DataFrame:
     """The rows that an insert-only table gains from the batch, stamped with the run time."""
     fresh = rows_to_insert(batch.staged(), stored, batch.feed.keys)
-    return fresh.select(*batch.feed.columns, moment(run_dt).alias("load_dt"))
+    return fresh.withColumn("load_dt", moment(run_dt)).select(stored.columns)
 
 
 def after_load(batch: FeedBatch, stored: DataFrame, run_dt: datetime) -> DataFrame:
@@ -32,26 +32,29 @@ def after_load(batch: FeedBatch, stored: DataFrame, run_dt: datetime) -> DataFra
     return overwrite_dimension(stored, batch.staged(), feed.keys, feed.attributes, run_dt)
 
 
-def store(warehouse: Warehouse, batch: FeedBatch, run_dt: datetime) -> None:
+def store(warehouse: Warehouse, batch: FeedBatch, run_dt: datetime, label: str | None = None) -> None:
     """Append a batch's new facts, or swap in the dimension that it leaves."""
     target = warehouse.table(batch.feed.target_table)
     if batch.feed.insert_only:
-        target.append(new_facts(batch, target.read(), run_dt))
+        target.append(new_facts(batch, target.read(), run_dt), label)
     else:
-        target.replace(after_load(batch, target.read(), run_dt))
+        target.replace(after_load(batch, target.read(), run_dt), label)
+
+
+def misdated(files: DataFrame) -> DataFrame:
+    """The files whose name has an impossible date, as rejects."""
+    reason, record = F.col("status").alias("reason"), F.lit(None).cast("string").alias("record")
+    return files.where(F.col("status") == manifest.BAD_DATE).select("file_id", reason, record)
 
 
 def quarantine(warehouse: Warehouse, files: DataFrame, rejects: Sequence[DataFrame], run_dt: datetime) -> None:
-    """Store rejected lines, and the files whose name has an impossible date, each with its reason.
+    """Store rejected lines and misdated files, each with its reason.
 
     A file's rejects are stored once, so a restart doesn't double them.
     """
-    misdated = files.where(F.col("status") == manifest.BAD_DATE).select(
-        "file_id", F.col("status").alias("reason"), F.lit(None).cast("string").alias("record")
-    )
     table = warehouse.table("quarantine")
     unseen = files.join(table.read().select("file_id").distinct(), "file_id", "left_anti")
-    everything = reduce(DataFrame.unionByName, rejects, misdated)
+    everything = reduce(DataFrame.unionByName, rejects, misdated(files))
     table.append(everything.join(unseen, "file_id").withColumn("run_dt", moment(run_dt)))
 
 

@@ -23,7 +23,7 @@ def append_report(
     can each flag an old transaction. `known_before` leaves out what was loaded from that time on. A report with a
     `label` is written at most once.
     """
-    evidence = Evidence.of(warehouse, MasterData.from_namespace(warehouse.spark, master_namespace))
+    evidence = Evidence.of(warehouse, MasterData.from_namespace(warehouse.spark, master_namespace).owners())
     if known_before:
         evidence = evidence.known_before(known_before)
     report = warehouse.table("rep_fraud")

@@ -21,7 +21,7 @@ def city_hop_any_in_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_city_hop(spark: SparkSession, data_dir: str) -> DataFrame:
     """City hops across all of a client's cards."""
     data = Dataset(spark, data_dir)
-    return card_activity.client_city_hops(data.transactions, data.terminals, data.master.owners())
+    return card_activity.client_city_hops(data.transactions, data.terminals, data.owners)
 
 
 def decline_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,8 @@ def rule_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the transactions that the rules cannot fully judge, by what is missing."""
-    return rule_review.blind_spots(Dataset(spark, data_dir).evidence)
+    data = Dataset(spark, data_dir)
+    return rule_review.blind_spots(data.transactions, data.terminals, data.master)
 
 
 def hits_changed_by_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,7 +100,7 @@ def _central_job(data: Dataset) -> NightlyJob:
 def _load(data: Dataset, feed: Feed) -> DataFrame:
     job = NightlyJob(data.central_inbox, data.warehouse(), run_dt=RUN_DT, feeds=[feed])
     job.load()
-    return job.warehouse.read(feed.target_table)
+    return job.warehouse.read(feed.target_table).drop("file_id")
 
 
 def _table_sizes(warehouse: Warehouse, names: list[str]) -> DataFrame:

@@ -33,7 +33,7 @@ def city_hop_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """City hops among stored and pending transactions, by the city that each terminal had on the day."""
     data = Dataset(spark, data_dir)
     added = pin(loading.new_facts(data.batch(TRANSACTIONS), data.transactions, RUN_DT))
-    return card_activity.city_hops_as_of(data.transactions.unionByName(added), _versions(data), data.master.owners())
+    return card_activity.city_hops_as_of(data.transactions.unionByName(added), _versions(data), data.owners)
 
 
 def _versions(data: Dataset) -> DataFrame:

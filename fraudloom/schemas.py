@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
+    DoubleType,
     LongType,
     StringType,
     StructField,
@@ -20,6 +21,7 @@ TEXT = StringType()
 TIME = TimestampNTZType()
 DAY = DateType()
 LONG = LongType()
+NUMBER = DoubleType()
 FLAG = BooleanType()
 BYTES = BinaryType()
 MONEY = DecimalType(18, 2)
@@ -40,12 +42,13 @@ BLACKLIST_ENTRY = schema(passport_num=TEXT, entry_dt=DAY)
 FRAUD_EVENT = schema(event_dt=TIME, passport=TEXT, fio=TEXT, phone=TEXT, event_type=TEXT)
 FEED_FILE = schema(file_id=LONG, file_name=TEXT, delivered_at=TIME)
 
+# In the facts, `file_id` is the file that brought the row. It is null for history that an earlier system loaded.
 WAREHOUSE_TABLES = {
     "stg_transactions": schema(TRANSACTION, file_id=LONG),
     "stg_terminals": schema(TERMINAL, file_id=LONG),
     "stg_passport_blacklist": schema(BLACKLIST_ENTRY, file_id=LONG),
-    "fact_transactions": schema(TRANSACTION, load_dt=TIME),
-    "fact_blacklist": schema(BLACKLIST_ENTRY, load_dt=TIME),
+    "fact_transactions": schema(TRANSACTION, load_dt=TIME, file_id=LONG),
+    "fact_blacklist": schema(BLACKLIST_ENTRY, load_dt=TIME, file_id=LONG),
     "dim_terminals": schema(TERMINAL, create_dt=TIME, update_dt=TIME),
     "rep_fraud": schema(FRAUD_EVENT, report_dt=TIME),
     "meta_load": schema(entity_name=TEXT, last_processed_dt=TIME),
@@ -55,8 +58,8 @@ WAREHOUSE_TABLES = {
 }
 
 INPUT_TABLES = {
-    "fact_transactions": WAREHOUSE_TABLES["fact_transactions"],
-    "fact_blacklist": WAREHOUSE_TABLES["fact_blacklist"],
+    "fact_transactions": schema(TRANSACTION, load_dt=TIME),
+    "fact_blacklist": schema(BLACKLIST_ENTRY, load_dt=TIME),
     "dim_terminals": WAREHOUSE_TABLES["dim_terminals"],
     "bank_clients": schema(
         client_id=TEXT,

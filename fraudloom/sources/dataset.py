@@ -58,13 +58,17 @@ class Dataset:
     def master(self) -> MasterData:
         return MasterData(*(self.read(f"bank_{name}") for name in MASTER_TABLES))
 
+    @property
+    def owners(self) -> DataFrame:
+        return self.master.owners()
+
     @property
     def central_inbox(self) -> TableInbox:
         return TableInbox(self.read("feed_files"), {kind: self.read(name) for kind, name in FEED_TABLES.items()})
 
     @property
     def evidence(self) -> Evidence:
-        return Evidence.of(self, self.master)
+        return Evidence.of(self, self.owners)
 
     @cached_property
     def manifest(self) -> DataFrame:

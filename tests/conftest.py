@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from fraudloom.operators.ordering import MIN_SLICE_ROWS_SETTING
-from fraudloom.session import build_session
-from tests.helpers import settings
+from fraudloom.session import build_session, overridden
 
 
 @pytest.fixture(scope="session")
@@ -34,5 +33,5 @@ def data_root() -> Path:
 @pytest.fixture
 def small_slices(spark):
     """Cut sequences as on a table a million times larger."""
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: "1"}):
+    with overridden(spark, {MIN_SLICE_ROWS_SETTING: "1"}):
         yield
