@@ -13,7 +13,8 @@ from fraudloom.functions.banking import holds, rejected, succeeded
 from fraudloom.functions.times import elapsed_within
 from fraudloom.operators.medians import with_median_and_deviation
 from fraudloom.operators.ordering import SlicedOrder, previous
-from fraudloom.operators.trailing import Trailing, with_trailing_sums
+from fraudloom.operators.skew import lookup
+from fraudloom.operators.trailing import Trailing, trailing_sums
 from fraudloom.schemas import MONEY, MONEY_TOTAL
 
 HOP_LIMIT = DEFAULT_SETTINGS.hop_limit
@@ -57,10 +58,12 @@ def client_city_hops(
     """City hops in the merged timeline of all of a client's cards."""
 
     def owned(rows: DataFrame) -> DataFrame:
-        return timed(rows).join(owners.select("card_num", "client_id"), "card_num")
+        return timed(rows).join(owners, "card_num")
 
-    order = SlicedOrder.fit(transactions, ["client_id"], TIME_ORDER, prepare=owned)
-    hops = city_hops(with_city(owned(transactions), terminals), order, limit, "card_num")
+    owners = owners.select("card_num", "client_id")
+    order = SlicedOrder.fit(transactions, ["client_id"], TIME_ORDER, prepare=owned, reach=1)
+    located = lookup(with_city(timed(transactions), terminals), owners, "card_num", "inner", drawn_from=transactions)
+    hops = city_hops(located, order, limit, "card_num")
     same_card = (F.col("card_num") == F.col("prev_card_num")).alias("same_card")
     return hops.select("trans_id", "client_id", "trans_date", "city", "prev_trans_id", "prev_city", same_card)
 
@@ -70,14 +73,18 @@ def recent_other_cities(transactions: DataFrame, terminals: DataFrame, limit: ti
 
     That use is the row just before the card's latest change of city, so no pairs of rows are compared.
     """
-    order, shown = card_order(transactions), [*TIME_ORDER, "city"]
-    located = with_city(timed(transactions), terminals).where(F.col("city").isNotNull())
+
+    def located(rows: DataFrame) -> DataFrame:
+        return with_city(timed(rows), terminals).where(F.col("city").isNotNull())
+
+    order = SlicedOrder.fit(transactions, ["card_num"], TIME_ORDER, prepare=located, reach=1)
+    shown = [*TIME_ORDER, "city"]
     left_behind = F.when(
         F.col("city") != F.col(previous("city")),
         F.struct(*(F.col(previous(name)).alias(f"other_{name}") for name in shown)),
     )
     return (
-        order.with_running(order.with_previous(located, shown), maxima={"other": left_behind})
+        order.with_running(order.with_previous(located(transactions), shown), maxima={"other": left_behind})
         .select("*", "other.*")
         .where(elapsed_within("other_trans_date", "trans_date", limit))
         .select("trans_id", "card_num", "trans_date", "city", "other_trans_id", "other_trans_date", "other_city")
@@ -127,7 +134,7 @@ def velocity(transactions: DataFrame) -> DataFrame:
         "rejects_20m": Trailing(rejected().cast("int"), timedelta(minutes=20)),
     }
     return (
-        with_trailing_sums(timed(transactions), card_order(transactions), sums)
+        trailing_sums(timed(transactions), card_order(transactions), sums)
         .select("trans_id", "card_num", *sums)
         .withColumns({name: F.col(name).cast(MONEY_TOTAL) for name in ("amt_1h", "amt_24h")})
     )

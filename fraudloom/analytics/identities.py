@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fraudloom.graph.components import connected_components
 from fraudloom.graph.nodes import node, node_id, node_type
 from fraudloom.graph.paths import nearest_sources
+from fraudloom.operators.skew import lookup
 
 
 def clusters(clients: DataFrame) -> DataFrame:
@@ -17,7 +18,8 @@ def clusters(clients: DataFrame) -> DataFrame:
     stars = _shared_values(clients).where(F.col("client_id") != F.col("first_holder"))
     members = connected_components(stars.select("client_id", "first_holder").toDF("node", "neighbour"))
     groups = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    return clients.join(members.join(groups, "component"), F.col("client_id") == F.col("node"), "left").select(
+    described = lookup(members, groups, "component", spread_by="node")
+    return clients.join(described, F.col("client_id") == F.col("node"), "left").select(
         "client_id",
         F.coalesce("cluster_id", "client_id").alias("cluster_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
@@ -41,4 +43,4 @@ def _shared_values(clients: DataFrame) -> DataFrame:
     values = (F.when(F.col(name) != "", node(name, name)) for name in ("passport_num", "phone"))
     held = clients.select("client_id", F.explode(F.array(*values)).alias("value")).dropna()
     holders = held.groupBy("value").agg(F.min("client_id").alias("first_holder"), F.count("*").alias("holders"))
-    return held.join(holders.where(F.col("holders") > 1), "value")
+    return lookup(held, holders.where(F.col("holders") > 1), "value", "inner", spread_by="client_id")

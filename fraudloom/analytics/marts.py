@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom.fraud.documents import has_ended_contract, with_entry_count
+from fraudloom.fraud.documents import entries_in_effect, has_ended_contract, with_blacklisting
 from fraudloom.fraud.rules import Evidence
 from fraudloom.fraud.sequences import with_city
 from fraudloom.functions.banking import rejected, succeeded, total_amount
 from fraudloom.functions.times import day_of, expired
+from fraudloom.operators.skew import lookup
 from fraudloom.storage import folders
 
+_DIMENSIONS = ("trans_day", "city", "oper_type")
+
 
 def enriched_transactions(evidence: Evidence) -> DataFrame:
     """Exactly one row per transaction, with its terminal, its owner and the state of the owner's documents."""
     located = with_city(evidence.transactions, evidence.terminals, "terminal_type")
-    owned = located.join(evidence.owners, "card_num", "left")
-    return with_entry_count(owned, evidence.blacklist).select(
+    owners = with_blacklisting(evidence.owners, evidence.blacklist)
+    return lookup(located, owners, "card_num", drawn_from=evidence.transactions).select(
         "trans_id",
         day_of().alias("trans_day"),
         "card_num",
@@ -26,8 +29,8 @@ def enriched_transactions(evidence: Evidence) -> DataFrame:
         "account_num",
         "client_id",
         expired("passport_valid_to", day_of()).alias("passport_expired"),
-        has_ended_contract().alias("contract_expired"),
-        "blacklist_entries",
+        has_ended_contract(day_of()).alias("contract_expired"),
+        entries_in_effect().cast("long").alias("blacklist_entries"),
     )
 
 
@@ -49,18 +52,43 @@ def turnover_cube(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
 
     `total_level` adds 4, 2 and 1 for the day, the city and the type when they are totalled over.
     """
+    rows, measures = with_city(transactions, terminals), ["trans_count", "reject_count", "success_amt"]
+    totals = (
+        rows.groupBy(day_of().alias("trans_day"), "city", "oper_type")
+        .agg(F.count("*"), F.count_if(rejected()), total_amount(succeeded()))
+        .toDF(*_DIMENSIONS, *measures)
+        .cube(*_DIMENSIONS)
+        .agg(F.grouping_id().cast("int").alias("total_level"), *(F.sum(name).alias(name) for name in measures))
+    )
     return (
-        with_city(transactions, terminals)
-        .withColumn("trans_day", day_of())
-        .cube("trans_day", "city", "oper_type")
-        .agg(
-            F.grouping_id().cast("int").alias("total_level"),
-            F.count("*").alias("trans_count"),
-            F.count_if(rejected()).alias("reject_count"),
-            total_amount(succeeded()).alias("success_amt"),
-            F.count_distinct("card_num").alias("card_count"),
-        )
-        .select(
-            "total_level", "trans_day", "city", "oper_type", "trans_count", "reject_count", "success_amt", "card_count"
-        )
+        totals.unionByName(_cards_in_cells(rows), allowMissingColumns=True)
+        .groupBy("total_level", *_DIMENSIONS)
+        .agg(*(F.max(name).alias(name) for name in measures), F.count("card_num").alias("card_count"))
+    )
+
+
+def _cards_in_cells(rows: DataFrame) -> DataFrame:
+    """One row per card and cube cell that it occurs in.
+
+    A distinct count inside a cube would shuffle every transaction eight times. Here a card's days are first folded
+    into bit masks of 64 days, so the transactions are shuffled once and only the masks are rolled up.
+    """
+    day = F.unix_date(day_of())
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.coalesce(day, F.lit(0)))
+    masks = (
+        rows.where(F.col("card_num").isNotNull())
+        .groupBy("card_num", F.shiftright(day, 6).alias("block"), "city", "oper_type")
+        .agg(F.bit_or(bit).alias("days"))
+    )
+    subsets = [["card_num", "block", *subset] for subset in ([], ["city"], ["oper_type"], ["city", "oper_type"])]
+    rolled_up = masks.groupingSets(subsets, *subsets[-1]).agg(
+        F.grouping_id().cast("int").alias("total_level"), F.bit_or("days").alias("days")
+    )
+    by_day = (
+        rolled_up.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.getbit("days", "bit") == 1)
+        .withColumn("trans_day", F.date_from_unix_date(F.col("block") * 64 + F.col("bit")))
+        .select("total_level", *_DIMENSIONS, "card_num")
     )
+    all_days = rolled_up.select((F.col("total_level") + 4).alias("total_level"), "city", "oper_type", "card_num")
+    return by_day.unionByName(all_days.distinct(), allowMissingColumns=True)

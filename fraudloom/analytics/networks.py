@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom.fraud.sequences import timed
-from fraudloom.functions.banking import holds
 from fraudloom.functions.times import elapsed_within
 from fraudloom.graph.communities import communities
 from fraudloom.graph.components import connected_components
 from fraudloom.graph.cores import k_core
-from fraudloom.graph.edges import both_ways
+from fraudloom.graph.edges import attach, both_ways
 from fraudloom.graph.nodes import node, node_id, node_type
 from fraudloom.graph.ranking import personalised_pagerank
 from fraudloom.operators.similarity import similar_sets
+from fraudloom.operators.skew import lookup
+from fraudloom.storage.scratch import pin
 
 CARD = "card"
 TERMINAL = "terminal"
@@ -40,11 +41,9 @@ def compromise_points(
     victims = confirmed_fraud(uses, verdicts).groupBy("card_num").agg(F.min("trans_date").alias("defrauded_at"))
     exposed = (F.col("trans_date") < F.col("defrauded_at")) & elapsed_within("trans_date", "defrauded_at", lookback)
     return (
-        uses.where(F.col("terminal").isNotNull())
-        .join(victims, "card_num", "left")
-        .select("terminal", F.struct("card_num").alias("card"), holds(exposed).alias("exposed"))
-        .groupBy("terminal", "card")
-        .agg(F.bool_or("exposed").alias("exposed"))
+        lookup(uses.where(F.col("terminal").isNotNull()), victims, "card_num", drawn_from=transactions)
+        .groupBy("terminal", "card_num")
+        .agg(F.bool_or(exposed).alias("exposed"))
         .groupBy("terminal")
         .agg(F.count_if("exposed").alias("victim_count"), F.count("*").alias("card_count"))
         .where(F.col("victim_count") >= least_victims)
@@ -71,16 +70,12 @@ def card_communities(transactions: DataFrame) -> DataFrame:
 
     A tie weighs the logarithm of its visits: regular custom counts for more, but a pooled card doesn't dominate.
     """
-    ties = visits(transactions).groupBy("node", "neighbour").count()
+    ties = pin(visits(transactions).groupBy("node", "neighbour").count())
     members = communities(ties.withColumn("weight", F.length(F.bin("count"))))
     inside = F.sum(F.when(F.col("community") == F.col("other"), F.col("count")).otherwise(0)) / F.sum("count")
-    loyalty = (
-        both_ways(ties)
-        .join(members, "node")
-        .join(members.toDF("neighbour", "other"), "neighbour")
-        .groupBy("node", "community")
-        .agg(inside.alias("inside_share"))
-    )
+    links = both_ways(ties)
+    placed = attach(attach(links, members, "node"), members.toDF("neighbour", "other"), "neighbour", like=links)
+    loyalty = placed.groupBy("node", "community").agg(inside.alias("inside_share"))
     return _described(loyalty, "community", "community", "inside_share")
 
 
@@ -92,11 +87,11 @@ def similar_cards(transactions: DataFrame, threshold: Fraction = Fraction(3, 5),
 
 def _described(members: DataFrame, group: str, title: str, measure: str) -> DataFrame:
     """Give each member its group's least card as an id, and the group's numbers of cards and terminals."""
-    is_card = node_type() == CARD
+    members, is_card = pin(members), node_type() == CARD
     groups = members.groupBy(group).agg(
         F.coalesce(F.min(F.when(is_card, node_id())), F.min("node")).alias(f"{title}_id"),
         F.count_if(is_card).alias(f"{title}_cards"),
         F.count_if(~is_card).alias(f"{title}_terminals"),
     )
     named = node_type().alias("node_type"), node_id().alias("node_id")
-    return members.join(groups, group).select(*named, *groups.columns[1:], measure)
+    return lookup(members, groups, group, spread_by="node").select(*named, *groups.columns[1:], measure)

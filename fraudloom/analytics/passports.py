@@ -5,15 +5,16 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom.fraud.documents import with_first_block
+from fraudloom.fraud.documents import with_blacklisting
 from fraudloom.functions.banking import passport_digits, succeeded, total_amount
 from fraudloom.functions.times import day_of
+from fraudloom.operators.skew import lookup
 from fraudloom.sources.master import MasterData
 
 
 def near_matches(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Clients and blacklist entries whose passports have the same digits but are written differently."""
-    holders = with_first_block(clients, blacklist).select(
+    holders = with_blacklisting(clients, blacklist, spread_by="client_id").select(
         "client_id",
         passport_digits().alias("digits"),
         F.col("passport_num").alias("client_passport"),
@@ -23,19 +24,19 @@ def near_matches(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
         passport_digits().alias("digits"), F.col("passport_num").alias("listed_passport"), "entry_dt"
     )
     return (
-        holders.join(entries, "digits")
+        lookup(holders, entries, "digits", "inner", spread_by="client_id")
         .where((F.col("digits") != "") & (F.col("client_passport") != F.col("listed_passport")))
         .select("client_id", "listed_passport", "entry_dt", "client_passport", "also_listed_exactly")
     )
 
 
-def backdated_exposure(transactions: DataFrame, blacklist: DataFrame, master: MasterData) -> DataFrame:
+def backdated_exposure(transactions: DataFrame, blacklist: DataFrame, owners: DataFrame) -> DataFrame:
     """Per blacklist entry, what its holders' cards spent from the entry's day until the warehouse learned of it."""
-    blocked_cards = master.owners().join(blacklist.withColumnRenamed("load_dt", "learned_at"), "passport_num")
     delay = F.datediff(day_of("learned_at"), "entry_dt")
+    late_entries = blacklist.select("passport_num", "entry_dt", F.col("load_dt").alias("learned_at")).where(delay >= 0)
+    blocked_cards = lookup(owners, late_entries, "passport_num", "inner", spread_by="card_num")
     return (
-        transactions.where(succeeded())
-        .join(blocked_cards.where(delay >= 0), "card_num")
+        lookup(transactions.where(succeeded()), blocked_cards, "card_num", "inner", drawn_from=transactions)
         .where((F.col("entry_dt") <= day_of()) & (F.col("trans_date") < F.col("learned_at")))
         .groupBy("passport_num", "entry_dt", delay.alias("delay_days"))
         .agg(
@@ -64,19 +65,19 @@ def shared_passports(master: MasterData, blacklist: DataFrame) -> DataFrame:
             F.coalesce(F.sum("cards"), F.lit(0)).alias("card_count"),
         )
     )
-    return with_first_block(holders.where(F.col("client_count") > 1), blacklist)
+    first_entries = blacklist.groupBy("passport_num").agg(F.min("entry_dt").alias("blacklisted_from"))
+    return holders.where(F.col("client_count") > 1).join(first_entries, "passport_num", "left")
 
 
 def expiring_documents(
-    transactions: DataFrame, master: MasterData, as_of: date, notice_days: int = 30, active_days: int = 30
+    transactions: DataFrame, owners: DataFrame, as_of: date, notice_days: int = 30, active_days: int = 30
 ) -> DataFrame:
     """Cards used in the `active_days` before `as_of` whose passport or contract ends within `notice_days` of it."""
     documents = F.stack(
         F.lit(2), F.lit("passport"), "passport_valid_to", F.lit("contract"), "account_valid_to"
     ).alias("document_type", "valid_to")
     ending = (
-        master.owners()
-        .select("card_num", "client_id", "phone", documents)
+        owners.select("card_num", "client_id", "phone", documents)
         .withColumn("days_left", F.datediff("valid_to", F.lit(as_of)))
         .where(F.col("days_left").between(0, notice_days))
     )

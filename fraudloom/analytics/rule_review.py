@@ -13,6 +13,7 @@ from fraudloom.fraud.rules import Evidence, any_flag, flag, hits, judge, judge_a
 from fraudloom.fraud.settings import ALL_RULES, AMOUNT_PROBING, CITY_HOP, PASSPORT, SEQUENCE_RULES
 from fraudloom.functions.banking import holds, succeeded, total_amount
 from fraudloom.functions.times import day_of
+from fraudloom.operators.skew import lookup
 from fraudloom.sources.master import MasterData
 
 FLAGS = [flag(rule) for rule in ALL_RULES]
@@ -21,8 +22,8 @@ FLAGS = [flag(rule) for rule in ALL_RULES]
 def daily_summary(evidence: Evidence) -> DataFrame:
     """Hits, transactions, clients and money by day and rule, with subtotals in which a transaction counts once."""
     # Each transaction enters once per rule that fired and once for all rules, so only clients need a distinct count.
-    entries = [F.struct(F.lit(rule).alias("rule_name"), F.col(flag(rule)).cast("int").alias("hits")) for rule in ALL_RULES]
-    entries.append(F.struct(F.lit(None).cast("string").alias("rule_name"), _hit_count().alias("hits")))
+    counts = {**{rule: F.col(flag(rule)).cast("int") for rule in ALL_RULES}, None: _hit_count()}
+    entries = (F.struct(F.lit(rule).alias("rule_name"), count.alias("hits")) for rule, count in counts.items())
     return (
         judge(evidence)
         .where(any_flag())
@@ -124,13 +125,15 @@ def threshold_backtest(
     """The hits and clients that the sequence rules would flag under each setting, all from one sort."""
     trials = {(CITY_HOP, 0, minutes): sequences.is_city_hop(timedelta(minutes=minutes)) for minutes in hop_minutes}
     for rejections, minutes in product(probing_rejections, probing_minutes):
-        trials[AMOUNT_PROBING, rejections, minutes] = sequences.is_amount_probing(rejections, timedelta(minutes=minutes))
+        limit = timedelta(minutes=minutes)
+        trials[AMOUNT_PROBING, rejections, minutes] = sequences.is_amount_probing(rejections, limit)
 
-    order = sequences.card_order(evidence.transactions)
+    order = sequences.card_order(evidence.transactions, reach=max(probing_rejections))
     located = sequences.with_city(sequences.timed(evidence.transactions), evidence.terminals)
-    neighbours = order.with_previous(located, ["trans_date", "city", "amt", "oper_result"], max(probing_rejections))
+    neighbours = order.with_previous(located, ["trans_date", "city", "amt", "oper_result"], order.reach)
     # Whatever any setting flags, the loosest setting of its rule flags too.
-    loosest = trials[CITY_HOP, 0, max(hop_minutes)] | trials[AMOUNT_PROBING, min(probing_rejections), max(probing_minutes)]
+    loosest = trials[CITY_HOP, 0, max(hop_minutes)]
+    loosest |= trials[AMOUNT_PROBING, min(probing_rejections), max(probing_minutes)]
     per_client = (
         order.join(neighbours.where(loosest), evidence.owners)
         .groupBy("client_id")
@@ -179,9 +182,9 @@ def blind_spots(transactions: DataFrame, terminals: DataFrame, master: MasterDat
         .when(F.col("amt").isNull(), "no_amount")
         .otherwise("covered")
     )
+    located = sequences.with_city(transactions, terminals, "terminal_id")
     return (
-        sequences.with_city(transactions, terminals, "terminal_id")
-        .join(master.card_links(), "card_num", "left")
+        lookup(located, master.card_links(), "card_num", drawn_from=transactions)
         .groupBy(day_of().alias("trans_day"), reason.alias("reason"))
         .agg(F.count("*").alias("trans_count"), total_amount().alias("amt_total"))
     )

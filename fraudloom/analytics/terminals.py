@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraudloom.functions.banking import holds
 from fraudloom.functions.times import day_of
 from fraudloom.operators.merge import dimension_changes, dimension_versions
+from fraudloom.operators.skew import lookup
 from fraudloom.sources import manifest
 from fraudloom.sources.feeds import TERMINALS
 
@@ -44,13 +46,10 @@ def versions(dimension: DataFrame, staged: DataFrame, files: DataFrame) -> DataF
 
 
 def with_city_as_of(transactions: DataFrame, history: DataFrame) -> DataFrame:
-    """Add the `city` that the terminal had, by its `versions`, on the transaction's day."""
-    valid = [
-        F.col("terminal") == F.col("terminal_id"),
-        F.col("valid_from").isNull() | (F.col("valid_from") <= day_of()),
-        F.col("valid_to").isNull() | (day_of() < F.col("valid_to")),
-    ]
-    return transactions.join(history, valid, "left").select(*transactions.columns, F.col("terminal_city").alias("city"))
+    """Add the `city` that the terminal had, by its `versions`, on the day of each transaction that has a time."""
+    valid = ~holds(day_of() < F.col("valid_from")) & ~holds(F.col("valid_to") <= day_of())
+    periods = history.withColumnsRenamed({"terminal_id": "terminal", "terminal_city": "city"})
+    return lookup(transactions, periods, "terminal", where=valid).select(*transactions.columns, "city")
 
 
 def dropped_from_feed(dimension: DataFrame, listed: DataFrame, files: DataFrame, transactions: DataFrame) -> DataFrame:

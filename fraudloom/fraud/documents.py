@@ -1,54 +1,35 @@
 """The two rules that look at the owner's passport and the account's contract."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom.functions.banking import holds
 from fraudloom.functions.times import day_of, expired
+from fraudloom.operators.skew import lookup
 
 
-def with_first_block(holders: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """Add `blacklisted_from`, the earliest entry date of each row's `passport_num`."""
-    blocks = blacklist.groupBy("passport_num").agg(F.min("entry_dt").alias("blacklisted_from"))
-    return holders.join(blocks, "passport_num", "left")
+def with_blacklisting(holders: DataFrame, blacklist: DataFrame, spread_by: str = "card_num") -> DataFrame:
+    """Add the `entry_dates` of each row's `passport_num`, and the earliest as `blacklisted_from`; null if none.
 
-
-def has_bad_passport() -> Column:
-    """The passport had expired or was blacklisted on the transaction's day. The entry day itself is blocked."""
-    return expired("passport_valid_to", day_of()) | holds(F.col("blacklisted_from") <= day_of())
-
-
-def has_ended_contract() -> Column:
-    """The account's contract had ended before the transaction's day."""
-    return expired("account_valid_to", day_of())
+    A passport has at most one entry a day, so the calendar bounds the list. With the entries on the owner's row,
+    transactions never have to be shuffled by passport.
+    """
+    listings = blacklist.groupBy("passport_num").agg(
+        F.min("entry_dt").alias("blacklisted_from"), F.collect_set("entry_dt").alias("entry_dates")
+    )
+    return lookup(holders, listings, "passport_num", spread_by=spread_by)
 
 
-def join_entries_in_effect(transactions: DataFrame, blacklist: DataFrame, where: Column | None = None) -> DataFrame:
-    """Repeat each transaction for every blacklist entry in effect for its `passport_num`, adding `entry_dt`.
+def entries_in_effect() -> Column:
+    """How many of the passport's entries date from the transaction's day or earlier."""
+    return F.coalesce(F.array_size(F.filter("entry_dates", lambda entry_dt: entry_dt <= day_of())), F.lit(0))
 
-    Transactions without such an entry, and those that don't meet `where`, are kept once with a null `entry_dt`.
-    """
-    entries = blacklist.select(F.col("passport_num").alias("listed"), "entry_dt")
-    in_effect = (F.col("passport_num") == F.col("listed")) & (F.col("entry_dt") <= day_of())
-    return transactions.join(entries, in_effect if where is None else where & in_effect, "left").drop("listed")
 
+def has_bad_passport(day: Column) -> Column:
+    """The passport had expired or was blacklisted on that day. The entry day itself is blocked."""
+    return expired("passport_valid_to", day) | holds(F.col("blacklisted_from") <= day)
 
-def with_entry_count(transactions: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """Add `blacklist_entries`, the number of entries in effect, without repeating any transaction.
 
-    A passport has at most one entry a day, which bounds its window.
-    """
-    by_date = Window.partitionBy("passport_num").orderBy("entry_dt")
-    periods = blacklist.select(
-        F.col("passport_num").alias("listed"),
-        F.col("entry_dt").alias("since"),
-        F.lead("entry_dt").over(by_date).alias("until"),
-        F.row_number().over(by_date).cast("long").alias("blacklist_entries"),
-    )
-    during = [
-        F.col("passport_num") == F.col("listed"),
-        F.col("since") <= day_of(),
-        F.col("until").isNull() | (day_of() < F.col("until")),
-    ]
-    counted = transactions.join(periods, during, "left").drop("listed", "since", "until")
-    return counted.fillna({"blacklist_entries": 0})
+def has_ended_contract(day: Column) -> Column:
+    """The account's contract had ended before that day."""
+    return expired("account_valid_to", day)

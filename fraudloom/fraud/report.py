@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom.fraud.documents import join_entries_in_effect
+from fraudloom.fraud.documents import entries_in_effect
 from fraudloom.fraud.rules import Evidence, hits
 from fraudloom.fraud.settings import ALL_RULES, DEFAULT_SETTINGS, PASSPORT, RuleSettings
 from fraudloom.functions.times import moment
@@ -23,7 +23,8 @@ def events(
     """
     found = hits(evidence, rules, settings)
     if PASSPORT in rules:
-        found = join_entries_in_effect(found, evidence.blacklist, where=F.col("rule_name") == PASSPORT)
+        copies = F.greatest(F.when(F.col("rule_name") == PASSPORT, entries_in_effect()), F.lit(1))
+        found = found.withColumn("rule_name", F.explode(F.array_repeat("rule_name", copies)))
     label = F.coalesce(*(F.when(F.col("rule_name") == rule, settings.event_types[rule]) for rule in rules))
     return found.select(
         "trans_id",

@@ -21,7 +21,8 @@ from fraudloom.fraud.settings import (
     SEQUENCE_RULES,
     RuleSettings,
 )
-from fraudloom.functions.times import moment
+from fraudloom.functions.times import day_of, moment
+from fraudloom.operators.skew import lookup
 
 
 class Tables(Protocol):
@@ -70,18 +71,18 @@ def judge(
     """
     rows, owners = sequences.timed(evidence.transactions), evidence.owners
     if PASSPORT in rules:
-        owners = documents.with_first_block(owners, evidence.blacklist)
+        owners = documents.with_blacklisting(owners, evidence.blacklist)
     if set(SEQUENCE_RULES).isdisjoint(rules):
-        rows = rows.join(owners, "card_num", "left")
+        rows = lookup(rows, owners, "card_num", drawn_from=evidence.transactions)
     else:
-        order, compared = sequences.card_order(evidence.transactions), ["trans_date", "amt", "oper_result"]
+        depth = settings.probing_rejections if AMOUNT_PROBING in rules else 1
+        order, compared = sequences.card_order(evidence.transactions, depth), ["trans_date", "amt", "oper_result"]
         if CITY_HOP in rules:
             rows, compared = sequences.with_city(rows, evidence.terminals), [*compared, "city"]
-        depth = settings.probing_rejections if AMOUNT_PROBING in rules else 1
         rows = order.release(order.join(order.with_previous(rows, compared, depth), owners, "left"))
     fires = {
-        PASSPORT: documents.has_bad_passport(),
-        CONTRACT: documents.has_ended_contract(),
+        PASSPORT: documents.has_bad_passport(day_of()),
+        CONTRACT: documents.has_ended_contract(day_of()),
         CITY_HOP: sequences.is_city_hop(settings.hop_limit),
         AMOUNT_PROBING: sequences.is_amount_probing(settings.probing_rejections, settings.probing_limit),
     }

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fraudloom.functions.banking import holds, rejected, succeeded
 from fraudloom.functions.times import elapsed_within
-from fraudloom.operators.ordering import SlicedOrder, previous
+from fraudloom.operators.ordering import DEFAULT_REACH, SlicedOrder, previous
+from fraudloom.operators.skew import lookup
 
 # Equal times are put in the order of their ids, so that every run sees the same neighbours.
 TIME_ORDER = ("trans_date", "trans_id")
@@ -18,15 +19,15 @@ def timed(transactions: DataFrame) -> DataFrame:
     return transactions.where(F.col("card_num").isNotNull() & F.col("trans_date").isNotNull())
 
 
-def card_order(transactions: DataFrame) -> SlicedOrder:
-    """The time order of each card's transactions."""
-    return SlicedOrder.fit(transactions, ["card_num"], TIME_ORDER, prepare=timed)
+def card_order(transactions: DataFrame, reach: int = DEFAULT_REACH) -> SlicedOrder:
+    """The time order of each card's `timed` transactions."""
+    return SlicedOrder.fit(transactions, ["card_num"], TIME_ORDER, timed, reach)
 
 
 def with_city(transactions: DataFrame, terminals: DataFrame, *others: str) -> DataFrame:
     """Add the terminal's current `city` and any `others` of its columns; null if the terminal is unknown."""
     places = terminals.select(F.col("terminal_id").alias("terminal"), F.col("terminal_city").alias("city"), *others)
-    return transactions.join(places, "terminal", "left")
+    return lookup(transactions, places, "terminal")
 
 
 def is_city_hop(limit: timedelta) -> Column:

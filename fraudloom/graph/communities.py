@@ -4,29 +4,37 @@ Modularity is the share of the weight that lies inside communities, less the sha
 second term keeps a hub, which touches everything, from pulling the whole graph into one community.
 """
 
+import math
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom.graph.edges import both_ways, renamed
+from fraudloom.graph.edges import attach, both_ways, renamed
 from fraudloom.storage.scratch import Scratch, pin
 
 
 def communities(edges: DataFrame, least_gain: float = 0.002, refinements: int = 2) -> DataFrame:
-    """Each `node` with its `community`. `edges` lead from one side to the other and have a whole `weight`.
+    """Each `node` with its `community`. The stored `edges` lead from one side to the other and have a whole `weight`.
 
     Every node of the second side founds a community, which those of the first side join. Communities then merge on
     an ever smaller graph while that adds `least_gain`. Finally the two sides take turns moving single nodes.
     """
+    edges = edges.select("node", "neighbour", "weight")
+    reverse = edges.select("neighbour", "node", "weight").toDF(*edges.columns)
+    total = float(edges.agg(F.sum("weight")).first()[0] or 1)
     with Scratch(edges.sparkSession) as scratch:
-        edges = scratch.pin(edges.select("node", "neighbour", "weight"))
-        reverse = edges.select("neighbour", "node", "weight").toDF(*edges.columns)
-        total = float(edges.agg(F.sum("weight")).first()[0] or 1)
+
+        def respond(own_edges: DataFrame, other_side: DataFrame) -> DataFrame:
+            ties = scratch.pin(_summed(renamed(own_edges, other_side, "neighbour")))
+            return scratch.pin(_best_choices(ties, total))
+
         first = scratch.pin(_best_choices(edges, total))
-        founders = _merged_names(_summed(renamed(edges, "node", first)), total, least_gain, scratch)
-        first = renamed(first, "community", founders)
+        for moves in _merge_levels(_summed(renamed(edges, first, "node")), total, least_gain, scratch):
+            first = scratch.pin(renamed(first, moves, "community"))
         for _ in range(max(refinements, 1)):
-            second = scratch.pin(_best_choices(renamed(reverse, "neighbour", first), total))
-            first = scratch.pin(_best_choices(renamed(edges, "neighbour", second), total))
+            second = respond(reverse, first)
+            first = respond(edges, second)
         return pin(first.union(second))
 
 
@@ -36,32 +44,26 @@ def _summed(edges: DataFrame) -> DataFrame:
 
 def _best_choices(ties: DataFrame, total: float) -> DataFrame:
     """Each node's best community, given its `ties` to the communities of the other side, which stays put."""
-    ties = _summed(ties)
     strengths = ties.groupBy("node").agg(F.sum("weight").alias("strength"))
-    volumes = ties.groupBy("neighbour").agg((F.sum("weight") / total).alias("share"))
+    shares = ties.groupBy("neighbour").agg((F.sum("weight") / total).alias("share"))
     gain = F.col("weight") - F.col("strength") * F.col("share")
-    options = ties.join(volumes, "neighbour").join(strengths, "node")
+    options = attach(attach(ties, shares, "neighbour"), strengths, "node", like=ties)
     return options.groupBy("node").agg(F.max(F.struct(gain, "neighbour"))["neighbour"].alias("community"))
 
 
-def _merged_names(between: DataFrame, total: float, least_gain: float, scratch: Scratch) -> DataFrame:
-    """Old and new names of the communities that merge, given the weights `between` their two sides."""
-    between = scratch.pin(between)
-    quality, levels = _modularity(between, total), []
+def _merge_levels(between: DataFrame, total: float, least_gain: float, scratch: Scratch) -> Iterator[DataFrame]:
+    """Level by level, the old and new names of communities that merge, given the weights `between` their sides."""
+    quality, moves = -math.inf, None
     while True:
-        moves = scratch.pin(_merges(between, total))
-        between = scratch.pin(_summed(renamed(renamed(between, "node", moves), "neighbour", moves)))
-        gain = _modularity(between, total) - quality
-        quality += gain
-        if gain > 0:
-            levels.append(moves)
-        if gain <= least_gain:
-            break
-    names = moves.limit(0)
-    for moves in reversed(levels):
-        names = renamed(moves, "neighbour", names).union(names)
-        names = scratch.pin(names)
-    return names
+        between = scratch.pin(between)
+        volumes = scratch.pin(_volumes(between))
+        before, quality = quality, _modularity(volumes, total)
+        if moves is not None and quality > before:
+            yield moves
+        if quality - before <= least_gain:
+            return
+        moves = scratch.pin(_merges(between, volumes, total))
+        between = _summed(renamed(between, moves, "node", "neighbour"))
 
 
 def _volumes(between: DataFrame) -> DataFrame:
@@ -73,22 +75,22 @@ def _volumes(between: DataFrame) -> DataFrame:
     return between.select(ends.alias("node", *sides)).groupBy("node").agg(*sums).fillna(0, sides)
 
 
-def _modularity(between: DataFrame, total: float) -> float:
+def _modularity(volumes: DataFrame, total: float) -> float:
     surplus = F.col("inside") - F.col("first") * F.col("second") / total
-    return (_volumes(between).agg(F.sum(surplus)).first()[0] or 0) / total
+    return (volumes.agg(F.sum(surplus)).first()[0] or 0) / total
 
 
-def _merges(between: DataFrame, total: float) -> DataFrame:
+def _merges(between: DataFrame, volumes: DataFrame, total: float) -> DataFrame:
     """A community joins its best partner if that is the larger of the two and is not moving itself."""
-    volumes = _volumes(between).select("node", F.struct("first", "second").alias("own"))
+    volumes = volumes.select("node", F.struct("first", "second").alias("own"))
     by_chance = (F.col("own.first") * F.col("other.second") + F.col("own.second") * F.col("other.first")) / total
     own_size, other_size = (F.col(f"{side}.first") + F.col(f"{side}.second") for side in ("own", "other"))
     is_larger = (other_size > own_size) | ((other_size == own_size) & (F.col("neighbour") < F.col("node")))
     best = F.max(F.struct((F.col("weight") - by_chance).alias("gain"), "neighbour", is_larger.alias("is_larger")))
+    links = both_ways(between.where(F.col("node") != F.col("neighbour")))
+    partners = attach(_summed(links), volumes.toDF("neighbour", "other"), "neighbour", like=links)
     wishes = (
-        _summed(both_ways(between.where(F.col("node") != F.col("neighbour"))))
-        .join(volumes.toDF("neighbour", "other"), "neighbour")
-        .join(volumes, "node")
+        attach(partners, volumes, "node", like=links)
         .groupBy("node")
         .agg(best.alias("best"))
         .where((F.col("best.gain") > 0) & F.col("best.is_larger"))

@@ -18,12 +18,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         while not merges or not remaining.isEmpty():
             first = F.least(F.min(_ranked("neighbour", len(merges))), _ranked("node", len(merges)))
             leaders = scratch.pin(remaining.groupBy("node").agg(first["name"].alias("component")))
-            merged = renamed(renamed(remaining, "node", leaders), "neighbour", leaders)
+            merged = renamed(remaining, leaders, "node", "neighbour")
             remaining = scratch.pin(merged.where(F.col("node") != F.col("neighbour")).distinct())
             merges.append(leaders)
         components = merges.pop()
         while merges:
-            components = renamed(merges.pop(), "component", components)
+            components = renamed(merges.pop(), components, "component")
         return pin(components)
 
 

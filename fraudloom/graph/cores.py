@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom.graph.edges import both_ways
+from fraudloom.graph.edges import attach, both_ways
 from fraudloom.storage.scratch import Scratch, pin
 
 
@@ -14,7 +14,8 @@ def k_core(edges: DataFrame, k: int) -> DataFrame:
         before, size = None, edges.count()
         while size != before:
             weak = both_ways(edges).groupBy("node").count().where(F.col("count") < k).select("node")
-            kept = edges.join(weak, "node", "left_anti").join(weak.toDF("neighbour"), "neighbour", "left_anti")
+            kept = attach(edges, weak, "node", "left_anti")
+            kept = attach(kept, weak.toDF("neighbour"), "neighbour", "left_anti", like=edges)
             edges = scratch.pin(kept.select("node", "neighbour"))
             before, size = size, edges.count()
         return pin(edges)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudloom.operators.skew import lookup
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each undirected edge once in either direction, with its other columns."""
@@ -11,7 +13,21 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("node", "neighbour"), reverse)), *others)
 
 
-def renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    """Replace the values of a column by a table of old and new names. Values that it lacks stay."""
-    joined = rows.join(names.toDF("_old", "_new"), F.col(column) == F.col("_old"), "left")
-    return joined.withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")
+def attach(
+    edges: DataFrame, facts: DataFrame, end: str, how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """Join facts about nodes to one `end` of the edges, spreading a hub's edges over tasks.
+
+    Hubs are sought in the stored edges `like`, if the edges themselves are costly to compute.
+    """
+    other_end = "neighbour" if end == "node" else "node"
+    return lookup(edges, facts, end, how, spread_by=other_end, drawn_from=like)
+
+
+def renamed(edges: DataFrame, names: DataFrame, *ends: str) -> DataFrame:
+    """Replace the nodes at the given ends by a table of old and new names. Nodes that it lacks stay."""
+    result = edges
+    for end in ends:
+        joined = attach(result, names.toDF(end, "_new"), end, "left", like=edges)
+        result = joined.withColumn(end, F.coalesce("_new", end)).select(edges.columns)
+    return result

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom.graph.edges import both_ways
+from fraudloom.operators.skew import Salting
 from fraudloom.session import run_together
 from fraudloom.storage.scratch import Scratch, pin
 
@@ -24,10 +25,11 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     with Scratch(spark) as scratch:
         shortcuts, length = scratch.pin(both_ways(edges)), 1
         links = shortcuts.withColumn("length", F.lit(length))
+        hubs = Salting.fit(links, "node", spread_by="neighbour")
         start = {"distance": F.lit(0).cast("long"), "source": F.col("node"), "improved": F.lit(True)}
         known = scratch.pin(sources.select("node").withColumns(start))
         while not known.where("improved").isEmpty():
-            steps = [_relaxed(known, links)] + ([_bridged(shortcuts)] if shortcuts else [])
+            steps = [_relaxed(known, links, hubs)] + ([_bridged(shortcuts)] if shortcuts else [])
             known, *longer = run_together(spark, [partial(scratch.pin, rows) for rows in steps])
             shortcuts = longer[0] if longer and length < _LONGEST_SHORTCUT and not longer[0].isEmpty() else None
             if shortcuts:
@@ -36,9 +38,9 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         return pin(known.drop("improved"))
 
 
-def _relaxed(known: DataFrame, links: DataFrame) -> DataFrame:
+def _relaxed(known: DataFrame, links: DataFrame, hubs: Salting) -> DataFrame:
     """Each node's best of what it has and what it is offered. An equal offer is no improvement."""
-    offers = known.where("improved").join(links, "node")
+    offers = hubs.join(links, known.where("improved"), "inner")
     offers = offers.select("neighbour", F.col("distance") + F.col("length"), "source", "improved")
     best = F.min(F.struct("distance", "source", "improved")).alias("best")
     return known.withColumn("improved", F.lit(False)).union(offers).groupBy("node").agg(best).select("node", "best.*")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom.graph.edges import both_ways
+from fraudloom.operators.skew import Salting
 from fraudloom.storage.scratch import Scratch
 
 _PASSES_PER_PIN = 5
@@ -17,6 +18,7 @@ def personalised_pagerank(edges: DataFrame, sources: DataFrame, passes: int, res
     """
     scratch = Scratch(edges.sparkSession)
     links = both_ways(scratch.pin(edges))
+    hubs = Salting.fit(links, "node", spread_by="neighbour")
     marked = sources.select("node").distinct().withColumn("is_source", F.lit(True))
     nodes = scratch.pin(links.groupBy("node").agg(F.count("*").alias("degree")).join(marked, "node", "left"))
     share = 1 / max(nodes.where("is_source").count(), 1)
@@ -28,7 +30,7 @@ def personalised_pagerank(edges: DataFrame, sources: DataFrame, passes: int, res
         if step and step % _PASSES_PER_PIN == 0:
             scores = scratch.pin(scores)
         passed_on = (1 - restart) * F.col("score") / F.col("degree")
-        received = links.join(scores, "node").select("neighbour", passed_on, F.lit(0))
+        received = hubs.join(links, scores, "inner").select("neighbour", passed_on, F.lit(0))
         totals = F.sum("score").alias("score"), F.max("degree").alias("degree")
         scores = restarts.union(received).groupBy("node").agg(*totals)
     return scores.drop("degree")

@@ -7,6 +7,7 @@ from fraudloom.fraud.sequences import card_order, timed, with_city
 from fraudloom.functions.times import seconds_between
 from fraudloom.models.features import LOG_UNIT, log_amount_units
 from fraudloom.operators.ordering import previous
+from fraudloom.operators.skew import lookup
 
 # A card's habits are blended with this many transactions of a typical card, which steadies short histories.
 _PRIOR_USES = 10
@@ -22,13 +23,13 @@ def anomaly_scores(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
     """
     units, hour, bands = log_amount_units(), F.hour("trans_date"), range(24 // _HOURS_PER_BAND)
     band = F.floor(hour / _HOURS_PER_BAND).cast("int")
-    rows = with_city(timed(transactions), terminals)
+    rows = with_city(timed(transactions), terminals).withColumn("haunt", F.struct("card_num", "city"))
 
     by_hour = dict(timed(transactions).groupBy(hour).count().collect())
     hour_shares = [(by_hour.get(each, 0) + 1) / (sum(by_hour.values()) + 24) for each in range(24)]
     band_shares = [sum(hour_shares[each * _HOURS_PER_BAND :][:_HOURS_PER_BAND]) for each in bands]
 
-    city_uses = rows.groupBy("card_num", "city").agg(F.count("*").alias("uses_in_city"))
+    city_uses = rows.groupBy("haunt").agg(F.count("*").alias("uses_in_city"))
     habits = (
         rows.groupBy("card_num").agg(
             F.count("*").alias("uses"),
@@ -60,6 +61,6 @@ def anomaly_scores(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
 
     surprises = [amount_surprise, hour_surprise, city_surprise, pace_surprise]
     order = card_order(transactions)
-    rows = order.join(order.with_previous(rows.join(city_uses, ["card_num", "city"], "left"), ["trans_date"]), habits)
+    rows = order.join(order.with_previous(lookup(rows, city_uses, "haunt"), ["trans_date"]), habits)
     total = sum(F.coalesce(surprise, F.lit(0.0)) for surprise in surprises)
     return rows.select("trans_id", "card_num", total.alias("anomaly_score"))

@@ -49,19 +49,19 @@ def with_recent_behaviour(transactions: DataFrame, terminals: DataFrame) -> Data
 
     backs = range(1, _LOOKBACK + 1)
     recent = {back: holds(elapsed_within(previous("trans_date", back), "trans_date", _RECENT)) for back in backs}
+    refused = {back: recent[back] & rejected(previous("oper_result", back)) for back in backs}
+    earlier_uses = F.col("uses") - 1
     usual_units = F.try_divide(F.col("units") - units, F.col("priced") - 1)
     described = rows.select(
         *transactions.columns,
         "terminal_type",
         "city",
-        (F.col("uses") - 1).alias("earlier_uses"),
-        F.when(F.col("city").isNotNull(), F.try_divide(F.col("uses_in_city") - 1, F.col("uses") - 1)).alias("city_share"),
+        earlier_uses.alias("earlier_uses"),
+        F.when(F.col("city").isNotNull(), F.try_divide(F.col("uses_in_city") - 1, earlier_uses)).alias("city_share"),
         ((units - usual_units) / LOG_UNIT).alias("amount_excess"),
         seconds_between(previous("trans_date"), "trans_date").alias("idle_seconds"),
         sum(recent[back].cast("int") for back in backs).alias("recent_uses"),
-        sum((recent[back] & rejected(previous("oper_result", back))).cast("int") for back in backs).alias(
-            "recent_rejections"
-        ),
+        sum(refused[back].cast("int") for back in backs).alias("recent_rejections"),
         (F.col("city") != F.col(previous("city"))).alias("city_changed"),
         (F.col("amt") < F.col(previous("amt"))).alias("amount_fell"),
     )

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,13 +40,10 @@ def fit(profiles: DataFrame, segments: int = 4, starts: int = 5) -> DataFrame:
     if any(mean is None for mean, _ in scaling.values()):
         return small_table(spark, [], MODEL)
     point = F.array(*(_scaled(features[name], *scale) for name, scale in scaling.items()))
-    points = profiles.select(array_to_vector(point).alias("features"))
-    learners = [KMeans(k=segments, seed=seed, initSteps=segments, maxIter=100, tol=5e-3) for seed in range(starts)]
-    runs = run_together(spark, [partial(learner.fit, points) for learner in learners])
-    best = min(runs, key=lambda run: run.summary.trainingCost)
+    centres = _best_centres(profiles.select(point.alias("features")), segments, starts)
     rows = [
         (number, name, *scaling[name], float(position))
-        for number, centre in enumerate(sorted(map(tuple, best.clusterCenters())))
+        for number, centre in enumerate(sorted(centres))
         for name, position in zip(scaling, centre)
     ]
     return small_table(spark, rows, MODEL)
@@ -69,6 +65,16 @@ def segment_cards(transactions: DataFrame, terminals: DataFrame, location: str)
     return assign(profiles, publish(fit(profiles), location))
 
 
+def _best_centres(points: DataFrame, count: int, starts: int) -> list[tuple[float, ...]]:
+    # Spark's k-means fails on fewer distinct points than centres. Such points are their own best centres.
+    few = points.distinct().take(count + 1)
+    if len(few) <= count:
+        return [tuple(row.features) for row in few]
+    learners = [KMeans(k=count, seed=seed, initSteps=count, maxIter=100, tol=5e-3) for seed in range(starts)]
+    runs = run_together(points.sparkSession, [partial(learner.fit, points) for learner in learners])
+    return [tuple(centre) for centre in min(runs, key=lambda run: run.summary.trainingCost).clusterCenters()]
+
+
 def _features() -> dict[str, Column]:
     return {
         "log_trans_count": F.log("trans_count"),

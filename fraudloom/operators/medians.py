@@ -38,7 +38,7 @@ def _median_in_one_task(rows: DataFrame, keys: list[str], order: list[str], name
 
 
 def _median_across_slices(rows: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:
-    # Only keys that were cut get here, so both broadcasts have at most `ordering.MAX_SLICES` rows.
+    # Only keys that were cut get here, so both broadcasts have at most `skew.MAX_SLICES` rows.
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_size"))
     placed = SlicedOrder.fit(rows, keys, order).with_position(rows, "_place").join(F.broadcast(sizes), keys)
     medians = pin(placed.where(_in_the_middle()).select(*keys, "group_size", F.col(order[0]).alias(name)))

@@ -11,18 +11,17 @@ are the same for any cuts. Keys too small to be cut go through one ordinary shuf
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-MIN_SLICE_ROWS_SETTING = "spark.fraudloom.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 100_000
+from fraudloom.operators.skew import SAMPLES_PER_SLICE, slice_rows
+from fraudloom.storage.scratch import pin
 
-# Everything that this module collects or broadcasts has one row per slice, so this bounds its size.
-MAX_SLICES = 32_768
+DEFAULT_REACH = 4
 
-_SLICES_PER_TASK = 4
-_SAMPLES_PER_SLICE = 16
-_FAN_OUT = 32
+# A row finds its slice in one broadcast join per stride, and meets at most `_FAN_OUT` cuts in each.
+_FAN_OUT = 8
+_STRIDES = [_FAN_OUT**level for level in reversed(range(6))]
 _SLICE = "_slice"
 
 Step = Callable[[DataFrame], DataFrame]
@@ -37,54 +36,79 @@ def previous(column: str, places: int = 1) -> str:
 class SlicedOrder:
     """The ascending order of rows by `order` within `keys`. `order` must tell a key's rows apart.
 
-    `cuts` holds the first position of every slice but the first of its key; `most_cuts` is the most that a key has.
+    `cuts` has a row for every slice but the first of its key, and `most_cuts` is the most that one key has.
     """
 
     keys: list[str]
     order: list[str]
+    reach: int = DEFAULT_REACH
     cuts: DataFrame | None = None
     most_cuts: int = 0
 
     @classmethod
     def fit(
-        cls, table: DataFrame, keys: Sequence[str], order: Sequence[str], prepare: Step | None = None
+        cls,
+        table: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        prepare: Step | None = None,
+        reach: int = DEFAULT_REACH,
     ) -> "SlicedOrder":
-        """Choose the cuts for `table`, or for the rows that `prepare` derives from it one by one.
+        """Choose the cuts for a stored `table`, or for the rows that `prepare` derives from its rows one by one.
 
-        `table` is counted and sampled, so it should be a stored table rather than the result of a shuffle.
+        `reach` is how many rows back `with_previous` may be asked to look.
         """
-        keys, order, spark = list(keys), list(order), table.sparkSession
-        row_count = table.count()
-        slice_rows = _slice_rows(spark, row_count)
-        if row_count <= slice_rows:
-            return cls(keys, order)
-        stride = min(_SAMPLES_PER_SLICE, slice_rows)
-        probes = table.sample(stride / slice_rows, seed=0)
-        probes = (prepare(probes) if prepare else probes).dropna(subset=keys)
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) / stride
+        keys, order, limit = list(keys), list(order), slice_rows(table)
+        if limit is None:
+            return cls(keys, order, reach)
+        stride = max(min(SAMPLES_PER_SLICE, limit), reach + 1)
+        probes = table.sample(min(stride / limit, 1.0), seed=0)
+        probes = prepare(probes) if prepare else probes
+        in_order = Window.partitionBy(*keys).orderBy("_start")
         cuts = (
-            probes.select(*keys, F.struct(*order).alias("_start"), place.alias("_cut"))
-            .where(F.col("_cut") == F.floor("_cut"))
-            .withColumn("_cut", F.col("_cut").cast("int"))
+            probes.dropna(subset=keys)
+            .select(*keys, F.struct(*order).cast(probes.select(order).schema.toNullable()).alias("_start"))
+            .withColumns({"_cut": F.row_number().over(in_order), "_lend_from": F.lag("_start", reach).over(in_order)})
+            .where(F.col("_cut") % stride == 0)
+            .withColumn("_cut", (F.col("_cut") / stride).cast("int"))
+            .withColumns({f"_end_{ahead}": F.lead("_start", ahead).over(in_order) for ahead in _STRIDES})
         )
         chosen = cuts.toArrow()
         if not chosen.num_rows:
-            return cls(keys, order)
-        return cls(keys, order, spark.createDataFrame(chosen, cuts.schema), max(chosen["_cut"].to_pylist()))
+            return cls(keys, order, reach)
+        most_cuts = max(chosen["_cut"].to_pylist())
+        return cls(keys, order, reach, table.sparkSession.createDataFrame(chosen, cuts.schema.toNullable()), most_cuts)
 
     def with_previous(self, rows: DataFrame, columns: Sequence[str], depth: int = 1) -> DataFrame:
-        """Add the values that `columns` have in each of the `depth` rows before, named by `previous`."""
-        lags = {
-            previous(column, places): F.lag(column, places).over(self._window())
-            for column in columns
-            for places in range(1, depth + 1)
-        }
+        """Add the values that `columns` have in each of the `depth` rows before, named by `previous`.
+
+        Each slice is lent copies of the rows from the last few sampled ones before its cut. Those are enough as long
+        as `rows` still has the rows that the order was fitted on; if it doesn't, the job fails rather than guess.
+        """
+        if depth > self.reach:
+            raise ValueError(f"cannot look {depth} rows back in an order fitted with a reach of {self.reach}")
+        window = self._window()
+        backs = range(1, depth + 1)
+        lags = {previous(column, back): F.lag(column, back).over(window) for column in columns for back in backs}
         if self.cuts is None:
             return rows.withColumns(lags)
-        rows = self._with_slice(rows)
-        lent = self._rows_before_slices(rows, depth).withColumn("_lent", F.lit(True))
-        both = rows.withColumn("_lent", F.lit(False)).unionByName(lent)
-        return self._spread(both).withColumns(lags).where(~F.col("_lent")).drop("_lent")
+
+        lenders = self.cuts.select(*self.keys, (F.col("_cut") - 1).alias(_SLICE), "_lend_from")
+        copies = F.when(F.struct(*self.order) >= F.col("_lend_from"), F.lit([0, 1])).otherwise(F.lit([0]))
+        overlapping = (
+            self._with_slice(rows)
+            .join(F.broadcast(lenders), [*self.keys, _SLICE], "left")
+            .withColumn("_lent", F.explode(copies))
+            .withColumn(_SLICE, F.col(_SLICE) + F.col("_lent"))
+        )
+        short = (F.col(_SLICE) > 0) & F.lag(_SLICE, depth).over(window).isNull()
+        refuse = F.raise_error("rows were removed between fitting a sliced order and using it")
+        return (
+            self._spread(overlapping)
+            .withColumns({**lags, "_short": short})
+            .where(F.when(F.col("_lent") == 1, False).when(F.col("_short"), refuse).otherwise(True))
+            .drop("_lend_from", "_lent", "_short")
+        )
 
     def with_running(
         self, rows: DataFrame, sums: Mapping[str, Column] | None = None, maxima: Mapping[str, Column] | None = None
@@ -123,7 +147,7 @@ class SlicedOrder:
         """Inner or left join on the keys that leaves `rows` in their slices, by copying `per_key` to each."""
         if self.cuts is None:
             return rows.join(per_key, self.keys, how)
-        last_slices = self.cuts.groupBy(*self.keys).agg(F.max("_cut").alias("_cut"))
+        last_slices = self.cuts.where(F.col("_end_1").isNull()).select(*self.keys, "_cut")
         copies = (
             per_key.join(F.broadcast(last_slices), self.keys, "left")
             .withColumn(_SLICE, F.explode(F.sequence(F.lit(0), F.coalesce("_cut", F.lit(0)))))
@@ -132,11 +156,11 @@ class SlicedOrder:
         return self._with_slice(rows).join(copies, [*self.keys, _SLICE], how)
 
     def by_size(self, rows: DataFrame, whole: Step, cut: Step) -> DataFrame:
-        """Apply `whole` to the keys that fit one task and `cut` to the others, and put the results together."""
+        """Apply `whole` to the keys that fit one task and `cut` to a stored table of the others, and unite the two."""
         if self.cuts is None:
             return whole(rows)
         small = whole(rows.join(self._cut_keys(), self.keys, "left_anti"))
-        return small.unionByName(cut(self._of_cut_keys(rows)).select(small.columns))
+        return small.unionByName(cut(pin(self._of_cut_keys(rows))).select(small.columns))
 
     @staticmethod
     def release(rows: DataFrame) -> DataFrame:
@@ -158,54 +182,28 @@ class SlicedOrder:
         return rows.join(self._cut_keys(), self.keys, "left_semi")
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Find each row's slice from coarse to fine, so that a row meets at most `_FAN_OUT` cuts in a join."""
+        """Find each row's slice from coarse to fine. Rows before a key's first cut, or of uncut keys, are in 0."""
         if _SLICE in rows.columns:
             return rows
-        strides = [1]
-        while strides[0] * _FAN_OUT <= self.most_cuts:
-            strides.insert(0, strides[0] * _FAN_OUT)
-        columns, position = rows.columns, F.struct(*self.order)
+        columns, position = [*rows.columns, "_position"], F.col("_position")
         inside = [
             *(F.col(key) == F.col(f"_key_{key}") for key in self.keys),
             F.col(_SLICE) == F.col("_parent"),
             F.col("_start") <= position,
             F.col("_end").isNull() | (position < F.col("_end")),
         ]
-        rows = rows.withColumn(_SLICE, F.lit(0))
-        for stride in strides:
+        rows = rows.withColumns({"_position": F.struct(*self.order), _SLICE: F.lit(0)})
+        for stride in (stride for stride in _STRIDES if stride <= self.most_cuts):
             ranges = self.cuts.where(F.col("_cut") % stride == 0).select(
                 *(F.col(key).alias(f"_key_{key}") for key in self.keys),
                 "_cut",
                 "_start",
-                F.lead("_start").over(Window.partitionBy(*self.keys).orderBy("_cut")).alias("_end"),
+                F.col(f"_end_{stride}").alias("_end"),
                 (F.col("_cut") - F.col("_cut") % (stride * _FAN_OUT)).alias("_parent"),
             )
             narrowed = F.coalesce("_cut", _SLICE).alias(_SLICE)
             rows = rows.join(F.broadcast(ranges), inside, "left").select(*columns, narrowed)
-        return rows
-
-    def _rows_before_slices(self, rows: DataFrame, depth: int) -> DataFrame:
-        """Copies of the `depth` rows before each slice, marked with that slice."""
-        from_end = Window.partitionBy(*self.keys, _SLICE).orderBy(*map(F.desc, self.order))
-        tails = (
-            self._of_cut_keys(rows)
-            .withColumn("_from_end", F.row_number().over(from_end))
-            .where(F.col("_from_end") <= depth)
-        )
-        # A slice shorter than `depth` lets a row reach further than the next slice.
-        following = Window.partitionBy(*self.keys).orderBy(*self.order).rowsBetween(1, depth)
-        return (
-            tails.withColumn("_reached", F.collect_set(_SLICE).over(following))
-            .withColumn(_SLICE, F.explode(F.array_remove("_reached", F.col(_SLICE))))
-            .drop("_from_end", "_reached")
-        )
-
-
-def _slice_rows(spark: SparkSession, row_count: int) -> int:
-    """A slice is a fraction of an average task, unless that is too little to be worth the cut."""
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    least = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    return max(least, row_count // min(tasks * _SLICES_PER_TASK, MAX_SLICES), 1)
+        return rows.drop("_position")
 
 
 def _add(left: Column, right: Column) -> Column:

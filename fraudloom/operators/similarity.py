@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom.operators.ordering import SlicedOrder
+from fraudloom.operators.skew import lookup
 from fraudloom.storage.scratch import Scratch
 
 _BITMAP_WORDS = 2
@@ -50,7 +51,7 @@ def _prefixes(members: DataFrame, threshold: Fraction, least_size: int) -> DataF
     frequencies = members.groupBy("member").agg(F.count("*").alias("frequency"))
 
     def with_frequency(rows: DataFrame) -> DataFrame:
-        return rows.join(frequencies, "member")
+        return lookup(rows, frequencies, "member", "inner", spread_by="set_id")
 
     rare_first = SlicedOrder.fit(members, ["set_id"], ["frequency", "member"], prepare=with_frequency)
     placed = rare_first.with_position(with_frequency(members), "place")
@@ -71,9 +72,10 @@ def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
 
     # Where many sets meet at one member, they are dealt into tiles so that no task compares them all.
     tiles = smaller.groupBy("member").agg(F.ceil(F.count("*") / _SETS_PER_TILE).alias("tiles"))
-    dealt = smaller.join(tiles, "member").withColumn("tile", F.pmod(F.xxhash64(small["set_id"]), "tiles"))
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    copied = prefixes.toDF("member", "large").join(tiles, "member").withColumn("tile", every_tile)
+    dealt = lookup(smaller, tiles, "member", "inner", spread_by="small")
+    copied = lookup(prefixes.toDF("member", "large"), tiles, "member", "inner", spread_by="large")
+    dealt = dealt.withColumn("tile", F.pmod(F.xxhash64(small["set_id"]), "tiles"))
+    copied = copied.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
 
     sizes = small["size"] + large["size"]
     needed = _share_of(sizes, overlap_share)

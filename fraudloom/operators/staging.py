@@ -1,6 +1,6 @@
 """From a feed's raw text to one typed row per file and key, accounting for every line that is left out."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,8 +50,12 @@ class FeedBatch:
     groups: DataFrame
 
     @classmethod
-    def of(cls, feed: Feed, lines: DataFrame, files: DataFrame) -> "FeedBatch":
-        """Group checked lines. Copies of a key fold together before the shuffle, however many there are."""
+    def of(cls, feed: Feed, lines: DataFrame, files: DataFrame, scratch: Scratch) -> "FeedBatch":
+        """Parse and group the lines once, so that every later step sees the same content and its true size.
+
+        Copies of a key fold together before the shuffle, however many there are.
+        """
+        lines = scratch.pin(lines)
         values = F.struct(*feed.attributes)
         groups = (
             lines.where(F.col("reason").isNull())
@@ -67,11 +71,7 @@ class FeedBatch:
                 differs(F.col("least"), F.col("greatest")).alias("conflicting"),
             )
         )
-        return cls(feed, lines, groups)
-
-    def pinned(self, scratch: Scratch) -> "FeedBatch":
-        """The same batch with its shuffle done once, for jobs that write several tables from it."""
-        return replace(self, groups=scratch.pin(self.groups))
+        return cls(feed, lines, scratch.pin(groups))
 
     def only(self, files: DataFrame) -> "FeedBatch":
         """The part of the batch that came in `files`."""

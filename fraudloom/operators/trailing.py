@@ -25,9 +25,10 @@ class Trailing(NamedTuple):
     length: timedelta
 
 
-def with_trailing_sums(rows: DataFrame, order: SlicedOrder, sums: Mapping[str, Trailing]) -> DataFrame:
-    """Add the named sums within each key. The first column of `order` is the time, which must not be null."""
-    rows = rows.withColumns({name: F.coalesce(each.value, F.lit(0)) for name, each in sums.items()})
+def trailing_sums(rows: DataFrame, order: SlicedOrder, sums: Mapping[str, Trailing]) -> DataFrame:
+    """Each row's key and order columns with the named sums. `order` starts with the time, which is never null."""
+    values = (F.coalesce(each.value, F.lit(0)).alias(name) for name, each in sums.items())
+    rows = rows.select(*order.keys, *order.order, *values)
     lengths = {name: each.length for name, each in sums.items()}
     return order.by_size(
         rows, whole=lambda part: _by_difference(part, order, lengths), cut=lambda part: _by_sweep(part, order, lengths)

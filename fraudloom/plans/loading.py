@@ -63,7 +63,7 @@ def stage_feed(warehouse: Warehouse, inbox: Inbox, feed: Feed, run_dt: datetime)
     files = manifest.with_load_order(inbox.files().where(F.col("kind") == feed.kind))
     staging = warehouse.table(feed.staging_table)
     with Scratch(warehouse.spark) as scratch:
-        batch = read_batch(inbox, feed, files).pinned(scratch)
+        batch = read_batch(inbox, feed, files, scratch)
         run_together(
             warehouse.spark,
             [lambda: staging.replace(batch.staged()), lambda: quarantine(warehouse, files, [batch.rejects()], run_dt)],
@@ -74,7 +74,8 @@ def stage_feed(warehouse: Warehouse, inbox: Inbox, feed: Feed, run_dt: datetime)
 def scan_feed(warehouse: Warehouse, inbox: Inbox, feed: Feed, run_dt: datetime) -> DataFrame:
     """All valid lines of a feed's files, with `file_path` and `file_dt`. The rest goes to quarantine."""
     files = inbox.files().where(F.col("kind") == feed.kind)
-    lines = inbox.lines(feed, files)
+    scratch = Scratch(warehouse.spark)
+    lines = scratch.pin(inbox.lines(feed, files, scratch))
     invalid = F.col("reason").isNotNull()
     quarantine(warehouse, files, [lines.where(invalid).select("file_id", "reason", "record")], run_dt)
     named = lines.where(~invalid).join(files, "file_id")

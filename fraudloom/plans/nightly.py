@@ -5,7 +5,7 @@ changes nothing. A report is labelled with the ledger write that it follows, so
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
@@ -81,7 +81,7 @@ class NightlyJob:
                 return None
 
             def prepare(feed: Feed) -> FeedBatch:
-                return read_batch(self.inbox, feed, files).pinned(scratch)
+                return read_batch(self.inbox, feed, files, scratch)
 
             batches = run_together(spark, [partial(prepare, feed) for feed in self.feeds if feed.kind in last_files])
             verdict = examine(self.warehouse, files, batches, self.run_dt) if self.strict else None

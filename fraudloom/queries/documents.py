@@ -20,13 +20,13 @@ def blacklist_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def backdated_blacklist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money that moved between a passport's blocking and the time the warehouse learned of it."""
     data = Dataset(spark, data_dir)
-    return passports.backdated_exposure(data.transactions, data.blacklist, data.master)
+    return passports.backdated_exposure(data.transactions, data.blacklist, data.owners)
 
 
 def expiring_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards in use whose passport or contract ends within thirty days."""
     data = Dataset(spark, data_dir)
-    return passports.expiring_documents(data.transactions, data.master, AS_OF)
+    return passports.expiring_documents(data.transactions, data.owners, AS_OF)
 
 
 def shared_passports(spark: SparkSession, data_dir: str) -> DataFrame:

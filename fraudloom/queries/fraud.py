@@ -1,7 +1,6 @@
 """The four rules, the report, and reviews of how the rules behave."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +22,7 @@ LATER_REPORTS = (datetime(2024, 2, 26, 12), datetime(2024, 2, 27, 12))
 def fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the hits of all four rules over the stored history to a new report, and give its rows."""
     data = Dataset(spark, data_dir)
-    warehouse = data.warehouse()
+    warehouse = data.new_warehouse()
     append_report(warehouse, RUN_DT, data.register_master_data())
     return warehouse.read("rep_fraud")
 
@@ -31,7 +30,7 @@ def fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_report_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the report three times as the warehouse grows, each time adding only what it lacks."""
     data = Dataset(spark, data_dir)
-    warehouse, namespace = data.warehouse(), data.register_master_data()
+    warehouse, namespace = data.new_warehouse(), data.register_master_data()
     append_report(warehouse, FIRST_REPORT, namespace, known_before=FIRST_REPORT)
     for report_dt in LATER_REPORTS:
         append_report(warehouse, report_dt, namespace)
@@ -98,9 +97,9 @@ def rule_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
 def hits_changed_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits on stored transactions that appear or vanish once the pending files are loaded."""
     data = Dataset(spark, data_dir)
-    loaded = [
-        loading.new_facts(data.batch(TRANSACTIONS), data.transactions, RUN_DT),
-        loading.after_load(data.batch(TERMINALS), data.terminals, RUN_DT),
-        loading.after_load(data.batch(BLACKLIST), data.blacklist, RUN_DT),
+    loads = [
+        lambda: pin(loading.new_facts(data.batch(TRANSACTIONS), data.transactions, RUN_DT)),
+        lambda: pin(loading.after_load(data.batch(TERMINALS), data.terminals, RUN_DT)),
+        lambda: pin(loading.after_load(data.batch(BLACKLIST), data.blacklist, RUN_DT)),
     ]
-    return rule_review.hits_changed(data.evidence, *run_together(spark, [partial(pin, rows) for rows in loaded]))
+    return rule_review.hits_changed(data.evidence, *run_together(spark, loads))

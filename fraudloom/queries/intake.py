@@ -7,7 +7,6 @@ from fraudloom.plans import ledger, loading
 from fraudloom.queries import RUN_DT
 from fraudloom.sources.dataset import Dataset
 from fraudloom.sources.feeds import BLACKLIST, TERMINALS, TRANSACTIONS, Feed
-from fraudloom.storage.scratch import Scratch
 
 
 def feed_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +33,7 @@ def scan_blacklist_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending transaction lines typed and checked, one row per file and id."""
     data = Dataset(spark, data_dir)
-    staged = loading.stage_feed(data.warehouse(), data.central_inbox, TRANSACTIONS, RUN_DT)
+    staged = loading.stage_feed(data.new_warehouse(), data.central_inbox, TRANSACTIONS, RUN_DT)
     return staged.select("file_id", *TRANSACTIONS.columns)
 
 
@@ -66,13 +65,13 @@ def check_column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of every line of each transactions file."""
     data = Dataset(spark, data_dir)
-    return feed_quality.reconcile(data.batch(TRANSACTIONS).pinned(Scratch(spark)), data.manifest, data.transactions)
+    return feed_quality.reconcile(data.batch(TRANSACTIONS), data.manifest, data.transactions)
 
 
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions that were sent again with other values, which the insert-only load drops."""
     data = Dataset(spark, data_dir)
-    return feed_quality.ignored_corrections(data.batch(TRANSACTIONS).pinned(Scratch(spark)), data.transactions)
+    return feed_quality.ignored_corrections(data.batch(TRANSACTIONS), data.transactions)
 
 
 def feed_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,10 +85,10 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scan(data: Dataset, feed: Feed) -> DataFrame:
-    return loading.scan_feed(data.warehouse(), data.unpack_branch_inboxes(), feed, RUN_DT)
+    return loading.scan_feed(data.new_warehouse(), data.unpack_branch_inboxes(), feed, RUN_DT)
 
 
 def _daily_ledger(data: Dataset) -> DataFrame:
-    warehouse = data.warehouse()
+    warehouse = data.new_warehouse()
     ledger.record_daily_runs(warehouse, data.central_inbox.files())
     return warehouse.read("meta_files")

@@ -8,8 +8,8 @@ _RAW_TERMINALS = "(SELECT * FROM feed_terminals JOIN accepted_files USING (file_
 FEED_MANIFEST = f"""
 WITH {MANIFEST}
 SELECT d.file_id, d.file_name, d.kind, d.file_dt,
-       CASE WHEN load_order IS NOT NULL THEN 'accepted' WHEN d.kind IS NULL THEN 'ignored' ELSE 'bad_date' END AS status,
-       load_order
+       CASE WHEN load_order IS NOT NULL THEN 'accepted' WHEN d.kind IS NULL THEN 'ignored' ELSE 'bad_date' END
+       AS status, load_order
 FROM dated_files d LEFT JOIN accepted_files USING (file_id)"""
 
 STAGE_TRANSACTIONS = f"WITH {FEED_LINES} SELECT file_id, {TRANSACTION_COLUMNS} FROM staged_transactions"

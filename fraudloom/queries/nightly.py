@@ -38,7 +38,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the branches' folders of text files and workbooks, and give the fraud report over all history."""
     data = Dataset(spark, data_dir)
-    job = NightlyJob(data.unpack_branch_inboxes(), data.warehouse(), data.register_master_data(), RUN_DT)
+    job = NightlyJob(data.unpack_branch_inboxes(), data.new_warehouse(), data.register_master_data(), RUN_DT)
     job.run()
     return job.warehouse.read("rep_fraud")
 
@@ -87,18 +87,18 @@ def load_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_until_bad_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load strictly, and say of each file whether it was loaded, failed or is still pending."""
     data = Dataset(spark, data_dir)
-    verdict = NightlyJob(data.central_inbox, data.warehouse(), run_dt=RUN_DT, strict=True).load()
+    verdict = NightlyJob(data.central_inbox, data.new_warehouse(), run_dt=RUN_DT, strict=True).load()
     if verdict is None:
         return spark.createDataFrame([], "file_id bigint, file_name string, status string, rows_inserted bigint")
     return verdict.files
 
 
 def _central_job(data: Dataset) -> NightlyJob:
-    return NightlyJob(data.central_inbox, data.warehouse(), data.register_master_data(), RUN_DT)
+    return NightlyJob(data.central_inbox, data.new_warehouse(), data.register_master_data(), RUN_DT)
 
 
 def _load(data: Dataset, feed: Feed) -> DataFrame:
-    job = NightlyJob(data.central_inbox, data.warehouse(), run_dt=RUN_DT, feeds=[feed])
+    job = NightlyJob(data.central_inbox, data.new_warehouse(), run_dt=RUN_DT, feeds=[feed])
     job.load()
     return job.warehouse.read(feed.target_table).drop("file_id")
 

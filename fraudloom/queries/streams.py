@@ -19,7 +19,7 @@ from fraudloom.streaming.windows import CardSessions, TerminalDeclines
 def stream_inbox_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each file that arrives from the branches once, and give the log of what became of it."""
     data = Dataset(spark, data_dir)
-    job = InboxIntake(spark, new_folder(spark, "inbox_intake"), data.warehouse())
+    job = InboxIntake(spark, new_folder(spark, "inbox_intake"), data.new_warehouse())
     return backfill(job, data.read("branch_files"), arrival=epoch_microseconds("modified_at"))
 
 
@@ -79,6 +79,6 @@ def _by_load_time(job: StreamJob, *tables: DataFrame) -> DataFrame:
 
 def _by_delivery(data: Dataset, loader: type[FeedLoader]) -> DataFrame:
     listing = partial(data.read, "feed_files")
-    job = loader(data.spark, new_folder(data.spark, "feed_loader"), data.warehouse(), listing)
+    job = loader(data.spark, new_folder(data.spark, "feed_loader"), data.new_warehouse(), listing)
     rows = data.read(FEED_TABLES[job.feed.kind]).join(listing().drop("file_name"), "file_id", "left")
     return backfill(job, rows, arrival=epoch_microseconds("delivered_at"))

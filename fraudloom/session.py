@@ -13,11 +13,12 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-# No result depends on these settings. The adaptive ones let Spark split the hot partitions of lookup joins.
+# No result depends on these settings. The adaptive ones let Spark split whatever skew is left in a join.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

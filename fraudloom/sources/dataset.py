@@ -15,7 +15,7 @@ from fraudloom.sources.inbox import FolderInbox, TableInbox, read_batch
 from fraudloom.sources.manifest import with_load_order
 from fraudloom.sources.master import MASTER_TABLES, MasterData
 from fraudloom.storage import folders
-from fraudloom.storage.scratch import new_folder
+from fraudloom.storage.scratch import Scratch, new_folder
 from fraudloom.storage.warehouse import Warehouse
 
 FEED_TABLES = {
@@ -70,6 +70,11 @@ class Dataset:
     def evidence(self) -> Evidence:
         return Evidence.of(self, self.owners)
 
+    @property
+    def history(self) -> dict[str, str]:
+        """The paths of the facts and the terminals, for a `Warehouse` to start with."""
+        return {feed.target_table: self.path(feed.target_table) for feed in FEEDS}
+
     @cached_property
     def manifest(self) -> DataFrame:
         """The central inbox's files with their load order."""
@@ -77,28 +82,25 @@ class Dataset:
 
     def batch(self, feed: Feed) -> FeedBatch:
         """All of a feed's accepted files in the central inbox."""
-        return read_batch(self.central_inbox, feed, self.manifest)
+        return read_batch(self.central_inbox, feed, self.manifest, Scratch(self.spark))
 
     def unpack_branch_inboxes(self) -> FolderInbox:
         """Restore the branches' folders from `branch_files`, in a new shared folder."""
         return archive.unpack(self.read("branch_files"), new_folder(self.spark, "inbox"))
 
-    def warehouse(self, location: str | None = None) -> Warehouse:
-        """A warehouse that starts with this dataset's facts and terminals, by default in a new shared folder."""
-        history = {feed.target_table: self.path(feed.target_table) for feed in FEEDS}
-        return Warehouse(self.spark, location or new_folder(self.spark, "warehouse"), history)
+    def new_warehouse(self) -> Warehouse:
+        """A warehouse in a new shared folder that starts with this dataset's `history`."""
+        return Warehouse(self.spark, new_folder(self.spark, "warehouse"), self.history)
 
     def register_master_data(self) -> str:
         """Expose the master data as external tables in a namespace of this folder's own, and give its name."""
         folder = folders.full_name(self.spark, self.folder)
         namespace = f"bank_{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
-        if not self.spark.catalog.databaseExists(namespace):
-            self.spark.sql(f"CREATE DATABASE {namespace} LOCATION :home", {"home": new_folder(self.spark, namespace)})
+        home = {"path": new_folder(self.spark, namespace)}
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION :path", home)
         for name in MASTER_TABLES:
-            table, source = f"{namespace}.{name}", f"bank_{name}"
-            if self.spark.catalog.tableExists(table):
-                self.spark.catalog.refreshTable(table)
-            else:
-                path = folders.full_name(self.spark, self.path(source))
-                self.spark.catalog.createTable(table, path, "parquet", INPUT_TABLES[source])
+            table, columns = f"{namespace}.{name}", INPUT_TABLES[f"bank_{name}"].toDDL()
+            source = {"path": folders.full_name(self.spark, self.path(f"bank_{name}"))}
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION :path", source)
+            self.spark.catalog.refreshTable(table)
         return namespace

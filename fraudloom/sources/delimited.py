@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fraudloom.functions.parsing import matches
 from fraudloom.sources import faults
+from fraudloom.storage.scratch import Scratch
 
 TOO_MANY_FIELDS = "too_many_fields"
 
@@ -37,12 +38,12 @@ def lines_of_contents(files: DataFrame) -> DataFrame:
     return checked.select("file_id", "is_utf8", F.posexplode(F.split(text, "\n")).alias("position", "line"))
 
 
-def read_columns(files: DataFrame, lines: DataFrame, headings: Mapping[str, str]) -> DataFrame:
+def read_columns(files: DataFrame, lines: DataFrame, headings: Mapping[str, str], scratch: Scratch) -> DataFrame:
     """One row per non-empty line of `files`: `file_id`, a text column per entry of `headings`, `reason`, `record`.
 
     A line longer than its header has a `reason`. A file that cannot be read gives a single row with its fault.
     """
-    layouts = _layouts(files, lines, list(headings.values()))
+    layouts = scratch.pin(_layouts(files, lines, list(headings.values())))
     too_long = F.size("fields") > F.col("width")
     rows = (
         lines.select("file_id", "line")

@@ -56,14 +56,18 @@ class Time(Domain):
 
 @dataclass(frozen=True)
 class Day(Domain):
-    """A date in ISO form or in the given `pattern`; with `serials`, also a spreadsheet's day count."""
+    """A date in ISO form, in the `pattern` if one is given, or with `serials` as a spreadsheet's day count."""
 
     pattern: str | None = None
     serials: bool = True
 
     def parse(self, text: Column) -> Column:
-        written = parsing.parse_time(text, self.pattern).cast("date") if self.pattern else parsing.parse_iso_day(text)
-        return F.coalesce(written, parsing.parse_serial_day(text)) if self.serials else written
+        readings = [parsing.parse_iso_day(text)]
+        if self.pattern:
+            readings.append(parsing.parse_time(text, self.pattern).cast("date"))
+        if self.serials:
+            readings.append(parsing.parse_serial_day(text))
+        return F.coalesce(*readings)
 
 
 @dataclass(frozen=True)

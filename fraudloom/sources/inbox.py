@@ -5,16 +5,16 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudloom.operators.staging import FeedBatch, check_lines
-from fraudloom.schemas import TIME
+from fraudloom.schemas import TEXT, TIME, schema
+from fraudloom.session import small_table
 from fraudloom.sources import delimited, manifest, workbooks
 from fraudloom.sources.feeds import Day, Feed
 from fraudloom.storage import folders
-from fraudloom.storage.scratch import pin
+from fraudloom.storage.scratch import Scratch, pin
 
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
 
@@ -25,19 +25,20 @@ class Inbox(Protocol):
     def files(self) -> DataFrame:
         """One row per delivery: `file_id`, `file_name`, `delivered_at` and what `manifest.classify` adds."""
 
-    def lines(self, feed: Feed, files: DataFrame) -> DataFrame:
+    def lines(self, feed: Feed, files: DataFrame, scratch: Scratch) -> DataFrame:
         """The checked lines (see `check_lines`) of those `files` that are accepted files of the feed."""
 
 
-def read_batch(inbox: Inbox, feed: Feed, files: DataFrame) -> FeedBatch:
+def read_batch(inbox: Inbox, feed: Feed, files: DataFrame, scratch: Scratch) -> FeedBatch:
     """The feed's part of `files`, which have a load order."""
-    return FeedBatch.of(feed, inbox.lines(feed, files), files)
+    return FeedBatch.of(feed, inbox.lines(feed, files, scratch), files, scratch)
 
 
-def lines_of_contents(feed: Feed, files: DataFrame) -> DataFrame:
+def lines_of_contents(feed: Feed, files: DataFrame, scratch: Scratch) -> DataFrame:
     """The checked lines of a feed's files that are held as `file_id` and bytes in `content`."""
     if feed.extension == "txt":
-        return check_lines(delimited.read_columns(files, delimited.lines_of_contents(files), feed.headings), feed)
+        lines = delimited.lines_of_contents(files)
+        return check_lines(delimited.read_columns(files, lines, feed.headings, scratch), feed)
     # A workbook knows which cells are day counts, so text that only looks like one is not read as a date.
     dates = [field.source for field in feed.fields if isinstance(field.domain, Day)]
     return check_lines(workbooks.read_columns(files, feed.headings, dates), feed.reading(Day, serials=False))
@@ -57,7 +58,7 @@ class TableInbox:
         """The untyped rows of those `files` that are accepted files of the feed."""
         return self.rows[feed.kind].join(manifest.accepted(files, feed).select("file_id"), "file_id", "left_semi")
 
-    def lines(self, feed: Feed, files: DataFrame) -> DataFrame:
+    def lines(self, feed: Feed, files: DataFrame, scratch: Scratch) -> DataFrame:
         return check_lines(self.raw(feed, files), feed)
 
 
@@ -76,7 +77,7 @@ class FolderInbox:
     def files(self) -> DataFrame:
         scan = self._scan("binaryFile")
         # Scans skip files without content, but Spark's index of the folder has their names.
-        indexed = self.spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+        indexed = small_table(self.spark, zip(folders.indexed_files(scan)), schema(uri=TEXT))
         found = scan.select(
             self._relative_name(F.col("_metadata.file_path")).alias("file_name"),
             self._file_id().alias("file_id"),
@@ -90,8 +91,7 @@ class FolderInbox:
         )
         return pin(manifest.classify(listing, in_folders=True))
 
-    def lines(self, feed: Feed, files: DataFrame) -> DataFrame:
-        """The files are parsed once and the lines are pinned, so every later step sees the same content."""
+    def lines(self, feed: Feed, files: DataFrame, scratch: Scratch) -> DataFrame:
         files = manifest.accepted(files, feed)
         scan = self._scan("text" if feed.extension == "txt" else "binaryFile", f"*{feed.kind}_*.{feed.extension}")
         # Spark applies this filter to the listing, so the files of earlier nights are never opened.
@@ -99,10 +99,10 @@ class FolderInbox:
         scan = scan.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest).cast("long")))
         if feed.extension == "txt":
             lines = delimited.lines_of_scan(scan, self._file_id())
-            return pin(check_lines(delimited.read_columns(files, lines, feed.headings), feed))
+            return check_lines(delimited.read_columns(files, lines, feed.headings, scratch), feed)
         contents = scan.select(self._file_id().alias("file_id"), "content").join(files, "file_id", "left_semi")
         empty = files.where(F.col("modified").isNull()).select("file_id", F.lit(b"").alias("content"))
-        return pin(lines_of_contents(feed, contents.union(empty)))
+        return lines_of_contents(feed, contents.union(empty), scratch)
 
     def _scan(self, source: str, names: str = "*") -> DataFrame:
         options = {"recursiveFileLookup": True, "pathGlobFilter": names, "lineSep": "\n"}

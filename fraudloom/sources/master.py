@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudloom.functions.banking import full_name
+from fraudloom.operators.skew import lookup
 
 DEFAULT_NAMESPACE = "bank"
 MASTER_TABLES = ("cards", "accounts", "clients")
@@ -27,7 +28,8 @@ class MasterData:
     def owners(self) -> DataFrame:
         """One row per card that leads through its account to a client. Any broken link leaves the card out."""
         accounts = self.accounts.withColumnsRenamed({"valid_to": "account_valid_to", "client": "client_id"})
-        return self.cards.join(accounts.join(self.clients, "client_id"), "account_num").select(
+        held = lookup(accounts, self.clients, "client_id", "inner", spread_by="account_num")
+        return lookup(self.cards, held, "account_num", "inner", spread_by="card_num").select(
             "card_num",
             "account_num",
             "account_valid_to",
@@ -41,6 +43,6 @@ class MasterData:
     def card_links(self) -> DataFrame:
         """One row per card, with `has_account` and `has_client` saying how far its links lead."""
         clients = self.clients.select(F.col("client_id").alias("client"), F.lit(True).alias("has_client"))
-        accounts = self.accounts.join(clients, "client", "left").withColumn("has_account", F.lit(True))
-        links = self.cards.join(accounts, "account_num", "left")
+        accounts = lookup(self.accounts, clients, "client", spread_by="account_num")
+        links = lookup(self.cards, accounts.withColumn("has_account", F.lit(True)), "account_num", spread_by="card_num")
         return links.select("card_num", "has_account", "has_client").fillna(False)

@@ -1,8 +1,9 @@
 """Folder names on the session's Hadoop file systems, so that Spark's own credentials apply."""
 
+import json
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str):
@@ -22,6 +23,12 @@ def literally(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def indexed_files(scan: DataFrame) -> list[str]:
+    """The URIs that `scan.inputFiles()` gives, fetched from the JVM in one call instead of one per file."""
+    mapper = scan.sparkSession._jvm.com.fasterxml.jackson.databind.ObjectMapper()
+    return json.loads(mapper.writeValueAsString(scan._jdf.inputFiles()))
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match a glob pattern; none if the folder is missing."""
     file_system, path = locate(spark, f"{literally(folder)}/{pattern}")

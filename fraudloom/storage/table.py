@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fraudloom.session import small_table
 from fraudloom.storage import folders
 
 CREATED = "created"
@@ -73,7 +74,7 @@ class StoredTable:
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
-            return self.spark.range(0).to(self.schema).limit(0)
+            return small_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema)
         if self.partition_by:
             reader = reader.option("basePath", self.location)

@@ -11,6 +11,7 @@ from fraudloom.fraud.rules import Evidence
 from fraudloom.fraud.sequences import timed
 from fraudloom.fraud.settings import DEFAULT_SETTINGS, DOCUMENT_RULES, RuleSettings
 from fraudloom.functions.times import day_of
+from fraudloom.operators.skew import lookup
 from fraudloom.schemas import BLACKLIST_ENTRY, DAY, FLAG, FRAUD_EVENT, TEXT, TIME, schema
 from fraudloom.session import run_together
 from fraudloom.streaming.job import StreamJob
@@ -54,12 +55,9 @@ class BlacklistMatches(StreamJob):
     def process(self, batch: DataFrame, label: str) -> None:
         uses, entries = self.table("passport_uses", PASSPORT_USE), self.table("entries", SEEN_ENTRY)
         new_entries = batch.where(F.col("entry_dt").isNotNull()).select(SEEN_ENTRY.names)
-        new_uses = (
-            timed(batch)
-            .select("trans_id", "card_num", "load_dt", day_of().alias("trans_day"))
-            .join(self.owners.where(F.col("passport_num").isNotNull()), "card_num")
-            .select(PASSPORT_USE.names)
-        )
+        arrived = timed(batch).select("trans_id", "card_num", "load_dt", day_of().alias("trans_day"))
+        holders = self.owners.where(F.col("passport_num").isNotNull())
+        new_uses = lookup(arrived, holders, "card_num", "inner").select(PASSPORT_USE.names)
         # As a literal, this bound reaches the Parquet statistics, and older files of uses are skipped.
         earliest = F.lit(new_entries.agg(F.min("entry_dt")).first()[0])
         old_uses = uses.read(without=label).where(F.col("trans_day") >= earliest)
@@ -74,7 +72,7 @@ class BlacklistMatches(StreamJob):
 
 def _matches(uses: DataFrame, entries: DataFrame) -> DataFrame:
     return (
-        uses.join(entries, "passport_num")
+        lookup(uses, entries, "passport_num", "inner")
         .where(F.col("entry_dt") <= F.col("trans_day"))
         .withColumn("known_at", F.greatest("load_dt", "listed_at"))
         .withColumn("retroactive", F.col("listed_at") > F.col("load_dt"))

@@ -45,7 +45,7 @@ class FeedLoader(StreamJob):
         inbox, now = TableInbox(self.listing(), {self.feed.kind: batch}), self.clock()
         files = manifest.with_load_order(inbox.files(), manifest.DELIVERY_ORDER)
         with Scratch(self.spark) as scratch:
-            checked = read_batch(inbox, self.feed, files).pinned(scratch)
+            checked = read_batch(inbox, self.feed, files, scratch)
             set_aside = partial(_quarantine, self.warehouse, checked.rejects(), files, now, label)
             run_together(self.spark, [set_aside, partial(self._merge, checked, files, now, label)])
 
@@ -114,7 +114,7 @@ class InboxIntake(StreamJob):
         with Scratch(self.spark) as scratch:
 
             def stage(feed: Feed) -> DataFrame:
-                lines = scratch.pin(lines_of_contents(feed, manifest.accepted(files, feed)))
+                lines = scratch.pin(lines_of_contents(feed, manifest.accepted(files, feed), scratch))
                 self.warehouse.table(feed.staging_table).append(lines.where(F.col("reason").isNull()), label)
                 return lines.select("file_id", "reason", "record")
 

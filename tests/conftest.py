@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from fraudloom.operators.ordering import MIN_SLICE_ROWS_SETTING
+from fraudloom.operators.skew import MIN_SLICE_ROWS_SETTING
 from fraudloom.session import build_session, overridden
+from tests.awkward import awkward_tables
+from tests.builders import dataset
 
 
 @pytest.fixture(scope="session")
@@ -30,8 +32,13 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> str:
+    return dataset(spark, tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)).folder
+
+
 @pytest.fixture
-def small_slices(spark):
-    """Cut sequences as on a table a million times larger."""
-    with overridden(spark, {MIN_SLICE_ROWS_SETTING: "1"}):
+def as_if_large(spark):
+    """Cut sequences and salt joins as on tables a million times larger."""
+    with overridden(spark, {MIN_SLICE_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

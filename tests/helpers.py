@@ -4,6 +4,7 @@ from collections import Counter
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
@@ -37,5 +38,6 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: Path | str) ->
         surplus, missing = list(got - wanted), list(wanted - got)
         pytest.fail(f"{len(surplus)} surplus, such as {surplus[:3]}; {len(missing)} missing, such as {missing[:3]}")
     for name in set(actual.column_names) - set(exact):
-        assert actual[name].to_pylist() == pytest.approx(expected[name].to_pylist(), rel=1e-9, abs=1e-15)
+        assert actual[name].is_null().equals(expected[name].is_null())
+        np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9)
     return actual.num_rows
