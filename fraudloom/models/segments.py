@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,6 +71,7 @@ def _best_centres(points: DataFrame, count: int, starts: int) -> list[tuple[floa
     few = points.distinct().take(count + 1)
     if len(few) <= count:
         return [tuple(row.features) for row in few]
+    points = points.select(array_to_vector("features").alias("features"))
     learners = [KMeans(k=count, seed=seed, initSteps=count, maxIter=100, tol=5e-3) for seed in range(starts)]
     runs = run_together(points.sparkSession, [partial(learner.fit, points) for learner in learners])
     return [tuple(centre) for centre in min(runs, key=lambda run: run.summary.trainingCost).clusterCenters()]

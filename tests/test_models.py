@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fraudloom.models import forecast, scoring, segments
+from fraudloom.models import forecast, scoring
 from fraudloom.models.features import with_recent_behaviour
 from fraudloom.queries import learning
 from fraudloom.sources.dataset import Dataset
