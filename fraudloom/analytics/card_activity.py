@@ -171,5 +171,28 @@ def amount_outliers(transactions: DataFrame, deviations: int = 10, least_history
     )
 
 
+def excess_refunds(transactions: DataFrame) -> DataFrame:
+    """Refunds that bring a terminal's refunds to a card above what the card had paid there so far.
+
+    Only successes count, and a refund counts by its size, whichever sign it was sent with.
+    """
+    shop, is_refund = ["card_num", "terminal"], F.col("oper_type") == "REFUND"
+
+    def dealings(rows: DataFrame) -> DataFrame:
+        counted = succeeded() & (is_refund | (F.col("oper_type") == "PAYMENT"))
+        return rows.where(counted).dropna(subset=[*shop, "trans_date", "amt"])
+
+    sums = {
+        "paid_amt": F.when(is_refund, 0).otherwise(F.col("amt")).cast(MONEY_TOTAL),
+        "refunded_amt": F.when(is_refund, F.abs("amt")).cast(MONEY_TOTAL),
+    }
+    return (
+        SlicedOrder.fit(transactions, shop, TIME_ORDER, prepare=dealings)
+        .with_running(dealings(transactions), sums)
+        .where(is_refund & (F.col("refunded_amt") > F.col("paid_amt")))
+        .select("trans_id", *shop, "trans_date", "amt", *sums)
+    )
+
+
 def _charges(transactions: DataFrame, needed: list[str]) -> DataFrame:
     return transactions.where(succeeded() & (F.col("amt") > 0)).dropna(subset=needed)

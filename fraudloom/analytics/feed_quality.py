@@ -1,6 +1,8 @@
 """What is wrong with the feeds and the master data, and what became of every delivered line."""
 
+from collections.abc import Mapping
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from fraudloom.functions.times import day_of
 from fraudloom.operators import quality
 from fraudloom.operators.merge import differs, first_versions, rows_to_insert
 from fraudloom.operators.staging import FeedBatch
+from fraudloom.schemas import PRIMARY_KEYS
 from fraudloom.sources import manifest
 from fraudloom.sources.feeds import FEEDS, Feed
 from fraudloom.sources.inbox import TableInbox
@@ -131,3 +134,57 @@ def arrival_lags(transactions: DataFrame) -> DataFrame:
     )
     day, count = Window.partitionBy("trans_day"), F.sum("trans_count")
     return lags.withColumn("loaded_share", count.over(day.orderBy("lag_days")) / count.over(day))
+
+
+def key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each named table of `schemas.PRIMARY_KEYS`, its rows and how many have a null or a repeated key."""
+
+    def audit(name: str, rows: DataFrame) -> DataFrame:
+        affected = (
+            F.coalesce(F.sum(F.when(F.col("problem") == problem, F.col("row_count"))), F.lit(0))
+            for problem in ("null_key", "duplicate")
+        )
+        found = quality.primary_key_violations(rows, PRIMARY_KEYS[name]).agg(*affected)
+        return found.select(F.lit(name), rows.agg(F.count("*")).scalar(), "*")
+
+    audits = reduce(DataFrame.union, starmap(audit, tables.items()))
+    return audits.toDF("table_name", "row_count", "null_key_rows", "duplicate_rows")
+
+
+def quarantine_summary(quarantine: DataFrame) -> DataFrame:
+    """Per file and single reason, how many quarantined records have it. A record may have several."""
+    reasons = quarantine.withColumn("reason", F.explode(F.split("reason", ",")))
+    return reasons.groupBy("file_id", "file_name", "reason").agg(F.count("*").alias("record_count"))
+
+
+def drift(staged: DataFrame, stored: DataFrame) -> DataFrame:
+    """How far each file's mix of types, results, hours and amount sizes is from the stored transactions' mix.
+
+    `distance` is the share of the file's rows that would have to change for the two to agree, and `top_value` the
+    value most in excess. This catches files that are valid but wrong, such as amounts in kopecks or shifted clocks.
+    """
+    aspects = {
+        "oper_type": F.col("oper_type"),
+        "oper_result": F.col("oper_result"),
+        "hour": F.hour("trans_date"),
+        "amount_digits": F.length(F.floor(F.abs("amt"))),
+    }
+    described = (
+        F.struct(F.lit(name).alias("aspect"), F.coalesce(value.cast("string"), F.lit("")).alias("value"))
+        for name, value in aspects.items()
+    )
+    each_aspect = F.inline(F.array(*described))
+
+    def mix(rows: DataFrame, *groups: str) -> DataFrame:
+        counts = rows.select(*groups, each_aspect).groupBy(*groups, "aspect", "value").count()
+        totals = counts.groupBy(*groups, "aspect").agg(F.sum("count").alias("trans_count"))
+        return counts.join(totals, [*groups, "aspect"]).withColumn("share", F.col("count") / F.col("trans_count"))
+
+    usual = mix(stored).select("aspect", "value", F.col("share").alias("usual_share"))
+    excess = F.greatest(F.col("share") - F.coalesce("usual_share", F.lit(0.0)), F.lit(0.0))
+    return (
+        mix(staged, "file_id")
+        .join(usual, ["aspect", "value"], "left")
+        .groupBy("file_id", "aspect", "trans_count")
+        .agg(F.sum(excess).alias("distance"), F.max(F.struct(excess, "value"))["value"].alias("top_value"))
+    )

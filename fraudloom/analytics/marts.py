@@ -9,7 +9,6 @@ from fraudloom.fraud.sequences import with_city
 from fraudloom.functions.banking import rejected, succeeded, total_amount
 from fraudloom.functions.times import day_of, expired
 from fraudloom.operators.skew import lookup
-from fraudloom.storage import folders
 
 _DIMENSIONS = ("trans_day", "city", "oper_type")
 
@@ -34,19 +33,6 @@ def enriched_transactions(evidence: Evidence) -> DataFrame:
     )
 
 
-def publish_by_day(rows: DataFrame, location: str) -> DataFrame:
-    """Write one folder per `trans_day`, replacing the days that `rows` has and keeping the others.
-
-    The rebalance gives a small day one file and spreads a large one over many tasks.
-    """
-    (
-        rows.hint("rebalance", "trans_day")
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(location, mode="overwrite", partitionBy="trans_day")
-    )
-    return rows.sparkSession.read.schema(rows.schema).parquet(folders.literally(location)).select(rows.columns)
-
-
 def turnover_cube(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
     """Counts, money and exact distinct cards for every subset of day, city and operation type.
 

@@ -9,20 +9,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudloom.fraud import sequences
-from fraudloom.fraud.rules import Evidence, any_flag, flag, hits, judge, judge_all
+from fraudloom.fraud.rules import Evidence, any_flag, flag, hit_count, hits, judge, judge_all
 from fraudloom.fraud.settings import ALL_RULES, AMOUNT_PROBING, CITY_HOP, PASSPORT, SEQUENCE_RULES
 from fraudloom.functions.banking import holds, succeeded, total_amount
 from fraudloom.functions.times import day_of
 from fraudloom.operators.skew import lookup
 from fraudloom.sources.master import MasterData
 
-FLAGS = [flag(rule) for rule in ALL_RULES]
-
 
 def daily_summary(evidence: Evidence) -> DataFrame:
     """Hits, transactions, clients and money by day and rule, with subtotals in which a transaction counts once."""
     # Each transaction enters once per rule that fired and once for all rules, so only clients need a distinct count.
-    counts = {**{rule: F.col(flag(rule)).cast("int") for rule in ALL_RULES}, None: _hit_count()}
+    counts = {**{rule: F.col(flag(rule)).cast("int") for rule in ALL_RULES}, None: hit_count()}
     entries = (F.struct(F.lit(rule).alias("rule_name"), count.alias("hits")) for rule, count in counts.items())
     return (
         judge(evidence)
@@ -43,7 +41,7 @@ def overlap(evidence: Evidence) -> DataFrame:
     """Transactions, cards and money for each combination of rules that fire together, none included."""
     return (
         judge_all(evidence)
-        .groupBy(*FLAGS)
+        .groupBy(*map(flag, ALL_RULES))
         .agg(
             F.count("*").alias("trans_count"),
             F.count_distinct("card_num").alias("card_count"),
@@ -52,26 +50,6 @@ def overlap(evidence: Evidence) -> DataFrame:
     )
 
 
-def client_ranking(evidence: Evidence, size: int = 100) -> DataFrame:
-    """The `size` clients on whom the most rules fire, most often."""
-    worst_first = [F.desc("rule_count"), F.desc("hit_count"), F.asc("client_id")]
-    return (
-        judge(evidence)
-        .where(any_flag())
-        .groupBy("client_id", "fio", "phone")
-        .agg(
-            sum(F.bool_or(name).cast("long") for name in FLAGS).alias("rule_count"),
-            F.sum(_hit_count()).alias("hit_count"),
-            F.min("trans_date").alias("first_hit_at"),
-            F.max("trans_date").alias("last_hit_at"),
-        )
-        .orderBy(*worst_first)
-        .limit(size)
-        .withColumn("case_rank", F.row_number().over(Window.orderBy(*worst_first)))
-        .select("client_id", "case_rank", "fio", "phone", "rule_count", "hit_count", "first_hit_at", "last_hit_at")
-    )
-
-
 def terminal_hotspots(evidence: Evidence, per_city: int = 3) -> DataFrame:
     """The terminals of each city at which the two sequence rules fire most often."""
     busiest = Window.partitionBy("terminal_city").orderBy(F.desc("flagged_count"), "trans_count", "terminal_id")
@@ -188,7 +166,3 @@ def blind_spots(transactions: DataFrame, terminals: DataFrame, master: MasterDat
         .groupBy(day_of().alias("trans_day"), reason.alias("reason"))
         .agg(F.count("*").alias("trans_count"), total_amount().alias("amt_total"))
     )
-
-
-def _hit_count() -> Column:
-    return sum(F.col(name).cast("int") for name in FLAGS)

@@ -61,6 +61,11 @@ def any_flag(rules: Sequence[str] = ALL_RULES) -> Column:
     return reduce(or_, (F.col(flag(rule)) for rule in rules))
 
 
+def hit_count() -> Column:
+    """How many of the four rules fired."""
+    return sum(F.col(flag(rule)).cast("int") for rule in ALL_RULES)
+
+
 def judge(
     evidence: Evidence, rules: Sequence[str] = ALL_RULES, settings: RuleSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -76,7 +81,8 @@ def judge(
         rows = lookup(rows, owners, "card_num", drawn_from=evidence.transactions)
     else:
         depth = settings.probing_rejections if AMOUNT_PROBING in rules else 1
-        order, compared = sequences.card_order(evidence.transactions, depth), ["trans_date", "amt", "oper_result"]
+        order = sequences.card_order(evidence.transactions, depth)
+        compared = ["trans_id", "trans_date", "amt", "oper_result"]
         if CITY_HOP in rules:
             rows, compared = sequences.with_city(rows, evidence.terminals), [*compared, "city"]
         rows = order.release(order.join(order.with_previous(rows, compared, depth), owners, "left"))

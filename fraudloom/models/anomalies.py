@@ -1,66 +1,96 @@
 """How unusual a transaction is for its card, learned without any verdicts."""
 
-from pyspark.sql import DataFrame
+from itertools import batched
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom.fraud.sequences import card_order, timed, with_city
 from fraudloom.functions.times import seconds_between
 from fraudloom.models.features import LOG_UNIT, log_amount_units
 from fraudloom.operators.ordering import previous
-from fraudloom.operators.skew import lookup
 
 # A card's habits are blended with this many transactions of a typical card, which steadies short histories.
 _PRIOR_USES = 10
-_PRIOR_SPREAD = 1.0
+_PRIOR_VARIANCE = 1.0
 _PRIOR_IDLE_SECONDS = 24 * 3600
+# Pauses shorter than this are about equally suspicious.
+_SHORT_PAUSE_SECONDS = 3600
 _HOURS_PER_BAND = 3
+_BANDS = range(24 // _HOURS_PER_BAND)
 
 
 def anomaly_scores(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
     """Each timed card transaction's `anomaly_score`: its summed surprise, as minus the logarithm of a probability.
 
-    Four things can surprise: an amount above the card's usual ones, a rare hour, a rare city, and a short pause.
+    Four things can surprise: an amount above the card's usual ones, a rare hour, a strange city, and a short pause.
     """
-    units, hour, bands = log_amount_units(), F.hour("trans_date"), range(24 // _HOURS_PER_BAND)
-    band = F.floor(hour / _HOURS_PER_BAND).cast("int")
-    rows = with_city(timed(transactions), terminals).withColumn("haunt", F.struct("card_num", "city"))
-
-    by_hour = dict(timed(transactions).groupBy(hour).count().collect())
-    hour_shares = [(by_hour.get(each, 0) + 1) / (sum(by_hour.values()) + 24) for each in range(24)]
-    band_shares = [sum(hour_shares[each * _HOURS_PER_BAND :][:_HOURS_PER_BAND]) for each in bands]
-
-    city_uses = rows.groupBy("haunt").agg(F.count("*").alias("uses_in_city"))
-    habits = (
-        rows.groupBy("card_num").agg(
-            F.count("*").alias("uses"),
-            F.count("city").alias("located"),
-            F.count("amt").alias("priced"),
-            (F.sum(units) / LOG_UNIT).alias("logs"),
-            (F.sum((units * units / LOG_UNIT).cast("long")) / LOG_UNIT).alias("squares"),
-            F.min("trans_date").alias("first_use"),
-            F.max("trans_date").alias("last_use"),
-            F.array(*(F.count_if(band == each) for each in bands)).alias("uses_by_band"),
-        )
+    rows, order = with_city(timed(transactions), terminals), card_order(transactions, reach=1)
+    described = order.join(order.with_previous(rows, ["trans_date"]), _habits(rows))
+    surprises = [_amount_surprise(), _hour_surprise(_hour_shares(transactions)), _city_surprise(), _pace_surprise()]
+    total = sum(F.coalesce(surprise, F.lit(0.0)) for surprise in surprises)
+    return described.select("trans_id", "card_num", total.alias("anomaly_score"))
+
+
+def _habits(rows: DataFrame) -> DataFrame:
+    """One row of fixed size per card."""
+    units, known = log_amount_units(), F.col("city").isNotNull()
+    counts = {
+        "uses": F.count("*"),
+        "priced": F.count("amt"),
+        "logs": F.sum(units),
+        "squares": F.sum((units * units / LOG_UNIT).cast("long")),
+        **{f"band_{band}": F.count_if(_band() == band) for band in _BANDS},
+    }
+    by_city = rows.groupBy("card_num", "city").agg(
+        *(count.alias(name) for name, count in counts.items()),
+        F.min("trans_date").alias("first_use"),
+        F.max("trans_date").alias("last_use"),
+    )
+    return by_city.groupBy("card_num").agg(
+        *(F.sum(name).alias(name) for name in counts),
+        F.min("first_use").alias("first_use"),
+        F.max("last_use").alias("last_use"),
+        F.max(F.when(known, F.struct("uses", "city"))).alias("home"),
+        F.sum(F.when(known, F.col("uses"))).alias("located"),
+        F.count("city").alias("cities"),
     )
 
-    mean = F.try_divide("logs", "priced")
-    variance = (F.col("squares") - F.col("logs") * mean + _PRIOR_USES * _PRIOR_SPREAD) / (F.col("priced") + _PRIOR_USES)
-    deviations = F.greatest((units / LOG_UNIT - mean) / F.sqrt(variance), F.lit(0.0))
-    # A Student t tail with four degrees of freedom: one absurd amount doesn't drown the other signs.
-    amount_surprise = 2.5 * F.log1p(deviations**2 / 4)
 
-    usual_band = F.get(F.lit(band_shares), band)
-    own_band = (F.get("uses_by_band", band) - 1 + _PRIOR_USES * usual_band) / (F.col("uses") - 1 + _PRIOR_USES)
-    # The geometric mean of the card's and everyone's shares, so that one night of fraud cannot pass as a habit.
-    hour_surprise = -F.log(F.get(F.lit(hour_shares), hour) * F.sqrt(own_band / usual_band))
+def _hour_shares(transactions: DataFrame) -> list[float]:
+    """The share of all traffic in each of the 24 hours."""
+    by_hour = dict(timed(transactions).groupBy(F.hour("trans_date")).count().collect())
+    return [(by_hour.get(hour, 0) + 1) / (sum(by_hour.values()) + 24) for hour in range(24)]
 
-    city_surprise = -F.log(F.try_divide("uses_in_city", "located"))
 
-    usual_idle = (seconds_between("first_use", "last_use") + _PRIOR_IDLE_SECONDS) / F.col("uses")
-    pace_surprise = F.log1p(usual_idle / (seconds_between(previous("trans_date"), "trans_date") + 3600)) / 2
+def _band() -> Column:
+    return (F.hour("trans_date") / _HOURS_PER_BAND).cast("int")
 
-    surprises = [amount_surprise, hour_surprise, city_surprise, pace_surprise]
-    order = card_order(transactions)
-    rows = order.join(order.with_previous(lookup(rows, city_uses, "haunt"), ["trans_date"]), habits)
-    total = sum(F.coalesce(surprise, F.lit(0.0)) for surprise in surprises)
-    return rows.select("trans_id", "card_num", total.alias("anomaly_score"))
+
+def _amount_surprise() -> Column:
+    """The upper tail of Student's t with four degrees of freedom, so one absurd amount doesn't drown other signs."""
+    logs, squares = F.col("logs") / LOG_UNIT, F.col("squares") / LOG_UNIT
+    mean = F.try_divide(logs, F.col("priced"))
+    variance = (squares - logs * mean + _PRIOR_USES * _PRIOR_VARIANCE) / (F.col("priced") + _PRIOR_USES)
+    excess = F.greatest(log_amount_units() / LOG_UNIT - mean, F.lit(0.0))
+    return 2.5 * F.log1p(excess**2 / variance / 4)
+
+
+def _hour_surprise(hour_shares: list[float]) -> Column:
+    """Halfway between the card's own hours and everyone's, so that one night of fraud cannot pass as a habit."""
+    usual = F.get(F.lit([sum(shares) for shares in batched(hour_shares, _HOURS_PER_BAND)]), _band())
+    other_uses = F.get(F.array(*(f"band_{band}" for band in _BANDS)), _band()) - 1
+    own = (other_uses + _PRIOR_USES * usual) / (F.col("uses") - 1 + _PRIOR_USES)
+    return -F.log(F.get(F.lit(hour_shares), F.hour("trans_date")) * F.sqrt(own / usual))
+
+
+def _city_surprise() -> Column:
+    """The card's most used city has its own share, and its other cities divide the rest."""
+    elsewhere = F.try_divide(F.col("located") - F.col("home.uses"), F.col("cities") - 1)
+    at_home = F.col("city") == F.col("home.city")
+    return -F.log(F.when(at_home, F.col("home.uses")).when(~at_home, elsewhere) / F.col("located"))
+
+
+def _pace_surprise() -> Column:
+    usual_pause = (seconds_between("first_use", "last_use") + _PRIOR_IDLE_SECONDS) / F.col("uses")
+    return F.log1p(usual_pause / (seconds_between(previous("trans_date"), "trans_date") + _SHORT_PAUSE_SECONDS)) / 2

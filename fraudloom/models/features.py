@@ -39,7 +39,7 @@ def with_recent_behaviour(transactions: DataFrame, terminals: DataFrame) -> Data
 
     def located(rows: DataFrame) -> DataFrame:
         rows = with_city(timed(rows), terminals, "terminal_type")
-        return rows.withColumn("place", F.struct("city"))
+        return rows.withColumn("place", F.concat_ws(":", F.lit("city"), "city"))
 
     by_city = SlicedOrder.fit(transactions, ["card_num", "place"], TIME_ORDER, prepare=located)
     by_card, units = card_order(transactions), log_amount_units()

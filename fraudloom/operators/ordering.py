@@ -19,9 +19,9 @@ from fraudloom.storage.scratch import pin
 
 DEFAULT_REACH = 4
 
-# A row finds its slice in one broadcast join per stride, and meets at most `_FAN_OUT` cuts in each.
-_FAN_OUT = 8
-_STRIDES = [_FAN_OUT**level for level in reversed(range(6))]
+# A row finds its slice in one broadcast join per stride, each of which narrows it down by `_FAN_OUT`.
+_FAN_OUT = 16
+_STRIDES = [_FAN_OUT**level for level in reversed(range(5))]
 _SLICE = "_slice"
 
 Step = Callable[[DataFrame], DataFrame]
@@ -71,7 +71,6 @@ class SlicedOrder:
             .withColumns({"_cut": F.row_number().over(in_order), "_lend_from": F.lag("_start", reach).over(in_order)})
             .where(F.col("_cut") % stride == 0)
             .withColumn("_cut", (F.col("_cut") / stride).cast("int"))
-            .withColumns({f"_end_{ahead}": F.lead("_start", ahead).over(in_order) for ahead in _STRIDES})
         )
         chosen = cuts.toArrow()
         if not chosen.num_rows:
@@ -147,7 +146,7 @@ class SlicedOrder:
         """Inner or left join on the keys that leaves `rows` in their slices, by copying `per_key` to each."""
         if self.cuts is None:
             return rows.join(per_key, self.keys, how)
-        last_slices = self.cuts.where(F.col("_end_1").isNull()).select(*self.keys, "_cut")
+        last_slices = self.cuts.groupBy(*self.keys).agg(F.max("_cut").alias("_cut"))
         copies = (
             per_key.join(F.broadcast(last_slices), self.keys, "left")
             .withColumn(_SLICE, F.explode(F.sequence(F.lit(0), F.coalesce("_cut", F.lit(0)))))
@@ -185,26 +184,28 @@ class SlicedOrder:
         """Find each row's slice from coarse to fine. Rows before a key's first cut, or of uncut keys, are in 0."""
         if _SLICE in rows.columns:
             return rows
-        columns, position = [*rows.columns, "_position"], F.col("_position")
-        inside = [
-            *(F.col(key) == F.col(f"_key_{key}") for key in self.keys),
-            F.col(_SLICE) == F.col("_parent"),
-            F.col("_start") <= position,
-            F.col("_end").isNull() | (position < F.col("_end")),
-        ]
         rows = rows.withColumns({"_position": F.struct(*self.order), _SLICE: F.lit(0)})
         for stride in (stride for stride in _STRIDES if stride <= self.most_cuts):
-            ranges = self.cuts.where(F.col("_cut") % stride == 0).select(
-                *(F.col(key).alias(f"_key_{key}") for key in self.keys),
-                "_cut",
-                "_start",
-                F.col(f"_end_{stride}").alias("_end"),
-                (F.col("_cut") - F.col("_cut") % (stride * _FAN_OUT)).alias("_parent"),
+            offset = F.col("_cut") % (stride * _FAN_OUT)
+            finer = (
+                self.cuts.where((offset > 0) & (offset % stride == 0))
+                .groupBy(*self.keys, (F.col("_cut") - offset).alias(_SLICE))
+                .agg(F.sort_array(F.collect_list("_start")).alias("_starts"))
             )
-            narrowed = F.coalesce("_cut", _SLICE).alias(_SLICE)
-            rows = rows.join(F.broadcast(ranges), inside, "left").select(*columns, narrowed)
+            narrowed = F.col(_SLICE) + stride * _starts_passed(0, min(self.most_cuts // stride, _FAN_OUT - 1))
+            rows = rows.join(F.broadcast(finer), [*self.keys, _SLICE], "left")
+            rows = rows.withColumn(_SLICE, narrowed).drop("_starts")
         return rows.drop("_position")
 
 
+def _starts_passed(least: int, most: int) -> Column:
+    """A binary search for how many of the sorted `_starts` are at or before `_position`."""
+    if least == most:
+        return F.lit(least)
+    middle = (least + most) // 2
+    passed = F.get("_starts", middle) <= F.col("_position")
+    return F.when(passed, _starts_passed(middle + 1, most)).otherwise(_starts_passed(least, middle))
+
+
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)

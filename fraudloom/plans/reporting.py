@@ -21,7 +21,7 @@ def append_report(
 
     All history is judged because late transactions, backdated blacklist entries, terminal moves and new master data
     can each flag an old transaction. `known_before` leaves out what was loaded from that time on. A report with a
-    `label` is written at most once.
+    `label` is written at most once. The first write creates the table.
     """
     evidence = Evidence.of(warehouse, MasterData.from_namespace(warehouse.spark, master_namespace).owners())
     if known_before:

@@ -42,3 +42,8 @@ def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful transactions far above what is usual for their card."""
     return card_activity.amount_outliers(Dataset(spark, data_dir).transactions)
+
+
+def excess_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds beyond what the card had paid at that terminal, a common way of taking money out of a till."""
+    return card_activity.excess_refunds(Dataset(spark, data_dir).transactions)

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudloom.analytics import rule_review
+from fraudloom.analytics import casework, rule_review
 from fraudloom.fraud.report import report_rows
 from fraudloom.fraud.settings import AMOUNT_PROBING, CITY_HOP, CONTRACT, PASSPORT
 from fraudloom.plans import loading
@@ -69,7 +69,17 @@ def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_fraud_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """A work list of the hundred clients with the widest and most frequent hits."""
-    return rule_review.client_ranking(Dataset(spark, data_dir).evidence)
+    return casework.client_ranking(Dataset(spark, data_dir).evidence)
+
+
+def fraud_hit_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hit with its transaction and the reason it fired, which the report itself doesn't keep."""
+    return casework.explained_hits(Dataset(spark, data_dir).evidence)
+
+
+def fraud_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's hits bundled into cases that end after three quiet days."""
+    return casework.cases(Dataset(spark, data_dir).evidence)
 
 
 def terminal_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,3 +135,34 @@ FROM stored_hits ANTI JOIN loaded_hits USING (trans_id, rule_name)
 UNION ALL
 SELECT trans_id, rule_name, 'new', card_num, trans_date
 FROM loaded_hits ANTI JOIN stored_hits USING (trans_id, rule_name) SEMI JOIN fact_transactions USING (trans_id)"""
+
+FRAUD_HIT_CAUSES = f"""
+WITH {STORED_HITS},
+causes AS (
+    SELECT trans_id, 'passport' AS rule_name, 'passport_blacklisted' AS cause, entry_dt::TIMESTAMP AS since,
+           NULL AS related_trans_id
+    FROM stored_flags JOIN fact_blacklist USING (passport_num)
+    UNION ALL SELECT trans_id, 'passport', 'passport_expired', passport_valid_to + 1, NULL FROM stored_flags
+    UNION ALL SELECT trans_id, 'contract', 'contract_ended', account_valid_to + 1, NULL FROM stored_flags
+    UNION ALL SELECT trans_id, 'city_hop', 'other_city', times[-2], ids[-2] FROM stored_flags
+    UNION ALL SELECT trans_id, 'amount_probing', 'falling_rejections', times[1], ids[1] FROM stored_flags
+)
+SELECT trans_id, rule_name, card_num, client_id, trans_date, cause, since, related_trans_id
+FROM stored_hits JOIN causes USING (trans_id, rule_name)
+QUALIFY row_number() OVER (PARTITION BY trans_id, rule_name ORDER BY since NULLS LAST, cause) = 1"""
+
+FRAUD_CASES = f"""
+WITH {STORED_HITS},
+flagged AS (
+    SELECT *, trans_date > lag(trans_date) OVER (PARTITION BY client_id ORDER BY trans_date) + INTERVAL 72 HOURS
+              AS after_quiet
+    FROM stored_flags SEMI JOIN stored_hits USING (trans_id)
+),
+numbered AS (
+    SELECT *, count(*) FILTER (after_quiet) OVER (PARTITION BY client_id ORDER BY trans_date) AS case_no FROM flagged
+)
+SELECT client_id, min(trans_date) AS started_at, max(trans_date) AS ended_at, count(*) AS trans_count,
+       count(*) FILTER (by_passport) AS passport_hits, count(*) FILTER (by_contract) AS contract_hits,
+       count(*) FILTER (by_city_hop) AS city_hop_hits, count(*) FILTER (by_amount_probing) AS amount_probing_hits,
+       {total(where="oper_result = 'SUCCESS'")} AS success_amt
+FROM numbered GROUP BY client_id, case_no"""

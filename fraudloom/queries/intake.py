@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudloom.analytics import feed_quality
 from fraudloom.plans import ledger, loading
 from fraudloom.queries import RUN_DT
+from fraudloom.schemas import PRIMARY_KEYS
 from fraudloom.sources.dataset import Dataset
 from fraudloom.sources.feeds import BLACKLIST, TERMINALS, TRANSACTIONS, Feed
 
@@ -52,6 +53,12 @@ def check_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.feed_key_problems(Dataset(spark, data_dir).central_inbox)
 
 
+def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each stored and master table have a null or repeated key, which would distort the rules."""
+    data = Dataset(spark, data_dir)
+    return feed_quality.key_audit({name: data.read(name) for name in PRIMARY_KEYS})
+
+
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts and cards whose parent is missing from the master data."""
     return feed_quality.orphans(Dataset(spark, data_dir).master)
@@ -79,6 +86,12 @@ def feed_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.delivery_calendar(Dataset(spark, data_dir).central_inbox)
 
 
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each pending transactions file's mix of values is from the stored history's."""
+    data = Dataset(spark, data_dir)
+    return feed_quality.drift(data.batch(TRANSACTIONS).staged(), data.transactions)
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days it takes until each day's transactions are all in the warehouse."""
     return feed_quality.arrival_lags(Dataset(spark, data_dir).transactions)

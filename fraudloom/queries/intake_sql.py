@@ -1,6 +1,7 @@
 """The results of `queries.intake` in DuckDB SQL, apart from those that decode files."""
 
 from fraudloom.queries.common_sql import AFTER_LOAD, FEED_LINES, MANIFEST, TRANSACTION_COLUMNS, total
+from fraudloom.schemas import PRIMARY_KEYS
 
 _KINDS = "['transactions', 'terminals', 'passport_blacklist']"
 _RAW_TERMINALS = "(SELECT * FROM feed_terminals JOIN accepted_files USING (file_id) WHERE kind = 'terminals')"
@@ -132,3 +133,33 @@ WITH lagged AS (
 )
 SELECT trans_day, lag_days, count(*) AS trans_count, {total()} AS amt_total, max(share) AS loaded_share
 FROM lagged GROUP BY trans_day, lag_days"""
+
+CHECK_PRIMARY_KEY = " UNION ALL ".join(
+    f"""
+SELECT '{table}' AS table_name, count(*) AS row_count, count(*) FILTER (incomplete) AS null_key_rows,
+       count(*) FILTER (copies > 1 AND NOT incomplete) AS duplicate_rows
+FROM (SELECT {" || ".join(keys)} IS NULL AS incomplete, count(*) OVER (PARTITION BY {", ".join(keys)}) AS copies
+      FROM {table})"""
+    for table, keys in PRIMARY_KEYS.items()
+)
+
+_ASPECTS = """
+unnest(['oper_type', 'oper_result', 'hour', 'amount_digits']) AS aspect,
+unnest([concat(oper_type), concat(oper_result), concat(hour(trans_date)), concat(length(abs(amt)::TEXT) - 3)]) AS value
+"""
+
+FEED_DRIFT = f"""
+WITH {FEED_LINES},
+usual AS (
+    SELECT aspect, value, count(*) / sum(count(*)) OVER (PARTITION BY aspect) AS usual_share
+    FROM (SELECT {_ASPECTS} FROM fact_transactions) GROUP BY aspect, value
+),
+sent AS (
+    SELECT file_id, aspect, value, count(*) AS rows_with_value,
+           count(*) / sum(count(*)) OVER (PARTITION BY file_id, aspect) AS share
+    FROM (SELECT file_id, {_ASPECTS} FROM staged_transactions) GROUP BY file_id, aspect, value
+)
+SELECT file_id, aspect, sum(rows_with_value)::BIGINT AS trans_count, sum(excess) AS distance,
+       last(value ORDER BY excess, value) AS top_value
+FROM (SELECT *, greatest(share - coalesce(usual_share, 0), 0) AS excess FROM sent LEFT JOIN usual USING (aspect, value))
+GROUP BY file_id, aspect"""

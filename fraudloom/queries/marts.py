@@ -18,7 +18,7 @@ def card_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 def transactions_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish, by day, every transaction with its terminal, owner and document status."""
     rows = marts.enriched_transactions(Dataset(spark, data_dir).evidence)
-    return marts.publish_by_day(rows, new_folder(spark, "transactions_enriched"))
+    return publish(rows, new_folder(spark, "transactions_enriched"), partition_by="trans_day")
 
 
 def turnover_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudloom.analytics import feed_quality
 from fraudloom.functions.times import moment
 from fraudloom.plans.nightly import FILES_RECORDED, NightlyJob, Stopped, stored_step
 from fraudloom.queries import RUN_DT
@@ -86,13 +87,19 @@ def load_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_until_bad_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load strictly, and say of each file whether it was loaded, failed or is still pending."""
-    data = Dataset(spark, data_dir)
-    verdict = NightlyJob(data.central_inbox, data.new_warehouse(), run_dt=RUN_DT, strict=True).load()
+    verdict = replace(_central_job(Dataset(spark, data_dir)), strict=True).run()
     if verdict is None:
         return spark.createDataFrame([], "file_id bigint, file_name string, status string, rows_inserted bigint")
     return verdict.files
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the central inbox, and count what was quarantined by file and reason for the feeds' senders."""
+    job = _central_job(Dataset(spark, data_dir))
+    job.load()
+    return feed_quality.quarantine_summary(job.warehouse.read("quarantine"))
+
+
 def _central_job(data: Dataset) -> NightlyJob:
     return NightlyJob(data.central_inbox, data.new_warehouse(), data.register_master_data(), RUN_DT)
 

@@ -11,6 +11,7 @@ from fraudloom.queries.common_sql import (
     report,
     stored,
 )
+from fraudloom.queries.intake_sql import CHECK_COLUMN_DOMAINS
 
 LOAD_TRANSACTIONS = f"WITH {AFTER_LOAD} SELECT * FROM loaded_transactions"
 LOAD_TERMINALS = f"WITH {AFTER_LOAD} SELECT * FROM loaded_terminals"
@@ -90,3 +91,20 @@ outcomes AS (
 SELECT file_id, file_name, status,
        (SELECT count(*) FROM new_keys k WHERE k.load_order = o.load_order AND status = 'loaded') AS rows_inserted
 FROM outcomes o"""
+
+QUARANTINE_SUMMARY = f"""
+WITH {FEED_LINES},
+reasons AS (
+    SELECT file_id, column_name || ':' || problem AS reason FROM ({CHECK_COLUMN_DOMAINS})
+    UNION ALL SELECT file_id, 'bad_date' FROM dated_files WHERE kind IS NOT NULL AND file_dt IS NULL
+    UNION ALL SELECT file_id, 'transaction_id:missing' FROM transaction_lines WHERE trans_id IS NULL
+    UNION ALL SELECT file_id, 'passport:missing' FROM blacklist_lines WHERE passport_num IS NULL
+    UNION ALL SELECT file_id, 'entry_date:missing' FROM blacklist_lines WHERE concat(entry_date) = ''
+    UNION ALL SELECT file_id, 'terminal_id:missing' FROM feed_terminals JOIN accepted_files USING (file_id)
+              WHERE kind = 'terminals' AND concat(terminal_id) = ''
+    UNION ALL SELECT file_id, 'conflicting_rows' FROM transaction_lines
+              ANTI JOIN staged_transactions USING (file_id, trans_id) WHERE is_valid
+    UNION ALL SELECT file_id, 'conflicting_rows' FROM valid_terminal_lines
+              ANTI JOIN staged_terminals USING (file_id, terminal_id)
+)
+SELECT file_id, file_name, reason, count(*) AS record_count FROM reasons JOIN feed_files USING (file_id) GROUP BY ALL"""

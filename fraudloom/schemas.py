@@ -88,3 +88,12 @@ INPUT_TABLES = {
     "branch_files": schema(file_path=TEXT, modified_at=TIME, file_bytes=BYTES),
     "review_labels": schema(trans_id=TEXT, is_fraud=FLAG),
 }
+
+PRIMARY_KEYS = {
+    "fact_transactions": ["trans_id"],
+    "fact_blacklist": ["passport_num", "entry_dt"],
+    "dim_terminals": ["terminal_id"],
+    "bank_clients": ["client_id"],
+    "bank_accounts": ["account_num"],
+    "bank_cards": ["card_num"],
+}

@@ -5,6 +5,7 @@ marker. So a write that dies is invisible, a table can be rewritten from its own
 A table has one writer at a time.
 """
 
+import posixpath
 import re
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,7 +17,9 @@ from fraudloom.session import small_table
 from fraudloom.storage import folders
 
 CREATED = "created"
-_BATCH_FOLDER = re.compile(r"/batch=([0-9]+)-(append|replace)-([\w-]+)(?:/_SUCCESS)?$")
+
+_APPEND, _REPLACE, _PATCH = "append", "replace", "patch"
+_BATCH_FOLDER = re.compile(r"/batch=([0-9]+)-([a-z]+)-([\w-]+)(?:/_SUCCESS)?$")
 
 
 class Batch(NamedTuple):
@@ -33,15 +36,16 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at `location`.
+    """A table at `location`, with a subfolder per value of the column `partition_by` if that is given.
 
-    `opening` names existing Parquet data that the table starts with. It is read in place, never copied or changed.
+    `opening` names existing Parquet data that a table without partitions starts with. It is read in place, never
+    copied or changed.
     """
 
     spark: SparkSession
     location: str
     schema: StructType
-    partition_by: tuple[str, ...] = ()
+    partition_by: str | None = None
     opening: str | None = None
 
     def batches(self) -> list[Batch]:
@@ -59,18 +63,29 @@ class StoredTable:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add all of `rows` or none. A write with a label happens once, however often it is retried."""
-        self._write(rows, "append", label)
+        self._write(rows, _APPEND, label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Swap the table's contents for `rows` in one step. Labels work as in `append`."""
-        self._write(rows, "replace", label)
+        self._write(rows, _REPLACE, label)
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Swap, in one step, the partitions that occur in `rows`, and keep the others."""
+        self._write(rows, _PATCH, None)
 
     def read(self, without: str | None = None) -> DataFrame:
         """The table as it is now, leaving out the write labelled `without`. Later writes don't change the result."""
         batches = [batch for batch in self.batches() if batch.label != without]
-        start = max((batch.number for batch in batches if batch.mode == "replace"), default=0)
-        paths = [f"{self.location}/{batch.folder}" for batch in batches if batch.number >= start]
-        return self._scan([self.opening, *paths] if self.opening and not start else paths)
+        start = max((batch.number for batch in batches if batch.mode == _REPLACE), default=0)
+        paths = [self.opening] if self.opening and not start else []
+        for batch in (batch for batch in batches if batch.number >= start):
+            folder = f"{self.location}/{batch.folder}"
+            written = folders.find(self.spark, folder, f"{self.partition_by}=*") if self.partition_by else [folder]
+            if batch.mode == _PATCH:
+                swapped = set(map(posixpath.basename, written))
+                paths = [path for path in paths if posixpath.basename(path) not in swapped]
+            paths += written
+        return self._scan(paths)
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -86,21 +101,26 @@ class StoredTable:
         if label and self.has(label):
             return
         number = 1 + max((batch.number for batch in self._find("batch=*")), default=0)
-        batch = Batch(number, mode, label or "rows")
-        (
-            rows.select(self.schema.names)
-            .to(self.schema)
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.location}/{batch.folder}", partitionBy=list(self.partition_by))
-        )
+        rows = rows.select(self.schema.names).to(self.schema)
+        if self.partition_by:
+            # A small partition gets one file, and a large one is spread over many tasks.
+            rows = rows.hint("rebalance", self.partition_by)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.location}/{Batch(number, mode, label or 'rows').folder}", partitionBy=self.partition_by)
 
     def _find(self, pattern: str) -> list[Batch]:
         names = map(_BATCH_FOLDER.search, folders.find(self.spark, self.location, pattern))
         return sorted(Batch(int(name[1]), name[2], name[3]) for name in names if name)
 
 
-def publish(rows: DataFrame, location: str) -> DataFrame:
-    """Make `rows` the contents of the table at `location`, and read them back from there."""
-    table = StoredTable(rows.sparkSession, location, rows.schema.toNullable())
-    table.replace(rows)
+def publish(rows: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:
+    """Write `rows` to the table at `location`, and read the table back.
+
+    They replace its whole contents or, with `partition_by`, the partitions that occur in them.
+    """
+    table = StoredTable(rows.sparkSession, location, rows.schema.toNullable(), partition_by)
+    if partition_by:
+        table.replace_partitions(rows)
+    else:
+        table.replace(rows)
     return table.read()

@@ -21,8 +21,13 @@ def current(log: DataFrame) -> DataFrame:
     return _net(log).drop("weight")
 
 
+def exchange(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What to append so that the current rows `old` give way to `new`."""
+    return old.withColumn("weight", F.lit(-1)).unionByName(new.withColumn("weight", F.lit(1)))
+
+
 def corrections(log: DataFrame, truth: DataFrame) -> DataFrame:
-    """What to append so that a part of a log nets out to `truth`."""
+    """The least that must be appended so that a part of a log nets out to `truth`."""
     undone = log.withColumn("weight", -F.col("weight"))
     return _net(undone.unionByName(truth.withColumn("weight", F.lit(1)).select(log.columns)))
 

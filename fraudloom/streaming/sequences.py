@@ -1,11 +1,10 @@
 """The two sequence rules on a stream in which late rows raise and withdraw alerts.
 
-An alert depends only on its card's transactions in the time limit before it. Time is divided into cells of that
-length, so a new row can change alerts in its own cell and the next, and judging those needs the cell before as well.
-Each batch reads just these cells from a history stored by day, and writes the difference in alerts.
+An alert depends only on its card's transactions in the time limit before it. Rows that come in time order are
+therefore judged among themselves. For the others, a batch recalls the card's transactions within the limit on either
+side from a history that is stored by day, judges that stretch again, and writes the difference in alerts.
 """
 
-import math
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -17,8 +16,9 @@ from pyspark.sql.types import StructType
 
 from fraudloom.fraud import sequences
 from fraudloom.fraud.settings import DEFAULT_SETTINGS
-from fraudloom.functions.times import day_of, period_number
+from fraudloom.functions.times import day_of, interval
 from fraudloom.operators.ordering import SlicedOrder
+from fraudloom.operators.skew import lookup
 from fraudloom.schemas import DAY, MONEY, TEXT, TIME, schema
 from fraudloom.session import run_together
 from fraudloom.storage.scratch import Scratch
@@ -40,6 +40,11 @@ class SequenceAlerts(StreamJob):
     remembered: ClassVar[StructType]
     alert: ClassVar[StructType]
 
+    @property
+    def depth(self) -> int:
+        """How many rows back the rule looks."""
+        return 1
+
     def detect(self, transactions: DataFrame, order: SlicedOrder) -> DataFrame:
         """The transactions on which the rule fires, with the alert's own columns."""
         raise NotImplementedError
@@ -48,37 +53,49 @@ class SequenceAlerts(StreamJob):
         history = self.table("history", schema(self.remembered, trans_day=DAY), "trans_day")
         arrived = sequences.timed(batch).select(*self.remembered.names, day_of().alias("trans_day"))
         revise = partial(self._revise, arrived, history.read(without=label), label)
-        run_together(self.spark, [revise, partial(history.append, arrived.hint("rebalance", "trans_day"), label)])
+        run_together(self.spark, [revise, partial(history.append, arrived, label)])
 
     def result(self) -> DataFrame:
         return changelog.current(self._alerts().read())
 
     def _revise(self, arrived: DataFrame, history: DataFrame, label: str) -> None:
-        nearby = arrived.select("card_num", self._cell("trans_date"), F.explode(F.lit([-1, 0, 1])).alias("step"))
-        cells = nearby.groupBy("card_num", (F.col("cell") + F.col("step")).alias("cell"))
+        history = history.where(F.unix_date("trans_day").isin(self._days_reached(arrived)))
+        time, limit = F.col("trans_date"), interval(self.limit)
         with Scratch(self.spark) as scratch:
-            cells = scratch.pin(cells.agg((F.max("step") >= 0).alias("revised")))
-            known = history.where(F.unix_date("trans_day").isin(self._days_around(arrived))).union(arrived)
-            context = scratch.pin(known.select("*", self._cell("trans_date")).join(cells, ["card_num", "cell"]))
-            order = sequences.card_order(context)
+            disturbing = arrived.where(time <= history.agg(F.max(time) + limit).scalar())
+            spans = scratch.pin(self._spans(disturbing))
+            recalled = scratch.pin(self._near(history, spans, "trans_date"))
+            context = arrived.withColumn("revised", F.lit(True)).unionByName(recalled)
+            order = sequences.card_order(context, self.depth)
             raised = order.join(self.detect(context, order).where("revised"), self.owners)
-            logged = self._alerts().read().select("*", self._cell("event_dt"))
-            in_question = logged.join(cells.where("revised"), ["card_num", "cell"], "left_semi").drop("cell")
+            in_question = self._near(self._alerts().read(), spans, "event_dt").where("revised").drop("revised")
             changes = changelog.corrections(in_question, raised.withColumnRenamed("trans_date", "event_dt"))
             self._alerts().append(changes, label)
 
-    def _days_around(self, arrived: DataFrame) -> list[int]:
-        """The numbers of the days that the nearby cells can touch; the calendar bounds this list."""
-        reach = math.ceil(2 * self._cell_length() / timedelta(days=1))
-        day = F.unix_date("trans_day")
-        days = arrived.select("trans_day").distinct().select(F.explode(F.sequence(day - reach, day + reach)))
-        return sorted({row[0] for row in days.collect()})
-
-    def _cell_length(self) -> timedelta:
-        return timedelta(seconds=max(math.ceil(self.limit.total_seconds()), 1))
-
-    def _cell(self, time: str) -> Column:
-        return period_number(time, self._cell_length()).alias("cell")
+    def _days_reached(self, arrived: DataFrame) -> list[int]:
+        """The numbers of the days that come within the limit of a new row. The calendar bounds this list."""
+        days = arrived.groupBy("trans_day").agg(F.min("trans_date").alias("first"), F.max("trans_date").alias("last"))
+        return sorted({row.day for row in days.select(self._each_day()).collect()})
+
+    def _spans(self, rows: DataFrame) -> DataFrame:
+        """Per card and day, the `first` and `last` new time that comes within the limit of that day."""
+        return (
+            rows.groupBy("card_num", "trans_day")
+            .agg(F.min("trans_date").alias("first"), F.max("trans_date").alias("last"))
+            .select("*", self._each_day())
+            .groupBy("card_num", "day")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        )
+
+    def _each_day(self) -> Column:
+        ends = F.col("first") - interval(self.limit), F.col("last") + interval(self.limit)
+        return F.explode(F.sequence(*(F.unix_date(end.cast("date")) for end in ends))).alias("day")
+
+    def _near(self, rows: DataFrame, spans: DataFrame, time: str) -> DataFrame:
+        """The rows within the limit of a span. Those before it are only context, and the others are `revised`."""
+        reached = F.col(time).between(F.col("first") - interval(self.limit), F.col("last") + interval(self.limit))
+        near = lookup(rows, spans, "card_num", "inner", where=(F.unix_date(day_of(time)) == F.col("day")) & reached)
+        return near.select(*rows.columns, (F.col(time) >= F.col("first")).alias("revised"))
 
     def _alerts(self) -> StoredTable:
         return self.table("alerts", changelog.log_schema(self.alert))
@@ -108,5 +125,9 @@ class AmountProbingAlerts(SequenceAlerts):
     remembered = schema(_VISIT, amt=MONEY, oper_result=TEXT)
     alert = schema(_ALERT, amt=MONEY, first_trans_id=TEXT, first_amt=MONEY)
 
+    @property
+    def depth(self) -> int:
+        return self.rejections
+
     def detect(self, transactions: DataFrame, order: SlicedOrder) -> DataFrame:
         return sequences.amount_probes(transactions, order, self.rejections, self.limit)

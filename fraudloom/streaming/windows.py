@@ -3,13 +3,14 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudloom.fraud.sequences import timed
-from fraudloom.functions.banking import holds, rejected, succeeded, total_amount
-from fraudloom.functions.times import day_of, elapsed_within, interval, microseconds, period_number
+from fraudloom.functions.banking import rejected, succeeded, total_amount
+from fraudloom.functions.times import day_of, interval, microseconds
+from fraudloom.operators.sessions import merge_sessions, session_pieces
 from fraudloom.schemas import DAY, LONG, MONEY_TOTAL, TEXT, TIME, schema
 from fraudloom.session import overridden
 from fraudloom.storage.scratch import Scratch
@@ -80,61 +81,35 @@ class TerminalDeclines(StreamJob):
 
 @dataclass(frozen=True)
 class CardSessions(StreamJob):
-    """Each card's bursts of activity, which end where the next transaction is more than `gap` later.
-
-    The gap is a whole number of seconds.
-    """
+    """Each card's bursts of activity, which end where the next transaction is more than `gap` later."""
 
     gap: timedelta = timedelta(minutes=20)
 
     def process(self, batch: DataFrame, label: str) -> None:
+        totals = {
+            "trans_count": F.count("*"),
+            "reject_count": F.count_if(rejected()),
+            "success_amt": total_amount(succeeded()),
+        }
         with Scratch(self.spark) as scratch:
-            pieces = scratch.pin(self._pieces(batch))
-            touched = self._touched_by(pieces)
-            sessions = self._merge(changelog.current(touched).select(SESSION.names).union(pieces))
-            changes = changelog.corrections(touched, sessions.withColumn("last_day", day_of("ended_at")))
-            self._sessions().append(changes, label)
+            pieces = scratch.pin(session_pieces(timed(batch), "card_num", self.gap, totals))
+            touched = scratch.pin(self._touched_by(pieces, scratch))
+            changes = changelog.exchange(touched, merge_sessions(touched.union(pieces), "card_num", self.gap))
+            self._sessions().append(changes.withColumn("last_day", day_of("ended_at")), label)
 
     def result(self) -> DataFrame:
         return changelog.current(self._sessions().read().drop("last_day"))
 
-    def _pieces(self, batch: DataFrame) -> DataFrame:
-        """Rows in one period of the gap's length share a session. Folded, even a busy card has few rows a day."""
-        periods = timed(batch).groupBy("card_num", period_number("trans_date", self.gap))
-        return periods.agg(
-            F.min("trans_date").alias("started_at"),
-            F.max("trans_date").alias("ended_at"),
-            F.count("*").alias("trans_count"),
-            F.count_if(rejected()).alias("reject_count"),
-            total_amount(succeeded()).alias("success_amt"),
-        ).select(SESSION.names)
-
-    def _touched_by(self, pieces: DataFrame) -> DataFrame:
-        """The logged sessions that come within the gap of the time that their card's new pieces span."""
+    def _touched_by(self, pieces: DataFrame, scratch: Scratch) -> DataFrame:
+        """The stored sessions that come within the gap of the time that their card's new pieces span."""
         since, until = F.min("started_at") - interval(self.gap), F.max("ended_at") + interval(self.gap)
-        spans = pieces.groupBy(F.col("card_num").alias("card")).agg(since.alias("since"), until.alias("until"))
         # As a literal, this bound reaches the Parquet statistics, and files of older sessions are skipped.
         earliest = F.lit(pieces.agg(since.cast("date").cast("string")).first()[0]).cast("date")
-        near = [
-            F.col("card_num") == F.col("card"),
-            F.col("ended_at") >= F.col("since"),
-            F.col("started_at") <= F.col("until"),
-        ]
-        return self._sessions().read().where(F.col("last_day") >= earliest).join(spans, near, "left_semi")
-
-    def _merge(self, pieces: DataFrame) -> DataFrame:
-        in_time = Window.partitionBy("card_num").orderBy("started_at")
-        reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        opens = ~holds(elapsed_within("reached", "started_at", self.gap))
-        return (
-            pieces.withColumn("reached", reached)
-            .withColumn("started_at", F.max(F.when(opens, F.col("started_at"))).over(in_time))
-            .groupBy("card_num", "started_at")
-            .agg(
-                F.max("ended_at").alias("ended_at"),
-                *(F.sum(name).alias(name) for name in ("trans_count", "reject_count", "success_amt")),
-            )
-        )
+        log = self._sessions().read().where(F.col("last_day") >= earliest).drop("last_day")
+        disturbing = pieces.where(F.col("started_at") <= log.agg(until).scalar())
+        spans = disturbing.groupBy("card_num").agg(since.alias("since"), until.alias("until"))
+        near = (F.col("ended_at") >= F.col("since")) & (F.col("started_at") <= F.col("until"))
+        return changelog.current(log.join(scratch.pin(spans), "card_num").where(near).select(log.columns))
 
     def _sessions(self) -> StoredTable:
         return self.table("sessions", changelog.log_schema(schema(SESSION, last_day=DAY)))

@@ -6,6 +6,7 @@ from datetime import datetime
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fraudloom.analytics.feed_quality import key_audit
 from fraudloom.operators import merge, quality
 from tests.builders import frame
 from tests.helpers import bag
@@ -62,5 +63,6 @@ def test_a_change_that_is_undone_still_moves_the_update_time(spark):
 def test_key_checks_find_nulls_repeats_and_orphans(spark):
     rows = frame(spark, "id string, parent string", [("a", "p"), ("a", "p"), ("b", None), ("c", ""), (None, "P")])
     assert bag(quality.primary_key_violations(rows, ["id"])) == {("a", "duplicate", 2): 1, (None, "null_key", 1): 1}
+    assert bag(key_audit({"bank_cards": rows.toDF("card_num", "account_num")})) == {("bank_cards", 5, 1, 2): 1}
     orphans = quality.foreign_key_violations(rows, "parent", frame(spark, "name string", [("p",)]), "name")
     assert bag(orphans, "parent") == {("",): 1, ("P",): 1}

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from fraudloom.schemas import LONG, WAREHOUSE_TABLES, schema
 from fraudloom.storage.scratch import Scratch, shared_folder
-from fraudloom.storage.table import StoredTable
+from fraudloom.storage.table import StoredTable, publish
 from fraudloom.storage.warehouse import Warehouse
+from tests.builders import frame
 
 
 @pytest.fixture
@@ -58,6 +59,17 @@ def test_a_labelled_write_happens_once_and_can_be_left_out(spark, table):
         table.append(spark.range(1), "../elsewhere")
 
 
+def test_publishing_again_replaces_days_instead_of_doubling_them(spark, table):
+    def days(*rows):
+        return frame(spark, "id long, day date", rows)
+
+    publish(days((1, "2024-03-01"), (2, "2024-03-02"), (3, None)), table.location, "day")
+    published = publish(days((4, "2024-03-02"), (5, None), (6, "2024-03-03")), table.location, "day")
+    assert ids(published) == [1, 4, 5, 6]
+    assert ids(published.where("day = '2024-03-02'")) == [4]
+    assert ids(published.where("day IS NULL")) == [5]
+
+
 def test_history_is_read_in_place_until_it_is_replaced(spark, tmp_path):
     history = str(tmp_path / "history")
     spark.range(2).write.parquet(history)
