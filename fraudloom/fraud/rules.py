@@ -86,13 +86,13 @@ def judge(
         if CITY_HOP in rules:
             rows, compared = sequences.with_city(rows, evidence.terminals), [*compared, "city"]
         rows = order.release(order.join(order.with_previous(rows, compared, depth), owners, "left"))
-    fires = {
-        PASSPORT: documents.has_bad_passport(day_of()),
-        CONTRACT: documents.has_ended_contract(day_of()),
-        CITY_HOP: sequences.is_city_hop(settings.hop_limit),
-        AMOUNT_PROBING: sequences.is_amount_probing(settings.probing_rejections, settings.probing_limit),
+    tests = {
+        PASSPORT: lambda: documents.has_bad_passport(day_of()),
+        CONTRACT: lambda: documents.has_ended_contract(day_of()),
+        CITY_HOP: lambda: sequences.is_city_hop(settings.hop_limit),
+        AMOUNT_PROBING: lambda: sequences.is_amount_probing(settings.probing_rejections, settings.probing_limit),
     }
-    return rows.withColumns({flag(rule): F.col("client_id").isNotNull() & fires[rule] for rule in rules})
+    return rows.withColumns({flag(rule): F.col("client_id").isNotNull() & tests[rule]() for rule in rules})
 
 
 def judge_all(evidence: Evidence, rules: Sequence[str] = ALL_RULES) -> DataFrame:

@@ -34,7 +34,7 @@ def previous(column: str, places: int = 1) -> str:
 
 @dataclass(frozen=True)
 class SlicedOrder:
-    """The ascending order of rows by `order` within `keys`. `order` must tell a key's rows apart.
+    """The ascending order of rows by `order` within `keys`. Rows that tie have no fixed order and share a slice.
 
     `cuts` has a row for every slice but the first of its key, and `most_cuts` is the most that one key has.
     """
@@ -68,6 +68,7 @@ class SlicedOrder:
         cuts = (
             probes.dropna(subset=keys)
             .select(*keys, F.struct(*order).cast(probes.select(order).schema.toNullable()).alias("_start"))
+            .distinct()
             .withColumns({"_cut": F.row_number().over(in_order), "_lend_from": F.lag("_start", reach).over(in_order)})
             .where(F.col("_cut") % stride == 0)
             .withColumn("_cut", (F.col("_cut") / stride).cast("int"))

@@ -66,8 +66,8 @@ class TableInbox:
 class FolderInbox:
     """Text files and workbooks at any depth below `root`. They are only read, never moved or removed.
 
-    A delivery is known by its path below the root, its size and its modification time, so a file that is sent
-    again is a new delivery. `escaped_names` is for the folders that `archive.unpack` writes.
+    A delivery is known by its path, its size and its modification time, so a file that is sent again is a new
+    delivery. `escaped_names` is for the folders that `archive.unpack` writes.
     """
 
     spark: SparkSession
@@ -80,7 +80,7 @@ class FolderInbox:
         indexed = small_table(self.spark, zip(folders.indexed_files(scan)), schema(uri=TEXT))
         found = scan.select(
             self._relative_name(F.col("_metadata.file_path")).alias("file_name"),
-            self._file_id().alias("file_id"),
+            _delivery_id().alias("file_id"),
             F.col("modificationTime").alias("modified"),
         )
         listing = (
@@ -98,9 +98,9 @@ class FolderInbox:
         oldest = files.agg(F.unix_micros(F.min("modified"))).first()[0]
         scan = scan.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest).cast("long")))
         if feed.extension == "txt":
-            lines = delimited.lines_of_scan(scan, self._file_id())
+            lines = delimited.lines_of_scan(scan, _delivery_id())
             return check_lines(delimited.read_columns(files, lines, feed.headings, scratch), feed)
-        contents = scan.select(self._file_id().alias("file_id"), "content").join(files, "file_id", "left_semi")
+        contents = scan.select(_delivery_id().alias("file_id"), "content").join(files, "file_id", "left_semi")
         empty = files.where(F.col("modified").isNull()).select("file_id", F.lit(b"").alias("content"))
         return lines_of_contents(feed, contents.union(empty), scratch)
 
@@ -108,16 +108,16 @@ class FolderInbox:
         options = {"recursiveFileLookup": True, "pathGlobFilter": names, "lineSep": "\n"}
         return self.spark.read.load(folders.literally(self.root), format=source, **options)
 
-    def _file_id(self) -> Column:
-        path = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
-        return F.xxhash64(self._relative_name(path), "_metadata.file_size", "_metadata.file_modification_time")
-
     def _relative_name(self, uri: Column) -> Column:
         root = re.sub(_SCHEME_AND_HOST, "", folders.full_name(self.spark, self.root)).rstrip("/")
         name = F.substr(_unescape(F.regexp_replace(uri, _SCHEME_AND_HOST, "")), F.lit(len(root) + 2))
         return _unescape(name) if self.escaped_names else name
 
 
+def _delivery_id() -> Column:
+    return F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
+
 def _unescape(text: Column) -> Column:
     """Undo percent escapes. In a path, unlike in a form, a plus sign is not a space."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

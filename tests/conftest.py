@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from fraudloom.operators.skew import MIN_SLICE_ROWS_SETTING
 from fraudloom.session import build_session, overridden
 from tests.awkward import awkward_tables
 from tests.builders import dataset
+from tests.helpers import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +39,5 @@ def awkward(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Cut sequences and salt joins as on tables a million times larger."""
-    with overridden(spark, {MIN_SLICE_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with overridden(spark, AS_IF_LARGE):
         yield

@@ -9,8 +9,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from fraudloom.operators.skew import MIN_SLICE_ROWS_SETTING
 from fraudloom.schemas import INPUT_TABLES
 
+# Sequences are cut and joins are salted as on tables a million times larger.
+AS_IF_LARGE = {MIN_SLICE_ROWS_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def bag(rows: DataFrame, *columns: str) -> Counter:
     """Rows as tuples, with their multiplicity and without their order."""

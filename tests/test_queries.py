@@ -2,12 +2,13 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from fraudloom.catalog import all_queries
 from tests.builders import dataset
-from tests.helpers import assert_matches_sql
+from tests.helpers import AS_IF_LARGE, assert_matches_sql
 
 QUERIES = all_queries()
 
@@ -18,28 +19,36 @@ def statement(name: str) -> str | None:
 
 
 WITH_SQL = [name for name in QUERIES if statement(name)]
+CASES = [(name, rows) for rows in ("usual", "awkward") for name in WITH_SQL] + [(name, "none") for name in QUERIES]
 
 
 @pytest.fixture(scope="module")
-def nothing(spark, tmp_path_factory) -> str:
-    return dataset(spark, tmp_path_factory.mktemp("nothing")).folder
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql(spark, data_root, name):
-    folder = str(data_root / "sf0.01")
-    assert assert_matches_sql(QUERIES[name](spark, folder), statement(name), folder) > 0
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_awkward_rows_as_if_they_were_many(spark, awkward, as_if_large, name):
-    assert assert_matches_sql(QUERIES[name](spark, awkward), statement(name), awkward) > 0
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_runs_on_empty_tables(spark, nothing, name):
-    result = QUERIES[name](spark, nothing)
-    if statement(name):
-        assert_matches_sql(result, statement(name), nothing)
-    else:
-        assert result.collect() == []
+def checks(request, spark, data_root, awkward, tmp_path_factory):
+    """The selected cases, started a few at a time: one small query alone leaves most cores idle."""
+    as_if_large = spark.newSession()
+    for setting, value in AS_IF_LARGE.items():
+        as_if_large.conf.set(setting, value)
+    inputs = {
+        "usual": (spark, str(data_root / "sf0.01")),
+        "awkward": (as_if_large, awkward),
+        "none": (spark, dataset(spark, tmp_path_factory.mktemp("none")).folder),
+    }
+
+    def check(name: str, rows: str) -> int:
+        session, folder = inputs[rows]
+        result = QUERIES[name](session, folder)
+        return assert_matches_sql(result, statement(name), folder) if statement(name) else len(result.collect())
+
+    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {(case["name"], case["rows"]): pool.submit(check, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "rows"), CASES)
+def test_query_matches_its_sql(checks, name, rows):
+    row_count = checks[name, rows].result()
+    if rows != "none":
+        assert row_count > 0
+    elif name not in WITH_SQL:
+        assert row_count == 0

@@ -86,6 +86,12 @@ def test_a_hot_key_is_spread_even_within_one_instant(rows, many_tasks):
     assert largest_task(order.with_previous(rows.repartition("key"), ["value"])) < ROW_COUNT / 12
 
 
+def test_copies_of_a_row_stay_in_one_slice(rows, many_tasks):
+    rows = rows.select("key", "time")
+    sliced, plain = SlicedOrder.fit(rows, ["key"], ["time"]), SlicedOrder(["key"], ["time"])
+    assert bag(sliced.release(sliced.with_previous(rows, ["time"], 3))) == bag(plain.with_previous(rows, ["time"], 3))
+
+
 def test_rows_removed_after_fitting_fail_the_job(rows, many_tasks):
     order = SlicedOrder.fit(rows, ["key"], ["time", "id"])
     with pytest.raises(PySparkException, match="rows were removed"):
