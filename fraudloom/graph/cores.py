@@ -1,21 +1,40 @@
 """The dense core of a graph."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudloom.graph.components import connected_components
 from fraudloom.graph.edges import attach, both_ways
 from fraudloom.storage.scratch import Scratch, pin
 
+# Plain passes are cheap and usually suffice. Peeling that drags on is working its way along chains.
+_PASSES_PER_CASCADE = 8
+
 
 def k_core(edges: DataFrame, k: int) -> DataFrame:
     """The distinct undirected edges that are left when nodes with fewer than `k` are removed until none is."""
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.pin(edges)
-        before, size = None, edges.count()
-        while size != before:
-            weak = both_ways(edges).groupBy("node").count().where(F.col("count") < k).select("node")
-            kept = attach(edges, weak, "node", "left_anti")
-            kept = attach(kept, weak.toDF("neighbour"), "neighbour", "left_anti", like=edges)
-            edges = scratch.pin(kept.select("node", "neighbour"))
+        size = edges.count()
+        for step in count(1):
+            degrees = both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"))
+            weak = degrees.where(F.col("degree") < k).select("node")
+            if step % _PASSES_PER_CASCADE == 0:
+                weak = scratch.pin(weak.union(_cascade(edges, weak, degrees.where(F.col("degree") <= k))))
+            edges = scratch.pin(_by_both_ends(edges, weak, "left_anti"))
             before, size = size, edges.count()
-        return pin(edges)
+            if size == before:
+                return pin(edges)
+
+
+def _cascade(edges: DataFrame, weak: DataFrame, fragile: DataFrame) -> DataFrame:
+    """Fragile nodes cannot spare an edge, so a connected group of them falls as a whole if one of them is weak."""
+    groups = connected_components(_by_both_ends(edges, fragile.select("node"), "left_semi"))
+    return attach(groups, groups.join(weak, "node").select("component").distinct(), "component").select("node")
+
+
+def _by_both_ends(edges: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
+    kept = attach(attach(edges, nodes, "node", how), nodes.toDF("neighbour"), "neighbour", how, like=edges)
+    return kept.select("node", "neighbour")

@@ -9,6 +9,7 @@ import pytest
 
 from fraudloom.analytics.networks import card_communities, confirmed_fraud
 from fraudloom.graph.components import connected_components
+from fraudloom.graph.cores import k_core
 from fraudloom.graph.paths import nearest_sources
 from fraudloom.operators import similarity
 from fraudloom.queries import networks
@@ -78,6 +79,14 @@ def test_distances_take_few_passes_and_ties_go_to_the_least_source(spark, tangle
     assert len(pins) < 40
 
 
+def test_the_core_takes_few_passes_even_with_a_long_tail(spark, pins):
+    cycles = [(f"{side}{number}", f"{side}{(number + 1) % 4}") for side in "ab" for number in range(4)]
+    core = [*cycles, *pairwise(["a0", *(f"bridge{number}" for number in range(30)), "b0"])]
+    tail = pairwise(["bridge7", *(f"tail{number}" for number in range(400))])
+    assert bag(k_core(frame(spark, EDGES, [*core, *tail]), 2)) == Counter(core)
+    assert len(pins) < 50
+
+
 def rings_by_brute_force(data: Dataset) -> Counter:
     uses = confirmed_fraud(data.transactions, data.verdicts).select("card_num", "terminal").dropna().collect()
     edges = {(("card", card), ("terminal", terminal)) for card, terminal in uses}

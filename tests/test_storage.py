@@ -1,6 +1,7 @@
 """Tables show whole writes only, and scratch space cleans up after itself."""
 
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -99,3 +100,15 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own(spark):
         assert file.is_relative_to(urlparse(shared_folder(spark)).path) and file.exists()
     assert not file.exists()
     assert ids(kept) == [0, 1]
+
+
+def test_only_a_local_session_may_do_without_a_shared_folder():
+    def session(master):
+        context = Mock(master=master, **{"getCheckpointDir.return_value": None})
+        return Mock(conf={}, sparkContext=context)
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session("yarn"))
+    local = session("local[2]")
+    shared_folder(local)
+    local.sparkContext.setCheckpointDir.assert_called_once()
