@@ -39,6 +39,7 @@ def with_recent_behaviour(transactions: DataFrame, terminals: DataFrame) -> Data
 
     def located(rows: DataFrame) -> DataFrame:
         rows = with_city(timed(rows), terminals, "terminal_type")
+        # Unlike the city, this key is never null, so a card's transactions without a city can be cut as well.
         return rows.withColumn("place", F.concat_ws(":", F.lit("city"), "city"))
 
     by_city = SlicedOrder.fit(transactions, ["card_num", "place"], TIME_ORDER, prepare=located)

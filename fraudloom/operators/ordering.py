@@ -36,7 +36,9 @@ def previous(column: str, places: int = 1) -> str:
 class SlicedOrder:
     """The ascending order of rows by `order` within `keys`. Rows that tie have no fixed order and share a slice.
 
-    `cuts` has a row for every slice but the first of its key, and `most_cuts` is the most that one key has.
+    `cuts` has a row for every slice but the first of its key: the keys, the slice's number `_cut`, its first position
+    `_start`, and the position `_lend_from` of the sampled row `reach` places earlier. `most_cuts` is the most that
+    one key has.
     """
 
     keys: list[str]

@@ -11,10 +11,11 @@ DEFAULT_MIN_SLICE_ROWS = 100_000
 # A table is split into at most about this many slices. That bounds every table of hot keys or cuts, which are
 # the only data that the operators collect or broadcast without asking Spark for its size.
 MAX_SLICES = 32_768
+# So the samples in which hot keys are sought have about two million rows at most, however large the table.
 SAMPLES_PER_SLICE = 64
 
 _SLICES_PER_TASK = 4
-# Below this many bytes per row of the smallest slice, looking for hot keys costs more than any skew could.
+# A table no larger than one smallest slice at this row width is not searched: that would cost more than its skew.
 _SMALL_TABLE_BYTES_PER_ROW = 64
 
 

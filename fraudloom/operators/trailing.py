@@ -6,6 +6,8 @@ use running sums only, so they stay linear however many rows a stretch holds.
 
 from collections.abc import Mapping
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,19 +50,19 @@ def _by_difference(rows: DataFrame, order: SlicedOrder, lengths: Mapping[str, ti
 
 def _by_sweep(rows: DataFrame, order: SlicedOrder, lengths: Mapping[str, timedelta]) -> DataFrame:
     """One running sum over the moments at which rows enter and leave the stretches, which can be cut anywhere."""
-    time = F.col(order.order[0])
-
-    def event(at: Column, phase: int, signs: Mapping[str, int]) -> Column:
-        changes = ((F.col(name) * signs.get(name, 0)).alias(name) for name in lengths)
-        return F.struct(at.alias("_at"), F.lit(phase).alias("_phase"), *changes)
-
-    events = [event(time, _ENTER, dict.fromkeys(lengths, 1)), event(time, _READ, {})]
-    for phase, length in enumerate(sorted(set(lengths.values())), start=_LEAVE):
-        events.append(event(time + interval(length), phase, {name: -1 for name in lengths if lengths[name] == length}))
+    time, phase = F.col(order.order[0]), F.col("_phase")
+    leaving = {length: _LEAVE + number for number, length in enumerate(sorted(set(lengths.values())))}
+    at = F.coalesce(*(F.when(phase == number, time + interval(length)) for length, number in leaving.items()), time)
+    changes = {
+        name: F.when(phase == _ENTER, F.col(name)).when(phase == leaving[length], -F.col(name))
+        for name, length in lengths.items()
+    }
 
     def as_events(part: DataFrame) -> DataFrame:
-        return part.select(*(name for name in rows.columns if name not in lengths), F.inline(F.array(*events)))
+        events = part.withColumn("_phase", F.explode(F.lit([_ENTER, _READ, *leaving.values()])))
+        matters = reduce(or_, (change != 0 for change in changes.values()), phase == _READ)
+        return events.where(matters).withColumn("_at", at)
 
-    sweep = SlicedOrder.fit(rows, order.keys, ["_at", "_phase", *order.order], prepare=as_events)
-    running = sweep.with_running(as_events(rows), sums={name: F.col(name) for name in lengths})
-    return running.where(F.col("_phase") == _READ)
+    sweep = SlicedOrder.fit(rows, order.keys, ["_at", "_phase", *order.order[1:]], prepare=as_events)
+    readings = sweep.with_running(as_events(rows), sums=changes).where(phase == _READ)
+    return readings.withColumns({name: F.coalesce(name, F.lit(0)) for name in lengths})

@@ -29,6 +29,8 @@ class DocumentAlerts(StreamJob):
     evidence: Evidence
     settings: RuleSettings = DEFAULT_SETTINGS
 
+    needed = ("trans_id", "card_num", "trans_date")
+
     def process(self, batch: DataFrame, label: str) -> None:
         alerts = events(replace(self.evidence, transactions=batch), DOCUMENT_RULES, self.settings)
         self.table("alerts", ALERT).append(alerts, label)
@@ -47,10 +49,12 @@ class BlacklistMatches(StreamJob):
 
     owners: DataFrame
 
+    needed = ("trans_id", "card_num", "trans_date", "load_dt")
+
     def combine(self, *streams: DataFrame) -> DataFrame:
         transactions, entries = streams
         entries = entries.select("passport_num", "entry_dt", F.col("load_dt").alias("listed_at"))
-        return transactions.unionByName(entries, allowMissingColumns=True)
+        return super().combine(transactions).unionByName(entries, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, label: str) -> None:
         uses, entries = self.table("passport_uses", PASSPORT_USE), self.table("entries", SEEN_ENTRY)

@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder, a checkpoint, and exactly-once writes."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -22,6 +23,8 @@ class StreamJob:
     location: str
 
     output_mode: ClassVar[str] = "append"
+    # Columns are picked on the stream, because a selection inside `process` cannot reach the scan.
+    needed: ClassVar[Sequence[str]] = ("*",)
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. The query ends once it has caught up, unless `every` gives an interval to poll at."""
@@ -37,7 +40,7 @@ class StreamJob:
     def combine(self, *streams: DataFrame) -> DataFrame:
         """The one stream whose batches `process` receives."""
         (stream,) = streams
-        return stream
+        return stream.select(*self.needed)
 
     def process(self, batch: DataFrame, label: str) -> None:
         """Bring the job's tables up to date with one batch, writing under `label`."""

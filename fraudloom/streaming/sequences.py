@@ -49,11 +49,13 @@ class SequenceAlerts(StreamJob):
         """The transactions on which the rule fires, with the alert's own columns."""
         raise NotImplementedError
 
+    def combine(self, *streams: DataFrame) -> DataFrame:
+        return sequences.timed(super().combine(*streams)).select(*self.remembered.names, day_of().alias("trans_day"))
+
     def process(self, batch: DataFrame, label: str) -> None:
         history = self.table("history", schema(self.remembered, trans_day=DAY), "trans_day")
-        arrived = sequences.timed(batch).select(*self.remembered.names, day_of().alias("trans_day"))
-        revise = partial(self._revise, arrived, history.read(without=label), label)
-        run_together(self.spark, [revise, partial(history.append, arrived, label)])
+        revise = partial(self._revise, batch, history.read(without=label), label)
+        run_together(self.spark, [revise, partial(history.append, batch, label)])
 
     def result(self) -> DataFrame:
         return changelog.current(self._alerts().read())

@@ -85,6 +85,8 @@ class CardSessions(StreamJob):
 
     gap: timedelta = timedelta(minutes=20)
 
+    needed = ("card_num", "trans_date", "amt", "oper_result")
+
     def process(self, batch: DataFrame, label: str) -> None:
         totals = {
             "trans_count": F.count("*"),
