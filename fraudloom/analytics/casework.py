@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudloom.fraud.rules import Evidence, any_flag, flag, hit_count, hits, judge
+from fraudloom.fraud.rules import Evidence, any_flag, flag, flag_transactions, hit_count, hits
 from fraudloom.fraud.settings import ALL_RULES, AMOUNT_PROBING, CITY_HOP, CONTRACT, DEFAULT_SETTINGS, RuleSettings
 from fraudloom.functions.banking import succeeded, total_amount
 from fraudloom.operators.ordering import previous
@@ -17,7 +17,7 @@ def client_ranking(evidence: Evidence, size: int = 100) -> DataFrame:
     """The `size` clients on whom the most rules fire, most often."""
     worst_first = [F.desc("rule_count"), F.desc("hit_count"), F.asc("client_id")]
     return (
-        judge(evidence)
+        flag_transactions(evidence)
         .where(any_flag())
         .groupBy("client_id", "fio", "phone")
         .agg(
@@ -65,5 +65,5 @@ def cases(evidence: Evidence, quiet: timedelta = timedelta(days=3)) -> DataFrame
         **{f"{rule}_hits": F.count_if(flag(rule)) for rule in ALL_RULES},
         "success_amt": total_amount(succeeded()),
     }
-    pieces = session_pieces(judge(evidence).where(any_flag()), "client_id", quiet, totals)
+    pieces = session_pieces(flag_transactions(evidence).where(any_flag()), "client_id", quiet, totals)
     return merge_sessions(pieces, "client_id", quiet)

@@ -5,7 +5,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom.fraud.documents import with_blacklisting
 from fraudloom.functions.banking import passport_digits, succeeded, total_amount
 from fraudloom.functions.times import day_of
 from fraudloom.operators.skew import lookup
@@ -13,20 +12,28 @@ from fraudloom.sources.master import MasterData
 
 
 def near_matches(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """Clients and blacklist entries whose passports have the same digits but are written differently."""
-    holders = with_blacklisting(clients, blacklist, spread_by="client_id").select(
-        "client_id",
-        passport_digits().alias("digits"),
-        F.col("passport_num").alias("client_passport"),
-        F.col("blacklisted_from").isNotNull().alias("also_listed_exactly"),
-    )
-    entries = blacklist.select(
-        passport_digits().alias("digits"), F.col("passport_num").alias("listed_passport"), "entry_dt"
+    """Clients and blacklist entries whose passports have the same digits but are written differently.
+
+    Distinct spellings are paired first, so the holders of a much-used passport never meet its own entries.
+    """
+    holders = clients.select("client_id", F.col("passport_num").alias("client_passport"))
+    entries = blacklist.select(F.col("passport_num").alias("listed_passport"), "entry_dt")
+
+    def spellings(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(name).distinct().withColumn("digits", passport_digits(name)).where(F.col("digits") != "")
+
+    listed = spellings(entries, "listed_passport")
+    exact = listed.select(F.col("listed_passport").alias("client_passport"), F.lit(True).alias("also_listed_exactly"))
+    pairs = (
+        spellings(holders, "client_passport")
+        .join(exact, "client_passport", "left")
+        .join(listed, "digits")
+        .where(F.col("client_passport") != F.col("listed_passport"))
+        .fillna(False)
     )
-    return (
-        lookup(holders, entries, "digits", "inner", spread_by="client_id")
-        .where((F.col("digits") != "") & (F.col("client_passport") != F.col("listed_passport")))
-        .select("client_id", "listed_passport", "entry_dt", "client_passport", "also_listed_exactly")
+    near_entries = lookup(entries, pairs, "listed_passport", "inner", spread_by="entry_dt")
+    return lookup(holders, near_entries, "client_passport", "inner", spread_by="client_id").select(
+        "client_id", "listed_passport", "entry_dt", "client_passport", "also_listed_exactly"
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudloom.fraud import sequences
-from fraudloom.fraud.rules import Evidence, any_flag, flag, hit_count, hits, judge, judge_all
+from fraudloom.fraud.rules import Evidence, any_flag, flag, flag_all_transactions, flag_transactions, hit_count, hits
 from fraudloom.fraud.settings import ALL_RULES, AMOUNT_PROBING, CITY_HOP, PASSPORT, SEQUENCE_RULES
 from fraudloom.functions.banking import holds, succeeded, total_amount
 from fraudloom.functions.times import day_of
@@ -23,7 +23,7 @@ def daily_summary(evidence: Evidence) -> DataFrame:
     counts = {**{rule: F.col(flag(rule)).cast("int") for rule in ALL_RULES}, None: hit_count()}
     entries = (F.struct(F.lit(rule).alias("rule_name"), count.alias("hits")) for rule, count in counts.items())
     return (
-        judge(evidence)
+        flag_transactions(evidence)
         .where(any_flag())
         .select(day_of().alias("trans_day"), "client_id", "amt", "oper_result", F.inline(F.array(*entries)))
         .where(F.col("hits") > 0)
@@ -40,7 +40,7 @@ def daily_summary(evidence: Evidence) -> DataFrame:
 def overlap(evidence: Evidence) -> DataFrame:
     """Transactions, cards and money for each combination of rules that fire together, none included."""
     return (
-        judge_all(evidence)
+        flag_all_transactions(evidence)
         .groupBy(*map(flag, ALL_RULES))
         .agg(
             F.count("*").alias("trans_count"),
@@ -54,7 +54,7 @@ def terminal_hotspots(evidence: Evidence, per_city: int = 3) -> DataFrame:
     """The terminals of each city at which the two sequence rules fire most often."""
     busiest = Window.partitionBy("terminal_city").orderBy(F.desc("flagged_count"), "trans_count", "terminal_id")
     return (
-        judge_all(evidence, SEQUENCE_RULES)
+        flag_all_transactions(evidence, SEQUENCE_RULES)
         .groupBy(F.col("terminal").alias("terminal_id"))
         .agg(F.count_if(any_flag(SEQUENCE_RULES)).alias("flagged_count"), F.count("*").alias("trans_count"))
         .where(F.col("flagged_count") > 0)
@@ -83,7 +83,7 @@ def precision(evidence: Evidence, verdicts: DataFrame) -> DataFrame:
     scores = [*(score(rule, F.col(flag(rule))) for rule in ALL_RULES), score("any", any_flag())]
     found = F.col("true_count")
     return (
-        judge(evidence)
+        flag_transactions(evidence)
         .where(any_flag())
         .join(verdicts, "trans_id", "left")
         .agg(F.array(*scores).alias("scores"))

@@ -5,8 +5,11 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from fraudloom.catalog import all_queries
 from fraudloom.fraud.settings import RuleSettings
+from fraudloom.functions.times import moment
 from fraudloom.plans.nightly import NightlyJob
 from fraudloom.plans.reporting import append_report
 from fraudloom.session import build_session
@@ -16,6 +19,8 @@ from fraudloom.sources.inbox import FolderInbox
 from fraudloom.sources.master import DEFAULT_NAMESPACE
 from fraudloom.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and give its exit status."""
@@ -32,8 +37,10 @@ def _nightly(arguments: argparse.Namespace) -> int:
         for feed in FEEDS
     ]
     inbox = FolderInbox(warehouse.spark, arguments.inbox)
-    verdict = NightlyJob(inbox, warehouse, namespace, arguments.run_time, feeds, settings, arguments.strict).run()
-    return 1 if verdict and verdict.failure else 0
+    outcome = NightlyJob(inbox, warehouse, namespace, arguments.run_time, feeds, settings, arguments.strict).run()
+    if rejected := warehouse.read("quarantine").where(F.col("run_dt") == moment(arguments.run_time)).count():
+        log.warning("records sent to quarantine: %d", rejected)
+    return 1 if outcome and outcome.failure else 0
 
 
 def _report(arguments: argparse.Namespace) -> int:

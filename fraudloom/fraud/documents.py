@@ -8,7 +8,7 @@ from fraudloom.functions.times import day_of, expired
 from fraudloom.operators.skew import lookup
 
 
-def with_blacklisting(holders: DataFrame, blacklist: DataFrame, spread_by: str = "card_num") -> DataFrame:
+def with_blacklisting(holders: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Add the `entry_dates` of each row's `passport_num`, and the earliest as `blacklisted_from`; null if none.
 
     A passport has at most one entry a day, so the calendar bounds the list. With the entries on the owner's row,
@@ -17,7 +17,7 @@ def with_blacklisting(holders: DataFrame, blacklist: DataFrame, spread_by: str =
     listings = blacklist.groupBy("passport_num").agg(
         F.min("entry_dt").alias("blacklisted_from"), F.collect_set("entry_dt").alias("entry_dates")
     )
-    return lookup(holders, listings, "passport_num", spread_by=spread_by)
+    return lookup(holders, listings, "passport_num", spread_by="card_num")
 
 
 def entries_in_effect() -> Column:

@@ -66,7 +66,7 @@ def hit_count() -> Column:
     return sum(F.col(flag(rule)).cast("int") for rule in ALL_RULES)
 
 
-def judge(
+def flag_transactions(
     evidence: Evidence, rules: Sequence[str] = ALL_RULES, settings: RuleSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Every transaction that has a card and a time, with its owner's columns and one `flag` per rule.
@@ -95,15 +95,15 @@ def judge(
     return rows.withColumns({flag(rule): F.col("client_id").isNotNull() & tests[rule]() for rule in rules})
 
 
-def judge_all(evidence: Evidence, rules: Sequence[str] = ALL_RULES) -> DataFrame:
-    """As `judge`, but with the transactions that lack a card or a time too. No rule fires on those."""
+def flag_all_transactions(evidence: Evidence, rules: Sequence[str] = ALL_RULES) -> DataFrame:
+    """As `flag_transactions`, but with the transactions that lack a card or a time too. No rule fires on those."""
     unplaced = evidence.transactions.where(F.col("card_num").isNull() | F.col("trans_date").isNull())
     unplaced = unplaced.withColumns({flag(rule): F.lit(False) for rule in rules})
-    return judge(evidence, rules).unionByName(unplaced, allowMissingColumns=True)
+    return flag_transactions(evidence, rules).unionByName(unplaced, allowMissingColumns=True)
 
 
 def hits(evidence: Evidence, rules: Sequence[str] = ALL_RULES, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """One row per transaction and rule that fires on it, with the columns of `judge` and the `rule_name`."""
+    """One row per transaction and rule that fires on it: the columns of `flag_transactions`, and `rule_name`."""
     fired = F.array(*(F.when(F.col(flag(rule)), rule) for rule in rules))
-    flagged = judge(evidence, rules, settings).where(any_flag(rules))
+    flagged = flag_transactions(evidence, rules, settings).where(any_flag(rules))
     return flagged.withColumn("rule_name", F.explode(fired)).where(F.col("rule_name").isNotNull())

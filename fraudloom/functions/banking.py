@@ -36,6 +36,6 @@ def full_name() -> Column:
     return F.concat("last_name", F.lit(" "), "first_name", F.lit(" "), "patronymic")
 
 
-def passport_digits(passport: str = "passport_num") -> Column:
+def passport_digits(passport: str) -> Column:
     """A passport number without its spacing and signs."""
     return F.regexp_replace(passport, "[^0-9]", "")

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom.fraud.rules import Evidence, any_flag, judge
+from fraudloom.fraud.rules import Evidence, any_flag, flag_transactions
 from fraudloom.functions.banking import rejected, succeeded
 from fraudloom.functions.times import moment
 from fraudloom.models.features import with_recent_behaviour
@@ -85,7 +85,7 @@ def _tallies(evidence: Evidence, verdicts: DataFrame, cutoff: datetime, vocabula
     return (
         with_recent_behaviour(evidence.transactions, evidence.terminals)
         .select("trans_id", "trans_date", mask.cast("long").alias("mask"))
-        .join(judge(evidence).where(any_flag()), "trans_id", "left_anti")
+        .join(flag_transactions(evidence).where(any_flag()), "trans_id", "left_anti")
         .join(verdicts, "trans_id", "left")
         .groupBy("mask")
         .agg(

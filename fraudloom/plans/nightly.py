@@ -17,7 +17,7 @@ from fraudloom.fraud.settings import DEFAULT_SETTINGS, RuleSettings
 from fraudloom.operators.staging import FeedBatch
 from fraudloom.plans import ledger, loading
 from fraudloom.plans.reporting import append_report
-from fraudloom.plans.strict import Verdict, examine
+from fraudloom.plans.strict import Outcome, examine
 from fraudloom.session import run_together
 from fraudloom.sources import manifest
 from fraudloom.sources.feeds import FEEDS, Feed
@@ -59,17 +59,17 @@ class NightlyJob:
     strict: bool = False
     stop_after: str | None = None
 
-    def run(self) -> Verdict | None:
-        """Load what is pending and write the report that is owed. A strict run that had files gives its verdict."""
+    def run(self) -> Outcome | None:
+        """Load what is pending and write the report that is owed. A strict run that had files gives its outcome."""
         self.warehouse.create_missing_tables()
-        verdict = self.load()
-        if verdict and verdict.failure:
-            log.error("stopped at %s: %s", verdict.failure.file_name, "; ".join(verdict.failure.reasons))
+        outcome = self.load()
+        if outcome and outcome.failure:
+            log.error("stopped at %s: %s", outcome.failure.file_name, "; ".join(outcome.failure.reasons))
         else:
             self.report()
-        return verdict
+        return outcome
 
-    def load(self) -> Verdict | None:
+    def load(self) -> Outcome | None:
         """Check, merge and record all pending files. With none, nothing is written."""
         spark, kinds = self.warehouse.spark, [feed.kind for feed in self.feeds]
         with Scratch(spark) as scratch:
@@ -84,13 +84,13 @@ class NightlyJob:
                 return read_batch(self.inbox, feed, files, scratch)
 
             batches = run_together(spark, [partial(prepare, feed) for feed in self.feeds if feed.kind in last_files])
-            verdict = examine(self.warehouse, files, batches, self.run_dt) if self.strict else None
-            if verdict and verdict.failure:
-                files = files.where(F.col("load_order") < verdict.failure.load_order)
+            outcome = examine(self.warehouse, files, batches, self.run_dt) if self.strict else None
+            if outcome and outcome.failure:
+                files = files.where(F.col("load_order") < outcome.failure.load_order)
                 batches, last_files = [batch.only(files) for batch in batches], _last_files(files)
             if last_files:
                 self._write(files, [batch for batch in batches if batch.feed.kind in last_files], last_files)
-            return verdict
+            return outcome
 
     def report(self) -> None:
         """Append the fraud report, unless it was already written after the latest load."""

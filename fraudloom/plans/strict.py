@@ -32,14 +32,14 @@ class Failure:
 
 
 @dataclass(frozen=True)
-class Verdict:
+class Outcome:
     """What a strict run makes of its files: the `failure`, if any, and per file its `status` and `rows_inserted`."""
 
     failure: Failure | None
     files: DataFrame
 
 
-def examine(warehouse: Warehouse, files: DataFrame, batches: Sequence[FeedBatch], run_dt: datetime) -> Verdict:
+def examine(warehouse: Warehouse, files: DataFrame, batches: Sequence[FeedBatch], run_dt: datetime) -> Outcome:
     """Find the first bad file, and note its faults in the table `meta_failures`."""
     files = manifest.accepted(files).select("file_id", "file_name", "load_order")
     found = (_findings(batch, warehouse.read(batch.feed.target_table)) for batch in batches)
@@ -58,7 +58,7 @@ def examine(warehouse: Warehouse, files: DataFrame, batches: Sequence[FeedBatch]
 
     inserted = F.coalesce(F.sum(F.when(F.col("status") == "loaded", F.col("row_count"))), F.lit(0))
     by_file = findings.withColumn("status", status).groupBy("file_id", "file_name", "status")
-    return Verdict(failure, by_file.agg(inserted.alias("rows_inserted")))
+    return Outcome(failure, by_file.agg(inserted.alias("rows_inserted")))
 
 
 def _findings(batch: FeedBatch, stored: DataFrame) -> DataFrame:

@@ -87,10 +87,10 @@ def load_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_until_bad_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load strictly, and say of each file whether it was loaded, failed or is still pending."""
-    verdict = replace(_central_job(Dataset(spark, data_dir)), strict=True).run()
-    if verdict is None:
+    outcome = replace(_central_job(Dataset(spark, data_dir)), strict=True).run()
+    if outcome is None:
         return spark.createDataFrame([], "file_id bigint, file_name string, status string, rows_inserted bigint")
-    return verdict.files
+    return outcome.files
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ def read_batch(inbox: Inbox, feed: Feed, files: DataFrame, scratch: Scratch) ->
 def lines_of_contents(feed: Feed, files: DataFrame, scratch: Scratch) -> DataFrame:
     """The checked lines of a feed's files that are held as `file_id` and bytes in `content`."""
     if feed.extension == "txt":
-        lines = delimited.lines_of_contents(files)
+        # Bytes in a row cannot be split like a file, so a large file's lines are dealt out before they are parsed.
+        lines = scratch.pin(delimited.lines_of_contents(files).repartition("file_id", "position"))
         return check_lines(delimited.read_columns(files, lines, feed.headings, scratch), feed)
     # A workbook knows which cells are day counts, so text that only looks like one is not read as a date.
     dates = [field.source for field in feed.fields if isinstance(field.domain, Day)]

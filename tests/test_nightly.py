@@ -117,9 +117,9 @@ def test_a_late_file_moves_the_marker_back_but_not_the_facts(new_job):
 
 def test_a_strict_run_keeps_the_files_before_the_bad_one_and_builds_no_report(new_job):
     job = new_job(strict=True, feed_terminals=[("T1", "POS", "Beta", "", 3), ("T1", "POS", "Gamma", "", 3)])
-    verdict = job.run()
-    assert (verdict.failure.file_name, verdict.failure.reasons) == ("terminals_02032024.xlsx", ("conflicting_rows",))
-    outcomes = set(bag(verdict.files, "file_id", "status", "rows_inserted"))
+    outcome = job.run()
+    assert (outcome.failure.file_name, outcome.failure.reasons) == ("terminals_02032024.xlsx", ("conflicting_rows",))
+    outcomes = set(bag(outcome.files, "file_id", "status", "rows_inserted"))
     assert outcomes == {(4, "loaded", 1), (2, "loaded", 1), (3, "failed", 0), (1, "pending", 0)}
     read = job.warehouse.read
     assert bag(read("fact_transactions"), "trans_id") == {("old",): 1, ("a",): 1}
@@ -155,7 +155,7 @@ def test_master_data_comes_from_the_bank_namespace_by_default(spark, tmp_path):
     assert bag(MasterData.from_namespace(spark).owners(), "card_num", "fio") == {("K1", "L F P"): 1}
 
 
-def test_the_command_line_loads_a_file_once_and_again_when_it_is_sent_again(spark, tmp_path):
+def test_the_command_line_loads_a_file_once_and_again_when_it_is_sent_again(spark, tmp_path, caplog):
     data, name = dataset(spark, tmp_path / "data", **BANK), "transactions_01032024.txt"
     warehouse, inbox = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "inbox"
     options = ["--warehouse", warehouse.location, "--master-data", data.folder, "--match-null-passports"]
@@ -168,6 +168,7 @@ def test_the_command_line_loads_a_file_once_and_again_when_it_is_sent_again(spar
     assert cli.main([*nightly, "--strict"]) == 1
     assert cli.main(nightly) == cli.main(["report", *options]) == 0
 
+    assert caplog.text.count("records sent to quarantine: 1") == 1
     assert bag(warehouse.read("meta_files"), "file_name") == {(name,): 2}
     assert bag(warehouse.read("rep_fraud"), "event_dt") == {(datetime(2024, 3, 1, hour),): 1 for hour in (10, 11)}
     assert [path.name for path in inbox.iterdir()] == [name]
