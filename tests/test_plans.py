@@ -1,12 +1,13 @@
 """The physical plans that the design relies on."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from fraudloom.fraud.report import report_rows
 from fraudloom.operators.merge import without_stored_keys
-from fraudloom.queries import RUN_DT, cards, fraud
+from fraudloom.queries import RUN_DT, cards, fraud, networks
 from fraudloom.session import overridden
 from fraudloom.sources.dataset import Dataset
 from fraudloom.storage.scratch import pin
@@ -56,3 +57,12 @@ def test_a_small_batch_is_checked_without_shuffling_the_stored_table(spark, data
 )
 def test_no_nested_loops_and_no_python(spark, data, plan, as_if_large, query):
     assert not re.search("Cartesian|NestedLoop|Python|InArrow|InPandas", plan(query(spark, data.folder)))
+
+
+@pytest.mark.parametrize("query", [fraud.fraud_city_hop, cards.card_velocity, networks.similar_cards])
+def test_results_are_rebuilt_unchanged_when_all_shuffle_output_is_lost(spark, awkward, as_if_large, query):
+    result = query(spark, awkward)
+    before = Counter(result.collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert before and Counter(result.collect()) == before
