@@ -1,8 +1,6 @@
-"""Where a corpus and the tokenizers' files are found."""
+"""A folder that holds a corpus."""
 
-import os
 from dataclasses import dataclass
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,11 +43,3 @@ class Corpus:
     @property
     def pages(self) -> DataFrame:
         return self.read("pages")
-
-
-def tokenizer_file(name: str, folder: str | None = None) -> Path:
-    """A vocabulary file in `folder`, by default the one named in the environment variable TOKENIZER_DIR."""
-    folder = folder or os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        raise RuntimeError(f"set TOKENIZER_DIR to the folder that holds {name}")
-    return Path(folder, name)

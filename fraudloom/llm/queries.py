@@ -1,4 +1,4 @@
-"""The corpus operators with their production settings, ready to run on a folder of Parquet tables.
+"""The corpus operators with their production settings, ready to run on a `Corpus` folder.
 
 Each public function takes `(spark, data_dir)` and covers its whole table.
 """
@@ -6,13 +6,17 @@ Each public function takes `(spark, data_dir)` and covers its whole table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudloom.llm import piece_encoding, quality_ranker, recipe
 from fraudloom.llm.corpus import Corpus
 from fraudloom.llm.line_rules import clean_lines
-from fraudloom.llm.mixing import Tempered, mix
+from fraudloom.llm.near_duplicates import similarity_classes
+from fraudloom.llm.pii import replace_personal_data
 from fraudloom.llm.substring_dedup import remove_repeated_passages
 from fraudloom.llm.tables import whole_text, words_of
+from fraudloom.llm.token_files import read_token_files, write_token_files
 from fraudloom.llm.top_k import quantize, top_k
-from fraudloom.llm.topics import topic_of
+from fraudloom.llm.url_filter import filter_urls, rule_table
+from fraudloom.storage.scratch import new_folder
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +25,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and its number of links at a Jaccard index of 0.8 or more."""
+    return similarity_classes(Corpus(spark, data_dir).texts)
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, its failing lines by rule, and whether it is kept."""
     return clean_lines(Corpus(spark, data_dir).texts).drop("text")
@@ -28,11 +37,47 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance and draw in a sample of half the tokens with flatter sources, languages and topics."""
-    targets = {"topic": Tempered(0.9), "lang": Tempered(0.7), "source": Tempered(0.5)}
-    mixed = mix(Corpus(spark, data_dir).documents, targets, 0.5, labels={"topic": topic_of(whole_text())})
+    mixed = recipe.mix_sources(Corpus(spark, data_dir).documents)
     return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
 
 
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    model = recipe.piece_model()
+    encoded = piece_encoding.encode(Corpus(spark, data_dir).texts, model)
+    round_trip = piece_encoding.decode(F.col("ids"), model) == whole_text()
+    return encoded.select("doc_id", "ids", "n_tokens", round_trip.alias("round_trip"))
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as range-coded token files, and give each one's place and checksum as read back."""
+    folder, vocabulary = new_folder(spark, "tokens"), recipe.tokenizer_file(recipe.WORD_VOCABULARY)
+    write_token_files(Corpus(spark, data_dir).texts, folder, vocabulary, recipe.END_OF_DOCUMENT, by_word=True)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with surrogates in place of its personal data, and where they stand."""
+    return replace_personal_data(Corpus(spark, data_dir).texts, recipe.surrogate_key(spark))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, learned from the labels of four fifths of them."""
+    corpus = Corpus(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    featured = quality_ranker.featurize(corpus.documents)
+    model = quality_ranker.fit_labels(featured, corpus.labels.where(~held_out))
+    judged = quality_ranker.judge(featured, model, quality_ranker.least_grade(featured, model), F.col("features"))
+    predicted = (F.col("score") >= 0.3).cast("int")
+    return judged.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "kept")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by its own rule or through a blocked alias."""
+    judged = filter_urls(Corpus(spark, data_dir).pages, rule_table(spark, recipe.URL_RULES))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "blocked_alias")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to 13-word passages of earlier documents, and a digest of the words that stay."""
     shortened = remove_repeated_passages(Corpus(spark, data_dir).texts, width=13)
