@@ -81,5 +81,6 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to 13-word passages of earlier documents, and a digest of the words that stay."""
     shortened = remove_repeated_passages(Corpus(spark, data_dir).texts, width=13)
-    digest = F.sha2(F.array_join(words_of(whole_text()), " "), 256)
-    return shortened.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"), "removed")
+    digest = F.sha2(F.array_join(words_of(whole_text()), " "), 256).alias("kept_sha256")
+    n_intervals = F.size("removed").cast("long").alias("n_intervals")
+    return shortened.select("doc_id", "n_words", "n_removed", digest, n_intervals)
