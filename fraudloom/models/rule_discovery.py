@@ -54,15 +54,15 @@ def discover_rules(
     evidence: Evidence,
     verdicts: DataFrame,
     cutoff: datetime,
-    most_rules: int = 8,
     most_conditions: int = 3,
     least_found: int = 3,
     least_precision: float = 0.5,
 ) -> DataFrame:
     """Candidate rules, learned from verdicts on transactions before `cutoff` and tested on the later ones.
 
-    Each rule is the best for the fraud that the rules before it leave. Only transactions on which none of the four
-    rules fires count. `alert_count` is how many of all those a rule would flag, whether reviewed or not.
+    Each rule is the best for the fraud that the rules before it leave, and rules are added for as long as one finds
+    `least_found` frauds with `least_precision`. Only transactions on which none of the four rules fires count.
+    `alert_count` is how many of all those a rule would flag, whether reviewed or not.
     """
     vocabulary = conditions()
     tallies = pin(_tallies(evidence, verdicts, cutoff, vocabulary))
@@ -73,7 +73,7 @@ def discover_rules(
         if len({vocabulary[bit].topic for bit in bits}) == length
     ]
     rules, uncovered = [], tallies.where(F.col("decided") > 0)
-    while len(rules) < most_rules and (rule := _best_rule(uncovered, candidates, least_found, least_precision)):
+    while rule := _best_rule(uncovered, candidates, least_found, least_precision):
         rules.append(rule)
         uncovered = uncovered.where(~_meets(F.lit(rule)))
     return _assess(tallies, rules, vocabulary)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fraudloom.functions.banking import rejected
 from fraudloom.functions.times import moment
+from fraudloom.models.convergence import MOST_ITERATIONS, require_convergence
 from fraudloom.models.features import with_recent_behaviour
 from fraudloom.schemas import LONG, NUMBER, TEXT, schema
 from fraudloom.session import small_table
@@ -69,8 +70,9 @@ def train(examples: DataFrame) -> DataFrame:
     with Scratch(examples.sparkSession) as scratch:
         examples = scratch.pin(examples)
         if all(_class_sizes(examples)):
-            learner = LogisticRegression(regParam=0.002, maxIter=100, tol=1e-5)
+            learner = LogisticRegression(regParam=0.002, maxIter=MOST_ITERATIONS, tol=1e-5)
             fitted = learner.fit(examples.select(label.alias("label"), vector.alias("features")))
+            require_convergence("the fraud score", fitted.summary.totalIterations)
             weights = {INTERCEPT: fitted.intercept, **dict(zip(inputs, fitted.coefficients))}
     rows = [(name, round(float(weight), _WEIGHT_DECIMALS)) for name, weight in weights.items()]
     return small_table(examples.sparkSession, rows, MODEL)

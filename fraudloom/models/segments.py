@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fraudloom.fraud.sequences import with_city
 from fraudloom.functions.banking import rejected
+from fraudloom.models.convergence import MOST_ITERATIONS, require_convergence
 from fraudloom.schemas import LONG, NUMBER, TEXT, schema
 from fraudloom.session import run_together, small_table
 from fraudloom.storage.scratch import pin
@@ -72,9 +73,12 @@ def _best_centres(points: DataFrame, count: int, starts: int) -> list[tuple[floa
     if len(few) <= count:
         return [tuple(row.features) for row in few]
     points = points.select(array_to_vector("features").alias("features"))
-    learners = [KMeans(k=count, seed=seed, initSteps=count, maxIter=100, tol=5e-3) for seed in range(starts)]
+    settings = {"k": count, "initSteps": count, "maxIter": MOST_ITERATIONS, "tol": 5e-3}
+    learners = [KMeans(seed=seed, **settings) for seed in range(starts)]
     runs = run_together(points.sparkSession, [partial(learner.fit, points) for learner in learners])
-    return [tuple(centre) for centre in min(runs, key=lambda run: run.summary.trainingCost).clusterCenters()]
+    best = min(runs, key=lambda run: run.summary.trainingCost)
+    require_convergence("the card segments", best.summary.numIter)
+    return [tuple(centre) for centre in best.clusterCenters()]
 
 
 def _features() -> dict[str, Column]:

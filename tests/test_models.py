@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from fraudloom.models import forecast, scoring
 from fraudloom.models.features import with_recent_behaviour
+from fraudloom.models.convergence import NotConverged
+from fraudloom.models.rule_discovery import discover_rules
 from fraudloom.queries import learning
 from fraudloom.sources.dataset import Dataset
 from tests.builders import dataset, frame, payment
@@ -142,6 +144,18 @@ def test_discovered_rules_hold_on_later_verdicts(spark, data):
     assert rules[0].later_precision_rate >= 0.8 and rules[0].later_coverage_rate >= 0.4
 
 
+def test_discovery_goes_on_for_as_long_as_a_rule_meets_the_thresholds(spark, data):
+    rules = discover_rules(data.evidence, data.verdicts, learning.TRAINING_CUTOFF, least_found=1, least_precision=0.2)
+    assert rules.count() > 8
+
+
+def test_a_fit_that_runs_out_of_iterations_is_refused(spark, data, monkeypatch):
+    for module in ("convergence", "scoring"):
+        monkeypatch.setattr(f"fraudloom.models.{module}.MOST_ITERATIONS", 2)
+    with pytest.raises(NotConverged):
+        learning.fraud_score_model(spark, data.folder)
+
+
 def test_a_planted_pattern_is_discovered_but_not_fraud_that_a_rule_already_flags(spark, tmp_path):
     def spree(card, amount, result, count):
         times = (datetime(2024, 2, 8, 10) + timedelta(days=day) for day in range(count))
