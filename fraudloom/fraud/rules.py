@@ -23,6 +23,7 @@ from fraudloom.fraud.settings import (
 )
 from fraudloom.functions.times import day_of, moment
 from fraudloom.operators.skew import lookup
+from fraudloom.storage.scratch import pin
 
 
 class Tables(Protocol):
@@ -74,9 +75,7 @@ def flag_transactions(
     No rule fires without an owner. The transactions are shuffled by card once: the two sequence rules share the
     sort, and the owners are brought to the slices in which the transactions already lie.
     """
-    rows, owners = sequences.timed(evidence.transactions), evidence.owners
-    if PASSPORT in rules:
-        owners = documents.with_blacklisting(owners, evidence.blacklist)
+    rows, owners = sequences.timed(evidence.transactions), _owners(evidence, rules)
     if set(SEQUENCE_RULES).isdisjoint(rules):
         rows = lookup(rows, owners, "card_num", drawn_from=evidence.transactions)
     else:
@@ -86,13 +85,7 @@ def flag_transactions(
         if CITY_HOP in rules:
             rows, compared = sequences.with_city(rows, evidence.terminals), [*compared, "city"]
         rows = order.release(order.join(order.with_previous(rows, compared, depth), owners, "left"))
-    tests = {
-        PASSPORT: lambda: documents.has_bad_passport(day_of()),
-        CONTRACT: lambda: documents.has_ended_contract(day_of()),
-        CITY_HOP: lambda: sequences.is_city_hop(settings.hop_limit),
-        AMOUNT_PROBING: lambda: sequences.is_amount_probing(settings.probing_rejections, settings.probing_limit),
-    }
-    return rows.withColumns({flag(rule): F.col("client_id").isNotNull() & tests[rule]() for rule in rules})
+    return _with_flags(rows, rules, settings, day_of())
 
 
 def flag_all_transactions(evidence: Evidence, rules: Sequence[str] = ALL_RULES) -> DataFrame:
@@ -105,5 +98,33 @@ def flag_all_transactions(evidence: Evidence, rules: Sequence[str] = ALL_RULES)
 def hits(evidence: Evidence, rules: Sequence[str] = ALL_RULES, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
     """One row per transaction and rule that fires on it: the columns of `flag_transactions`, and `rule_name`."""
     fired = F.array(*(F.when(F.col(flag(rule)), rule) for rule in rules))
-    flagged = flag_transactions(evidence, rules, settings).where(any_flag(rules))
+    judge = _flag_suspects if set(SEQUENCE_RULES).isdisjoint(rules) else flag_transactions
+    flagged = judge(evidence, rules, settings).where(any_flag(rules))
     return flagged.withColumn("rule_name", F.explode(fired)).where(F.col("rule_name").isNotNull())
+
+
+def _flag_suspects(evidence: Evidence, rules: Sequence[str], settings: RuleSettings) -> DataFrame:
+    """Judge by document rules only the transactions of owners whose documents are bad by the last day.
+
+    Documents never turn good again, so nobody else has a hit. These owners are few, and can mostly be broadcast.
+    """
+    last_day = F.col("last_day")
+    owners = _owners(evidence, rules).withColumn("last_day", evidence.transactions.agg(F.max(day_of())).scalar())
+    suspects = _with_flags(owners, rules, settings, last_day).where(any_flag(rules)).drop("last_day", *map(flag, rules))
+    rows = sequences.timed(evidence.transactions)
+    rows = lookup(rows, pin(suspects), "card_num", "inner", drawn_from=evidence.transactions)
+    return _with_flags(rows, rules, settings, day_of())
+
+
+def _owners(evidence: Evidence, rules: Sequence[str]) -> DataFrame:
+    return documents.with_blacklisting(evidence.owners, evidence.blacklist) if PASSPORT in rules else evidence.owners
+
+
+def _with_flags(rows: DataFrame, rules: Sequence[str], settings: RuleSettings, day: Column) -> DataFrame:
+    tests = {
+        PASSPORT: lambda: documents.has_bad_passport(day),
+        CONTRACT: lambda: documents.has_ended_contract(day),
+        CITY_HOP: lambda: sequences.is_city_hop(settings.hop_limit),
+        AMOUNT_PROBING: lambda: sequences.is_amount_probing(settings.probing_rejections, settings.probing_limit),
+    }
+    return rows.withColumns({flag(rule): F.col("client_id").isNotNull() & tests[rule]() for rule in rules})
