@@ -174,13 +174,15 @@ def amount_outliers(transactions: DataFrame, deviations: int = 10, least_history
 def excess_refunds(transactions: DataFrame) -> DataFrame:
     """Refunds that bring a terminal's refunds to a card above what the card had paid there so far.
 
-    Only successes count, and a refund counts by its size, whichever sign it was sent with.
+    Only successes count, and a refund counts by its size, whichever sign it was sent with. `excess_amt` is by how
+    much all refunds so far exceed all payments. The `reason` is 'exceeds_payments', or 'no_payment_on_record' if
+    nothing was paid there in the stored history. The latter is weaker evidence: the payment may be older.
     """
     shop, is_refund = ["card_num", "terminal"], F.col("oper_type") == "REFUND"
 
     def dealings(rows: DataFrame) -> DataFrame:
         counted = succeeded() & (is_refund | (F.col("oper_type") == "PAYMENT"))
-        return rows.where(counted).dropna(subset=[*shop, "trans_date", "amt"])
+        return rows.where(counted).select("trans_id", *shop, "trans_date", "amt", "oper_type").dropna()
 
     sums = {
         "paid_amt": F.when(is_refund, 0).otherwise(F.col("amt")).cast(MONEY_TOTAL),
@@ -191,6 +193,8 @@ def excess_refunds(transactions: DataFrame) -> DataFrame:
         .with_running(dealings(transactions), sums)
         .where(is_refund & (F.col("refunded_amt") > F.col("paid_amt")))
         .select("trans_id", *shop, "trans_date", "amt", *sums)
+        .withColumn("excess_amt", F.col("refunded_amt") - F.col("paid_amt"))
+        .withColumn("reason", F.when(F.col("paid_amt") > 0, "exceeds_payments").otherwise("no_payment_on_record"))
     )
 
 

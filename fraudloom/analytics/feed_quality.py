@@ -151,6 +151,18 @@ def key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     return audits.toDF("table_name", "row_count", "null_key_rows", "duplicate_rows")
 
 
+def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each column of the named tables, the exact numbers of rows, nulls and distinct values, in one scan."""
+
+    def profile(name: str, rows: DataFrame) -> DataFrame:
+        total = F.count("*")
+        counts = (F.struct(F.lit(c), total, total - F.count(c), F.count_distinct(c)) for c in rows.columns)
+        return rows.agg(F.array(*counts).alias("columns")).select(F.lit(name), F.inline("columns"))
+
+    profiles = reduce(DataFrame.union, starmap(profile, tables.items()))
+    return profiles.toDF("table_name", "column_name", "row_count", "null_count", "distinct_count")
+
+
 def quarantine_summary(quarantine: DataFrame) -> DataFrame:
     """Per file and single reason, how many quarantined records have it. A record may have several."""
     reasons = quarantine.withColumn("reason", F.explode(F.split("reason", ",")))

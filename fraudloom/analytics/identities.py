@@ -30,7 +30,8 @@ def distance_to_blacklist(clients: DataFrame, blacklist: DataFrame) -> DataFrame
     """The clients that links connect with a blacklisted client: how many links away, and from whom."""
     client = node("client", "client_id").alias("node")
     edges = _shared_values(clients).select(client, F.col("value").alias("neighbour"))
-    reached = nearest_sources(edges, clients.join(blacklist, "passport_num", "left_semi").select(client))
+    listed = lookup(clients, blacklist.select("passport_num"), "passport_num", "left_semi", spread_by="client_id")
+    reached = nearest_sources(edges, listed.select(client))
     return reached.where(node_type() == "client").select(
         node_id().alias("client_id"),
         (F.col("distance") / 2).cast("int").alias("link_count"),

@@ -13,8 +13,10 @@ from fraudloom.fraud.rules import Evidence, any_flag, flag, flag_all_transaction
 from fraudloom.fraud.settings import ALL_RULES, AMOUNT_PROBING, CITY_HOP, PASSPORT, SEQUENCE_RULES
 from fraudloom.functions.banking import holds, succeeded, total_amount
 from fraudloom.functions.times import day_of
+from fraudloom.operators.merge import differs
 from fraudloom.operators.skew import lookup
 from fraudloom.sources.master import MasterData
+from fraudloom.storage.scratch import pin
 
 
 def daily_summary(evidence: Evidence) -> DataFrame:
@@ -148,6 +150,35 @@ def hits_changed(before: Evidence, added: DataFrame, terminals: DataFrame, black
     )
 
 
+def hits_changed_by_owners(before: Evidence, owners: DataFrame) -> DataFrame:
+    """The hits that are 'new', 'gone' or 'reassigned' to another client or passport under other `owners`.
+
+    A card's hits depend on no other card, so only the cards whose owner or documents changed are judged.
+    """
+    judged_by = F.struct("client_id", "passport_num", "passport_valid_to", "account_valid_to")
+    old = before.owners.select("card_num", judged_by.alias("old"))
+    new = owners.select("card_num", judged_by.alias("new"))
+    changed = pin(old.join(new, "card_num", "full").where(differs(F.col("old"), F.col("new"))))
+    affected = replace(before, transactions=pin(lookup(before.transactions, changed, "card_num", "left_semi")))
+    shown, change = ["trans_id", "rule_name", "card_num", "trans_date"], F.col("change")
+    sides = hits(affected).select(*shown, F.lit(-1).alias("change"))
+    sides = sides.union(hits(replace(affected, owners=owners)).select(*shown, F.lit(1)))
+    net = sides.groupBy(*shown).agg(F.sum("change").alias("change"))
+    holders = {
+        f"{side}_{name}": F.col(side)[field]
+        for side in ("old", "new")
+        for name, field in (("client_id", "client_id"), ("passport", "passport_num"))
+    }
+    reassigned = differs(F.array("old_client_id", "old_passport"), F.array("new_client_id", "new_passport"))
+    return (
+        lookup(net, changed, "card_num", "inner", drawn_from=affected.transactions)
+        .withColumns(holders)
+        .withColumn("change_type", F.when(change < 0, "gone").when(change > 0, "new").when(reassigned, "reassigned"))
+        .where(F.col("change_type").isNotNull())
+        .select("trans_id", "rule_name", "change_type", "card_num", "trans_date", *holders)
+    )
+
+
 def blind_spots(transactions: DataFrame, terminals: DataFrame, master: MasterData) -> DataFrame:
     """Per day, the transactions by the first thing that keeps the rules from judging them fully."""
     reason = (

@@ -1,4 +1,4 @@
-"""The command line: the nightly job, the fraud report alone, and the ready-made queries."""
+"""The command line: the nightly job, the fraud report alone, the feeds' status, and the ready-made queries."""
 
 import argparse
 import logging
@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from fraudloom.catalog import all_queries
 from fraudloom.fraud.settings import RuleSettings
 from fraudloom.functions.times import moment
+from fraudloom.plans import ledger
 from fraudloom.plans.nightly import NightlyJob
 from fraudloom.plans.reporting import append_report
-from fraudloom.session import build_session
+from fraudloom.session import build_session, overridden
 from fraudloom.sources.dataset import Dataset
-from fraudloom.sources.feeds import FEEDS, Day, Time
+from fraudloom.sources.feeds import feeds_reading
 from fraudloom.sources.inbox import FolderInbox
 from fraudloom.sources.master import DEFAULT_NAMESPACE
-from fraudloom.storage.warehouse import Warehouse
+from fraudloom.storage.scratch import OUTPUT_SETTING
+from fraudloom.storage.warehouse import PUBLIC_NAMESPACE, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -32,10 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _nightly(arguments: argparse.Namespace) -> int:
     warehouse, namespace, settings = _open_warehouse(arguments)
-    feeds = [
-        feed.reading(Time, pattern=arguments.time_pattern).reading(Day, pattern=arguments.date_pattern)
-        for feed in FEEDS
-    ]
+    feeds = feeds_reading(arguments.time_pattern, arguments.date_pattern)
     inbox = FolderInbox(warehouse.spark, arguments.inbox)
     outcome = NightlyJob(inbox, warehouse, namespace, arguments.run_time, feeds, settings, arguments.strict).run()
     if rejected := warehouse.read("quarantine").where(F.col("run_dt") == moment(arguments.run_time)).count():
@@ -49,8 +48,15 @@ def _report(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _status(arguments: argparse.Namespace) -> int:
+    ledger.freshness(_open_warehouse(arguments)[0], arguments.run_time).show(truncate=False)
+    return 0
+
+
 def _query(arguments: argparse.Namespace) -> int:
-    result = all_queries()[arguments.name](build_session(), arguments.data)
+    spark = build_session()
+    with overridden(spark, {OUTPUT_SETTING: arguments.location} if arguments.location else {}):
+        result = all_queries()[arguments.name](spark, arguments.data)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -68,13 +74,15 @@ def _open_warehouse(arguments: argparse.Namespace) -> tuple[Warehouse, str, Rule
     spark, settings = build_session(), RuleSettings(match_null_passports=arguments.match_null_passports)
     history = Dataset(spark, arguments.history).history if arguments.history else {}
     master = Dataset(spark, arguments.master_data).register_master_data() if arguments.master_data else None
-    return Warehouse(spark, arguments.warehouse, history), master or arguments.master_namespace, settings
+    warehouse = Warehouse(spark, arguments.warehouse, history, arguments.namespace)
+    return warehouse, master or arguments.master_namespace, settings
 
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--warehouse", required=True, help="folder of the warehouse's tables")
     shared.add_argument("--history", help="dataset folder with the facts and terminals that the warehouse starts with")
+    shared.add_argument("--namespace", default=PUBLIC_NAMESPACE, help="catalog namespace for the tables; '' for none")
     master = shared.add_mutually_exclusive_group()
     master.add_argument("--master-namespace", default=DEFAULT_NAMESPACE, help="catalog namespace of the master data")
     master.add_argument("--master-data", help="dataset folder to take the master data from instead")
@@ -88,17 +96,22 @@ def _parser() -> argparse.ArgumentParser:
     nightly = commands.add_parser("nightly", parents=[shared], help="load the pending feed files and report fraud")
     nightly.add_argument("--inbox", required=True, help="folder in or below which feed files arrive")
     nightly.add_argument("--strict", action="store_true", help="stop at the first bad file instead of quarantining")
-    nightly.add_argument("--time-pattern", help="Spark datetime pattern of transaction times that are not ISO")
-    nightly.add_argument("--date-pattern", help="Spark datetime pattern of blacklist dates that are not ISO")
+    for option, what in (("--time-pattern", "times"), ("--date-pattern", "blacklist dates")):
+        advice = f"Spark datetime pattern of {what} that are not ISO; may be repeated"
+        nightly.add_argument(option, action="append", default=[], help=advice)
     nightly.set_defaults(run=_nightly)
 
     report = commands.add_parser("report", parents=[shared], help="append the fraud report without loading")
     report.set_defaults(run=_report)
 
+    status = commands.add_parser("status", parents=[shared], help="show how far each feed is behind; writes nothing")
+    status.set_defaults(run=_status)
+
     query = commands.add_parser("query", help="run a ready-made query on a dataset folder")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
     query.add_argument("--data", required=True, help="the dataset folder")
     query.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
+    query.add_argument("--location", help="lasting folder for marts, models and streams; a stream resumes from it")
     query.set_defaults(run=_query)
 
     commands.add_parser("list", help="list the ready-made queries").set_defaults(run=_list)

@@ -39,7 +39,7 @@ def parse_time(text: Column, pattern: str | None = None) -> Column:
     """A real time written as `yyyy-MM-dd HH:mm:ss`, or in the given Spark datetime pattern."""
     if pattern is None:
         return F.when(matches(text, f"{ISO_DAY} {ISO_CLOCK}"), text.try_cast(TIME))
-    readable = F.try_to_timestamp(text, F.lit(pattern)).isNotNull()
+    readable = F.year(F.try_to_timestamp(text, F.lit(pattern))).between(1, 9999)
     return F.to_timestamp_ntz(F.when(readable, text), F.lit(pattern))
 
 

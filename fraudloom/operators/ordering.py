@@ -115,7 +115,10 @@ class SlicedOrder:
     def with_running(
         self, rows: DataFrame, sums: Mapping[str, Column] | None = None, maxima: Mapping[str, Column] | None = None
     ) -> DataFrame:
-        """Add named sums and maxima over each row and all of its key's earlier rows. Nulls are skipped."""
+        """Add named sums and maxima over each row and all of its key's earlier rows. Nulls are skipped.
+
+        If keys are cut, `rows` are computed once and stored, so they should have only the columns that are needed.
+        """
         measures = {name: (F.sum, _add, value) for name, value in (sums or {}).items()}
         measures |= {name: (F.max, F.greatest, value) for name, value in (maxima or {}).items()}
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -123,7 +126,7 @@ class SlicedOrder:
         if self.cuts is None:
             return rows.withColumns(in_slice)
 
-        rows = self._with_slice(rows)
+        rows = pin(self._spread(self._with_slice(rows)).withColumns(in_slice))
         earlier_slices = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
         before = F.struct(*(fold(name).over(earlier_slices).alias(name) for name, (fold, _, _) in measures.items()))
         carried = (
@@ -133,13 +136,7 @@ class SlicedOrder:
             .select(*self.keys, _SLICE, before.alias("_before"))
         )
         overall = {name: merge(F.col("_before")[name], F.col(name)) for name, (_, merge, _) in measures.items()}
-        return (
-            self._spread(rows)
-            .withColumns(in_slice)
-            .join(F.broadcast(carried), [*self.keys, _SLICE], "left")
-            .withColumns(overall)
-            .drop("_before")
-        )
+        return rows.join(F.broadcast(carried), [*self.keys, _SLICE], "left").withColumns(overall).drop("_before")
 
     def with_position(self, rows: DataFrame, name: str) -> DataFrame:
         """Number each key's rows from 1."""

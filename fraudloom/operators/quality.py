@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudloom.operators.skew import lookup
 from fraudloom.sources.feeds import Field
 
 
@@ -24,7 +25,8 @@ def primary_key_violations(rows: DataFrame, keys: Sequence[str], within: Sequenc
 def foreign_key_violations(children: DataFrame, link: str, parents: DataFrame, parent_key: str) -> DataFrame:
     """The children whose `link` names no parent. A null link is legal."""
     known = parents.select(F.col(parent_key).alias(link))
-    return children.where(F.col(link).isNotNull()).join(known, link, "left_anti")
+    linked = children.where(F.col(link).isNotNull())
+    return lookup(linked, known, link, "left_anti", spread_by=F.struct(*children.columns), drawn_from=children)
 
 
 def domain_violations(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:

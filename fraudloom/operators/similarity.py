@@ -25,10 +25,9 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, least_size: int =
     scratch = Scratch(memberships.sparkSession)
     members = scratch.pin(memberships.select("set_id", "member").distinct())
     prefixes = scratch.pin(_prefixes(members, threshold, least_size))
-    either = F.col("sizes") - F.col("shared")
+    candidates, either = scratch.pin(_candidates(prefixes, threshold)), F.col("sizes") - F.col("shared")
     return (
-        _candidates(prefixes, threshold)
-        .join(members.toDF("smaller", "member"), "smaller")
+        lookup(members.toDF("smaller", "member"), candidates, "smaller", "inner", spread_by="member")
         .join(members.toDF("larger", "member"), ["larger", "member"])
         .groupBy("smaller", "larger", "sizes")
         .agg(F.count("*").alias("shared"))

@@ -38,21 +38,26 @@ def slice_rows(table: DataFrame) -> int | None:
     return max(least, row_count // min(tasks * _SLICES_PER_TASK, MAX_SLICES)) if row_count > least else None
 
 
+def row_place() -> Column:
+    """A row's place in a stored table, which spreads even rows that are equal in every column."""
+    return F.monotonically_increasing_id()
+
+
 @dataclass(frozen=True)
 class Salting:
     """How to join rows on `key` so that no task gets more than a slice of one key.
 
-    The rows of a `hot` key, and those with a null key, are dealt out by the column `spread_by`. Only the hot keys'
+    The rows of a `hot` key, and those with a null key, are dealt out by the value `spread_by`. Only the hot keys'
     partners are copied to meet them. Adaptive execution would copy a whole partition for every split instead, and
     it cannot split a join with an aggregate on the same key at all.
     """
 
     key: str
-    spread_by: str
+    spread_by: str | Column
     hot: DataFrame | None = None
 
     @classmethod
-    def fit(cls, table: DataFrame, key: str, spread_by: str) -> "Salting":
+    def fit(cls, table: DataFrame, key: str, spread_by: str | Column) -> "Salting":
         """Find the hot keys in a sample of a stored table. A key that the sample misses just stays whole."""
         limit = slice_rows(table)
         if limit is None:
@@ -79,7 +84,7 @@ def lookup(
     key: str,
     how: str = "left",
     *,
-    spread_by: str = "trans_id",
+    spread_by: str | Column = "trans_id",
     drawn_from: DataFrame | None = None,
     where: Column | None = None,
 ) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from fraudloom.functions.parsing import blank_to_null
 from fraudloom.operators.merge import differs
+from fraudloom.operators.skew import lookup, row_place
 from fraudloom.sources.feeds import Feed
-from fraudloom.storage.scratch import Scratch
+from fraudloom.storage.scratch import Scratch, pin
 
 CONFLICT = "conflicting_rows"
 
@@ -37,6 +38,11 @@ def check_lines(raw: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def with_files(lines: DataFrame, files: DataFrame, how: str = "inner") -> DataFrame:
+    """Join stored lines with their files by `file_id`. One file may hold a third of all lines."""
+    return lookup(lines, files, "file_id", how, spread_by=row_place())
+
+
 @dataclass(frozen=True)
 class FeedBatch:
     """Some files of one feed.
@@ -58,8 +64,7 @@ class FeedBatch:
         lines = scratch.pin(lines)
         values = F.struct(*feed.attributes)
         groups = (
-            lines.where(F.col("reason").isNull())
-            .join(files.select("file_id", "load_order"), "file_id")
+            with_files(lines.where(F.col("reason").isNull()), files.select("file_id", "load_order"))
             .groupBy(*feed.keys, "file_id", "load_order")
             .agg(F.min(values).alias("least"), F.max(values).alias("greatest"), F.count("*").alias("copies"))
             .select(
@@ -75,7 +80,7 @@ class FeedBatch:
 
     def only(self, files: DataFrame) -> "FeedBatch":
         """The part of the batch that came in `files`."""
-        return FeedBatch(self.feed, *(rows.join(files, "file_id", "left_semi") for rows in (self.lines, self.groups)))
+        return FeedBatch(self.feed, *(with_files(rows, files, "left_semi") for rows in (self.lines, self.groups)))
 
     def valid_lines(self) -> DataFrame:
         """All valid lines, repeated and conflicting ones included."""
@@ -90,5 +95,7 @@ class FeedBatch:
         invalid = self.lines.where(F.col("reason").isNotNull()).select("file_id", "reason", "record")
         if not self.feed.attributes:
             return invalid
-        disputed = self.valid_lines().join(self.groups.where("conflicting"), ["file_id", *self.feed.keys], "left_semi")
+        place = F.struct("file_id", *self.feed.keys).alias("place")
+        conflicts = pin(self.groups.where("conflicting").select(place))
+        disputed = lookup(self.valid_lines().select("*", place), conflicts, "place", "left_semi", spread_by=row_place())
         return invalid.union(disputed.select("file_id", F.lit(CONFLICT), F.to_json(F.struct(*self.feed.columns))))

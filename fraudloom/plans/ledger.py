@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from fraudloom.operators.merge import upsert
 from fraudloom.operators.ordering import SlicedOrder
 from fraudloom.schemas import TIME
 from fraudloom.sources import manifest
-from fraudloom.sources.feeds import FEEDS
+from fraudloom.sources.feeds import FEEDS, Feed
 from fraudloom.storage.warehouse import Warehouse
 
 ARCHIVE_SUFFIX = ".backup"
@@ -58,6 +59,21 @@ def last_processed(warehouse: Warehouse, entity: str) -> datetime | None:
     return row.last_processed_dt if row else None
 
 
+def freshness(warehouse: Warehouse, now: datetime) -> DataFrame:
+    """One row per feed: its stored marker, the `days_behind` at `now`, and its table's `stored_rows`."""
+
+    def of_feed(feed: Feed) -> DataFrame:
+        stored = marker(warehouse, feed.kind).agg(F.max("last_processed_dt").alias("last_processed_dt"))
+        return stored.select(
+            F.lit(feed.kind).alias("entity_name"),
+            "last_processed_dt",
+            F.datediff(F.lit(now.date()), day_of("last_processed_dt")).alias("days_behind"),
+            warehouse.read(feed.target_table).agg(F.count("*")).scalar().alias("stored_rows"),
+        )
+
+    return reduce(DataFrame.union, map(of_feed, FEEDS))
+
+
 def archive_listing(ledger: DataFrame) -> DataFrame:
     """The ledger as an archive, in which each delivery of a name replaces the one before."""
     deliveries = Window.partitionBy("file_name").orderBy(*manifest.DELIVERY_ORDER)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fraudloom.functions.times import moment
 from fraudloom.operators.merge import overwrite_dimension, rows_to_insert
-from fraudloom.operators.staging import FeedBatch
+from fraudloom.operators.staging import FeedBatch, with_files
 from fraudloom.session import run_together
 from fraudloom.sources import manifest
 from fraudloom.sources.feeds import Feed
@@ -52,10 +52,17 @@ def quarantine(warehouse: Warehouse, files: DataFrame, rejects: Sequence[DataFra
 
     A file's rejects are stored once, so a restart doesn't double them.
     """
-    table = warehouse.table("quarantine")
-    unseen = files.join(table.read().select("file_id").distinct(), "file_id", "left_anti")
-    everything = reduce(DataFrame.unionByName, rejects, misdated(files))
-    table.append(everything.join(unseen, "file_id").withColumn("run_dt", moment(run_dt)))
+    unseen = files.join(warehouse.read("quarantine").select("file_id").distinct(), "file_id", "left_anti")
+    if rejects or not misdated(unseen).isEmpty():
+        set_aside(warehouse, reduce(DataFrame.unionByName, rejects, misdated(files)), unseen, run_dt)
+
+
+def set_aside(
+    warehouse: Warehouse, rejects: DataFrame, files: DataFrame, run_dt: datetime, label: str | None = None
+) -> None:
+    """Append those `rejects` to the quarantine that came in `files`, with their file's name and feed."""
+    named = with_files(rejects, files.select("file_id", "file_name", "kind"))
+    warehouse.table("quarantine").append(named.withColumn("run_dt", moment(run_dt)), label)
 
 
 def stage_feed(warehouse: Warehouse, inbox: Inbox, feed: Feed, run_dt: datetime) -> DataFrame:
@@ -78,5 +85,5 @@ def scan_feed(warehouse: Warehouse, inbox: Inbox, feed: Feed, run_dt: datetime)
     lines = scratch.pin(inbox.lines(feed, files, scratch))
     invalid = F.col("reason").isNotNull()
     quarantine(warehouse, files, [lines.where(invalid).select("file_id", "reason", "record")], run_dt)
-    named = lines.where(~invalid).join(files, "file_id")
+    named = with_files(lines.where(~invalid), files.select("file_id", "file_name", "file_dt"))
     return named.select(F.col("file_name").alias("file_path"), "file_dt", *feed.columns)

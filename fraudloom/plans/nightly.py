@@ -61,7 +61,10 @@ class NightlyJob:
 
     def run(self) -> Outcome | None:
         """Load what is pending and write the report that is owed. A strict run that had files gives its outcome."""
-        self.warehouse.create_missing_tables()
+        if self.warehouse.namespace:
+            self.warehouse.publish()
+        else:
+            self.warehouse.create_missing_tables()
         outcome = self.load()
         if outcome and outcome.failure:
             log.error("stopped at %s: %s", outcome.failure.file_name, "; ".join(outcome.failure.reasons))
@@ -70,7 +73,7 @@ class NightlyJob:
         return outcome
 
     def load(self) -> Outcome | None:
-        """Check, merge and record all pending files. With none, nothing is written."""
+        """Check, merge and record all pending files. With none, only newly misdated files are quarantined."""
         spark, kinds = self.warehouse.spark, [feed.kind for feed in self.feeds]
         with Scratch(spark) as scratch:
             waiting = ledger.unrecorded(self.inbox.files().where(F.col("kind").isin(kinds)), self.warehouse)
@@ -78,6 +81,8 @@ class NightlyJob:
             last_files = _last_files(files)
             if not last_files:
                 log.info("no file is pending")
+                if not self.strict:
+                    loading.quarantine(self.warehouse, files, [], self.run_dt)
                 return None
 
             def prepare(feed: Feed) -> FeedBatch:
@@ -101,6 +106,10 @@ class NightlyJob:
             self._finished(REPORT_WRITTEN)
 
     def _write(self, files: DataFrame, batches: list[FeedBatch], last_files: dict[str, int]) -> None:
+        for batch in batches:
+            if stored_step(batch.feed) == self.stop_after:
+                # The worst moment to stop is when this feed is stored and nothing else is.
+                self._store(batch)
         writes = [partial(self._store, batch) for batch in batches]
         writes += [partial(self._stage, batch, last_files[batch.feed.kind]) for batch in batches]
         if not self.strict:

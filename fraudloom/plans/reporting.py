@@ -21,9 +21,12 @@ def append_report(
 
     All history is judged because late transactions, backdated blacklist entries, terminal moves and new master data
     can each flag an old transaction. `known_before` leaves out what was loaded from that time on. A report with a
-    `label` is written at most once. The first write creates the table.
+    `label` is written at most once. The first write creates the table. Master data with a null or repeated key is
+    refused before anything is written.
     """
-    evidence = Evidence.of(warehouse, MasterData.from_namespace(warehouse.spark, master_namespace).owners())
+    master = MasterData.from_namespace(warehouse.spark, master_namespace)
+    master.require_keys()
+    evidence = Evidence.of(warehouse, master.owners())
     if known_before:
         evidence = evidence.known_before(known_before)
     report = warehouse.table("rep_fraud")

@@ -1,7 +1,8 @@
 """The library's jobs and analyses, ready to run on a `Dataset` folder.
 
 Each public function takes `(spark, data_dir)` and returns a DataFrame. The folder is only read: jobs write to a new
-folder under `spark.checkpoint.dir`. Beside each module, `<module>_sql` states the same results in plain DuckDB SQL.
+folder under `spark.checkpoint.dir`, or marts, models and streams to `spark.fraudloom.output.dir` if that is set.
+Beside each module, `<module>_sql` states the same results in plain DuckDB SQL.
 """
 
 from datetime import datetime

@@ -86,7 +86,8 @@ WHERE amt > median_amt + 10 * deviation_amt::DECIMAL(24, 2)"""
 EXCESS_REFUNDS = """
 SELECT trans_id, card_num, terminal, trans_date, amt,
        coalesce(sum(amt) FILTER (oper_type = 'PAYMENT') OVER shop, 0)::DECIMAL(38, 2) AS paid_amt,
-       sum(abs(amt)) FILTER (oper_type = 'REFUND') OVER shop AS refunded_amt
+       sum(abs(amt)) FILTER (oper_type = 'REFUND') OVER shop AS refunded_amt, refunded_amt - paid_amt AS excess_amt,
+       CASE WHEN paid_amt > 0 THEN 'exceeds_payments' ELSE 'no_payment_on_record' END AS reason
 FROM fact_transactions WHERE oper_result = 'SUCCESS' AND card_num || terminal || trans_date || amt IS NOT NULL
 WINDOW shop AS (PARTITION BY card_num, terminal ORDER BY trans_date, trans_id)
 QUALIFY oper_type = 'REFUND' AND refunded_amt > paid_amt"""

@@ -98,7 +98,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scan(data: Dataset, feed: Feed) -> DataFrame:
-    return loading.scan_feed(data.new_warehouse(), data.unpack_branch_inboxes(), feed, RUN_DT)
+    return loading.scan_feed(data.new_warehouse(), data.unpack_branch_inboxes([feed]), feed, RUN_DT)
 
 
 def _daily_ledger(data: Dataset) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudloom.models import anomalies, forecast, rule_discovery, scoring, segments
 from fraudloom.sources.dataset import Dataset
-from fraudloom.storage.scratch import new_folder
+from fraudloom.storage.scratch import output_folder
 
 # Verdicts on transactions from this time on are held back from training.
 TRAINING_CUTOFF = datetime(2024, 2, 12)
@@ -17,7 +17,7 @@ FORECAST_TRAINING_WEEKS = 7
 
 def fraud_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a fraud score from the earlier verdicts, store it, and score the transactions of the later weeks."""
-    data, location = Dataset(spark, data_dir), new_folder(spark, "fraud_score")
+    data, location = Dataset(spark, data_dir), output_folder(spark, "fraud_score")
     return scoring.train_and_score(data.transactions, data.terminals, data.verdicts, TRAINING_CUTOFF, location)
 
 
@@ -30,7 +30,7 @@ def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active card's profile and the one of four behaviour segments that it falls in."""
     data = Dataset(spark, data_dir)
-    return segments.segment_cards(data.transactions, data.terminals, new_folder(spark, "card_segments"))
+    return segments.segment_cards(data.transactions, data.terminals, output_folder(spark, "card_segments"))
 
 
 def city_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,23 +5,23 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudloom.analytics import marts
 from fraudloom.sources.dataset import Dataset
 from fraudloom.sources.master import MasterData
-from fraudloom.storage.scratch import new_folder
+from fraudloom.storage.scratch import output_folder
 from fraudloom.storage.table import publish
 
 
 def card_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each card's account and the client who owns it."""
     master = MasterData.from_namespace(spark, Dataset(spark, data_dir).register_master_data())
-    return publish(master.owners(), new_folder(spark, "card_owners"))
+    return publish(master.owners(), output_folder(spark, "card_owners"))
 
 
 def transactions_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish, by day, every transaction with its terminal, owner and document status."""
     rows = marts.enriched_transactions(Dataset(spark, data_dir).evidence)
-    return publish(rows, new_folder(spark, "transactions_enriched"), partition_by="trans_day")
+    return publish(rows, output_folder(spark, "transactions_enriched"), partition_by="trans_day")
 
 
 def turnover_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish turnover and rejections by day, city and operation type, with every subtotal."""
     data = Dataset(spark, data_dir)
-    return publish(marts.turnover_cube(data.transactions, data.terminals), new_folder(spark, "turnover_cube"))
+    return publish(marts.turnover_cube(data.transactions, data.terminals), output_folder(spark, "turnover_cube"))

@@ -1,6 +1,6 @@
 """The nightly job and its three loads."""
 
-from contextlib import suppress
+from collections.abc import Iterator
 from dataclasses import replace
 from datetime import datetime
 from functools import reduce
@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from fraudloom.analytics import feed_quality
 from fraudloom.functions.times import moment
-from fraudloom.plans.nightly import FILES_RECORDED, NightlyJob, Stopped, stored_step
+from fraudloom.plans import ledger, recovery
+from fraudloom.plans.nightly import NightlyJob
 from fraudloom.queries import RUN_DT
+from fraudloom.schemas import TIME
 from fraudloom.sources.dataset import Dataset
-from fraudloom.sources.feeds import BLACKLIST, FEEDS, TERMINALS, TRANSACTIONS, Feed
-from fraudloom.storage.scratch import new_folder
-from fraudloom.storage.warehouse import Warehouse
+from fraudloom.sources.feeds import BLACKLIST, FEEDS, TERMINALS, TRANSACTIONS, Feed, feeds_reading
+from fraudloom.storage.scratch import new_folder, output_folder
+from fraudloom.storage.warehouse import PUBLIC_NAMES, PUBLIC_NAMESPACE, Warehouse
 
 EARLIER_RUNS = (datetime(2024, 3, 5), datetime(2024, 3, 6))
 
@@ -47,22 +49,47 @@ def daily_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse recovery: break the run off twice, restart it, start it once more, and count the stored rows."""
     job = _central_job(Dataset(spark, data_dir))
-    for stop_after in (stored_step(TRANSACTIONS), FILES_RECORDED, None, None):
-        with suppress(Stopped):
-            replace(job, stop_after=stop_after).run()
+    recovery.rehearse_restart(job, TRANSACTIONS)
     return _table_sizes(job.warehouse, list(RUN_STAMPS))
 
 
 def daily_runs_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run on three nights, each with the files that had arrived by then, and give the cumulative report."""
     job = _central_job(Dataset(spark, data_dir))
-    for run_dt in EARLIER_RUNS:
-        arrived = job.inbox.listing.where(F.col("delivered_at") < moment(run_dt))
-        replace(job, inbox=replace(job.inbox, listing=arrived), run_dt=run_dt).run()
-    job.run()
+    for night in _nights(job):
+        night.run()
     return job.warehouse.read("rep_fraud")
 
 
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load on three nights, and after each read from the stored markers how far every feed is behind."""
+    readings = []
+    for night in _nights(_central_job(Dataset(spark, data_dir))):
+        night.load()
+        reading = ledger.freshness(night.warehouse, night.run_dt)
+        readings.append(reading.select(moment(night.run_dt).alias("run_dt"), "*"))
+    return reduce(DataFrame.union, readings)
+
+
+def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the nightly job on a warehouse with names in the catalog, and profile what another session sees there."""
+    job = _central_job(Dataset(spark, data_dir))
+    warehouse = replace(job.warehouse, location=output_folder(spark, "warehouse"), namespace=PUBLIC_NAMESPACE)
+    replace(job, warehouse=warehouse).run()
+    other = spark.newSession()
+    tables = {name: other.table(f"{PUBLIC_NAMESPACE}.{name}") for name in PUBLIC_NAMES.values()}
+    return spark.createDataFrame(feed_quality.column_profile(tables).toArrow())
+
+
+def rebuild_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the warehouse from the archived files alone, and list the rows that would not come back the same."""
+    data = Dataset(spark, data_dir)
+    live, rebuilt = _central_job(data), data.new_warehouse()
+    live.load()
+    recovery.rebuild(live, rebuilt)
+    return recovery.differences(live.warehouse, rebuilt)
+
+
 def first_run_empty_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a warehouse from the central inbox alone, and count the rows of its tables."""
     job = replace(_central_job(Dataset(spark, data_dir)), warehouse=Warehouse(spark, new_folder(spark, "warehouse")))
@@ -85,6 +112,21 @@ def load_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(Dataset(spark, data_dir), BLACKLIST)
 
 
+def load_mixed_time_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both fact tables from files that write dates in ISO or day-first form, and give the added rows' keys."""
+    data = Dataset(spark, data_dir)
+    feeds = [feed for feed in feeds_reading(["dd.MM.yyyy HH:mm:ss"], ["dd.MM.yyyy"]) if feed.insert_only]
+    job = NightlyJob(data.central_inbox, data.new_warehouse(), run_dt=RUN_DT, feeds=feeds)
+    job.load()
+
+    def added(feed: Feed, time: str) -> DataFrame:
+        facts = job.warehouse.read(feed.target_table).where(F.col("file_id").isNotNull())
+        return facts.select(F.lit(feed.kind), feed.keys[0], F.col(time).cast(TIME), "file_id")
+
+    both = added(TRANSACTIONS, "trans_date").union(added(BLACKLIST, "entry_dt"))
+    return both.toDF("kind", "key_text", "event_dt", "file_id")
+
+
 def load_until_bad_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load strictly, and say of each file whether it was loaded, failed or is still pending."""
     outcome = replace(_central_job(Dataset(spark, data_dir)), strict=True).run()
@@ -104,6 +146,14 @@ def _central_job(data: Dataset) -> NightlyJob:
     return NightlyJob(data.central_inbox, data.new_warehouse(), data.register_master_data(), RUN_DT)
 
 
+def _nights(job: NightlyJob) -> Iterator[NightlyJob]:
+    """The job on each earlier night, with the files that had arrived by then, and then the job itself."""
+    for run_dt in EARLIER_RUNS:
+        arrived = job.inbox.listing.where(F.col("delivered_at") < moment(run_dt))
+        yield replace(job, inbox=replace(job.inbox, listing=arrived), run_dt=run_dt)
+    yield job
+
+
 def _load(data: Dataset, feed: Feed) -> DataFrame:
     job = NightlyJob(data.central_inbox, data.new_warehouse(), run_dt=RUN_DT, feeds=[feed])
     job.load()

@@ -5,6 +5,8 @@ from fraudloom.queries.common_sql import (
     FEED_LINES,
     OWNERS,
     RUN_TIME,
+    TERMINAL_VALUES,
+    TRANSACTION_COLUMNS,
     cumulative,
     judged,
     loaded,
@@ -108,3 +110,91 @@ reasons AS (
               ANTI JOIN staged_terminals USING (file_id, terminal_id)
 )
 SELECT file_id, file_name, reason, count(*) AS record_count FROM reasons JOIN feed_files USING (file_id) GROUP BY ALL"""
+
+_KINDS = {"transactions": "transactions", "terminals": "terminals", "passport_blacklist": "blacklist"}
+
+
+def _freshness(night: int, kind: str) -> str:
+    name, _, _, time = _NIGHTS[night]
+    marker = f"SELECT arg_max(file_dt, (night, load_order)) FROM by_night WHERE kind = '{kind}' AND night <= {night}"
+    return f"""
+SELECT {time} AS run_dt, '{kind}' AS entity_name, day::TIMESTAMP AS last_processed_dt,
+       (({time})::DATE - day)::INTEGER AS days_behind, (SELECT count(*) FROM {name}_{_KINDS[kind]}) AS stored_rows
+FROM ({marker}) AS marker(day)"""
+
+
+FEED_FRESHNESS = f"""
+WITH {FEED_LINES}, {stored("stored")}, {",".join(loaded(*night) for night in _NIGHTS)},
+by_night AS (
+    SELECT *, (delivered_at >= {_FIRST_NIGHT})::INTEGER + (delivered_at >= {_SECOND_NIGHT})::INTEGER AS night
+    FROM accepted_files
+)
+{" UNION ALL ".join(_freshness(night, kind) for night in range(len(_NIGHTS)) for kind in _KINDS)}"""
+
+
+def _profile(table: str, columns: str, source: str, of_last_file: str | None = None) -> str:
+    """`columns` are separated by commas, each with `own>` in front of it if the source calls it so."""
+    if of_last_file:
+        source += f" WHERE load_order = (SELECT max(load_order) FROM accepted_files WHERE kind = '{of_last_file}')"
+    names = (column.split(">") for column in columns.split(", "))
+    return " UNION ALL ".join(
+        f"""SELECT '{table}' AS table_name, '{name[-1]}' AS column_name, count(*) AS row_count,
+                   count(*) - count({name[0]}) AS null_count, count(DISTINCT {name[0]}) AS distinct_count
+            FROM {source}"""
+        for name in names
+    )
+
+
+_STAGED = "trans_id>transaction_id, trans_date>transaction_date, amt>amount, card_num, oper_type, oper_result, terminal"
+_PUBLISHED = [
+    ("dwh_fact_transactions", f"{TRANSACTION_COLUMNS}, load_dt", "loaded_transactions"),
+    ("dwh_dim_terminals", f"terminal_id, {TERMINAL_VALUES}, create_dt, update_dt", "loaded_terminals"),
+    ("dwh_fact_passport_blacklist", "passport_num, entry_dt, load_dt", "loaded_blacklist"),
+    ("rep_fraud", "event_dt, passport, fio, phone, event_type, report_dt", "report"),
+    ("meta_load", "kind>entity_name, file_dt>last_processed_dt", "markers"),
+    ("stg_transactions", _STAGED, "valid_transaction_lines", "transactions"),
+    ("stg_terminals", f"terminal_id, {TERMINAL_VALUES}", "valid_terminal_lines", "terminals"),
+    ("stg_passport_blacklist", "passport_num, entry_dt", "valid_blacklist_lines", "passport_blacklist"),
+]
+
+PUBLISH_WAREHOUSE = f"""
+WITH {AFTER_LOAD}, {OWNERS}, {judged("loaded")},
+report AS ({_report_if_files("loaded")}),
+markers AS (SELECT kind, max(file_dt) AS file_dt FROM accepted_files GROUP BY kind),
+valid_transaction_lines AS (SELECT * FROM transaction_lines WHERE is_valid)
+{" UNION ALL ".join(_profile(*table) for table in _PUBLISHED)}"""
+
+
+def _lost(table: str, name: str, keys: str, columns: str) -> str:
+    key = keys.split(", ")[0]
+    changed = (f"CASE WHEN l.{c} IS DISTINCT FROM r.{c} THEN '{c}' END" for c in columns.split(", "))
+    return f"""
+SELECT '{table}' AS table_name, l.{key} AS key_text, {"l.entry_dt" if "entry_dt" in keys else "NULL::DATE"} AS key_date,
+       CASE WHEN r.{key} IS NULL THEN 'missing' ELSE 'changed' END AS difference,
+       CASE WHEN r.{key} IS NOT NULL THEN concat_ws(',', {", ".join(changed)}) END AS changed_columns
+FROM loaded_{name} l LEFT JOIN rebuilt_{name} r USING ({keys}) WHERE changed_columns IS DISTINCT FROM ''"""
+
+
+_ARCHIVED = "file_id IN (SELECT arg_max(file_id, delivery_order) FROM accepted_files GROUP BY file_name)"
+
+REBUILD_FROM_ARCHIVE = f"""
+WITH {AFTER_LOAD}, {loaded("rebuilt", "stored", _ARCHIVED)}
+{_lost("fact_transactions", "transactions", "trans_id", TRANSACTION_COLUMNS)}
+UNION ALL {_lost("dim_terminals", "terminals", "terminal_id", TERMINAL_VALUES)}
+UNION ALL {_lost("fact_blacklist", "blacklist", "passport_num, entry_dt", "entry_dt")}"""
+
+
+def _in_iso(table: str, column: str) -> str:
+    rewritten = rf"regexp_replace({column}, '^(\d\d)\.(\d\d)\.(\d\d\d\d)', '\3-\2-\1')"
+    return f"iso_{table} AS (SELECT * REPLACE ({rewritten} AS {column}) FROM feed_{table})"
+
+
+LOAD_MIXED_TIME_FORMATS = f"""
+WITH {_in_iso("transactions", "transaction_date")}, {_in_iso("blacklist", "entry_date")},
+{FEED_LINES.replace("feed_transactions", "iso_transactions").replace("feed_blacklist", "iso_blacklist")}
+SELECT 'transactions' AS kind, trans_id AS key_text, trans_date AS event_dt, file_id
+FROM staged_transactions ANTI JOIN fact_transactions USING (trans_id)
+QUALIFY load_order = min(load_order) OVER (PARTITION BY trans_id)
+UNION ALL
+SELECT 'passport_blacklist', passport_num, entry_dt::TIMESTAMP, arg_min(file_id, load_order)
+FROM valid_blacklist_lines ANTI JOIN fact_blacklist USING (passport_num, entry_dt) GROUP BY passport_num, entry_dt"""

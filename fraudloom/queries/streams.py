@@ -6,20 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudloom.fraud.rules import Evidence
 from fraudloom.functions.times import epoch_microseconds
+from fraudloom.operators.staging import with_files
 from fraudloom.sources.dataset import FEED_TABLES, Dataset
-from fraudloom.storage.scratch import new_folder, pin
+from fraudloom.storage.scratch import output_folder, pin
 from fraudloom.streaming.backfill import backfill
 from fraudloom.streaming.documents import BlacklistMatches, DocumentAlerts
+from fraudloom.streaming.intake import InboxIntake
 from fraudloom.streaming.job import StreamJob
-from fraudloom.streaming.loading import FeedLoader, InboxIntake, TerminalLoader
+from fraudloom.streaming.loading import FeedLoader, TerminalLoader
 from fraudloom.streaming.sequences import AmountProbingAlerts, CityHopAlerts
 from fraudloom.streaming.windows import CardSessions, TerminalDeclines
 
 
 def stream_inbox_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each file that arrives from the branches once, and give the log of what became of it."""
-    data = Dataset(spark, data_dir)
-    job = InboxIntake(spark, new_folder(spark, "inbox_intake"), data.new_warehouse())
+    data, location = Dataset(spark, data_dir), output_folder(spark, "inbox_intake")
+    job = InboxIntake(spark, location, data.warehouse_at(f"{location}/warehouse"))
     return backfill(job, data.read("branch_files"), arrival=epoch_microseconds("modified_at"))
 
 
@@ -36,40 +38,40 @@ def stream_load_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_document_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passport and contract alerts, raised as the transactions arrive."""
     data = Dataset(spark, data_dir)
-    job = DocumentAlerts(spark, new_folder(spark, "document_alerts"), Evidence.of(data, pin(data.owners)))
+    job = DocumentAlerts(spark, output_folder(spark, "document_alerts"), Evidence.of(data, pin(data.owners)))
     return _by_load_time(job, data.transactions)
 
 
 def stream_blacklist_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions matched with blacklist entries, also when the entry arrives later."""
     data = Dataset(spark, data_dir)
-    job = BlacklistMatches(spark, new_folder(spark, "blacklist_matches"), pin(data.owners))
+    job = BlacklistMatches(spark, output_folder(spark, "blacklist_matches"), pin(data.owners))
     return _by_load_time(job, data.transactions, data.blacklist)
 
 
 def stream_city_hop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city-hop alerts that stand after late transactions have corrected them."""
     data = Dataset(spark, data_dir)
-    job = CityHopAlerts(spark, new_folder(spark, "city_hop_alerts"), pin(data.owners), terminals=data.terminals)
+    job = CityHopAlerts(spark, output_folder(spark, "city_hop_alerts"), pin(data.owners), terminals=data.terminals)
     return _by_load_time(job, data.transactions)
 
 
 def stream_amount_probing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amount-probing alerts that stand after late transactions have completed or broken runs."""
     data = Dataset(spark, data_dir)
-    job = AmountProbingAlerts(spark, new_folder(spark, "amount_probing_alerts"), pin(data.owners))
+    job = AmountProbingAlerts(spark, output_folder(spark, "amount_probing_alerts"), pin(data.owners))
     return _by_load_time(job, data.transactions)
 
 
 def stream_terminal_declines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding twenty-minute windows in which a terminal rejected three or more transactions."""
-    job = TerminalDeclines(spark, new_folder(spark, "terminal_declines"))
+    job = TerminalDeclines(spark, output_folder(spark, "terminal_declines"))
     return _by_load_time(job, Dataset(spark, data_dir).transactions)
 
 
 def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's bursts of activity, merged where late rows connect them."""
-    job = CardSessions(spark, new_folder(spark, "card_sessions"))
+    job = CardSessions(spark, output_folder(spark, "card_sessions"))
     return _by_load_time(job, Dataset(spark, data_dir).transactions)
 
 
@@ -78,7 +80,7 @@ def _by_load_time(job: StreamJob, *tables: DataFrame) -> DataFrame:
 
 
 def _by_delivery(data: Dataset, loader: type[FeedLoader]) -> DataFrame:
-    listing = partial(data.read, "feed_files")
-    job = loader(data.spark, new_folder(data.spark, "feed_loader"), data.new_warehouse(), listing)
-    rows = data.read(FEED_TABLES[job.feed.kind]).join(listing().drop("file_name"), "file_id", "left")
+    listing, location = partial(data.read, "feed_files"), output_folder(data.spark, f"{loader.feed.kind}_loader")
+    job = loader(data.spark, location, data.warehouse_at(f"{location}/warehouse"), listing)
+    rows = with_files(data.read(FEED_TABLES[job.feed.kind]), listing().drop("file_name"), "left")
     return backfill(job, rows, arrival=epoch_microseconds("delivered_at"))

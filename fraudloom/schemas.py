@@ -88,6 +88,10 @@ INPUT_TABLES = {
     "branch_files": schema(file_path=TEXT, modified_at=TIME, file_bytes=BYTES),
     "review_labels": schema(trans_id=TEXT, is_fraud=FLAG),
 }
+INPUT_TABLES |= {
+    f"export_{name}": schema(schema(row_id=LONG), INPUT_TABLES[f"bank_{name}"])
+    for name in ("clients", "accounts", "cards")
+}
 
 PRIMARY_KEYS = {
     "fact_transactions": ["trans_id"],

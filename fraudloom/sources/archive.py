@@ -2,33 +2,37 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterator
-from urllib.parse import quote
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudloom.sources import manifest, safe_paths
+from fraudloom.sources.feeds import FEEDS, Feed
 from fraudloom.sources.inbox import FolderInbox
 from fraudloom.storage import folders
 
 
-def unpack(archive: DataFrame, root: str) -> FolderInbox:
-    """Have the executors write each row's `file_bytes` to its `file_path` below the new shared folder `root`."""
+def unpack(archive: DataFrame, root: str, feeds: Sequence[Feed] = FEEDS) -> FolderInbox:
+    """Have the executors write each row's `file_bytes` to its `file_path` below the new shared folder `root`.
+
+    Only files with the name of one of the `feeds` are written, so a stray file cannot get in the way.
+    """
     spark = archive.sparkSession
     file_system, path = folders.locate(spark, root)
     if file_system.exists(path):
         raise FileExistsError(root)
     file_system.mkdirs(path)
-    root_uri = quote(path.toString(), safe="/:@")
+    root_uri = folders.task_uri(spark, root)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = FileSystem.from_uri(root_uri)
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["file_bytes"]):
                 target = f"{base}/{name}"
-                # Readers skip hidden names, so a task that dies or runs twice leaves no half-written file.
+                # A draft's name is no feed's, so a task that dies or runs twice leaves no half-written feed file.
                 draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
                 store.create_dir(posixpath.dirname(target))
                 with store.open_output_stream(draft, compression=None) as stream:
@@ -36,21 +40,8 @@ def unpack(archive: DataFrame, root: str) -> FolderInbox:
                 store.move(draft, target)
             yield batch.select(["name"])
 
-    named = archive.select(_safe_path(F.col("file_path")).alias("name"), "file_bytes")
+    classified = manifest.classify(archive.withColumn("file_name", F.col("file_path")), in_folders=True)
+    wanted = classified.where(F.col("kind").isin([feed.kind for feed in feeds]))
+    named = wanted.select(safe_paths.escape(F.col("file_path")).alias("name"), "file_bytes")
     named.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
     return FolderInbox(spark, root, escaped_names=True)
-
-
-def _safe_path(path: Column) -> Column:
-    """Percent-escape whatever would lead out of the root, vanish from a path, or hide a file from Spark."""
-    escapes = [
-        ("%", "%25"),
-        (":", "%3A"),
-        (r"\x00", "%00"),
-        (r"(?<![^/])/|/\z", "%2F"),
-        (r"(?<![^/])\.", "%2E"),
-        (r"(?<![^/])_", "%5F"),
-    ]
-    for pattern, escape in escapes:
-        path = F.regexp_replace(path, pattern, escape)
-    return path

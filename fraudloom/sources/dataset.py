@@ -1,6 +1,7 @@
 """A folder that holds the bank's data as one Parquet table per name in `schemas.INPUT_TABLES`."""
 
 import hashlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -58,6 +59,11 @@ class Dataset:
     def master(self) -> MasterData:
         return MasterData(*(self.read(f"bank_{name}") for name in MASTER_TABLES))
 
+    @property
+    def export(self) -> MasterData:
+        """A later export of the master data, not yet checked."""
+        return MasterData(*(self.read(f"export_{name}") for name in MASTER_TABLES))
+
     @property
     def owners(self) -> DataFrame:
         return self.master.owners()
@@ -84,13 +90,17 @@ class Dataset:
         """All of a feed's accepted files in the central inbox."""
         return read_batch(self.central_inbox, feed, self.manifest, Scratch(self.spark))
 
-    def unpack_branch_inboxes(self) -> FolderInbox:
-        """Restore the branches' folders from `branch_files`, in a new shared folder."""
-        return archive.unpack(self.read("branch_files"), new_folder(self.spark, "inbox"))
+    def unpack_branch_inboxes(self, feeds: Sequence[Feed] = FEEDS) -> FolderInbox:
+        """Restore the feeds' files in the branches' folders from `branch_files`, in a new shared folder."""
+        return archive.unpack(self.read("branch_files"), new_folder(self.spark, "inbox"), feeds)
+
+    def warehouse_at(self, location: str) -> Warehouse:
+        """The warehouse in a folder, starting with this dataset's `history`."""
+        return Warehouse(self.spark, location, self.history)
 
     def new_warehouse(self) -> Warehouse:
         """A warehouse in a new shared folder that starts with this dataset's `history`."""
-        return Warehouse(self.spark, new_folder(self.spark, "warehouse"), self.history)
+        return self.warehouse_at(new_folder(self.spark, "warehouse"))
 
     def register_master_data(self) -> str:
         """Expose the master data as external tables in a namespace of this folder's own, and give its name."""

@@ -1,91 +1,82 @@
 """Semicolon-separated text files, each with a header of its own.
 
-Spark's CSV reader binds the columns of all files by position, which silently swaps reordered ones. Here each file's
-header becomes a small row of column positions that is joined to its lines, so any mix of layouts is one job and a
-large file is still split over many tasks.
+Spark's CSV reader binds the columns of all files by position, which silently swaps reordered ones. Here a file is
+read in blocks of whole lines that each carry the file's header. So any mix of layouts is one job, a large file is
+spread over many tasks, and no line is joined or shuffled to find its columns.
 """
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom.functions.parsing import matches
-from fraudloom.sources import faults
+from fraudloom.sources import faults, file_tasks
 from fraudloom.storage.scratch import Scratch
 
 TOO_MANY_FIELDS = "too_many_fields"
 
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_LARGEST_BLOCK = 4 << 20
+_BLOCK = "file_id long, size long, start long, is_utf8 boolean, header string, lines string"
 
 
-def lines_of_scan(text_scan: DataFrame, file_id: Column) -> DataFrame:
-    """The lines of a `read.text` scan. Only those in a file's first block get a `position`: the header is there."""
-    in_first_block = F.col("_metadata.file_block_start") == 0
-    return text_scan.select(
-        file_id.alias("file_id"),
-        F.is_valid_utf8("value").alias("is_utf8"),
-        F.when(in_first_block, F.monotonically_increasing_id()).alias("position"),
-        F.col("value").alias("line"),
-    )
+def blocks_of_files(files: DataFrame, scratch: Scratch) -> DataFrame:
+    """The blocks of listed files. Those of several blocks are first checked as a whole for their encoding."""
+    block_bytes = _block_bytes(files)
+    read = partial(file_tasks.read_blocks, block_bytes=block_bytes)
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(block_bytes))
+    planned = files.select("file_id", "root", "path", "size", F.explode(starts).alias("start"))
+    tasks, largest = file_tasks.plan_reading(files)
+    if largest > block_bytes:
+        parts = planned.where(F.col("size") > block_bytes).repartition(tasks).mapInArrow(read, _BLOCK)
+        encodings = scratch.pin(parts.groupBy("file_id").agg(F.bool_and("is_utf8").alias("is_utf8")))
+        planned = planned.join(encodings, "file_id", "left")
+    return planned.repartition(tasks).mapInArrow(read, _BLOCK)
 
 
-def lines_of_contents(files: DataFrame) -> DataFrame:
-    """The lines of files that are held as bytes in `content`."""
-    text = F.col("content").cast("string")
-    checked = files.where(F.length("content") > 0).withColumn("is_utf8", F.is_valid_utf8(text))
-    return checked.select("file_id", "is_utf8", F.posexplode(F.split(text, "\n")).alias("position", "line"))
+def blocks_of_contents(files: DataFrame) -> DataFrame:
+    """The blocks of files that are held as bytes in `content`, dealt out so that many tasks parse a large one."""
+    read = partial(file_tasks.read_blocks, block_bytes=_block_bytes(files))
+    return files.select("file_id", "content").mapInArrow(read, _BLOCK).repartition("file_id", "start")
 
 
-def read_columns(files: DataFrame, lines: DataFrame, headings: Mapping[str, str], scratch: Scratch) -> DataFrame:
-    """One row per non-empty line of `files`: `file_id`, a text column per entry of `headings`, `reason`, `record`.
+def read_columns(blocks: DataFrame, headings: Mapping[str, str]) -> DataFrame:
+    """One row per non-empty line but the first: `file_id`, a text column per entry of `headings`, `reason`, `record`.
 
     A line longer than its header has a `reason`. A file that cannot be read gives a single row with its fault.
     """
-    layouts = scratch.pin(_layouts(files, lines, list(headings.values())))
-    too_long = F.size("fields") > F.col("width")
-    rows = (
-        lines.select("file_id", "line")
-        .join(layouts.where(F.col("reason").isNull()), "file_id")
-        .where(~F.col("line").isin("", "\r") & (F.col("line") != F.col("header")))
+    names = F.transform(_split(F.regexp_replace("header", rf"\A{_BYTE_ORDER_MARK}", "")), _unquote)
+    places = F.array(*(F.array_position("names", heading).cast("int") for heading in headings.values()))
+    fault = (
+        F.when(F.col("size") == 0, faults.EMPTY_FILE)
+        .when(~F.col("is_utf8"), faults.NOT_UTF8)
+        .when(F.array_contains("places", 0), faults.MISSING_COLUMN)
+    )
+    refusal = F.when(F.col("start") == 0, F.array(F.lit(None).cast("string")))
+    lines = F.when(F.col("fault").isNull(), F.split("lines", "\n")).otherwise(refusal)
+    too_long = F.array_size("fields") > F.col("width")
+    return (
+        blocks.withColumn("names", names)
+        .withColumn("places", places)
+        .select("file_id", "start", "lines", "places", F.size("names").alias("width"), fault.alias("fault"))
+        .select("file_id", "places", "width", "fault", F.explode(lines).alias("line"))
+        .where(F.col("line").isNull() | ~F.col("line").isin("", "\r"))
         .withColumn("fields", _split(F.col("line")))
         .withColumns({name: F.get("fields", F.col("places")[index] - 1) for index, name in enumerate(headings)})
         .select(
             "file_id",
             *(_unquote(F.col(name)).alias(name) for name in headings),
-            F.when(too_long, TOO_MANY_FIELDS).alias("reason"),
+            F.when(too_long, TOO_MANY_FIELDS).otherwise(F.col("fault")).alias("reason"),
             F.when(too_long, F.col("line")).alias("record"),
         )
     )
-    refused = layouts.where(F.col("reason").isNotNull()).select("file_id", "reason")
-    return rows.unionByName(refused, allowMissingColumns=True)
-
-
-def _layouts(files: DataFrame, lines: DataFrame, headings: list[str]) -> DataFrame:
-    """Per file: its `header` line, that line's `width`, the `places` of the headings in it, and any fault."""
-    # A line without the first heading is no usable header, so nearly all lines of a file fold into one group.
-    candidate = F.when(F.col("is_utf8") & F.col("line").contains(headings[0]), F.col("line"))
-    headers = (
-        lines.groupBy("file_id", candidate.alias("header"))
-        .agg(F.min("position").alias("position"), F.bool_and("is_utf8").alias("is_utf8"))
-        .groupBy("file_id")
-        .agg(F.min_by("header", "position").alias("header"), F.bool_and("is_utf8").alias("is_utf8"))
-    )
-    names = F.transform(_split(F.regexp_replace("header", rf"\A{_BYTE_ORDER_MARK}", "")), _unquote)
-    places = F.array(*(F.array_position("names", heading).cast("int") for heading in headings))
-    fault = (
-        F.when(F.col("is_utf8").isNull(), faults.EMPTY_FILE)
-        .when(~F.col("is_utf8"), faults.NOT_UTF8)
-        .when(F.col("header").isNull() | F.array_contains("places", 0), faults.MISSING_COLUMN)
-    )
-    return (
-        files.select("file_id")
-        .join(headers, "file_id", "left")
-        .withColumn("names", names)
-        .withColumn("places", places)
-        .select("file_id", "header", F.size("names").alias("width"), "places", fault.alias("reason"))
-    )
+
+
+def _block_bytes(files: DataFrame) -> int:
+    return min(file_tasks.task_bytes(files.sparkSession), _LARGEST_BLOCK)
 
 
 def _split(line: Column) -> Column:

@@ -1,5 +1,6 @@
 """The three feeds: their file names, columns, types, keys and tables."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
@@ -46,25 +47,24 @@ class Amount(Domain):
 
 @dataclass(frozen=True)
 class Time(Domain):
-    """A time in ISO form, or in the Spark datetime `pattern` if one is given."""
+    """A time in ISO form, or else in the first of the Spark datetime `patterns` that reads it."""
 
-    pattern: str | None = None
+    patterns: Sequence[str] = ()
 
     def parse(self, text: Column) -> Column:
-        return parsing.parse_time(text, self.pattern)
+        return F.coalesce(*(parsing.parse_time(text, pattern) for pattern in (None, *self.patterns)))
 
 
 @dataclass(frozen=True)
 class Day(Domain):
-    """A date in ISO form, in the `pattern` if one is given, or with `serials` as a spreadsheet's day count."""
+    """A date in ISO form, in one of the `patterns`, or with `serials` as a spreadsheet's day count."""
 
-    pattern: str | None = None
+    patterns: Sequence[str] = ()
     serials: bool = True
 
     def parse(self, text: Column) -> Column:
         readings = [parsing.parse_iso_day(text)]
-        if self.pattern:
-            readings.append(parsing.parse_time(text, self.pattern).cast("date"))
+        readings += [parsing.parse_time(text, pattern).cast("date") for pattern in self.patterns]
         if self.serials:
             readings.append(parsing.parse_serial_day(text))
         return F.coalesce(*readings)
@@ -120,7 +120,7 @@ class Feed:
         return {field.source: field.heading or field.source for field in self.fields}
 
     def reading(self, domain: type[Domain], **options) -> "Feed":
-        """The same feed with other options for one type of field, such as `reading(Time, pattern="d.M.y H:m")`."""
+        """The same feed with other options for one type of field, such as `reading(Day, patterns=["d.M.y"])`."""
         fields = (
             replace(field, domain=replace(field.domain, **options)) if isinstance(field.domain, domain) else field
             for field in self.fields
@@ -170,3 +170,9 @@ BLACKLIST = Feed(
     insert_only=True,
 )
 FEEDS = (TRANSACTIONS, TERMINALS, BLACKLIST)
+
+
+def feeds_reading(time_patterns: Sequence[str] = (), date_patterns: Sequence[str] = ()) -> list[Feed]:
+    """The feeds with further forms of transaction times and blacklist dates. A date may also be written as a time."""
+    day_patterns = (*date_patterns, *time_patterns)
+    return [feed.reading(Time, patterns=tuple(time_patterns)).reading(Day, patterns=day_patterns) for feed in FEEDS]

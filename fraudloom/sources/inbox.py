@@ -1,22 +1,22 @@
 """Inboxes: the places where feed files arrive."""
 
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudloom.operators.staging import FeedBatch, check_lines
-from fraudloom.schemas import TEXT, TIME, schema
+from fraudloom.operators.staging import FeedBatch, check_lines, with_files
+from fraudloom.schemas import FLAG, LONG, TEXT, TIME, schema
 from fraudloom.session import small_table
-from fraudloom.sources import delimited, manifest, workbooks
+from fraudloom.sources import delimited, file_tasks, manifest, safe_paths, workbooks
 from fraudloom.sources.feeds import Day, Feed
 from fraudloom.storage import folders
 from fraudloom.storage.scratch import Scratch, pin
 
-_SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
+_ENTRY = schema(path=TEXT, is_folder=FLAG, size=LONG, modified=LONG)
 
 
 class Inbox(Protocol):
@@ -34,15 +34,11 @@ def read_batch(inbox: Inbox, feed: Feed, files: DataFrame, scratch: Scratch) ->
     return FeedBatch.of(feed, inbox.lines(feed, files, scratch), files, scratch)
 
 
-def lines_of_contents(feed: Feed, files: DataFrame, scratch: Scratch) -> DataFrame:
+def lines_of_contents(feed: Feed, files: DataFrame) -> DataFrame:
     """The checked lines of a feed's files that are held as `file_id` and bytes in `content`."""
     if feed.extension == "txt":
-        # Bytes in a row cannot be split like a file, so a large file's lines are dealt out before they are parsed.
-        lines = scratch.pin(delimited.lines_of_contents(files).repartition("file_id", "position"))
-        return check_lines(delimited.read_columns(files, lines, feed.headings, scratch), feed)
-    # A workbook knows which cells are day counts, so text that only looks like one is not read as a date.
-    dates = [field.source for field in feed.fields if isinstance(field.domain, Day)]
-    return check_lines(workbooks.read_columns(files, feed.headings, dates), feed.reading(Day, serials=False))
+        return check_lines(delimited.read_columns(delimited.blocks_of_contents(files), feed.headings), feed)
+    return _workbook_lines(feed, files.select("file_id", "content"))
 
 
 @dataclass(frozen=True)
@@ -57,7 +53,7 @@ class TableInbox:
 
     def raw(self, feed: Feed, files: DataFrame) -> DataFrame:
         """The untyped rows of those `files` that are accepted files of the feed."""
-        return self.rows[feed.kind].join(manifest.accepted(files, feed).select("file_id"), "file_id", "left_semi")
+        return with_files(self.rows[feed.kind], manifest.accepted(files, feed).select("file_id"), "left_semi")
 
     def lines(self, feed: Feed, files: DataFrame, scratch: Scratch) -> DataFrame:
         return check_lines(self.raw(feed, files), feed)
@@ -68,7 +64,8 @@ class FolderInbox:
     """Text files and workbooks at any depth below `root`. They are only read, never moved or removed.
 
     A delivery is known by its path, its size and its modification time, so a file that is sent again is a new
-    delivery. `escaped_names` is for the folders that `archive.unpack` writes.
+    delivery. Executors list the folders and open only the files that are asked for. Unlike Spark's file sources,
+    they also see empty files and names that start with `_` or `.`. `escaped_names` is for `archive.unpack`.
     """
 
     spark: SparkSession
@@ -76,49 +73,46 @@ class FolderInbox:
     escaped_names: bool = False
 
     def files(self) -> DataFrame:
-        scan = self._scan("binaryFile")
-        # Scans skip files without content, but Spark's index of the folder has their names.
-        indexed = small_table(self.spark, zip(folders.indexed_files(scan)), schema(uri=TEXT))
-        found = scan.select(
-            self._relative_name(F.col("_metadata.file_path")).alias("file_name"),
-            _delivery_id().alias("file_id"),
-            F.col("modificationTime").alias("modified"),
+        return pin(self.listing())
+
+    def listing(self) -> DataFrame:
+        """The rows of `files`, but listed anew whenever they are computed."""
+        root = folders.task_uri(self.spark, self.root)
+        top, below = (partial(file_tasks.list_folders, root=root, recursive=deep) for deep in (False, True))
+        branches = small_table(self.spark, [("", True, None, None)], _ENTRY).coalesce(1).mapInArrow(top, _ENTRY)
+        entries = branches.repartition(self.spark.sparkContext.defaultParallelism).mapInArrow(below, _ENTRY)
+        listing = entries.where(~F.col("is_folder")).select(
+            F.xxhash64(F.lit(root), "path", "size", "modified").alias("file_id"),
+            (safe_paths.unescape(F.col("path")) if self.escaped_names else F.col("path")).alias("file_name"),
+            F.timestamp_micros("modified").cast(TIME).alias("delivered_at"),
+            F.lit(root).alias("root"),
+            "path",
+            "size",
         )
-        listing = (
-            indexed.select(self._relative_name(F.col("uri")).alias("file_name"))
-            .join(found, "file_name", "left")
-            .withColumn("file_id", F.coalesce("file_id", F.xxhash64("file_name")))
-            .withColumn("delivered_at", F.col("modified").cast(TIME))
-        )
-        return pin(manifest.classify(listing, in_folders=True))
+        return manifest.classify(listing, in_folders=True)
 
     def lines(self, feed: Feed, files: DataFrame, scratch: Scratch) -> DataFrame:
-        files = manifest.accepted(files, feed)
-        scan = self._scan("text" if feed.extension == "txt" else "binaryFile", f"*{feed.kind}_*.{feed.extension}")
-        # Spark applies this filter to the listing, so the files of earlier nights are never opened.
-        oldest = files.agg(F.unix_micros(F.min("modified"))).first()[0]
-        scan = scan.where(F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest).cast("long")))
+        files = manifest.accepted(files, feed).select("file_id", "root", "path", "size")
         if feed.extension == "txt":
-            lines = delimited.lines_of_scan(scan, _delivery_id())
-            return check_lines(delimited.read_columns(files, lines, feed.headings, scratch), feed)
-        contents = scan.select(_delivery_id().alias("file_id"), "content").join(files, "file_id", "left_semi")
-        empty = files.where(F.col("modified").isNull()).select("file_id", F.lit(b"").alias("content"))
-        return lines_of_contents(feed, contents.union(empty), scratch)
+            return check_lines(delimited.read_columns(delimited.blocks_of_files(files, scratch), feed.headings), feed)
+        return _workbook_lines(feed, files.repartition(file_tasks.plan_reading(files)[0]))
 
-    def _scan(self, source: str, names: str = "*") -> DataFrame:
-        options = {"recursiveFileLookup": True, "pathGlobFilter": names, "lineSep": "\n"}
-        return self.spark.read.load(folders.literally(self.root), format=source, **options)
 
-    def _relative_name(self, uri: Column) -> Column:
-        root = re.sub(_SCHEME_AND_HOST, "", folders.full_name(self.spark, self.root)).rstrip("/")
-        name = F.substr(_unescape(F.regexp_replace(uri, _SCHEME_AND_HOST, "")), F.lit(len(root) + 2))
-        return _unescape(name) if self.escaped_names else name
+@dataclass(frozen=True)
+class Selection:
+    """The deliveries of another `inbox` whose `file_id` is among the `chosen`."""
 
+    inbox: Inbox
+    chosen: DataFrame
 
-def _delivery_id() -> Column:
-    return F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    def files(self) -> DataFrame:
+        return self.inbox.files().join(self.chosen, "file_id", "left_semi")
+
+    def lines(self, feed: Feed, files: DataFrame, scratch: Scratch) -> DataFrame:
+        return self.inbox.lines(feed, files, scratch)
 
 
-def _unescape(text: Column) -> Column:
-    """Undo percent escapes. In a path, unlike in a form, a plus sign is not a space."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _workbook_lines(feed: Feed, files: DataFrame) -> DataFrame:
+    # A workbook knows which cells are day counts, so text that only looks like one is not read as a date.
+    dates = [field.source for field in feed.fields if isinstance(field.domain, Day)]
+    return check_lines(workbooks.read_columns(files, feed.headings, dates), feed.reading(Day, serials=False))

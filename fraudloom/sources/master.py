@@ -1,17 +1,24 @@
 """The bank's master data: clients, their accounts and their cards."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudloom.functions.banking import full_name
+from fraudloom.operators.quality import primary_key_violations
 from fraudloom.operators.skew import lookup
+from fraudloom.schemas import PRIMARY_KEYS
 
 DEFAULT_NAMESPACE = "bank"
 MASTER_TABLES = ("cards", "accounts", "clients")
 
 
+class BrokenMasterData(ValueError):
+    """A master table has a null or repeated key. A repeated one would double its owner's report rows."""
+
+
 @dataclass(frozen=True)
 class MasterData:
     """The three master tables. They may come from anywhere, a JDBC source included."""
@@ -25,6 +32,13 @@ class MasterData:
         """Read `cards`, `accounts` and `clients` from a namespace of the session's catalog."""
         return cls(*(spark.table(f"{namespace}.{name}") for name in MASTER_TABLES))
 
+    def require_keys(self) -> None:
+        """Raise `BrokenMasterData` unless every row of the three tables has a key of its own."""
+        keys = (getattr(self, name).select(F.lit(name), *PRIMARY_KEYS[f"bank_{name}"]) for name in MASTER_TABLES)
+        found = primary_key_violations(reduce(DataFrame.union, keys).toDF("table", "key"), ["key"], within=["table"])
+        if first := found.first():
+            raise BrokenMasterData(f"{first.row_count} rows of {first.table} have the problem {first.problem}")
+
     def owners(self) -> DataFrame:
         """One row per card that leads through its account to a client. Any broken link leaves the card out."""
         accounts = self.accounts.withColumnsRenamed({"valid_to": "account_valid_to", "client": "client_id"})

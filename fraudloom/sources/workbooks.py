@@ -1,6 +1,7 @@
 """Many workbooks as one table, decoded on the executors that read their bytes."""
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -10,36 +11,43 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from fraudloom.schemas import LONG, TEXT, schema
 from fraudloom.sources import xlsx
 from fraudloom.sources.faults import EMPTY_FILE, MISSING_COLUMN, NOT_A_WORKBOOK
+from fraudloom.sources.file_tasks import opened
 
 # The decoder travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
+_ROWS_PER_BATCH = 10_000
+
 
 def read_columns(files: DataFrame, headings: Mapping[str, str], dates: Collection[str] = ()) -> DataFrame:
     """One row per sheet row: `file_id`, a text column per entry of `headings`, `reason` and `record`.
 
-    `files` has `file_id` and `content`. The columns in `dates` hold dates. A file that cannot be read gives a
-    single row with its fault as the `reason`.
+    `files` has a `file_id` and what `file_tasks.opened` needs. The columns in `dates` hold dates. A file that cannot
+    be read gives a single row with its fault as the `reason`.
     """
     result = schema(file_id=LONG, reason=TEXT, record=TEXT, **dict.fromkeys(headings, TEXT))
     arrow_result = to_arrow_schema(result)
     wanted, date_headings = list(headings.values()), {headings[name] for name in dates}
-    blanks = [None] * len(wanted)
 
-    def decode(content: bytes) -> list[list[str | None]]:
+    def as_batch(file_id: int, rows: Sequence[Sequence], reason: str | None = None, record: str | None = None):
+        notes = ([value] * len(rows) for value in (file_id, reason, record))
+        return pa.record_batch([*notes, *zip(*rows)], schema=arrow_result)
+
+    def decode(file_id: int, content: bytes) -> list[pa.RecordBatch]:
+        """A sheet's rows wait in Arrow's compact form until its end, so that a sheet that breaks off gives none."""
+        blank = [[None] * len(wanted)]
         if not content:
-            return [[EMPTY_FILE, None, *blanks]]
+            return [as_batch(file_id, blank, EMPTY_FILE)]
         try:
-            return [[None, None, *row] for row in xlsx.read_first_sheet(content, wanted, date_headings)]
+            rows = xlsx.read_first_sheet(content, wanted, date_headings)
+            return [as_batch(file_id, some) for some in batched(rows, _ROWS_PER_BATCH)]
         except xlsx.MissingColumn as missing:
-            return [[MISSING_COLUMN, str(missing), *blanks]]
+            return [as_batch(file_id, blank, MISSING_COLUMN, str(missing))]
         except xlsx.DamagedWorkbook as damage:
-            return [[NOT_A_WORKBOOK, str(damage), *blanks]]
+            return [as_batch(file_id, blank, NOT_A_WORKBOOK, str(damage))]
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
-                if rows := decode(content.as_py()):
-                    yield pa.record_batch([[file_id] * len(rows), *zip(*rows)], schema=arrow_result)
+        for file, stream in opened(batches):
+            yield from decode(file["file_id"], stream.read())
 
-    return files.select("file_id", "content").mapInArrow(decode_batches, result)
+    return files.mapInArrow(decode_batches, result)

@@ -1,6 +1,7 @@
 """The cell values of one workbook's first sheet. Spark has no reader for the format, so executors call this."""
 
 import io
+import lzma
 import math
 import posixpath
 import re
@@ -19,6 +20,7 @@ DAY_ZERO_1904 = date(1904, 1, 1)
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     ElementTree.ParseError,
     ArithmeticError,
     EOFError,
@@ -41,11 +43,13 @@ class MissingColumn(Exception):
     """The sheet's first row lacks a heading that was asked for."""
 
 
-def read_first_sheet(content: bytes, headings: Sequence[str], dates: Collection[str] = ()) -> list[list[str | None]]:
+def read_first_sheet(
+    content: bytes, headings: Sequence[str], dates: Collection[str] = ()
+) -> Iterator[list[str | None]]:
     """The text under `headings` in each row of the first sheet that isn't blank.
 
-    Numbers under the headings in `dates` are day counts and are given as ISO dates. The format limits a sheet to
-    about a million rows, and they are returned together so that a sheet that breaks off gives none.
+    Numbers under the headings in `dates` are day counts and are given as ISO dates. Damage may show only after
+    some rows have been given.
     """
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
@@ -56,7 +60,7 @@ def read_first_sheet(content: bytes, headings: Sequence[str], dates: Collection[
             if missing := [heading for heading in headings if heading not in places]:
                 raise MissingColumn(", ".join(missing))
             wanted = [(places[heading], day_zero if heading in dates else None) for heading in headings]
-            return [[_as_text(row.get(place), zero) for place, zero in wanted] for row in rows if row]
+            yield from ([_as_text(row.get(place), zero) for place, zero in wanted] for row in rows if row)
     except _DAMAGE as damage:
         raise DamagedWorkbook(ascii(damage)) from damage
 

@@ -1,14 +1,14 @@
 """Folder names on the session's Hadoop file systems, so that Spark's own credentials apply."""
 
-import json
 import re
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves `path`, and the fully qualified path on it."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(hadoop_path)
 
@@ -18,18 +18,20 @@ def full_name(spark: SparkSession, path: str) -> str:
     return locate(spark, path)[1].toString()
 
 
+def task_uri(spark: SparkSession, path: str) -> str:
+    """`path` as the URI by which a task opens it through Arrow's file systems."""
+    return re.sub(r"^s3[an]:", "s3:", quote(full_name(spark, path), safe="/:@"))
+
+
 def literally(path: str) -> str:
     """`path` with its wildcard characters escaped, for readers that take patterns."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def indexed_files(scan: DataFrame) -> list[str]:
-    """The URIs that `scan.inputFiles()` gives, fetched from the JVM in one call instead of one per file."""
-    mapper = scan.sparkSession._jvm.com.fasterxml.jackson.databind.ObjectMapper()
-    return json.loads(mapper.writeValueAsString(scan._jdf.inputFiles()))
-
-
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below `folder` that match a glob pattern; none if the folder is missing."""
+    """The paths below `folder` that match a glob pattern, relative to it; none if the folder is missing."""
     file_system, path = locate(spark, f"{literally(folder)}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+    found = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(path))
+    # One call fetches all names from the JVM, as "{first,second}".
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(found)
+    return f",{listed[1:-1]}".split(f",{full_name(spark, folder)}/")[1:]

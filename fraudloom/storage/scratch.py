@@ -3,6 +3,7 @@
 A pinned result is a written table. It has no lineage, outlives any executor, and tells the optimizer its true size.
 """
 
+import logging
 import tempfile
 import uuid
 
@@ -10,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudloom.storage import folders
 
+log = logging.getLogger(__name__)
+
+OUTPUT_SETTING = "spark.fraudloom.output.dir"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may do without the setting."""
@@ -28,6 +33,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folders.full_name(spark, f"{shared_folder(spark)}/fraudloom/{purpose}-{uuid.uuid4().hex}")
 
 
+def output_folder(spark: SparkSession, name: str) -> str:
+    """Where a mart, a model or a stream lives: below `spark.fraudloom.output.dir`, or else in a new shared folder."""
+    root = spark.conf.get(OUTPUT_SETTING, None)
+    folder = folders.full_name(spark, f"{root}/{name}") if root else new_folder(spark, name)
+    log.info("%s is stored in %s", name, folder)
+    return folder
+
+
 class Scratch:
     """A folder of its own for pinned results, removed when its `with` block or else the application ends."""
 

@@ -2,11 +2,12 @@
 
 Each write goes to a new `batch=...` folder, and readers take only the folders in which Spark left its `_SUCCESS`
 marker. So a write that dies is invisible, a table can be rewritten from its own rows, and nothing is deleted.
-A table has one writer at a time.
+Small appends are merged as they pile up, so the folders that a read opens grow only with the logarithm of their
+number. A table has one writer at a time.
 """
 
-import posixpath
 import re
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,13 +18,16 @@ from fraudloom.session import small_table
 from fraudloom.storage import folders
 
 CREATED = "created"
+# So many writes of one kind are merged into one, unless they are large enough already.
+MERGE_WIDTH = 8
+_LARGEST_MERGE_BYTES = 16 << 30
 
-_APPEND, _REPLACE, _PATCH = "append", "replace", "patch"
-_BATCH_FOLDER = re.compile(r"/batch=([0-9]+)-([a-z]+)-([\w-]+)(?:/_SUCCESS)?$")
+_APPEND, _REPLACE, _PATCH, _MERGE = "append", "replace", "patch", "merge"
+_BATCH_FOLDER = re.compile(r"batch=([0-9]+)-([a-z]+)-([\w-]+)")
 
 
 class Batch(NamedTuple):
-    """One write to a table."""
+    """One write to a table. The label of a merge is its level and the first write that it stands for."""
 
     number: int
     mode: str
@@ -33,13 +37,24 @@ class Batch(NamedTuple):
     def folder(self) -> str:
         return f"batch={self.number:06d}-{self.mode}-{self.label}"
 
+    @property
+    def level(self) -> int:
+        """How often its rows have been merged."""
+        return int(self.label.split("-")[0]) if self.mode == _MERGE else 0
+
+    @property
+    def first(self) -> int:
+        """The writes from this number on are part of this one, or are swapped out by it."""
+        return int(self.label.split("-")[1]) if self.mode == _MERGE else 0 if self.mode == _REPLACE else self.number
+
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table at `location`, with a subfolder per value of the column `partition_by` if that is given.
 
     `opening` names existing Parquet data that a table without partitions starts with. It is read in place, never
-    copied or changed.
+    copied or changed. Files are sorted by `sort_by`, so that a filter on it skips most pages. `after_write` is
+    called whenever the contents have changed.
     """
 
     spark: SparkSession
@@ -47,18 +62,20 @@ class StoredTable:
     schema: StructType
     partition_by: str | None = None
     opening: str | None = None
+    sort_by: str | None = None
+    after_write: Callable[[], None] | None = None
 
     def batches(self) -> list[Batch]:
-        """The finished writes, oldest first."""
-        return self._find("batch=*/_SUCCESS")
+        """The finished writes other than merges, oldest first."""
+        return [batch for batch in self._find("batch=*/_SUCCESS") if batch.mode != _MERGE]
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(batch.label == label for batch in self.batches())
+        return bool(self._labelled(label))
 
     def create_if_missing(self) -> None:
         """Store the declared schema, unless the table has been written before."""
-        if not self.batches():
+        if not self._current():
             self.append(self._scan([]), CREATED)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
@@ -73,19 +90,45 @@ class StoredTable:
         """Swap, in one step, the partitions that occur in `rows`, and keep the others."""
         self._write(rows, _PATCH, None)
 
-    def read(self, without: str | None = None) -> DataFrame:
-        """The table as it is now, leaving out the write labelled `without`. Later writes don't change the result."""
-        batches = [batch for batch in self.batches() if batch.label != without]
-        start = max((batch.number for batch in batches if batch.mode == _REPLACE), default=0)
-        paths = [self.opening] if self.opening and not start else []
-        for batch in (batch for batch in batches if batch.number >= start):
-            folder = f"{self.location}/{batch.folder}"
-            written = folders.find(self.spark, folder, f"{self.partition_by}=*") if self.partition_by else [folder]
-            if batch.mode == _PATCH:
-                swapped = set(map(posixpath.basename, written))
-                paths = [path for path in paths if posixpath.basename(path) not in swapped]
-            paths += written
-        return self._scan(paths)
+    def read(self, without: str | None = None, partitions: Collection | None = None) -> DataFrame:
+        """The table as it is now. Later writes don't change the result.
+
+        The latest write is left out if it is labelled `without`. Other `partitions` than those given are not listed.
+        """
+        return self._scan(self.paths(without, partitions))
+
+    def read_write(self, label: str) -> DataFrame:
+        """The rows that were written under a label."""
+        return self._scan(self.written_to(label))
+
+    def written_to(self, label: str) -> list[str]:
+        """The folder of the write with this label, if it has finished."""
+        return [f"{self.location}/{batch.folder}" for batch in self._labelled(label)]
+
+    def paths(self, without: str | None = None, partitions: Collection | None = None) -> list[str]:
+        """The folders that `read` opens."""
+        batches = self._current(without)
+        names = self._partition_folders(batches, partitions) if self.partition_by else [b.folder for b in batches]
+        opening = [self.opening] if self.opening and all(batch.first for batch in batches) else []
+        return opening + [f"{self.location}/{name}" for name in names]
+
+    def _current(self, without: str | None = None) -> list[Batch]:
+        """The finished writes that no later one stands for or swaps out. Only those are checked for their marker."""
+        current = []
+        for batch in reversed(self._find("batch=*")):
+            if (not current or batch.number < current[-1].first) and batch.label != without:
+                file_system, marker = folders.locate(self.spark, f"{self.location}/{batch.folder}/_SUCCESS")
+                current += [batch] if file_system.exists(marker) else []
+        return current[::-1]
+
+    def _partition_folders(self, batches: list[Batch], partitions: Collection | None) -> list[str]:
+        by_value = {}
+        for batch in batches:
+            for name in folders.find(self.spark, self.location, f"{batch.folder}/{self.partition_by}=*"):
+                value = name.rpartition("=")[2]
+                by_value[value] = [name] if batch.mode == _PATCH else [*by_value.get(value, ()), name]
+        wanted = by_value if partitions is None else set(map(str, partitions))
+        return [name for value in sorted(wanted) for name in by_value.get(value, ())]
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -98,18 +141,43 @@ class StoredTable:
     def _write(self, rows: DataFrame, mode: str, label: str | None) -> None:
         if label and not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"a label holds only letters, digits, '_' and '-': {label!r}")
-        if label and self.has(label):
-            return
-        number = 1 + max((batch.number for batch in self._find("batch=*")), default=0)
+        if not (label and self.has(label)):
+            number = 1 + max((batch.number for batch in self._find("batch=*")), default=0)
+            # Merging comes first, so that the latest write can still be left out when it is retried.
+            while mode == _APPEND and number > MERGE_WIDTH and self._merge_small_writes(number):
+                number += 1
+            self._store(rows, Batch(number, mode, label or "rows"))
+        if self.after_write:
+            self.after_write()
+
+    def _merge_small_writes(self, number: int) -> bool:
+        run = self._current()[-MERGE_WIDTH:]
+        alike = [batch for batch in run if batch.mode in (_APPEND, _MERGE) and batch.level == run[-1].level]
+        paths = [f"{self.location}/{batch.folder}" for batch in alike]
+        if len(alike) < MERGE_WIDTH or sum(map(self._bytes, paths)) > _LARGEST_MERGE_BYTES:
+            return False
+        self._store(self._scan(paths).hint("rebalance"), Batch(number, _MERGE, f"{run[0].level + 1}-{run[0].first}"))
+        return True
+
+    def _store(self, rows: DataFrame, batch: Batch) -> None:
         rows = rows.select(self.schema.names).to(self.schema)
         if self.partition_by:
             # A small partition gets one file, and a large one is spread over many tasks.
             rows = rows.hint("rebalance", self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*filter(None, [self.partition_by, self.sort_by]))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.location}/{Batch(number, mode, label or 'rows').folder}", partitionBy=self.partition_by)
+        writer.parquet(f"{self.location}/{batch.folder}", partitionBy=self.partition_by)
+
+    def _bytes(self, path: str) -> int:
+        file_system, located = folders.locate(self.spark, path)
+        return file_system.getContentSummary(located).getLength()
+
+    def _labelled(self, label: str) -> list[Batch]:
+        return [batch for batch in self._find(f"batch=*-{label}/_SUCCESS") if batch.label == label]
 
     def _find(self, pattern: str) -> list[Batch]:
-        names = map(_BATCH_FOLDER.search, folders.find(self.spark, self.location, pattern))
+        names = map(_BATCH_FOLDER.match, folders.find(self.spark, self.location, pattern))
         return sorted(Batch(int(name[1]), name[2], name[3]) for name in names if name)
 
 

@@ -1,13 +1,29 @@
 """The card warehouse: staging, facts, the terminal dimension, the fraud report and the load's own records."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudloom.schemas import WAREHOUSE_TABLES
 from fraudloom.session import run_together
 from fraudloom.storage.table import StoredTable
+from fraudloom.storage.views import expose
+
+# The names under which the bank's analysts and reports know the tables, and the columns that they call otherwise.
+PUBLIC_NAMES = {
+    "stg_transactions": "stg_transactions",
+    "stg_terminals": "stg_terminals",
+    "stg_passport_blacklist": "stg_passport_blacklist",
+    "fact_transactions": "dwh_fact_transactions",
+    "fact_blacklist": "dwh_fact_passport_blacklist",
+    "dim_terminals": "dwh_dim_terminals",
+    "rep_fraud": "rep_fraud",
+    "meta_load": "meta_load",
+}
+PUBLIC_COLUMNS = {"stg_transactions": {"trans_id": "transaction_id", "trans_date": "transaction_date", "amt": "amount"}}
+PUBLIC_NAMESPACE = "dwh"
 
 
 @dataclass(frozen=True)
@@ -15,16 +31,19 @@ class Warehouse:
     """The tables of `schemas.WAREHOUSE_TABLES`, each in a folder of its name under `location`.
 
     `history` maps table names to Parquet data that an earlier system loaded, which those tables then start with.
+    With a `namespace`, every write to a table of `PUBLIC_NAMES` also brings its view in the catalog up to date.
     """
 
     spark: SparkSession
     location: str
     history: Mapping[str, str] = field(default_factory=dict)
+    namespace: str | None = None
 
     def table(self, name: str) -> StoredTable:
         """The named table, whether or not it exists yet."""
-        location = f"{self.location}/{name}"
-        return StoredTable(self.spark, location, WAREHOUSE_TABLES[name], opening=self.history.get(name))
+        location, opening = f"{self.location}/{name}", self.history.get(name)
+        refresh = partial(self._expose, name) if self.namespace and name in PUBLIC_NAMES else None
+        return StoredTable(self.spark, location, WAREHOUSE_TABLES[name], opening=opening, after_write=refresh)
 
     def read(self, name: str) -> DataFrame:
         """The named table's current rows."""
@@ -38,3 +57,16 @@ class Warehouse:
         """Let the session's SQL see each table's current rows under the table's name."""
         for name in WAREHOUSE_TABLES:
             self.read(name).createOrReplaceTempView(name)
+
+    def publish(self) -> None:
+        """Give the tables their names in the `namespace`, where they outlast the session. Repeating it is harmless."""
+        if not self.namespace:
+            raise ValueError("a warehouse needs a namespace to be published in")
+        replace(self, namespace=None).create_missing_tables()
+        for name in PUBLIC_NAMES:
+            self._expose(name)
+
+    def _expose(self, name: str) -> None:
+        renamed = PUBLIC_COLUMNS.get(name, {})
+        columns = {own: renamed.get(own, own) for own in WAREHOUSE_TABLES[name].names if own != "file_id"}
+        expose(self.table(name), self.namespace, PUBLIC_NAMES[name], columns)

@@ -1,12 +1,15 @@
 """Streams over landing folders, and bringing a new job up to date with stored history."""
 
+import posixpath
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fraudloom.schemas import LONG, schema
 from fraudloom.storage import folders
+from fraudloom.storage.table import StoredTable
 from fraudloom.streaming.job import StreamJob
 
 
@@ -18,17 +21,33 @@ def landed_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFra
 def backfill(job: StreamJob, *tables: DataFrame, arrival: Column, batches: int = 3) -> DataFrame:
     """Feed stored tables to a job in the order of the number `arrival`, and give the job's result.
 
-    The rows go through landing folders in about equal batches, which bounds the work that a failure repeats. Rows
-    with one arrival stay together. The job resumes from its checkpoint for each batch.
+    The rows go through landing tables in about equal slices, which bounds the work that a failure repeats. Rows
+    with one arrival stay together. The slices' bounds are stored once, and each slice is landed once and whole. So
+    after a stop at any moment, or after its end, the same call loses and doubles nothing.
     """
-    landings = [f"{job.location}/landing/{number}" for number in range(len(tables))]
-    shares = [step / batches for step in range(1, batches)]
-    bounds = tables[0].agg(F.percentile_approx(arrival, shares, 100)).first()[0] if shares else None
-    for after, up_to in pairwise([None, *sorted(set(bounds or ())), None]):
+    landings = [job.table(f"landing/{number}", table.schema.toNullable()) for number, table in enumerate(tables)]
+    labels = []
+    for after, up_to in pairwise([None, *_bounds(job, tables[0], arrival, batches), None]):
         due = F.lit(True) if up_to is None else arrival.isNull() | (arrival <= up_to)
         due = due if after is None else due & (arrival > after)
+        labels.append(f"slice-{len(labels)}")
         for table, landing in zip(tables, landings):
-            table.where(due).write.parquet(landing, mode="append")
-        streams = (landed_rows(job.spark, landing, table.schema) for table, landing in zip(tables, landings))
-        job.start(*streams).awaitTermination()
+            landing.replace(table.where(due), labels[-1])
+        job.start(*(_landed_slices(landing, labels) for landing in landings)).awaitTermination()
     return job.result()
+
+
+def _bounds(job: StreamJob, table: DataFrame, arrival: Column, batches: int) -> list[int]:
+    """The last arrival of each slice but the last. They are estimates, which a second look might not repeat."""
+    if batches < 2:
+        return []
+    stored, shares = job.table("landing/bounds", schema(bound=LONG)), [step / batches for step in range(1, batches)]
+    estimated = table.agg(F.percentile_approx(arrival, shares, 100).alias("bounds"))
+    stored.append(estimated.select(F.explode("bounds").alias("bound")), "bounds")
+    return sorted({row.bound for row in stored.read().collect()})
+
+
+def _landed_slices(landing: StoredTable, labels: list[str]) -> DataFrame:
+    """A stream over just these finished writes, which never sees the files of a write that broke off."""
+    names = ",".join(posixpath.basename(path) for label in labels for path in landing.written_to(label))
+    return landing.spark.readStream.schema(landing.schema).parquet(f"{folders.literally(landing.location)}/{{{names}}}")

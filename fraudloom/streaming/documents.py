@@ -14,7 +14,9 @@ from fraudloom.functions.times import day_of
 from fraudloom.operators.skew import lookup
 from fraudloom.schemas import BLACKLIST_ENTRY, DAY, FLAG, FRAUD_EVENT, TEXT, TIME, schema
 from fraudloom.session import run_together
+from fraudloom.storage.scratch import Scratch
 from fraudloom.streaming.job import StreamJob
+from fraudloom.streaming.state import among
 
 ALERT = schema(schema(trans_id=TEXT), FRAUD_EVENT)
 PASSPORT_USE = schema(trans_id=TEXT, passport_num=TEXT, client_id=TEXT, load_dt=TIME, trans_day=DAY)
@@ -57,18 +59,21 @@ class BlacklistMatches(StreamJob):
         return super().combine(transactions).unionByName(entries, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        uses, entries = self.table("passport_uses", PASSPORT_USE), self.table("entries", SEEN_ENTRY)
+        uses = self.table("passport_uses", PASSPORT_USE, "trans_day", "passport_num")
+        entries = self.table("entries", SEEN_ENTRY, sort_by="passport_num")
         new_entries = batch.where(F.col("entry_dt").isNotNull()).select(SEEN_ENTRY.names)
         arrived = timed(batch).select("trans_id", "card_num", "load_dt", day_of().alias("trans_day"))
         holders = self.owners.where(F.col("passport_num").isNotNull())
         new_uses = lookup(arrived, holders, "card_num", "inner").select(PASSPORT_USE.names)
-        # As a literal, this bound reaches the Parquet statistics, and older files of uses are skipped.
-        earliest = F.lit(new_entries.agg(F.min("entry_dt")).first()[0])
-        old_uses = uses.read(without=label).where(F.col("trans_day") >= earliest)
-        all_entries = entries.read(without=label).union(new_entries)
-        found = _matches(new_uses, all_entries).union(_matches(old_uses, new_entries))
-        writes = [(self.table("matches", MATCH), found), (uses, new_uses), (entries, new_entries)]
-        run_together(self.spark, [partial(table.append, rows, label) for table, rows in writes])
+        with Scratch(self.spark) as scratch:
+            # Most listed passports are no client's. Only the others say which days and pages of uses to read.
+            relevant = scratch.pin(new_entries.join(holders.select("passport_num").distinct(), "passport_num"))
+            in_effect = F.col("trans_day") >= F.lit(relevant.agg(F.min("entry_dt")).first()[0])
+            old_uses = uses.read(without=label).where(in_effect & among(relevant, "passport_num"))
+            all_entries = entries.read(without=label).union(new_entries)
+            found = _matches(new_uses, all_entries).union(_matches(old_uses, relevant))
+            writes = [(self.table("matches", MATCH), found), (uses, new_uses), (entries, new_entries)]
+            run_together(self.spark, [partial(table.append, rows, label) for table, rows in writes])
 
     def result(self) -> DataFrame:
         return self.table("matches", MATCH).read()

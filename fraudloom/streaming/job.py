@@ -50,6 +50,8 @@ class StreamJob:
         """The job's current result, from its stored tables."""
         raise NotImplementedError
 
-    def table(self, name: str, schema: StructType, partition_by: str | None = None) -> StoredTable:
+    def table(
+        self, name: str, schema: StructType, partition_by: str | None = None, sort_by: str | None = None
+    ) -> StoredTable:
         """One of the job's own tables."""
-        return StoredTable(self.spark, f"{self.location}/{name}", schema, partition_by)
+        return StoredTable(self.spark, f"{self.location}/{name}", schema, partition_by, sort_by=sort_by)

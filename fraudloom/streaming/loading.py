@@ -3,28 +3,25 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom.functions.times import moment
 from fraudloom.operators.merge import dimension_changes
+from fraudloom.operators.skew import lookup
 from fraudloom.operators.staging import FeedBatch
 from fraudloom.plans import loading
-from fraudloom.schemas import DAY, LONG, TERMINAL, TEXT, TIME, schema
+from fraudloom.schemas import LONG, TERMINAL, TIME, schema
 from fraudloom.session import run_together
 from fraudloom.sources import manifest
-from fraudloom.sources.faults import FILE_FAULTS
-from fraudloom.sources.feeds import FEEDS, TERMINALS, TRANSACTIONS, Feed
-from fraudloom.sources.inbox import TableInbox, lines_of_contents, read_batch
-from fraudloom.storage import folders
+from fraudloom.sources.feeds import TERMINALS, TRANSACTIONS, Feed
+from fraudloom.sources.inbox import TableInbox, read_batch
 from fraudloom.storage.scratch import Scratch
 from fraudloom.storage.table import StoredTable
 from fraudloom.storage.warehouse import Warehouse
 from fraudloom.streaming.job import StreamJob
 
-INTAKE_LOG = schema(file_id=LONG, file_path=TEXT, kind=TEXT, file_dt=DAY, status=TEXT, staged_rows=LONG)
 TERMINAL_CHANGE = schema(TERMINAL, file_id=LONG, delivered_at=TIME)
 
 
@@ -46,15 +43,15 @@ class FeedLoader(StreamJob):
         files = manifest.with_load_order(inbox.files(), manifest.DELIVERY_ORDER)
         with Scratch(self.spark) as scratch:
             checked = read_batch(inbox, self.feed, files, scratch)
-            set_aside = partial(_quarantine, self.warehouse, checked.rejects(), files, now, label)
-            run_together(self.spark, [set_aside, partial(self._merge, checked, files, now, label)])
+            set_aside = partial(loading.set_aside, self.warehouse, checked.rejects(), files, now, label)
+            run_together(self.spark, [set_aside, partial(self._merge, checked, now, label)])
 
     def result(self) -> DataFrame:
         """The facts that came from files, each with the `file_id` that brought it."""
         facts = self.warehouse.read(self.feed.target_table)
         return facts.where(F.col("file_id").isNotNull()).select(*self.feed.columns, "file_id")
 
-    def _merge(self, batch: FeedBatch, files: DataFrame, now: datetime, label: str) -> None:
+    def _merge(self, batch: FeedBatch, now: datetime, label: str) -> None:
         loading.store(self.warehouse, batch, now, label)
 
 
@@ -74,74 +71,12 @@ class TerminalLoader(FeedLoader):
         dimension = self.warehouse.read(self.feed.target_table).select(self.feed.columns)
         return dimension.join(history, "terminal_id", "left").fillna({"change_count": 0})
 
-    def _merge(self, batch: FeedBatch, files: DataFrame, now: datetime, label: str) -> None:
+    def _merge(self, batch: FeedBatch, now: datetime, label: str) -> None:
         before = self.warehouse.table(self.feed.target_table).read(without=label)
-        changes = dimension_changes(before, batch.staged(), self.feed.keys, self.feed.attributes).join(files, "file_id")
+        changes = dimension_changes(before, batch.staged(), self.feed.keys, self.feed.attributes)
+        changes = lookup(changes, self.listing(), "file_id", "inner", spread_by="terminal_id", drawn_from=batch.groups)
         log_changes = partial(self._changes().append, changes, label)
-        run_together(self.spark, [log_changes, partial(super()._merge, batch, files, now, label)])
+        run_together(self.spark, [log_changes, partial(super()._merge, batch, now, label)])
 
     def _changes(self) -> StoredTable:
         return self.table("terminal_changes", TERMINAL_CHANGE)
-
-
-def watch_folders(spark: SparkSession, root: str) -> DataFrame:
-    """A stream for `InboxIntake` of the files that appear below `root`. Spark takes each path once, if not empty."""
-    files = spark.readStream.load(
-        folders.literally(root),
-        format="binaryFile",
-        schema="path string, modificationTime timestamp, length long, content binary",
-        recursiveFileLookup=True,
-    )
-    return files.select("path", F.col("modificationTime").cast(TIME), "content").toDF(
-        "file_path", "modified_at", "file_bytes"
-    )
-
-
-@dataclass(frozen=True)
-class InboxIntake(StreamJob):
-    """Decodes a stream of `file_path`, `modified_at` and `file_bytes` into the staging tables, and logs each file."""
-
-    warehouse: Warehouse
-    clock: Callable[[], datetime] = datetime.now
-
-    def process(self, batch: DataFrame, label: str) -> None:
-        identified = batch.select(
-            F.xxhash64("file_path", "modified_at").alias("file_id"),
-            F.col("file_path").alias("file_name"),
-            F.col("file_bytes").alias("content"),
-        )
-        files = manifest.classify(identified, in_folders=True)
-        with Scratch(self.spark) as scratch:
-
-            def stage(feed: Feed) -> DataFrame:
-                lines = scratch.pin(lines_of_contents(feed, manifest.accepted(files, feed), scratch))
-                self.warehouse.table(feed.staging_table).append(lines.where(F.col("reason").isNull()), label)
-                return lines.select("file_id", "reason", "record")
-
-            lines = reduce(DataFrame.union, run_together(self.spark, [partial(stage, feed) for feed in FEEDS]))
-            rejects = lines.where(F.col("reason").isNotNull()).union(loading.misdated(files))
-            set_aside = partial(_quarantine, self.warehouse, rejects, files, self.clock(), label)
-            log_files = partial(self.table("intake_log", INTAKE_LOG).append, _outcomes(files, lines), label)
-            run_together(self.spark, [set_aside, log_files])
-
-    def result(self) -> DataFrame:
-        """One row per file: 'staged', 'unreadable', 'bad_date' or 'ignored', and how many rows it gave."""
-        return self.table("intake_log", INTAKE_LOG).read().drop("file_id")
-
-
-def _outcomes(files: DataFrame, lines: DataFrame) -> DataFrame:
-    read = lines.groupBy("file_id").agg(
-        F.count_if(F.col("reason").isNull()).alias("staged_rows"),
-        F.bool_or(F.col("reason").isin(*FILE_FAULTS)).alias("refused"),
-    )
-    of_accepted = F.when(F.col("refused"), "unreadable").otherwise("staged")
-    return (
-        files.join(read, "file_id", "left")
-        .withColumn("status", F.when(F.col("status") == manifest.ACCEPTED, of_accepted).otherwise(F.col("status")))
-        .withColumnRenamed("file_name", "file_path")
-        .fillna({"staged_rows": 0})
-    )
-
-
-def _quarantine(warehouse: Warehouse, rejects: DataFrame, files: DataFrame, now: datetime, label: str) -> None:
-    warehouse.table("quarantine").append(rejects.join(files, "file_id").withColumn("run_dt", moment(now)), label)

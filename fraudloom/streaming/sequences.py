@@ -25,6 +25,7 @@ from fraudloom.storage.scratch import Scratch
 from fraudloom.storage.table import StoredTable
 from fraudloom.streaming import changelog
 from fraudloom.streaming.job import StreamJob
+from fraudloom.streaming.state import DailyState, Reach, among
 
 _VISIT = schema(trans_id=TEXT, card_num=TEXT, trans_date=TIME)
 _ALERT = schema(trans_id=TEXT, card_num=TEXT, client_id=TEXT, event_dt=TIME)
@@ -50,39 +51,33 @@ class SequenceAlerts(StreamJob):
         raise NotImplementedError
 
     def combine(self, *streams: DataFrame) -> DataFrame:
-        return sequences.timed(super().combine(*streams)).select(*self.remembered.names, day_of().alias("trans_day"))
+        return sequences.timed(super().combine(*streams)).select(self.remembered.names)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        history = self.table("history", schema(self.remembered, trans_day=DAY), "trans_day")
-        revise = partial(self._revise, batch, history.read(without=label), label)
-        run_together(self.spark, [revise, partial(history.append, batch, label)])
+        history = DailyState(self, "history", self.remembered, "card_num", "trans_date", "trans_date")
+        reach = history.reach(batch, self.limit, without=label)
+        run_together(self.spark, [partial(self._revise, batch, reach, label), partial(history.append, batch, label)])
 
     def result(self) -> DataFrame:
-        return changelog.current(self._alerts().read())
+        return changelog.current(self._alerts().read().drop("event_day"))
 
-    def _revise(self, arrived: DataFrame, history: DataFrame, label: str) -> None:
-        history = history.where(F.unix_date("trans_day").isin(self._days_reached(arrived)))
-        time, limit = F.col("trans_date"), interval(self.limit)
+    def _revise(self, arrived: DataFrame, reach: Reach, label: str) -> None:
         with Scratch(self.spark) as scratch:
-            disturbing = arrived.where(time <= history.agg(F.max(time) + limit).scalar())
-            spans = scratch.pin(self._spans(disturbing))
-            recalled = scratch.pin(self._near(history, spans, "trans_date"))
+            spans = scratch.pin(self._spans(reach.disturbing))
+            cards = among(spans, "card_num")
+            recalled = scratch.pin(self._near(reach.stored.where(cards), spans, "trans_date"))
             context = arrived.withColumn("revised", F.lit(True)).unionByName(recalled)
             order = sequences.card_order(context, self.depth)
             raised = order.join(self.detect(context, order).where("revised"), self.owners)
-            in_question = self._near(self._alerts().read(), spans, "event_dt").where("revised").drop("revised")
+            log = self._alerts().read(partitions=reach.days).where(cards).drop("event_day")
+            in_question = self._near(log, spans, "event_dt").where("revised").drop("revised")
             changes = changelog.corrections(in_question, raised.withColumnRenamed("trans_date", "event_dt"))
-            self._alerts().append(changes, label)
-
-    def _days_reached(self, arrived: DataFrame) -> list[int]:
-        """The numbers of the days that come within the limit of a new row. The calendar bounds this list."""
-        days = arrived.groupBy("trans_day").agg(F.min("trans_date").alias("first"), F.max("trans_date").alias("last"))
-        return sorted({row.day for row in days.select(self._each_day()).collect()})
+            self._alerts().append(changes.withColumn("event_day", day_of("event_dt")), label)
 
     def _spans(self, rows: DataFrame) -> DataFrame:
         """Per card and day, the `first` and `last` new time that comes within the limit of that day."""
         return (
-            rows.groupBy("card_num", "trans_day")
+            rows.groupBy("card_num", day_of())
             .agg(F.min("trans_date").alias("first"), F.max("trans_date").alias("last"))
             .select("*", self._each_day())
             .groupBy("card_num", "day")
@@ -100,7 +95,7 @@ class SequenceAlerts(StreamJob):
         return near.select(*rows.columns, (F.col(time) >= F.col("first")).alias("revised"))
 
     def _alerts(self) -> StoredTable:
-        return self.table("alerts", changelog.log_schema(self.alert))
+        return self.table("alerts", schema(changelog.log_schema(self.alert), event_day=DAY), "event_day", "card_num")
 
 
 @dataclass(frozen=True, kw_only=True)

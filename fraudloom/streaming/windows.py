@@ -9,14 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fraudloom.fraud.sequences import timed
 from fraudloom.functions.banking import rejected, succeeded, total_amount
-from fraudloom.functions.times import day_of, interval, microseconds
+from fraudloom.functions.times import interval, microseconds
 from fraudloom.operators.sessions import merge_sessions, session_pieces
-from fraudloom.schemas import DAY, LONG, MONEY_TOTAL, TEXT, TIME, schema
+from fraudloom.schemas import LONG, MONEY_TOTAL, TEXT, TIME, schema
 from fraudloom.session import overridden
 from fraudloom.storage.scratch import Scratch
-from fraudloom.storage.table import StoredTable
 from fraudloom.streaming import changelog
 from fraudloom.streaming.job import StreamJob
+from fraudloom.streaming.state import DailyState, Reach, among
 
 BURST = schema(
     terminal=TEXT, window_start=TIME, window_end=TIME, trans_count=LONG, reject_count=LONG, rejected_amt=MONEY_TOTAL
@@ -95,23 +95,20 @@ class CardSessions(StreamJob):
         }
         with Scratch(self.spark) as scratch:
             pieces = scratch.pin(session_pieces(timed(batch), "card_num", self.gap, totals))
-            touched = scratch.pin(self._touched_by(pieces, scratch))
+            touched = scratch.pin(self._touched(self._sessions().reach(pieces, self.gap, without=label), scratch))
             changes = changelog.exchange(touched, merge_sessions(touched.union(pieces), "card_num", self.gap))
-            self._sessions().append(changes.withColumn("last_day", day_of("ended_at")), label)
+            self._sessions().append(changes, label)
 
     def result(self) -> DataFrame:
-        return changelog.current(self._sessions().read().drop("last_day"))
+        return changelog.current(self._sessions().read())
 
-    def _touched_by(self, pieces: DataFrame, scratch: Scratch) -> DataFrame:
+    def _touched(self, reach: Reach, scratch: Scratch) -> DataFrame:
         """The stored sessions that come within the gap of the time that their card's new pieces span."""
         since, until = F.min("started_at") - interval(self.gap), F.max("ended_at") + interval(self.gap)
-        # As a literal, this bound reaches the Parquet statistics, and files of older sessions are skipped.
-        earliest = F.lit(pieces.agg(since.cast("date").cast("string")).first()[0]).cast("date")
-        log = self._sessions().read().where(F.col("last_day") >= earliest).drop("last_day")
-        disturbing = pieces.where(F.col("started_at") <= log.agg(until).scalar())
-        spans = disturbing.groupBy("card_num").agg(since.alias("since"), until.alias("until"))
+        spans = scratch.pin(reach.disturbing.groupBy("card_num").agg(since.alias("since"), until.alias("until")))
+        log = reach.stored.where(among(spans, "card_num"))
         near = (F.col("ended_at") >= F.col("since")) & (F.col("started_at") <= F.col("until"))
-        return changelog.current(log.join(scratch.pin(spans), "card_num").where(near).select(log.columns))
+        return changelog.current(log.join(spans, "card_num").where(near).select(log.columns))
 
-    def _sessions(self) -> StoredTable:
-        return self.table("sessions", changelog.log_schema(schema(SESSION, last_day=DAY)))
+    def _sessions(self) -> DailyState:
+        return DailyState(self, "sessions", changelog.log_schema(SESSION), "card_num", "started_at", "ended_at")

@@ -15,6 +15,7 @@ AMOUNT_TEXTS = [
     *["9999999999999999,995", "1,234.56", "1e3", ".5", "5.", " ", "5\n", "1\N{NO-BREAK SPACE}000", "１"],
 ]
 BAD_TIMES = ["2024-02-30 10:00:00", "2024-03-01 24:00:00", "2024-03-01T10:00:00", "2024-3-1 1:00:00", "2024-03-01"]
+MIXED_TIMES = ["01.03.2024 10:15:00", "2024-03-01 10:15:00", "10.03.2024 02:30:00", "30.02.2024 10:15:00", "01.03.2024"]
 ENTRY_DATES = ["2024-02-10", "2024-03-10 02:30:00", "45353", "45353.75", "0", "100000", "2024-03-01 25:00:00", "", None]
 FILE_NAMES = [
     *(
@@ -78,7 +79,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 
     entry_dates = [date(2024, 1, 1), date(2024, 2, 9), date(2024, 2, 10), date(2024, 3, 10), date(2025, 1, 1)]
     entries = sorted({(pick(passports[1:4] + passports[8:]), pick(entry_dates)) for _ in range(10)})
-    return {
+    tables = {
         "bank_clients": [(client, *someone()) for client in clients],
         "bank_accounts": [("A0", date(2024, 2, 25), clients[0])]
         + [(account, pick(last_days), pick([*clients, "gone", "", None])) for account in accounts[1:]],
@@ -98,3 +99,17 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             [(pick([*passports, "9" * 21, None]), pick(ENTRY_DATES), pick(files[3:])) for _ in range(90)]
         ),
     }
+    for number in range(40):
+        tables["feed_transactions"].append((f"form{number % 9}", pick(MIXED_TIMES), *[None] * 5, pick([0, 3])))
+        tables["feed_blacklist"].append((f"form{number % 9}", pick(MIXED_TIMES), pick([5, 8])))
+
+    def exported(rows: list[tuple]) -> list[tuple]:
+        def altered(row: tuple) -> tuple:
+            place = rng.randrange(len(row))
+            odd = [None, "x" * 31, "new"] if isinstance(row[place], str) else [None]
+            return *row[:place], pick([pick(rows)[place]] * 6 + odd), *row[place + 1 :]
+
+        sent = [altered(row) if rng.random() < 0.4 else row for row in rows[:-1] + rows[3:5]]
+        return [(number, *row) for number, row in enumerate(with_repeats([*sent, (None, *rows[0][1:])]))]
+
+    return tables | {f"export_{name}": exported(tables[f"bank_{name}"]) for name in ("clients", "accounts", "cards")}

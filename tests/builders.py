@@ -84,7 +84,9 @@ def sheet_xml(rows: Iterable[Sequence]) -> str:
     )
 
 
-def workbook(sheet: Iterable[Sequence] | str, shared_strings: str = "", from_1904: bool = False) -> bytes:
+def workbook(
+    sheet: Iterable[Sequence] | str, shared_strings: str = "", from_1904: bool = False, packing=zipfile.ZIP_DEFLATED
+) -> bytes:
     """A workbook whose first sheet, given as rows or as XML, is stored second."""
 
     def links(**targets: tuple[str, str]) -> str:
@@ -111,7 +113,7 @@ def workbook(sheet: Iterable[Sequence] | str, shared_strings: str = "", from_190
         "xl/worksheets/sheet2.xml": worksheet(sheet if isinstance(sheet, str) else sheet_xml(sheet)),
     }
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(content, "w", packing) as archive:
         for name, text in parts.items():
             archive.writestr(name, text)
     return content.getvalue()

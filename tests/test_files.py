@@ -1,5 +1,6 @@
 """Reading text files and workbooks from folders. The damaged files are made up for the tests."""
 
+import zipfile
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
@@ -8,9 +9,9 @@ import pytest
 
 from fraudloom.plans.loading import scan_feed
 from fraudloom.session import overridden
-from fraudloom.sources import archive
+from fraudloom.sources import archive, delimited
 from fraudloom.sources.feeds import BLACKLIST, TERMINALS, TRANSACTIONS
-from fraudloom.sources.inbox import FolderInbox
+from fraudloom.sources.inbox import FolderInbox, lines_of_contents
 from fraudloom.storage.warehouse import Warehouse
 from tests.builders import TERMINAL_HEADER, TRANSACTION_HEADER, frame, sheet_xml, workbook, write_files
 from tests.helpers import bag
@@ -92,6 +93,28 @@ def test_a_large_text_file_is_read_whole_by_many_tasks(spark, scan):
     assert not reasons
 
 
+def test_a_repeated_header_is_a_bad_line(scan):
+    rows, reasons = scan(TRANSACTIONS, one=f"{TRANSACTION_HEADER}\n{LINE}\n{TRANSACTION_HEADER}\n{LINE}")
+    assert rows == {("one", *TYPED): 2}
+    assert reasons == {("one", "transaction_date:unreadable,amount:unreadable"): 1}
+
+
+def test_folders_that_spark_would_hide_are_read(scan):
+    rows, _ = scan(TRANSACTIONS, **dict.fromkeys(["_b2", ".b3"], f"{TRANSACTION_HEADER}\n{LINE}"))
+    assert rows == {("_b2", *TYPED): 1, (".b3", *TYPED): 1}
+
+
+@pytest.mark.parametrize("block_bytes", [1, 7, 80])
+def test_blocks_may_end_anywhere_and_one_bad_byte_refuses_the_whole_file(spark, scan, monkeypatch, block_bytes):
+    text = "\n".join([TRANSACTION_HEADER, *(f"я{'ё' * size}" for size in range(19)), ""]).encode()
+    monkeypatch.setattr(delimited, "_LARGEST_BLOCK", block_bytes)
+    rows, reasons = scan(TRANSACTIONS, good=text, bad=text + b"\xff")
+    held = lines_of_contents(TRANSACTIONS, frame(spark, "file_id long, content binary", enumerate([text, text[:-2]])))
+    assert Counter(row[:2] for row in rows.elements()) == {("good", f"я{'ё' * size}"): 1 for size in range(19)}
+    assert reasons == {("bad", "not_utf8"): 1}
+    assert bag(held, "file_id", "reason") == {(0, None): 19, (1, "not_utf8"): 1}
+
+
 def test_cells_give_their_text_however_it_is_stored(scan):
     strings = "<si><t>T1</t></si><si><r><t>Ка</t></r><r><t>зань </t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
     stored = (
@@ -121,27 +144,33 @@ def test_dates_follow_the_workbooks_date_system(scan):
 
 def test_unreadable_workbooks_give_no_rows(scan):
     sheet = [TERMINAL_HEADER, ["T1"]]
+    packed = workbook(sheet, packing=zipfile.ZIP_LZMA)
     rows, reasons = scan(
         TERMINALS,
         empty=b"",
         text="terminal_id",
         cut=workbook(sheet)[:-40],
+        garbled=packed[:50] + b"\xff" * 20 + packed[70:],
         broken=workbook(sheet_xml(sheet) + "<row><c>"),
         narrow=workbook([TERMINAL_HEADER[:3], ["T1"]]),
     )
     assert not rows
     assert set(reasons) == {
         ("empty", "empty_file"),
-        *((branch, "not_a_workbook") for branch in ("text", "cut", "broken")),
+        *((branch, "not_a_workbook") for branch in ("text", "cut", "garbled", "broken")),
         ("narrow", "missing_column"),
     }
 
 
 def test_any_path_survives_unpacking_and_stays_below_the_root(spark, tmp_path):
     places = ["", "/", "../", "a//b/", "_hidden/", ".git/", "c:/", "100%25 + [1]*/", "филиал 7/x=1/", "a/./"]
+    places += ["я" * 130 + "/", "%" * 100 + "//", "x" * 59 + "%%/%2F/", "transactions_01032024.txt/"]
+    strays = ["я" * 130, "a", "terminals_01032024.xlsx"]
     paths = [f"{place}transactions_01032024.txt" for place in places]
-    table = frame(spark, "branch_files", [(path, NOW, f"{TRANSACTION_HEADER}\n{LINE}".encode()) for path in paths])
-    inbox = archive.unpack(table, str(tmp_path / "outer" / "in box%"))
+    content = f"{TRANSACTION_HEADER}\n{LINE}".encode()
+    table = frame(spark, "branch_files", [(path, NOW, content) for path in paths + strays])
+    inbox = archive.unpack(table, str(tmp_path / "outer" / "in box%"), [TRANSACTIONS])
+    assert inbox.files().count() == len(paths)
     rows = scan_feed(Warehouse(spark, str(tmp_path / "warehouse")), inbox, TRANSACTIONS, NOW)
     assert bag(rows, "file_path") == Counter(zip(paths))
     assert [path.name for path in (tmp_path / "outer").iterdir()] == ["in box%"]

@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudloom import cli
-from fraudloom.plans import ledger
+from fraudloom.plans import ledger, recovery
+from fraudloom.plans.master_refresh import MasterRefresh
 from fraudloom.plans.nightly import FILES_RECORDED, REPORT_WRITTEN, NightlyJob, Stopped, stored_step
 from fraudloom.schemas import WAREHOUSE_TABLES
 from fraudloom.sources.feeds import TERMINALS, TRANSACTIONS
-from fraudloom.sources.master import MasterData
+from fraudloom.sources.master import BrokenMasterData, MasterData
 from fraudloom.storage.warehouse import Warehouse
-from tests.builders import LOADED, TRANSACTION_HEADER, dataset, line, payment, write_files
+from tests.builders import LOADED, TRANSACTION_HEADER, dataset, frame, line, payment, write_files
 from tests.helpers import bag
 
 NOW = datetime(2024, 3, 12)
@@ -101,6 +102,71 @@ def test_a_run_that_stops_after_each_step_ends_like_an_unbroken_one(new_job):
     assert contents(broken.warehouse) == contents(unbroken.warehouse)
 
 
+def test_a_restart_completes_a_warehouse_that_has_only_its_transactions(new_job):
+    job = new_job()
+    with pytest.raises(Stopped):
+        replace(job, stop_after=stored_step(TRANSACTIONS)).run()
+    names = ["fact_transactions", "dim_terminals", "fact_blacklist", "quarantine", "rep_fraud"]
+    assert [job.warehouse.read(name).count() for name in names] == [2, 1, 0, 0, 0]
+    job.run()
+    assert [job.warehouse.read(name).count() for name in names] == [2, 2, 1, 4, 2]
+
+
+def test_a_rehearsal_fails_if_a_stop_does_not_happen(new_job, monkeypatch):
+    monkeypatch.setattr(NightlyJob, "run", lambda job: None)
+    with pytest.raises(RuntimeError, match="did not stop"):
+        recovery.rehearse_restart(new_job(), TRANSACTIONS)
+
+
+def test_a_misdated_file_on_its_own_is_quarantined_once_without_a_report(new_job):
+    job = new_job(feed_files=BANK["feed_files"][-1:])
+    job.run()
+    assert bag(job.warehouse.read("quarantine"), "file_id", "reason") == {(5, "bad_date"): 1}
+    assert job.warehouse.read("rep_fraud").isEmpty()
+    written = paths(job.warehouse)
+    job.run()
+    assert paths(job.warehouse) == written
+
+
+def test_a_repeated_card_holds_the_report_back_until_the_master_data_is_refreshed(spark, new_job, tmp_path):
+    job = new_job(bank_cards=BANK["bank_cards"] * 2)
+    with pytest.raises(BrokenMasterData, match="cards"):
+        job.run()
+    assert job.warehouse.read("rep_fraud").isEmpty()
+
+    cards = [(1, "K1", "A1"), (2, "K1", "A1"), (3, "K2", "gone"), (4, None, "A1"), (5, "K3", "A1"), (6, "K3", None)]
+    export = {f"export_{name}": [(0, *BANK[f"bank_{name}"][0])] for name in ("clients", "accounts")}
+    data = dataset(spark, tmp_path / "export", **BANK, **export, export_cards=cards)
+    MasterRefresh.check(data.master, data.export).store(str(tmp_path / "master"), NOW, "mended")
+    rejected = {(3, "no_parent"): 1, (4, "null_key"): 1, (5, "conflict"): 1, (6, "conflict"): 1}
+    assert bag(spark.read.parquet(str(tmp_path / "master" / "quarantine")), "row_id", "reason") == rejected
+    replace(job, master_namespace="mended").run()
+    assert job.warehouse.read("rep_fraud").count() == 2
+
+
+def test_another_session_finds_the_current_tables_by_name(spark, new_job):
+    job, other = new_job(), spark.newSession()
+    job = replace(job, warehouse=replace(job.warehouse, namespace="published"))
+    job.warehouse.publish()
+    assert bag(other.table("published.dwh_dim_terminals"), "terminal_city") == {("Alpha",): 1}
+    for _ in range(2):
+        job.run()
+        assert bag(other.table("published.dwh_dim_terminals"), "terminal_city") == {(None,): 1, ("Beta",): 1}
+        assert bag(other.table("published.rep_fraud")) == bag(job.warehouse.read("rep_fraud"))
+
+
+def test_freshness_comes_from_the_stored_markers_alone(spark, new_job):
+    warehouse = new_job().warehouse
+    warehouse.table("meta_load").replace(frame(spark, WAREHOUSE_TABLES["meta_load"], [("terminals", "2024-03-14")]))
+    written = paths(warehouse)
+    assert set(bag(ledger.freshness(warehouse, NOW))) == {
+        ("transactions", None, None, 1),
+        ("terminals", datetime(2024, 3, 14), -2, 1),
+        ("passport_blacklist", None, None, 0),
+    }
+    assert paths(warehouse) == written
+
+
 def test_a_late_file_moves_the_marker_back_but_not_the_facts(new_job):
     job, caught_up = new_job(), new_job().warehouse
     for day in (datetime(2024, 3, 3), datetime(2024, 3, 4)):
@@ -180,3 +246,12 @@ def test_the_command_line_lists_and_runs_queries(spark, tmp_path, capsys):
     data, output = dataset(spark, tmp_path / "data", **BANK), str(tmp_path / "result")
     assert cli.main(["query", "feed_manifest", "--data", data.folder, "--output", output]) == 0
     assert spark.read.parquet(output).count() == len(BANK["feed_files"])
+
+
+def test_a_mart_that_is_built_twice_in_one_location_replaces_its_days(spark, tmp_path):
+    runs = [[payment("a", "2024-03-01", "K1"), payment("b", "2024-03-02", "K1")], [payment("c", "2024-03-02", "K1")]]
+    for number, rows in enumerate(runs):
+        data, output = dataset(spark, tmp_path / f"data{number}", fact_transactions=rows), tmp_path / f"result{number}"
+        options = ["--data", data.folder, "--location", str(tmp_path / "marts"), "--output", str(output)]
+        assert cli.main(["query", "transactions_enriched", *options]) == 0
+    assert bag(spark.read.parquet(str(output)), "trans_id") == {("a",): 1, ("c",): 1}

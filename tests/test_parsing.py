@@ -48,9 +48,12 @@ def test_times_must_be_real_and_written_in_full(spark):
     assert read(spark, Time(), cases) == cases
 
 
-def test_times_in_another_pattern_are_read_when_it_is_given(spark):
+def test_times_in_other_patterns_are_read_beside_iso_when_they_are_given(spark):
     cases = {"10.03.2024 02:30:00": datetime(2024, 3, 10, 2, 30), "31.02.2024 10:00:00": "unreadable", None: None}
-    assert read(spark, Time("dd.MM.yyyy HH:mm:ss"), cases) == cases
+    cases |= dict.fromkeys(["2024-03-01 10:15:00", "2024/03/01 10:15"], datetime(2024, 3, 1, 10, 15))
+    wrong = ["1.3.2024 10:15:00", "01.03.2024 24:00:00", "01.03.0000 10:15:00", "01.03.2024", "01.03.2024 10:15:00 "]
+    cases |= dict.fromkeys(wrong, "unreadable")
+    assert read(spark, Time(["dd.MM.yyyy HH:mm:ss", "yyyy/MM/dd HH:mm"]), cases) == cases
 
 
 def test_days_may_have_a_time_or_be_day_counts(spark):

@@ -4,13 +4,20 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from fraudloom.fraud.report import report_rows
+from fraudloom.operators import ordering
 from fraudloom.operators.merge import without_stored_keys
+from fraudloom.operators.skew import estimated_bytes
+from fraudloom.operators.staging import FeedBatch, check_lines, with_files
 from fraudloom.queries import RUN_DT, cards, fraud, networks
 from fraudloom.session import overridden
 from fraudloom.sources.dataset import Dataset
-from fraudloom.storage.scratch import pin
+from fraudloom.sources.feeds import TRANSACTIONS
+from fraudloom.storage.scratch import Scratch, pin
+from tests.builders import frame, line
+from tests.helpers import bag
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +52,32 @@ def test_a_document_rule_reads_two_columns_with_its_filters_pushed_down(spark, d
     assert "IsNotNull(card_num)" in scan
 
 
+@pytest.mark.parametrize("query", [fraud.fraud_contract, fraud.fraud_passport])
+def test_facts_are_not_shuffled_when_the_owners_with_bad_documents_fit_a_broadcast(spark, data, plan, query):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": str(estimated_bytes(pin(data.owners)) // 3)}):
+        text = plan(query(spark, data.folder))
+    assert "BroadcastHashJoin" in text and shuffles_of("trans_date", text) == 0
+
+
+@pytest.mark.parametrize("query", [cards.card_history_context, cards.decline_runs, cards.city_hop_any_in_hour])
+def test_running_totals_over_slices_scan_the_facts_once(spark, data, plan, as_if_large, monkeypatch, query):
+    stored = []
+    monkeypatch.setattr(ordering, "pin", lambda rows: stored.append(plan(rows)) or pin(rows))
+    last = plan(query(spark, data.folder))
+    assert stored and "".join([*stored, last]).count("fact_transactions.parquet") == 1
+
+
+def test_a_third_of_the_lines_in_one_file_and_on_one_id_are_spread_over_tasks(spark, as_if_large):
+    rows = [line(0, "hot", str(number % 2)) for number in range(1000)] + [line(1 + n % 50, str(n)) for n in range(2000)]
+    files = frame(spark, "file_id long, load_order long", [(number, number) for number in range(51)])
+    lines = check_lines(frame(spark, "feed_transactions", rows), TRANSACTIONS)
+    batch = FeedBatch.of(TRANSACTIONS, lines, files, Scratch(spark))
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for joined in (with_files(batch.lines, files), batch.rejects()):
+            tasks = bag(joined.withColumn("task", F.spark_partition_id()).where("file_id = 0"), "task")
+            assert tasks.total() == 1000 and max(tasks.values()) < 500
+
+
 def test_a_small_batch_is_checked_without_shuffling_the_stored_table(spark, data, plan):
     batch = pin(data.transactions.limit(10))
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fraudloom.schemas import LONG, WAREHOUSE_TABLES, schema
 from fraudloom.storage.scratch import Scratch, shared_folder
 from fraudloom.storage.table import StoredTable, publish
+from fraudloom.storage.views import expose
 from fraudloom.storage.warehouse import Warehouse
 from tests.builders import frame
 
@@ -60,6 +61,24 @@ def test_a_labelled_write_happens_once_and_can_be_left_out(spark, table):
         table.append(spark.range(1), "../elsewhere")
 
 
+def test_small_appends_are_merged_so_that_a_read_opens_few_folders(spark, table, monkeypatch):
+    monkeypatch.setattr("fraudloom.storage.table.MERGE_WIDTH", 3)
+    for number in range(14):
+        table.append(spark.range(number, number + 1, numPartitions=1), f"step-{number}")
+        assert len(table.paths()) <= 5
+    table.append(spark.range(100), "step-0")
+    assert ids(table.read()) == list(range(14))
+    assert ids(table.read(without="step-13")) == list(range(13))
+    assert ids(table.read_write("step-1")) == [1]
+
+
+def test_a_view_shows_the_current_rows_to_another_session(spark, table):
+    for write, rows in ((table.append, [0]), (table.append, [0, 0]), (table.replace, [0])):
+        write(spark.range(1))
+        expose(table, "some_namespace", "numbers")
+        assert ids(spark.newSession().table("some_namespace.numbers")) == rows
+
+
 def test_publishing_again_replaces_days_instead_of_doubling_them(spark, table):
     def days(*rows):
         return frame(spark, "id long, day date", rows)

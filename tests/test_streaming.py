@@ -8,11 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fraudloom.schemas import INPUT_TABLES
+from fraudloom.sources.inbox import FolderInbox
 from fraudloom.storage.table import StoredTable
 from fraudloom.storage.warehouse import Warehouse
 from fraudloom.streaming.backfill import landed_rows
 from fraudloom.streaming.documents import BlacklistMatches, DocumentAlerts
-from fraudloom.streaming.loading import FeedLoader, InboxIntake, TerminalLoader, watch_folders
+from fraudloom.streaming.intake import FolderIntake
+from fraudloom.streaming.loading import FeedLoader, TerminalLoader
 from fraudloom.streaming.sequences import AmountProbingAlerts, CityHopAlerts
 from fraudloom.streaming.windows import CardSessions, TerminalDeclines
 from tests.builders import LOADED, TRANSACTION_HEADER, dataset, frame, line, payment, write_files
@@ -174,10 +176,16 @@ def test_an_old_terminal_list_delivered_late_overwrites(home, bank, warehouse):
 
 
 def test_files_that_appear_in_watched_folders_are_staged_once(spark, home, warehouse, tmp_path):
-    job = InboxIntake(*home, warehouse)
-    text = {"north/transactions_01032024.txt": f"{TRANSACTION_HEADER}\na\nb;never"}
-    for files in (text, {"south/terminals_01032024.xlsx": "made-up junk", "south/notes.txt": "hello"}):
-        crash_and_resume(job, watch_folders(spark, write_files(tmp_path / "inbox", files)))
-    assert bag(job.result(), "status", "staged_rows") == {("staged", 1): 1, ("unreadable", 0): 1, ("ignored", 0): 1}
+    job = FolderIntake(*home, warehouse, inbox=FolderInbox(spark, str(tmp_path / "inbox")))
+    first = {"_north/transactions_01032024.txt": f"{TRANSACTION_HEADER}\na\nb;never"}
+    second = {"south/terminals_01032024.xlsx": "made-up junk", "south/transactions_01032024.txt": "", "notes.txt": "hi"}
+    for files in (first, second):
+        write_files(tmp_path / "inbox", files)
+        crash_and_resume(job)
+    job.start().awaitTermination()
+    outcomes = [("staged", 1), ("unreadable", 0), ("unreadable", 0), ("ignored", 0)]
+    expected = {(name, *outcome): 1 for name, outcome in zip(first | second, outcomes)}
+    assert bag(job.result(), "file_path", "status", "staged_rows") == expected
     assert bag(warehouse.read("stg_transactions"), "trans_id") == {("a",): 1}
-    assert bag(warehouse.read("quarantine"), "reason") == {("transaction_date:unreadable",): 1, ("not_a_workbook",): 1}
+    reasons = ["transaction_date:unreadable", "not_a_workbook", "empty_file"]
+    assert bag(warehouse.read("quarantine"), "reason") == dict.fromkeys(zip(reasons), 1)
