@@ -39,7 +39,10 @@ def slice_rows(table: DataFrame) -> int | None:
 
 
 def row_place() -> Column:
-    """A row's place in a stored table, which spreads even rows that are equal in every column."""
+    """A row's place in a stored table, which spreads even rows that are equal in every column.
+
+    It is not for rows that come from a shuffle, whose order may differ when a task is retried.
+    """
     return F.monotonically_increasing_id()
 
 

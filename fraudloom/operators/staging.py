@@ -91,11 +91,12 @@ class FeedBatch:
         return self.groups.where(~F.col("conflicting")).select("file_id", "load_order", *self.feed.columns)
 
     def rejects(self) -> DataFrame:
-        """The invalid and the conflicting lines: `file_id`, `reason`, `record`."""
+        """The invalid and the conflicting lines, as stored rows: `file_id`, `reason`, `record`."""
         invalid = self.lines.where(F.col("reason").isNotNull()).select("file_id", "reason", "record")
         if not self.feed.attributes:
             return invalid
         place = F.struct("file_id", *self.feed.keys).alias("place")
         conflicts = pin(self.groups.where("conflicting").select(place))
         disputed = lookup(self.valid_lines().select("*", place), conflicts, "place", "left_semi", spread_by=row_place())
-        return invalid.union(disputed.select("file_id", F.lit(CONFLICT), F.to_json(F.struct(*self.feed.columns))))
+        recorded = disputed.select("file_id", F.lit(CONFLICT), F.to_json(F.struct(*self.feed.columns)))
+        return invalid.union(pin(recorded.toDF(*invalid.columns)))

@@ -8,7 +8,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudloom.operators.staging import FeedBatch, check_lines, with_files
+from fraudloom.operators.skew import lookup
+from fraudloom.operators.staging import FeedBatch, check_lines
 from fraudloom.schemas import FLAG, LONG, TEXT, TIME, schema
 from fraudloom.session import small_table
 from fraudloom.sources import delimited, file_tasks, manifest, safe_paths, workbooks
@@ -53,7 +54,8 @@ class TableInbox:
 
     def raw(self, feed: Feed, files: DataFrame) -> DataFrame:
         """The untyped rows of those `files` that are accepted files of the feed."""
-        return with_files(self.rows[feed.kind], manifest.accepted(files, feed).select("file_id"), "left_semi")
+        rows, wanted = self.rows[feed.kind], manifest.accepted(files, feed).select("file_id")
+        return lookup(rows, wanted, "file_id", "left_semi", spread_by=F.struct(*feed.headings))
 
     def lines(self, feed: Feed, files: DataFrame, scratch: Scratch) -> DataFrame:
         return check_lines(self.raw(feed, files), feed)
