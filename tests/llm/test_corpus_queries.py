@@ -1,6 +1,5 @@
 """The ready-made queries and the pipeline on whole corpora. The personal data here is made up for the tests."""
 
-import inspect
 from pathlib import Path
 
 import duckdb
@@ -16,7 +15,7 @@ from fraudloom.llm.tables import keep
 from tests.llm.test_near_duplicates import brute_force
 from tests.llm.texts import ODD_TEXTS, corpus, has_clashes_intact, junk, prose, with_clashes
 
-QUERIES = [name for name, item in inspect.getmembers(queries, inspect.isfunction) if item.__module__ == queries.__name__]
+QUERIES = [name for name, item in vars(queries).items() if getattr(item, "__module__", None) == queries.__name__]
 ADDRESS = "someone.17@mail.example.com"
 
 

@@ -40,7 +40,8 @@ def test_each_line_is_judged_by_the_first_rule_that_it_breaks(spark):
 def test_a_document_goes_when_it_loses_too_much(spark):
     body = prose(60, 1)
     size = len(re.sub(r"\s", "", body))
-    rows = cleaned(spark, [f"Menu\n{body}\n\nAll rights reserved.", f"{body}\n{'x' * size}", f"{body}\n{'x' * (size + 1)}"])
+    half_lost = f"{body}\n{'x' * size}"
+    rows = cleaned(spark, [f"Menu\n{body}\n\nAll rights reserved.", half_lost, f"{half_lost}x"])
     assert [row.kept for row in rows] == [True, True, False]
     assert (rows[0].text, rows[0].lost_chars) == (f"{body}\n", 22)
     assert not any(row.base_failed for row in rows)
@@ -71,9 +72,9 @@ def test_odd_rows(spark):
     assert [row.n_words for row in rows if row.text is None] == [0, 0]
 
 
-@pytest.mark.parametrize(("phrases", "text"), [((), "All rights reserved.\nSee (c) x."), (["(c) x"], "All rights reserved.")])
+@pytest.mark.parametrize(("phrases", "text"), [((), "Terms of use.\nSee (c) x."), (["(c) x"], "Terms of use.")])
 def test_phrases_can_be_replaced(spark, phrases, text):
-    assert cleaned(spark, ["All rights reserved.\nSee (c) x."], boilerplate_phrases=phrases)[0].text == text
+    assert cleaned(spark, ["Terms of use.\nSee (c) x."], boilerplate_phrases=phrases)[0].text == text
 
 
 def test_the_plan_has_no_python_and_no_shuffle(spark, data_root):

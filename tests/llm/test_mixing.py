@@ -77,7 +77,8 @@ def test_odd_rows(spark, as_if_large):
     rows = [(None, "a b", None), (1, "a b", "null"), (1, "a b", "null"), (2, None, "mute"), (3, "a " * 50_000, "other")]
     targets = {"source": {None: 1, "null": 1, "mute": 1, "absent": 5}}
     mixed = mix(with_clashes(frame(spark, COLUMNS, rows)), targets, 2 / 50_006).collect()
-    assert {row.source: row.probability for row in mixed} == pytest.approx({None: 0.5, "null": 0.25, "mute": 0, "other": 0})
+    chances = {row.source: row.probability for row in mixed}
+    assert chances == pytest.approx({None: 0.5, "null": 0.25, "mute": 0, "other": 0})
     assert len(mixed) == 5 and has_clashes_intact(mixed)
 
 

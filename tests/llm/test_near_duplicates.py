@@ -64,7 +64,8 @@ def test_the_posterior_is_the_tail_of_the_beta_distribution():
     grid = np.linspace(0, 1, 200_001)
     for matches in (0, 20, 26, 32):
         density = grid**matches * (1 - grid) ** (32 - matches)
-        assert Similarity().posterior(32)[matches] == pytest.approx(density[grid >= 0.8].sum() / density.sum(), abs=1e-4)
+        tail = density[grid >= 0.8].sum() / density.sum()
+        assert Similarity().posterior(32)[matches] == pytest.approx(tail, abs=1e-4)
 
 
 @pytest.mark.parametrize(("shared", "surviving"), [(80, 500), (30, 0)])

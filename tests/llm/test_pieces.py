@@ -28,7 +28,8 @@ def model(model_file):
 def texts(model):
     """Prose, runs of one character, and made-up words of pieces glued together, in which many merges compete."""
     rng = random.Random(0)
-    glued = ["".join(piece.piece for piece in rng.choices(model.pieces[:size], k=300)) for size in (200, 3000, None) * 8]
+    spellings = [piece.piece for piece in model.pieces]
+    glued = ["".join(rng.choices(spellings[:size], k=300)) for size in (200, 3000, None) * 8]
     runs = ["".join(f"{mark * size}x" for size in range(1, 50)) for mark in " a-=\n"]
     special = ["<s> </s> <unk> <0x0A>", "  lead and trail  ", "𐀀𐀁 unknown 𐀂", "Привет, мир! 你好，世界。"]
     return [*ODD_TEXTS, *special, *runs, *glued, prose(30_000, 1)]
@@ -89,6 +90,7 @@ def test_decoding_odd_ids(spark, model, model_file):
 
 def test_the_lattice_is_a_join_and_its_edges_are_never_shuffled(spark, model):
     words = frame(spark, "word string", [("th𐀀",)]).repartition(2, "word")
-    assert sorted((row.edge.start, row.edge.end) for row in lattice(words, model).collect()) == [(0, 1), (0, 2), (1, 2), (2, 3)]
+    spans = lattice(words, model).select("edge.start", "edge.end")
+    assert sorted(spans.collect()) == [(0, 1), (0, 2), (1, 2), (2, 3)]
     plan = plan_of(segment(words, model))
     assert "BroadcastHashJoin" in plan and plan.count("hashpartitioning") == 1 and "Python" not in plan

@@ -86,8 +86,8 @@ def test_spellings_of_one_entity_share_a_surrogate_that_depends_on_the_key(spark
 
 
 def test_names_keep_gender_script_and_coreference(spark):
-    texts = ["Mary Quill met John Quill. Later Mary wrote to Mr. Quill and Dr. Penn. QUILL", "Анна Петровна Зуева и Иван Зуев"]
-    latin, cyrillic = replaced(spark, texts)
+    letter = "Mary Quill met John Quill. Later Mary wrote to Mr. Quill and Dr. Penn. QUILL"
+    latin, cyrillic = replaced(spark, [letter, "Анна Петровна Зуева и Иван Зуев"])
     story = re.fullmatch(r"(\w+) (\w+) met (\w+) \2\. Later \1 wrote to Mr\. \2 and Dr\. (\w+)\. ([A-Z]+)", latin)
     assert story[1] in GIVEN_NAMES["latin", "female"] and story[3] in GIVEN_NAMES["latin", "male"]
     assert story[5] == story[2].upper() and not {"Mary", "John", "Quill", "Penn"} & set(story.groups())

@@ -42,7 +42,8 @@ def test_a_tiny_vocabulary_with_repeated_and_missing_ids(spark, width):
     rng = random.Random(width)
 
     def text():
-        return "".join(rng.choice(["a", "b", "ä" * 20]) + rng.choice([" ", "\n", " \t"]) for _ in range(rng.randrange(40)))
+        some = rng.choices(["a", "b", "ä" * 20], k=rng.randrange(40))
+        return "".join(word + rng.choice([" ", "\n", " \t"]) for word in some)
 
     rows = [(rng.choice([None, *range(-20, 100)]), text().rstrip(rng.choice([None, ""]))) for _ in range(150)]
     assert outcome(remove_repeated_passages(documents(spark, rows), width).collect()) == brute_force(rows, width)

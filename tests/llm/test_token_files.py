@@ -47,7 +47,7 @@ def test_order_1_predicts_after_unseen_pairs():
 
 
 def test_order_2_predicts_where_one_id_is_not_enough():
-    cycle = [value for first in range(8) for second in range(8, 16) for value in (first, second, 16 + (first + second) % 8)]
+    cycle = [value for a in range(8) for b in range(8, 16) for value in (a, b, 16 + (a + b) % 8)]
     assert bits_per_id(np.tile(cycle, 64)) < 1.5
 
 

@@ -61,7 +61,8 @@ def test_a_block_reaches_every_alias_but_not_an_allowed_one(spark):
         "http://loop.org/2": canonical("1"),
     }
     chain = [(f"http://c.org/{step}", f"http://c.org/{step + 1}") for step in range(40)]
-    rows = judged(spark, blocked | allowed, redirects=[*chain, ("http://c.org/40", "http://a.org/1"), (None, "://d.org")])
+    chain += [("http://c.org/40", "http://a.org/1"), (None, "://d.org")]
+    rows = judged(spark, blocked | allowed, redirects=chain)
     verdicts = {url: (row.verdict, row.blocked_alias) for url, row in rows.items()}
     assert verdicts == dict.fromkeys(blocked, ("block", banned)) | dict.fromkeys(allowed, ("allow", None))
 
@@ -75,7 +76,7 @@ def test_references_resolve_as_in_a_browser(spark):
 
 
 def test_hot_urls_huge_pages_and_clashing_columns(spark, as_if_large):
-    pages = [(number, f"http://hot.org/{number % 2 * number}", canonical("http://spam.net/fr/")) for number in range(300)]
+    pages = [(n, f"http://hot.org/{n % 2 * n}", canonical("http://spam.net/fr/")) for n in range(300)]
     pages += [(None, "http://" + "a." * 20_000 + "org/" + "b/" * 20_000, "<link <script " * 20_000)] * 2
     rows = filter_urls(with_clashes(frame(spark, PAGES, pages)), rule_table(spark, URL_RULES)).collect()
     assert sorted(row.verdict for row in rows) == ["allow"] * 2 + ["block"] * 300
