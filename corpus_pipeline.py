@@ -2,8 +2,12 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on everything that the one before it kept. Its result is written
 as Parquet under `spark.checkpoint.dir` and read again, so a lost executor never repeats an earlier stage.
+
+As a script, it takes the corpus's folder and a new folder for the tokens.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from fraudloom.llm.near_duplicates import drop_near_duplicates
 from fraudloom.llm.pii import replace_personal_data
 from fraudloom.llm.quality_ranker import keep_good_documents
 from fraudloom.llm.tables import Workspace, keep, pack, unpack
+from fraudloom.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +68,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _shielded(docs: DataFrame, *needed: str) -> DataFrame:
     """Show an operator only the columns that it needs, so that its results replace none of the others."""
     return pack(docs, **{name: F.col(name) for name in needed})
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a corpus into training tokens.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the tokens, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus).write.parquet(arguments.output)
