@@ -64,7 +64,7 @@ def test_days_may_have_a_time_or_be_day_counts(spark):
     }
     assert read(spark, Day(), cases) == cases
     cases = {"02.03.2024": date(2024, 3, 2), "2024-03-02": date(2024, 3, 2), "45353": "unreadable"}
-    assert read(spark, Day("dd.MM.yyyy", serials=False), cases) == cases
+    assert read(spark, Day(["dd.MM.yyyy"], serials=False), cases) == cases
 
 
 def test_text_is_measured_in_characters_and_never_trimmed(spark):
