@@ -126,17 +126,20 @@ class SlicedOrder:
         if self.cuts is None:
             return rows.withColumns(in_slice)
 
-        rows = pin(self._spread(self._with_slice(rows)).withColumns(in_slice))
+        # The values are kept apart, since a result may take the name of the column that it is made from.
+        values = F.struct(*(value.alias(name) for name, (_, _, value) in measures.items()))
+        rows = pin(self._spread(self._with_slice(rows)).withColumns({**in_slice, "_values": values}))
         earlier_slices = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
         before = F.struct(*(fold(name).over(earlier_slices).alias(name) for name, (fold, _, _) in measures.items()))
         carried = (
             self._of_cut_keys(rows)
             .groupBy(*self.keys, _SLICE)
-            .agg(*(fold(value).alias(name) for name, (fold, _, value) in measures.items()))
+            .agg(*(fold(F.col("_values")[name]).alias(name) for name, (fold, _, _) in measures.items()))
             .select(*self.keys, _SLICE, before.alias("_before"))
         )
         overall = {name: merge(F.col("_before")[name], F.col(name)) for name, (_, merge, _) in measures.items()}
-        return rows.join(F.broadcast(carried), [*self.keys, _SLICE], "left").withColumns(overall).drop("_before")
+        joined = rows.join(F.broadcast(carried), [*self.keys, _SLICE], "left")
+        return joined.withColumns(overall).drop("_before", "_values")
 
     def with_position(self, rows: DataFrame, name: str) -> DataFrame:
         """Number each key's rows from 1."""
