@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from fraudloom.llm import arrays, range_coder
 from fraudloom.llm.tables import text_bytes, whole_text
 from fraudloom.llm.tokenizing import TextEncoder, WordEncoder
+from fraudloom.session import overridden
 from fraudloom.storage import folders
 
 # The table of shards is summed in one task and broadcast. With more text, shards grow instead of their number.
 MAX_SHARDS = 1_000_000
 _SHARD_TEXT_BYTES = (2 << 20, 256 << 20)
+_BATCH_SIZE = "12m"
 _FRAMES = "shard long, offset long, n_ids long, doc_ids array<long>, lengths array<long>, frame binary"
 _ONE_FRAME_PER_ROW_GROUP = {"compression": "none", "parquet.block.row.count.limit": "1"}
 
@@ -56,7 +58,8 @@ def write_token_files(
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     order = ("doc_id", F.xxhash64("text"))
     ordered = texts.repartitionByRange(min(shards or _shards(texts), MAX_SHARDS), *order).sortWithinPartitions(*order)
-    ordered.mapInArrow(write_shard, _FRAMES).write.options(**_ONE_FRAME_PER_ROW_GROUP).parquet(f"{folder}/frames")
+    with overridden(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_SIZE}):
+        ordered.mapInArrow(write_shard, _FRAMES).write.options(**_ONE_FRAME_PER_ROW_GROUP).parquet(f"{folder}/frames")
     sizes = _read(spark, folder, "frames", _FRAMES).groupBy("shard").agg(F.sum("n_ids").alias("n_ids"))
     before = F.sum("n_ids").over(Window.orderBy("shard")) - F.col("n_ids")
     sizes.select("shard", before.alias("before")).write.parquet(f"{folder}/shards")
@@ -98,6 +101,7 @@ def _frames(portions: Iterator[pa.RecordBatch], shard: int, frame_ids: int) -> I
     offset = 0
     for documents in _gathered(portions, frame_ids):
         ids, offsets = arrays.list_parts(documents["ids"])
+        pa.default_memory_pool().release_unused()
         one_row = np.array([0, len(documents)])
         yield pa.record_batch(
             {
