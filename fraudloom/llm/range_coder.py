@@ -26,7 +26,7 @@ import pyarrow as pa
 
 from fraudloom.llm import arrays
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 2048
 MAX_ALPHABET = 1 << 19
 
 _HEADER = "<4sIQII"
