@@ -104,7 +104,8 @@ def _suspects(batch: pa.Array, detector: Detector) -> Iterator[tuple[pa.Array, l
     """Portions of texts, each with Python strings for only those that may hold a mention."""
     for part in arrays.text_portions(batch.fill_null(""), _PORTION_BYTES):
         texts = batch[part]
-        yield texts, pc.if_else(pc.match_substring_regex(texts, detector.hint), texts, None).to_pylist()
+        hinted = pc.match_substring_regex(texts, detector.hint).to_pylist()
+        yield texts, [text.as_py() if is_hinted else None for text, is_hinted in zip(texts, hinted)]
 
 
 def _rewritten(

@@ -116,6 +116,13 @@ def test_any_mention_gets_a_surrogate(parts):
         assert all(written_like(text[start:end], kind, SURROGATES.propose(kind, value, turn)) for turn in (0, 15))
 
 
+def test_texts_keep_their_places_when_a_batch_is_cut_into_portions(spark, monkeypatch):
+    monkeypatch.setattr("fraudloom.llm.pii._PORTION_BYTES", 1000)
+    texts = [f"é {prose(n, n)}" + " 203.0.113.7" * (n % 3 == 0) for n in range(90)]
+    (address,) = replaced(spark, ["203.0.113.7"])
+    assert replaced(spark, texts) == [text.replace("203.0.113.7", address) for text in texts]
+
+
 def test_odd_rows(spark, as_if_large):
     long_texts = ["1" * 50_000, "a." * 50_000 + "@", "1 " * 50_000, "token=" * 20_000]
     rows = [*((None, text) for text in ODD_TEXTS + long_texts), *[(1, f"{prose(50_000, 1)} 203.0.113.7")] * 2]
