@@ -44,6 +44,8 @@ _FORMATTED = re.compile(
         ]
     )
 )
+# No entity spans lines, and each has one of these on its line. Looking for them is many times cheaper.
+_LINE_CUE = re.compile(f"(?:[0-9@:=]|{_SECRET_PREFIX}).*")
 _KINDS = {"secret_bare": "secret", "secret_prefixed": "secret", "phone_abroad": "phone"}
 _NAME_WORD = re.compile(r"[^\W\d_]++(?:-[^\W\d_]++|['’][^\W\d_]{3,}+)*+")
 
@@ -98,8 +100,12 @@ def iban_remainder(account: str) -> int:
 
 
 def _formatted(text: str) -> Iterator[Mention]:
-    position = 0
-    while match := _FORMATTED.search(text, position):
+    for rest_of_line in _LINE_CUE.finditer(text):
+        yield from _formatted_in_line(text, text.rfind("\n", 0, rest_of_line.start()) + 1, rest_of_line.end())
+
+
+def _formatted_in_line(text: str, position: int, end: int) -> Iterator[Mention]:
+    while match := _FORMATTED.search(text, position, end):
         kind = _KINDS.get(match.lastgroup, match.lastgroup)
         if value := _entity(kind, match[match.lastgroup]):
             yield Mention(*match.span(match.lastgroup), kind, value)
