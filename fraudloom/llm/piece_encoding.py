@@ -19,24 +19,25 @@ from sentencepiece import SentencePieceProcessor
 from fraudloom.llm import arrays
 from fraudloom.llm.piece_lattice import segment
 from fraudloom.llm.piece_model import PieceModel, WordSplitter
-from fraudloom.llm.tables import Workspace, keep, pack, row_key, unpack, whole_text
+from fraudloom.llm.tables import Workspace, fields_of, keep, pack, row_key, unpack, whole_text
 
 # A word's lattice is one row, so it must stay small. The rare longer runs are encoded by the model's own library.
 LONGEST_LATTICE_WORD = 128
 _TASK_CHARACTERS = 200_000
 _MOST_TASKS = 200_000
-_PORTION_BYTES = 2 << 20
+_PORTION_BYTES = 1 << 20
 _LOOKUP_BYTES = 16 << 20
 
 
-def encode(documents: DataFrame, model: PieceModel, broadcast_bytes: int = 32 << 20) -> DataFrame:
+def encode(documents: DataFrame, model: PieceModel, broadcast_bytes: int = 32 << 20, verify: bool = False) -> DataFrame:
     """Add the `ids` that the model gives each whole text, without start or end ids, and their number `n_tokens`.
 
     A null or empty text has no ids. Characters outside the vocabulary become byte pieces, or the unknown id if the
     model has none. Rows are encoded one by one, so null and repeated ids do not matter. The result does not depend
-    on `broadcast_bytes`.
+    on `broadcast_bytes`. With `verify`, the ids are decoded again in the same task, and `round_trip` says whether
+    that gave the text.
     """
-    splitter, unknown_id = model.splitter, None if model.byte_ids else model.unknown_id
+    splitter, joiner, unknown_id = model.splitter, model.joiner, None if model.byte_ids else model.unknown_id
     rows = pack(documents, key=row_key(), text=whole_text())
     with Workspace(documents.sparkSession) as work:
         words = work.pin(_word_counts(rows, splitter))
@@ -44,16 +45,19 @@ def encode(documents: DataFrame, model: PieceModel, broadcast_bytes: int = 32 <<
         frequent, rare = _split_lexicon(lexicon, broadcast_bytes)
         extras = keep(_rare_entries(rows, splitter, frequent, rare))
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("ids array<int>, round_trip boolean")
     def to_ids(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, entries in batches:
             for part in arrays.text_portions(texts, _LOOKUP_BYTES):
                 own = pa.Table.from_struct_array(pc.list_flatten(entries[part])).cast(frequent.value.schema)
-                yield from _look_up(texts[part], splitter, pa.concat_tables([frequent.value, own]), unknown_id)
+                for some, ids in _look_up(texts[part], splitter, pa.concat_tables([frequent.value, own]), unknown_id):
+                    same = pc.equal(joiner.join(ids), some) if verify else pa.nulls(len(ids), pa.bool_())
+                    yield arrays.as_struct(ids=ids, round_trip=same)
 
     text = F.coalesce(F.make_valid_utf8("row.text"), F.lit(""))
-    encoded = rows.drop("text").join(extras, "key", "left").withColumn("ids", to_ids(text, "entries"))
-    return unpack(encoded.withColumn("n_tokens", F.size("ids").cast("long")), "ids", "n_tokens")
+    encoded = rows.drop("text").join(extras, "key", "left").select("row", fields_of(to_ids(text, "entries")))
+    encoded = encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    return unpack(encoded, "ids", "n_tokens", *(["round_trip"] if verify else []))
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
@@ -134,7 +138,10 @@ def _split(texts: pa.Array, splitter: WordSplitter) -> tuple[pa.ChunkedArray, np
     return pa.chunked_array(words), arrays.offsets_of(np.concatenate([np.diff(part) for part in offsets]))
 
 
-def _look_up(texts: pa.Array, splitter: WordSplitter, lexicon: pa.Table, unknown_id: int | None) -> Iterator[pa.Array]:
+def _look_up(
+    texts: pa.Array, splitter: WordSplitter, lexicon: pa.Table, unknown_id: int | None
+) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """One portion of the texts after the other, with their ids."""
     words, offsets = _split(texts, splitter)
     entries, ids_of = pc.index_in(words, lexicon["word"]).combine_chunks(), lexicon["ids"].combine_chunks()
     if entries.null_count:
@@ -145,7 +152,7 @@ def _look_up(texts: pa.Array, splitter: WordSplitter, lexicon: pa.Table, unknown
         text_offsets = word_offsets[bounds - bounds[0]]
         if unknown_id is not None:
             ids, text_offsets = _one_id_per_run(ids, text_offsets, unknown_id)
-        yield arrays.as_lists(ids, text_offsets)
+        yield texts[part], arrays.as_lists(ids, text_offsets)
 
 
 def _one_id_per_run(ids: np.ndarray, offsets: np.ndarray, unknown_id: int) -> tuple[np.ndarray, np.ndarray]:

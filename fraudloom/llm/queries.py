@@ -43,10 +43,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
-    model = recipe.piece_model()
-    encoded = piece_encoding.encode(Corpus(spark, data_dir).texts, model)
-    round_trip = piece_encoding.decode(F.col("ids"), model) == whole_text()
-    return encoded.select("doc_id", "ids", "n_tokens", round_trip.alias("round_trip"))
+    return piece_encoding.encode(Corpus(spark, data_dir).texts, recipe.piece_model(), verify=True).drop("text")
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
