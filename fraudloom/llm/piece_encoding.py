@@ -2,7 +2,8 @@
 
 The lattice is built once for each distinct word, which gives the corpus a *lexicon*. Its most frequent words, up to
 a fixed number of bytes, are broadcast. So the words that would be hot join keys are never shuffled. The remaining
-rare words reach their documents by a join.
+rare words reach their documents by a join. The broadcast and the joined texts travel compressed with zstd, which
+packs text a third tighter than Spark's default codec.
 """
 
 from collections.abc import Iterator
@@ -11,6 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,15 +49,18 @@ def encode(documents: DataFrame, model: PieceModel, broadcast_bytes: int = 32 <<
 
     @F.arrow_udf("ids array<int>, round_trip boolean")
     def to_ids(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, entries in batches:
-            for part in arrays.text_portions(texts, _LOOKUP_BYTES):
-                own = pa.Table.from_struct_array(pc.list_flatten(entries[part])).cast(frequent.value.schema)
-                for some, ids in _look_up(texts[part], splitter, pa.concat_tables([frequent.value, own]), unknown_id):
+        shared = pa.ipc.open_stream(frequent.value).read_all()
+        for squeezed, entries in batches:
+            sizes = np.array([zstandard.frame_content_size(item.as_buffer()) for item in squeezed], dtype=np.int64)
+            for part in arrays.portions(sizes, _LOOKUP_BYTES):
+                own = pa.Table.from_struct_array(pc.list_flatten(entries[part])).cast(shared.schema)
+                texts = _expanded(squeezed[part])
+                for some, ids in _look_up(texts, splitter, pa.concat_tables([shared, own]), unknown_id):
                     same = pc.equal(joiner.join(ids), some) if verify else pa.nulls(len(ids), pa.bool_())
                     yield arrays.as_struct(ids=ids, round_trip=same)
 
-    text = F.coalesce(F.make_valid_utf8("row.text"), F.lit(""))
-    encoded = rows.drop("text").join(extras, "key", "left").select("row", fields_of(to_ids(text, "entries")))
+    joined = rows.withColumn("text", F.arrow_udf(_squeezed, "binary")("text")).join(extras, "key", "left")
+    encoded = joined.select("row", fields_of(to_ids("text", "entries")))
     encoded = encoded.withColumn("n_tokens", F.size("ids").cast("long"))
     return unpack(encoded, "ids", "n_tokens", *(["round_trip"] if verify else []))
 
@@ -112,8 +117,10 @@ def _split_lexicon(lexicon: DataFrame, limit: int) -> tuple[Broadcast, DataFrame
     levels = sorted(lexicon.groupBy(level).agg(size).collect(), reverse=True)
     fitting = np.cumsum([size for _, size in levels]) <= limit
     is_frequent = level >= levels[fitting.sum() - 1][0] if fitting.any() else F.lit(False)
-    frequent = lexicon.where(is_frequent).select("word", "ids").toArrow().combine_chunks()
-    return lexicon.sparkSession.sparkContext.broadcast(frequent), lexicon.where(~is_frequent)
+    frequent, sink = lexicon.where(is_frequent).select("word", "ids").toArrow().sort_by("word"), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, frequent.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(frequent)
+    return lexicon.sparkSession.sparkContext.broadcast(sink.getvalue().to_pybytes()), lexicon.where(~is_frequent)
 
 
 def _rare_entries(rows: DataFrame, splitter: WordSplitter, frequent: Broadcast, rare: DataFrame) -> DataFrame:
@@ -121,10 +128,11 @@ def _rare_entries(rows: DataFrame, splitter: WordSplitter, frequent: Broadcast,
 
     @F.arrow_udf("array<string>")
     def rare_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        shared = pa.ipc.open_stream(frequent.value).read_all()["word"]
         for texts in batches:
             for part in arrays.text_portions(texts, _LOOKUP_BYTES):
                 words, offsets = _split(texts[part], splitter)
-                is_rare = pc.invert(pc.is_in(words, frequent.value["word"]))
+                is_rare = pc.invert(pc.is_in(words, shared))
                 before = np.searchsorted(np.flatnonzero(is_rare), offsets)
                 yield arrays.as_lists(words.filter(is_rare).combine_chunks(), before)
 
@@ -133,6 +141,16 @@ def _rare_entries(rows: DataFrame, splitter: WordSplitter, frequent: Broadcast,
     return needs.join(rare, "word").groupBy("key").agg(F.collect_set(F.struct("word", "ids")).alias("entries"))
 
 
+def _squeezed(texts: pa.Array) -> pa.Array:
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.array((compress(text.as_buffer()) for text in texts), pa.binary())
+
+
+def _expanded(squeezed: pa.Array) -> pa.Array:
+    decompress = zstandard.ZstdDecompressor().decompress
+    return pa.array((decompress(item.as_buffer()) for item in squeezed), pa.large_binary()).view(pa.large_string())
+
+
 def _split(texts: pa.Array, splitter: WordSplitter) -> tuple[pa.ChunkedArray, np.ndarray]:
     words, offsets = zip(*(splitter.split(texts[part]) for part in arrays.text_portions(texts, _PORTION_BYTES)))
     return pa.chunked_array(words), arrays.offsets_of(np.concatenate([np.diff(part) for part in offsets]))
