@@ -67,28 +67,32 @@ def _fallback_ids(character: Column, model: PieceModel) -> Column:
 def _best_path(edges: Column, by_merges: bool) -> Column:
     """Fold edges that are sorted by their end. `best[n]` is the best path over the first `n` characters."""
 
-    def path(score: Column, ids: Column, tails: Column) -> Column:
-        return F.array(F.struct(score.alias("score"), ids.alias("ids"), tails.alias("tails")))
+    def path(score: Column, ids: Column, last_edge: Column) -> Column:
+        return F.array(F.struct(score.alias("score"), ids.alias("ids"), last_edge.alias("last_edge")))
 
-    def step(best: Column, edge: Column) -> Column:
-        before = best[edge["start"]]
-        score = before["score"] + edge["score"]
-        better = F.when(F.size(best) > edge["end"], score > best[edge["end"]]["score"]).otherwise(True)
+    def step(best: Column, at: Column) -> Column:
+        edge = edges[at]
+        before, first_to_arrive = best[edge["start"]], F.size(best) == edge["end"]
+        score, last_edge = before["score"] + edge["score"], before["last_edge"]
         if by_merges:
-            better &= ~F.exists(edges, lambda merge: _fires_between(merge, before["tails"], edge))
-        extended = path(score, F.concat(before["ids"], edge["ids"]), edge["tails"])
+            # A merge across the boundary ends inside this piece, so it is sorted between the two pieces.
+            merges = F.slice(edges, last_edge + 2, at - last_edge - 1)
+            better = first_to_arrive & ~F.exists(merges, lambda merge: _fires_between(merge, edges[last_edge], edge))
+        else:
+            better = F.when(first_to_arrive, True).otherwise(score > best[edge["end"]]["score"])
+        extended = path(score, F.concat(before["ids"], edge["ids"]), at)
         return F.when(better, F.concat(F.slice(best, 1, edge["end"]), extended)).otherwise(best)
 
-    empty = path(F.lit(0.0), F.array().cast("array<int>"), F.array().cast("array<float>"))
-    return F.aggregate(edges, empty, step, lambda best: F.element_at(best, -1)["ids"])
+    empty = path(F.lit(0.0), F.array().cast("array<int>"), F.lit(-1))
+    return F.aggregate(F.sequence(F.lit(0), F.size(edges) - 1), empty, step, lambda best: F.element_at(best, -1)["ids"])
 
 
-def _fires_between(merge: Column, tails: Column, edge: Column) -> Column:
-    """Whether `merge` joins the end of the piece before `edge` with the start of `edge` before either is absorbed.
+def _fires_between(merge: Column, before: Column, edge: Column) -> Column:
+    """Whether `merge` joins the end of the edge `before` with the start of `edge` while neither is absorbed yet.
 
     Of merges with equal priority the leftmost goes first.
     """
-    left = F.get(tails, merge["joint"] - merge["start"] - 1)
+    left = F.get(before["tails"], merge["joint"] - merge["start"] - 1)
     right = F.get(edge["heads"], merge["end"] - merge["joint"] - 1)
     first = F.coalesce((merge["priority"] > left) & (merge["priority"] >= right), F.lit(False))
     return (merge["joint"] == edge["start"]) & first
