@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from fraudloom.graph.components import connected_components
 from fraudloom.llm import arrays, minhash
 from fraudloom.llm.minhash import Similarity
-from fraudloom.llm.tables import Workspace, keep, pack, unpack, whole_text
+from fraudloom.llm.tables import Workspace, keep, narrowed, pack, unpack, whole_text
 from fraudloom.operators.skew import lookup
 
 BLOCK_SIGNATURES = 1024
@@ -108,7 +108,8 @@ def _in_shared_buckets(distinct: DataFrame, bands: int, work: Workspace) -> Data
     keys = distinct.select("doc_id", F.posexplode(F.slice("signature", 1, bands)).alias("band", "key"))
     keys = keys.select("doc_id", "band", F.xxhash64("band", "key").alias("bucket"))
     buckets = keys.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
-    found = lookup(keys, work.pin(buckets.where(F.col("size") > 1)), "bucket", "inner", spread_by="doc_id")
+    shared = work.pin(buckets.where(F.col("size") > 1))
+    found = lookup(narrowed(keys, shared, "bucket"), shared, "bucket", "inner", spread_by="doc_id", drawn_from=keys)
     entry = F.struct("band", F.ceil(F.col("size") / BLOCK_SIGNATURES).alias("blocks"))
     members = found.groupBy("doc_id").agg(F.collect_list(entry).alias("buckets"), F.min("first").alias("family"))
     return members.join(distinct.drop("content"), "doc_id")
@@ -162,7 +163,7 @@ def _in_first_shared_band(
 
 def _verified(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """For each tile in which a representative has links: their number, and the least id that they connect it to."""
-    needed = texts.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
+    needed = narrowed(texts, candidates, "doc_id").join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
     needed = needed.groupBy("doc_id").agg(F.min_by("text", "version").alias("text"))
     tiles = candidates.join(needed, "doc_id").repartition(*_TEXT_TILE).sortWithinPartitions(*_TEXT_TILE, "doc_id")
     return tiles.mapInArrow(partial(_verify_tiles, similarity=similarity), "doc_id long, n_links long, anchor long")
