@@ -54,6 +54,15 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, corpus(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("query", [queries.nearest_vectors, queries.repeated_passages])
+def test_results_are_rebuilt_unchanged_when_all_shuffle_output_is_lost(spark, data_root, as_if_large, query):
+    result = query(spark, str(data_root / "sf0.001"))
+    before = sorted(result.collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert before and sorted(result.collect()) == before
+
+
 def test_similar_documents_are_those_of_brute_force(spark, folder):
     texts = dict(Corpus(spark, folder).texts.collect())
     assert set(queries.similar_documents(spark, folder).collect()) == brute_force(texts)

@@ -52,6 +52,11 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, model, model_file,
         assert (row.ids, row.n_tokens, row.back) == (library.encode(row.text or ""), len(row.ids), row.text or "")
 
 
+def test_verifying_shows_the_texts_that_do_not_come_back(spark, model):
+    rows = encode(documents(spark, enumerate(["a b", None, "a▁b"])), model, verify=True).collect()
+    assert {row.text: row.round_trip for row in rows} == {"a b": True, None: True, "a▁b": False}
+
+
 def test_a_unigram_model_takes_the_path_with_the_best_score(spark, model_file, texts, tmp_path):
     def to_unigram(proto):
         proto.trainer_spec.model_type = proto.trainer_spec.UNIGRAM
