@@ -28,7 +28,7 @@ LONGEST_LATTICE_WORD = 128
 _TASK_CHARACTERS = 200_000
 _MOST_TASKS = 200_000
 _PORTION_BYTES = 1 << 20
-_LOOKUP_BYTES = 16 << 20
+_LOOKUP_BYTES = 10 << 20
 
 
 def encode(documents: DataFrame, model: PieceModel, broadcast_bytes: int = 32 << 20, verify: bool = False) -> DataFrame:
@@ -152,6 +152,8 @@ def _expanded(squeezed: pa.Array) -> pa.Array:
 
 
 def _split(texts: pa.Array, splitter: WordSplitter) -> tuple[pa.ChunkedArray, np.ndarray]:
+    # Arrow would otherwise hold on to the hash tables of the portion before.
+    pa.default_memory_pool().release_unused()
     words, offsets = zip(*(splitter.split(texts[part]) for part in arrays.text_portions(texts, _PORTION_BYTES)))
     return pa.chunked_array(words), arrays.offsets_of(np.concatenate([np.diff(part) for part in offsets]))
 
