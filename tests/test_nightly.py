@@ -246,6 +246,8 @@ def test_the_command_line_lists_and_runs_queries(spark, tmp_path, capsys):
     data, output = dataset(spark, tmp_path / "data", **BANK), str(tmp_path / "result")
     assert cli.main(["query", "feed_manifest", "--data", data.folder, "--output", output]) == 0
     assert spark.read.parquet(output).count() == len(BANK["feed_files"])
+    assert cli.main(["status", "--warehouse", str(tmp_path / "warehouse"), "--history", data.folder]) == 0
+    assert "passport_blacklist" in capsys.readouterr().out and not (tmp_path / "warehouse").exists()
 
 
 def test_a_mart_that_is_built_twice_in_one_location_replaces_its_days(spark, tmp_path):
