@@ -68,6 +68,13 @@ def list_parts(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False), offsets_of(sizes)
 
 
+def places_in(distinct: pa.Array, known: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Where each of a few distinct values stands among many known ones, or -1. Only the few go in a hash table."""
+    found, places = pc.index_in(known, distinct), np.full(len(distinct), -1, dtype=np.int32)
+    places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+    return places
+
+
 def as_struct(**fields: np.ndarray | pa.Array) -> pa.Array:
     """Several columns as one."""
     return pa.record_batch(fields).to_struct_array()

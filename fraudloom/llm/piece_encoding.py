@@ -90,8 +90,8 @@ def _word_counts(rows: DataFrame, splitter: WordSplitter) -> DataFrame:
 def _count_words(batches: Iterator[pa.RecordBatch], splitter: WordSplitter) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in arrays.text_portions(batch["text"], _LOOKUP_BYTES):
-            counts = pc.value_counts(_split(batch["text"][part], splitter)[0])
-            yield pa.record_batch(counts.flatten(), names=["word", "count"])
+            distinct, numbers, _ = _split(batch["text"][part], splitter)
+            yield pa.record_batch({"word": distinct, "count": np.bincount(numbers)})
 
 
 def _lexicon(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -131,10 +131,9 @@ def _rare_entries(rows: DataFrame, splitter: WordSplitter, frequent: Broadcast,
         shared = pa.ipc.open_stream(frequent.value).read_all()["word"]
         for texts in batches:
             for part in arrays.text_portions(texts, _LOOKUP_BYTES):
-                words, offsets = _split(texts[part], splitter)
-                is_rare = pc.invert(pc.is_in(words, shared))
-                before = np.searchsorted(np.flatnonzero(is_rare), offsets)
-                yield arrays.as_lists(words.filter(is_rare).combine_chunks(), before)
+                distinct, numbers, offsets = _split(texts[part], splitter)
+                rare_at = np.flatnonzero((arrays.places_in(distinct, shared) < 0)[numbers])
+                yield arrays.as_lists(distinct.take(numbers[rare_at]), np.searchsorted(rare_at, offsets))
 
     needs = rows.select("key", F.explode(F.array_distinct(rare_words("text"))).alias("word"))
     needs = needs.where(F.lit(not rare.isEmpty()))
@@ -151,24 +150,27 @@ def _expanded(squeezed: pa.Array) -> pa.Array:
     return pa.array((decompress(item.as_buffer()) for item in squeezed), pa.large_binary()).view(pa.large_string())
 
 
-def _split(texts: pa.Array, splitter: WordSplitter) -> tuple[pa.ChunkedArray, np.ndarray]:
+def _split(texts: pa.Array, splitter: WordSplitter) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of the texts, every word's number among them, and each text's offset in the numbers."""
     # Arrow would otherwise hold on to the hash tables of the portion before.
     pa.default_memory_pool().release_unused()
     words, offsets = zip(*(splitter.split(texts[part]) for part in arrays.text_portions(texts, _PORTION_BYTES)))
-    return pa.chunked_array(words), arrays.offsets_of(np.concatenate([np.diff(part) for part in offsets]))
+    numbered, counts = pa.concat_arrays(words).dictionary_encode(), np.concatenate([np.diff(part) for part in offsets])
+    return numbered.dictionary, numbered.indices.to_numpy(), arrays.offsets_of(counts)
 
 
 def _look_up(
     texts: pa.Array, splitter: WordSplitter, lexicon: pa.Table, unknown_id: int | None
 ) -> Iterator[tuple[pa.Array, pa.Array]]:
     """One portion of the texts after the other, with their ids."""
-    words, offsets = _split(texts, splitter)
-    entries, ids_of = pc.index_in(words, lexicon["word"]).combine_chunks(), lexicon["ids"].combine_chunks()
-    if entries.null_count:
+    distinct, numbers, offsets = _split(texts, splitter)
+    entries = arrays.places_in(distinct, lexicon["word"])
+    if (entries < 0).any():
         raise RuntimeError("the documents changed between two reads; store them before encoding them")
+    ids_of = lexicon["ids"].combine_chunks().take(entries)
     for part in arrays.text_portions(texts, _PORTION_BYTES):
         bounds = offsets[part.start : part.stop + 1]
-        ids, word_offsets = arrays.list_parts(ids_of.take(entries[bounds[0] : bounds[-1]]))
+        ids, word_offsets = arrays.list_parts(ids_of.take(numbers[bounds[0] : bounds[-1]]))
         text_offsets = word_offsets[bounds - bounds[0]]
         if unknown_id is not None:
             ids, text_offsets = _one_id_per_run(ids, text_offsets, unknown_id)

@@ -80,8 +80,7 @@ class WordEncoder(TextEncoder):
         """The place of each word among the remembered ones, which grow by those that are new."""
         if self.words.nbytes + self.ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        found, places = pc.index_in(self.words, distinct), np.full(len(distinct), -1, dtype=np.int32)
-        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        places = arrays.places_in(distinct, self.words)
         words, ids, letters_only = [self.words], [self.ids], np.asarray(pc.utf8_is_alpha(distinct))
         for kind, encode in ((letters_only, self._together), (~letters_only, self._one_by_one)):
             new = np.flatnonzero(kind & (places < 0))
