@@ -6,7 +6,7 @@ are grouped by word, and a higher-order `aggregate` folds the Viterbi recursion
 For a unigram model the best path is the one with the highest sum of scores. A BPE model's scores are merge
 priorities, whose sum means nothing. But a sequence of pieces is the BPE encoding exactly if no merge would have
 fired across any of its boundaries (Berglund and van der Merwe, 2023). Such a merge is itself an edge of the lattice,
-so the same fold finds the encoding when it forbids those steps. Either way the ids are the model's own.
+so the same recursion finds the encoding when it forbids those steps. Either way the ids are the model's own.
 """
 
 import math
@@ -28,7 +28,7 @@ def segment(words: DataFrame, model: PieceModel) -> DataFrame:
     If the words are partitioned by `word`, no edge is shuffled.
     """
     grouped = lattice(words, model).groupBy(*words.columns).agg(F.collect_list("edge").alias("edges"))
-    ids = let(F.sort_array("edges"), lambda edges: _best_path(edges, model.by_merges))
+    ids = let(F.sort_array("edges"), _allowed_path if model.by_merges else _best_path)
     return grouped.select(*words.columns, ids.alias("ids"))
 
 
@@ -42,16 +42,15 @@ def lattice(words: DataFrame, model: PieceModel) -> DataFrame:
     substrings = spans.withColumn("piece", F.substr("word", start + 1, end - start))
     matches = substrings.join(F.broadcast(pieces), "piece", "left")
     whole = F.array(F.lit(-math.inf).cast("float"))
-    edge = F.struct(
-        end,
-        start,
+    for_merges = [
         F.when(F.col("cut") > 0, start + F.col("cut")).otherwise(-1).alias("joint"),
-        "priority",
-        F.coalesce("score", F.lit(model.unknown_score)).alias("score"),
-        F.coalesce("ids", _fallback_ids(F.col("piece"), model)).alias("ids"),
+        F.col("priority"),
         F.coalesce("heads", whole).alias("heads"),
         F.coalesce("tails", whole).alias("tails"),
-    )
+    ]
+    for_scores = [F.coalesce("score", F.lit(model.unknown_score)).alias("score")]
+    ids = F.coalesce("ids", _fallback_ids(F.col("piece"), model)).alias("ids")
+    edge = F.struct(end, start, ids, *(for_merges if model.by_merges else for_scores))
     return matches.where(F.col("ids").isNotNull() | (end - start == 1)).select(*words.columns, edge.alias("edge"))
 
 
@@ -64,35 +63,55 @@ def _fallback_ids(character: Column, model: PieceModel) -> Column:
     return F.slice(ids, 1, F.octet_length(character))
 
 
-def _best_path(edges: Column, by_merges: bool) -> Column:
+def _best_path(edges: Column) -> Column:
     """Fold edges that are sorted by their end. `best[n]` is the best path over the first `n` characters."""
 
-    def path(score: Column, ids: Column, last_edge: Column) -> Column:
-        return F.array(F.struct(score.alias("score"), ids.alias("ids"), last_edge.alias("last_edge")))
+    def path(score: Column, ids: Column) -> Column:
+        return F.array(F.struct(score.alias("score"), ids.alias("ids")))
 
-    def step(best: Column, at: Column) -> Column:
-        edge = edges[at]
-        before, first_to_arrive = best[edge["start"]], F.size(best) == edge["end"]
-        score, last_edge = before["score"] + edge["score"], before["last_edge"]
-        if by_merges:
-            # A merge across the boundary ends inside this piece, so it is sorted between the two pieces.
-            merges = F.slice(edges, last_edge + 2, at - last_edge - 1)
-            better = first_to_arrive & ~F.exists(merges, lambda merge: _fires_between(merge, edges[last_edge], edge))
-        else:
-            better = F.when(first_to_arrive, True).otherwise(score > best[edge["end"]]["score"])
-        extended = path(score, F.concat(before["ids"], edge["ids"]), at)
+    def step(best: Column, edge: Column) -> Column:
+        before = best[edge["start"]]
+        score = before["score"] + edge["score"]
+        better = F.when(F.size(best) == edge["end"], True).otherwise(score > best[edge["end"]]["score"])
+        extended = path(score, F.concat(before["ids"], edge["ids"]))
         return F.when(better, F.concat(F.slice(best, 1, edge["end"]), extended)).otherwise(best)
 
-    empty = path(F.lit(0.0), F.array().cast("array<int>"), F.lit(-1))
-    return F.aggregate(F.sequence(F.lit(0), F.size(edges) - 1), empty, step, lambda best: F.element_at(best, -1)["ids"])
+    empty = path(F.lit(0.0), F.array().cast("array<int>"))
+    return F.aggregate(edges, empty, step, lambda best: F.element_at(best, -1)["ids"])
+
+
+def _allowed_path(edges: Column) -> Column:
+    """The same recursion where a step is either allowed or not. `last[n]` is the edge by which a path reaches `n`.
+
+    Exactly one path reaches each place. So the first allowed edge wins, and the shortest, which comes last, needs
+    no test.
+    """
+
+    def step(last: Column, at: Column) -> Column:
+        edge = edges[at]
+        start, end = edge["start"], edge["end"]
+        # A merge across the boundary ends inside this piece, so it is sorted between the two pieces.
+        merges = F.slice(edges, last[start] + 2, at - last[start] - 1)
+        crossed = F.exists(merges, lambda merge: (merge["joint"] == start) & _fires(merge, edges[last[start]], edge))
+        wins = (F.size(last) == end) & ((start == 0) | (end - start == 1) | ~crossed)
+        return F.call_function("if", wins, F.concat(last, F.array(at)), last)
+
+    def backwards(last: Column) -> Column:
+        def prepend(path: Column, at: Column) -> Column:
+            longer = F.struct(edges[at]["start"].alias("start"), F.concat(edges[at]["ids"], path["ids"]).alias("ids"))
+            return F.call_function("if", (at >= 0) & (last[path["start"]] == at), longer, path)
+
+        empty = F.struct((F.size(last) - 1).alias("start"), F.array().cast("array<int>").alias("ids"))
+        return F.aggregate(F.reverse(last), empty, prepend)["ids"]
+
+    return F.aggregate(F.transform(edges, lambda _, at: at), F.array(F.lit(-1)), step, backwards)
 
 
-def _fires_between(merge: Column, before: Column, edge: Column) -> Column:
+def _fires(merge: Column, before: Column, edge: Column) -> Column:
     """Whether `merge` joins the end of the edge `before` with the start of `edge` while neither is absorbed yet.
 
     Of merges with equal priority the leftmost goes first.
     """
     left = F.get(before["tails"], merge["joint"] - merge["start"] - 1)
     right = F.get(edge["heads"], merge["end"] - merge["joint"] - 1)
-    first = F.coalesce((merge["priority"] > left) & (merge["priority"] >= right), F.lit(False))
-    return (merge["joint"] == edge["start"]) & first
+    return (merge["start"] >= before["start"]) & (merge["priority"] >= right) & (merge["priority"] > left)
