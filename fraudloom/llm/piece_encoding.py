@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from fraudloom.llm import arrays
-from fraudloom.llm.piece_lattice import segment
+from fraudloom.llm.piece_lattice import ONE_PASS_GROUPING, segment
 from fraudloom.llm.piece_model import PieceModel, WordSplitter
 from fraudloom.llm.tables import Workspace, fields_of, keep, pack, row_key, unpack, whole_text
+from fraudloom.session import overridden
 
 # A word's lattice is one row, so it must stay small. The rare longer runs are encoded by the model's own library.
 LONGEST_LATTICE_WORD = 128
@@ -43,7 +44,8 @@ def encode(documents: DataFrame, model: PieceModel, broadcast_bytes: int = 32 <<
     rows = pack(documents, key=row_key(), text=whole_text())
     with Workspace(documents.sparkSession) as work:
         words = work.pin(_word_counts(rows, splitter))
-        lexicon = work.pin(_lexicon(words, model))
+        with overridden(documents.sparkSession, ONE_PASS_GROUPING):
+            lexicon = work.pin(_lexicon(words, model))
         frequent, rare = _split_lexicon(lexicon, broadcast_bytes)
         extras = keep(_rare_entries(rows, splitter, frequent, rare))
 

@@ -19,15 +19,17 @@ from fraudloom.llm.piece_model import PieceModel
 from fraudloom.llm.tables import let
 from fraudloom.session import small_table
 
+ONE_PASS_GROUPING = {"spark.sql.execution.replaceHashWithSortAgg": "true"}
 _PIECES = "piece string, ids array<int>, score double, priority float, cut int, heads array<float>, tails array<float>"
 
 
 def segment(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add the `ids` of each `word`. Words are distinct, normalised and not empty, and other columns are handed on.
 
-    If the words are partitioned by `word`, no edge is shuffled.
+    If the words are partitioned by `word`, no edge is shuffled. Under `ONE_PASS_GROUPING` none is serialised either.
     """
-    grouped = lattice(words, model).groupBy(*words.columns).agg(F.collect_list("edge").alias("edges"))
+    by_word = lattice(words, model).sortWithinPartitions(*words.columns).groupBy(*words.columns)
+    grouped = by_word.agg(F.collect_list("edge").alias("edges"))
     ids = let(F.sort_array("edges"), _allowed_path if model.by_merges else _best_path)
     return grouped.select(*words.columns, ids.alias("ids"))
 
@@ -91,20 +93,20 @@ def _allowed_path(edges: Column) -> Column:
         edge = edges[at]
         start, end = edge["start"], edge["end"]
         # A merge across the boundary ends inside this piece, so it is sorted between the two pieces.
-        merges = F.slice(edges, last[start] + 2, at - last[start] - 1)
-        crossed = F.exists(merges, lambda merge: (merge["joint"] == start) & _fires(merge, edges[last[start]], edge))
-        wins = (F.size(last) == end) & ((start == 0) | (end - start == 1) | ~crossed)
-        return F.call_function("if", wins, F.concat(last, F.array(at)), last)
+        between, before = F.sequence(last[start] + 1, at, F.lit(1)), edges[last[start]]
+        crossed = F.exists(between, lambda merge: (edges[merge]["joint"] == start) & _fires(edges[merge], before, edge))
+        wins = (F.size(last) == end) & ((start == 0) | (edge["joint"] < 0) | ~crossed)
+        return F.call_function("if", wins, F.array_append(last, at), last)
 
     def backwards(last: Column) -> Column:
-        def prepend(path: Column, at: Column) -> Column:
-            longer = F.struct(edges[at]["start"].alias("start"), F.concat(edges[at]["ids"], path["ids"]).alias("ids"))
-            return F.call_function("if", (at >= 0) & (last[path["start"]] == at), longer, path)
+        def prepend(path: Column, _: Column) -> Column:
+            start = edges[path[0]]["start"]
+            return F.call_function("if", start > 0, F.array_prepend(path, last[start]), path)
 
-        empty = F.struct((F.size(last) - 1).alias("start"), F.array().cast("array<int>").alias("ids"))
-        return F.aggregate(F.reverse(last), empty, prepend)["ids"]
+        path = F.aggregate(last, F.array(F.element_at(last, -1)), prepend)
+        return F.flatten(F.transform(path, lambda at: edges[at]["ids"]))
 
-    return F.aggregate(F.transform(edges, lambda _, at: at), F.array(F.lit(-1)), step, backwards)
+    return F.aggregate(F.sequence(F.lit(0), F.size(edges) - 1), F.array(F.lit(-1)), step, backwards)
 
 
 def _fires(merge: Column, before: Column, edge: Column) -> Column:
