@@ -8,8 +8,9 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from fraudloom.llm import recipe
 from fraudloom.llm.piece_encoding import decode, encode
-from fraudloom.llm.piece_lattice import lattice, segment
+from fraudloom.llm.piece_lattice import ONE_PASS_GROUPING, lattice, segment
 from fraudloom.llm.piece_model import PieceModel
+from fraudloom.session import overridden
 from tests.builders import frame
 from tests.llm.texts import ODD_TEXTS, documents, has_clashes_intact, plan_of, prose, with_clashes
 
@@ -99,3 +100,9 @@ def test_the_lattice_is_a_join_and_its_edges_are_never_shuffled(spark, model):
     assert sorted(spans.collect()) == [(0, 1), (0, 2), (1, 2), (2, 3)]
     plan = plan_of(segment(words, model))
     assert "BroadcastHashJoin" in plan and plan.count("hashpartitioning") == 1 and "Python" not in plan
+
+
+def test_edges_are_grouped_by_a_single_aggregate(spark, model):
+    words = frame(spark, "word string", [("the",)]).repartition(2, "word")
+    with overridden(spark, ONE_PASS_GROUPING):
+        assert plan_of(segment(words, model)).count("Aggregate(") == 1
