@@ -1,8 +1,10 @@
 """Quality rules that judge lines first and documents second. All of it is Spark expressions, with no shuffle."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +15,9 @@ SYMBOL = r"[#*$%&|<>]"
 # The end of a sentence: its mark, perhaps closing quotes or brackets, then white space or the end of the line.
 _SENTENCE_END = r"""[.!?…:;]["'”’»)\]]*(?:\s|$)|[。！？।؟]"""
 _REPEATED_MARKS = r"[!?]{2,}"
-_MENU_SEPARATOR = r"(?<=\s)[|>»›·•/](?!\S)"
+_MENU_SEPARATOR = r"[|>»›·•/](?<=\s.)(?!\S)"
+# Lines without any of the marks in the three patterns need not have them counted.
+_ANY_MARK = r"[#*$%&|<>»›·•/!?]"
 
 # Lines that are nothing but one of these are links or buttons.
 MENU_LABELS = (
@@ -101,21 +105,29 @@ def clean_lines(documents: DataFrame, rules: LineRules = LineRules()) -> DataFra
 def _fault(line: Column, rules: LineRules) -> Column:
     """The first rule that a line breaks, or null."""
 
-    def judge(n_words: Column) -> Column:
+    def judge(has_marks: Column) -> Column:
         def crowded(pattern: str, share: float, least: int) -> Column:
-            return F.regexp_count(line, F.lit(pattern)) > F.greatest(share * n_words, F.lit(least - 1))
+            count = F.regexp_count(line, F.lit(pattern))
+            return has_marks & let(count, lambda found: (found >= least) & (found > share * F.size(words_of(line))))
 
         label = line.rlike(rf"(?iu)^\W*+{_any_of(rules.menu_labels)}\W*+$")
-        stock = (n_words <= rules.longest_boilerplate_words) & line.rlike(f"(?iu){_any_of(rules.boilerplate_phrases)}")
+        short = line.rlike(rf"^\s*+(?:\S++\s*+){{0,{rules.longest_boilerplate_words}}}+\z")
         noisy = crowded(SYMBOL, rules.most_symbols, 3) | crowded(_REPEATED_MARKS, rules.most_repeated_marks, 2)
         return (
-            F.when(n_words == 0, F.lit(None).cast("string"))
+            F.when(~line.rlike(WORD), F.lit(None).cast("string"))
             .when(label | crowded(_MENU_SEPARATOR, rules.most_separators, 1), "navigation")
-            .when(stock, "boilerplate")
+            .when(short & _holds_any(line, rules.boilerplate_phrases), "boilerplate")
             .when(~line.rlike(_SENTENCE_END) | noisy, "punctuation")
         )
 
-    return let(F.size(words_of(line)), judge).alias("fault")
+    return let(line.rlike(_ANY_MARK), judge).alias("fault")
+
+
+def _holds_any(line: Column, phrases: Sequence[str]) -> Column:
+    def search(lowered: Column) -> Column:
+        return reduce(or_, (lowered.contains(phrase.lower()) for phrase in phrases), F.lit(False))
+
+    return let(F.lower(line), search)
 
 
 def _any_of(phrases: Sequence[str]) -> str:
@@ -152,16 +164,32 @@ def _characters(words: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting the windows, each followed by its position, puts equal ones side by side in n log n steps."""
+    """Sorting the windows, each followed by its position, puts equal ones side by side in n log n steps.
 
-    def repeated(entries: Column) -> Column:
-        def has_twin(windows: Column, at: Column) -> Column:
-            return (windows[at] == F.get(windows, at - 1)) | (windows[at] == F.get(windows, at + 1))
+    That is done twice: cheaply with the hashes of all windows, then exactly with the words of those that met.
+    """
 
-        windows = F.transform(entries, lambda entry: F.substring_index(entry, " ", 3))
-        return let(windows, lambda bound: F.filter(entries, lambda _, at: has_twin(bound, at)))
+    def window(at: Column) -> list[Column]:
+        return [words[at], words[at + 1], words[at + 2]]
 
     positions = F.sequence(F.lit(0), F.size(words) - 3)
-    entries = F.transform(positions, lambda at: F.concat_ws(" ", words[at], words[at + 1], words[at + 2], at))
-    starts = F.transform(let(F.sort_array(entries), repeated), lambda e: F.substring_index(e, " ", -1).cast("int"))
+    hashed = F.transform(positions, lambda at: F.shiftleft(F.hash(*window(at)).cast("long"), 32).bitwiseOR(at))
+    met = _with_twins(hashed, lambda entry: F.shiftright(entry, 32))
+    suspects = F.transform(F.array_distinct(met), lambda entry: entry.bitwiseAND(0x7FFFFFFF).cast("int"))
+    spelled = F.transform(suspects, lambda at: F.concat_ws(" ", *window(at), at))
+    repeated = _with_twins(spelled, lambda entry: F.substring_index(entry, " ", 3))
+    starts = F.transform(repeated, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
     return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their key with another. Those between two twins come twice."""
+
+    def twins(ordered: Column) -> Column:
+        later = F.filter(F.sequence(F.lit(0), F.size(ordered)), lambda at: equal(ordered, at))
+        return F.flatten(F.transform(later, lambda at: F.array(ordered[at - 1], ordered[at])))
+
+    def equal(ordered: Column, at: Column) -> Column:
+        return key(F.get(ordered, at)) == key(F.get(ordered, at - 1))
+
+    return let(F.sort_array(entries), twins)

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fraudloom.llm.line_rules import LINE_FAULTS, LineRules, clean_lines
 from tests.llm.texts import ODD_TEXTS, documents, has_clashes_intact, junk, plan_of, prose, with_clashes
@@ -15,6 +16,7 @@ LINES = {
     "これは文です。": None,
     "   ": None,
     prose(40, 1).replace("\n", " ") + " It explains the privacy policy.": None,
+    "Tea and/or cake.": None,
     "Home | News | About.": "navigation",
     "Shop > Garden > Tools": "navigation",
     "[Read more...]": "navigation",
@@ -65,6 +67,18 @@ def test_measures(spark):
         assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == measures, text
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    size = 300_000
+    windows = spark.range(size - 2).select(F.hash(*((F.col("id") + at).cast("string") for at in range(3))))
+    assert windows.distinct().count() < size - 2
+    assert cleaned(spark, [" ".join(map(str, range(size)))])[0].n_repeat_words == 0
+
+
+def test_a_stock_phrase_condemns_a_line_of_up_to_thirty_words(spark):
+    rows = cleaned(spark, [" word\t" * count + "PRIVACY POLICY. \r" for count in (28, 29)])
+    assert [row.n_boilerplate_lines for row in rows] == [1, 0]
+
+
 def test_odd_rows(spark):
     rows = clean_lines(with_clashes(documents(spark, [(None, text) for text in ODD_TEXTS] * 2))).collect()
     assert len(rows) == 2 * len(ODD_TEXTS) and has_clashes_intact(rows)
