@@ -22,7 +22,6 @@ import zlib
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 
 from fraudloom.llm import arrays
 
@@ -31,7 +30,7 @@ MAX_ALPHABET = 1 << 19
 
 _HEADER = "<4sIQII"
 _HEADER_BYTES = struct.calcsize(_HEADER)
-_MAGIC, _VERSION = b"TKRC", 1
+_MAGIC, _VERSION = b"TKRC", 2
 # Probabilities are whole numbers that add up to 2^28: frequencies of 20 bits times weights of 8 bits.
 _FREQUENCY_BITS, _WEIGHT_BITS = 20, 8
 _TOTAL_BITS = _FREQUENCY_BITS + _WEIGHT_BITS
@@ -40,10 +39,12 @@ _SLOT_BITS = 11
 _SLOT_SHIFT = _FREQUENCY_BITS - _SLOT_BITS
 _PRIOR_WEIGHT = 256
 _CONTEXT_BITS = 10
-# Hit rates have 16 bits and forget at this rate. At most 15/16 of the weight goes to orders 1 and 2.
-_FORGETTING_SHIFT, _MOST_WEIGHT = 6, 240
+# The hit rates of orders 1 and 2 are the low and high half of one integer, and a rate's high byte is its weight.
+# Each step takes a 64th off both and rewards a hit, so that at most 15/16 of the weight goes to these orders.
+_FORGETTING_SHIFT, _FORGETTING_MASK, _REWARD = 6, 0x03FF03FF, np.uint32(960)
 # The coder's range lies above 2^30 and up to 2^62, and it moves by digits of 32 bits.
 _LOW_BITS, _DIGIT_BITS = 30, 32
+_STRIP_ROWS = 32
 
 
 class DamagedFrame(ValueError):
@@ -57,7 +58,7 @@ def encode(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> bytes:
     prior = np.add.reduceat(counts, _class_bounds(len(alphabet))[:-1]) * _PRIOR_WEIGHT // max(len(ids), 1) + 1
     lanes = -(-len(ids) // block_ids)
     padded = np.pad(ranks, (0, lanes * min(block_ids, len(ids)) - len(ids)))
-    blocks = _encode_blocks(padded.reshape(lanes, -1).T.copy(), _Mixture(lanes, len(alphabet), prior)) if lanes else []
+    blocks = _encode_blocks(padded.reshape(lanes, -1), _Mixture(lanes, len(alphabet), prior)) if lanes else []
     directory = [
         (len(digits), zlib.crc32(digits), zlib.crc32(ids[at * block_ids : (at + 1) * block_ids]))
         for at, digits in enumerate(blocks)
@@ -76,29 +77,27 @@ def decode(frame: bytes | memoryview, blocks: slice = slice(None)) -> np.ndarray
         return np.empty(0, dtype="<u4")
     _check(chosen, parts, directory[:, 1])
     ranks = _decode_blocks(parts, min(block_ids, count), _Mixture(len(parts), len(alphabet), prior))
-    decoded = [alphabet.take(lane[: count - at * block_ids]) for at, lane in zip(chosen, ranks.T.copy())]
+    decoded = [_read(alphabet, lane[: count - at * block_ids]) for at, lane in zip(chosen, ranks)]
     _check(chosen, decoded, directory[:, 2])
     return np.concatenate(decoded)
 
 
 class _Mixture:
-    """The models of many blocks, each in a *lane* of its own. Arrays hold one value or one table per lane.
+    """The models of many blocks, each in a *lane* of its own. A table has a column per lane and is kept flat.
 
     Order 0 counts classes of ranks and is even within a class. Orders 1 and 2 each put their whole weight on one
-    rank, their *guess*.
+    rank, their *guess*. Values are unsigned 32-bit integers, several of which fit in one vector instruction.
     """
 
     def __init__(self, lanes: int, alphabet_size: int, prior: np.ndarray):
         bounds = _class_bounds(alphabet_size)
-        self.first_ranks, self.class_sizes, self.class_of = bounds[:-1], np.diff(bounds), arrays.owners_of(bounds)
-        self.counts = np.tile(prior.astype(np.int64), lanes)
-        lane = np.arange(lanes)
-        self.class_base, self.slot_base = lane * len(prior), lane << _SLOT_BITS
-        self.context_base, self.state_base = lane << _CONTEXT_BITS, lane * 4
+        self.first_ranks, self.class_sizes = bounds[:-1, None].astype(np.uint32), np.diff(bounds)[:, None]
+        self.lanes, self.lane, self.class_rows = np.uint32(lanes), np.arange(lanes), arrays.owners_of(bounds) * lanes
+        self.counts, self.uncounted = np.repeat(prior.astype(np.int64), lanes), []
         self.rank_type = np.min_scalar_type(alphabet_size)
         self.followers1, self.followers2 = np.zeros((2, lanes << _CONTEXT_BITS), dtype=self.rank_type)
-        self.hit_rates1, self.hit_rates2 = np.full((2, lanes * 4), 1 << 11)
-        self.last, self.before_last = np.zeros((2, lanes), dtype=np.int64)
+        self.hit_rates, self.state_base = np.full(lanes * 4, 0x07000700, dtype=np.uint32), self.lane * 4
+        self.last, self.before_last = np.zeros((2, lanes), dtype=np.uint32)
         self.position = 0
 
     def predict(self) -> None:
@@ -106,62 +105,79 @@ class _Mixture:
         if self.position % 1024 == 0 or self.position in (128, 384):
             self._refresh_frequencies()
         mask = (1 << _CONTEXT_BITS) - 1
-        self.context1 = self.context_base + (self.last & mask)
-        self.context2 = self.context_base + (((self.before_last * 40503 >> 6) + self.last) & mask)
-        self.guess1 = self.followers1.take(self.context1).astype(np.int64)
-        self.guess2 = self.followers2.take(self.context2).astype(np.int64)
+        self.context1 = self._cells(self.last & mask)
+        self.context2 = self._cells(((self.before_last * 40503 >> 6) + self.last) & mask)
+        self.guess1 = _read(self.followers1, self.context1).astype(np.uint32)
+        self.guess2 = _read(self.followers2, self.context2).astype(np.uint32)
         # Weights are learned apart for guesses that agree, and for order-2 contexts that look unused.
-        self.state = self.state_base + (self.guess1 == self.guess2) + 2 * (self.guess2 == 0)
-        self.rate1, self.rate2 = self.hit_rates1.take(self.state), self.hit_rates2.take(self.state)
-        weight1, weight2 = self.rate1 * _MOST_WEIGHT >> 16, self.rate2 * _MOST_WEIGHT >> 16
+        agree, unused = (self.guess1 == self.guess2).view(np.uint8), (self.guess2 == 0).view(np.uint8)
+        self.state = self.state_base + (agree + unused + unused).astype(np.intp)
+        self.rates = _read(self.hit_rates, self.state)
+        weight1, weight2 = self.rates >> 8 & 0xFF, self.rates >> 24
         self.weight0 = (1 << _WEIGHT_BITS) - weight1 - weight2
         self.mass1, self.mass2 = weight1 << _FREQUENCY_BITS, weight2 << _FREQUENCY_BITS
 
-    def interval(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of all smaller ranks, and that of the rank itself."""
-        below, frequency = self._order0(ranks)
-        start = below * self.weight0 + (self.guess1 < ranks) * self.mass1 + (self.guess2 < ranks) * self.mass2
-        size = frequency * self.weight0 + (self.guess1 == ranks) * self.mass1 + (self.guess2 == ranks) * self.mass2
-        return start, size
-
     def rank_at(self, points: np.ndarray) -> np.ndarray:
         """The rank whose interval holds each point. Taking out the guesses' mass leaves a point of order 0."""
         second_first = self.guess2 < self.guess1
-        start1 = self._order0(self.guess1)[0] * self.weight0 + second_first * self.mass2
-        start2 = self._order0(self.guess2)[0] * self.weight0 + ~second_first * self.mass1
-        passed1 = np.minimum(np.maximum(points - start1, 0), self.mass1)
-        passed2 = np.minimum(np.maximum(points - start2, 0), self.mass2)
+        start1 = self._order0(self.guess1)[0] * self.weight0 + _where(second_first, self.mass2)
+        start2 = self._order0(self.guess2)[0] * self.weight0 + _where(~second_first, self.mass1)
+        passed1 = np.minimum(np.maximum(points, start1) - start1, self.mass1)
+        passed2 = np.minimum(np.maximum(points, start2) - start2, self.mass2)
         points = (points - passed1 - passed2) // self.weight0
-        cells = self.class_base + self.slot_classes.take(self.slot_base + (points >> _SLOT_SHIFT))
-        places = (points - self.origins.take(cells)) // self.frequencies.take(cells)
-        return np.minimum(places, len(self.class_of) - 1)
-
-    def learn(self, ranks: np.ndarray) -> None:
-        """Take in the ranks that really came."""
-        hit2 = ranks == self.guess2
-        hit1 = (ranks == self.guess1) & ~hit2
-        self.hit_rates1[self.state] = self.rate1 + (hit1 * 0xFFFF - self.rate1 >> _FORGETTING_SHIFT)
-        self.hit_rates2[self.state] = self.rate2 + (hit2 * 0xFFFF - self.rate2 >> _FORGETTING_SHIFT)
+        cells = self._cells(_read(self._slot_classes(), self._cells(points >> _SLOT_SHIFT)))
+        return (points - _read(self.origins, cells)) // _read(self.frequencies, cells)
+
+    def advance(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Learn the ranks that really came. Gives the probability that all smaller ranks had, and their own."""
+        below, frequency, cells = self._order0(ranks)
+        hit1, hit2 = (ranks == self.guess1).astype(np.uint32), (ranks == self.guess2).astype(np.uint32)
+        start = below * self.weight0 + _where(self.guess1 < ranks, self.mass1) + _where(self.guess2 < ranks, self.mass2)
+        size = frequency * self.weight0 + hit1 * self.mass1 + hit2 * self.mass2
+        forgotten = self.rates >> _FORGETTING_SHIFT & _FORGETTING_MASK
+        self.hit_rates[self.state] = self.rates - forgotten + np.maximum(hit1, hit2 << 16) * _REWARD
         self.followers1[self.context1] = self.followers2[self.context2] = ranks.astype(self.rank_type)
-        self.counts[self.class_base + self.class_of.take(ranks)] += 1
+        self.uncounted.append(cells)
         self.before_last, self.last, self.position = self.last, ranks, self.position + 1
+        return start.astype(np.uint64), size.astype(np.uint64)
+
+    def _cells(self, rows: np.ndarray) -> np.ndarray:
+        return (rows * self.lanes).astype(np.intp) + self.lane
 
-    def _order0(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cells = self.class_base + self.class_of.take(ranks)
-        frequency = self.frequencies.take(cells)
-        return self.origins.take(cells) + ranks * frequency, frequency
+    def _order0(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        cells = _read(self.class_rows, ranks) + self.lane
+        frequency = _read(self.frequencies, cells)
+        return _read(self.origins, cells) + ranks * frequency, frequency, cells
 
     def _refresh_frequencies(self) -> None:
-        counts = self.counts.reshape(-1, len(self.class_sizes))
+        while self.uncounted:
+            np.add.at(self.counts, self.uncounted.pop(), 1)
         least = -(-self.class_sizes >> _SLOT_SHIFT)
-        running = np.cumsum(counts, axis=1)
-        ends = np.cumsum(least) + running * ((1 << _SLOT_BITS) - least.sum()) // running[:, -1:]
-        slots = np.diff(ends, axis=1, prepend=0)
-        frequencies = (slots << _SLOT_SHIFT) // self.class_sizes
-        self.origins = (((ends - slots) << _SLOT_SHIFT) - self.first_ranks * frequencies).ravel()
-        self.frequencies = frequencies.ravel().astype(np.int32)
-        classes = np.tile(np.arange(len(self.class_sizes), dtype=np.uint8), len(counts))
-        self.slot_classes = np.repeat(classes, slots.ravel())
+        running = np.cumsum(self.counts.reshape(-1, self.lanes), axis=0)
+        self.ends = np.cumsum(least, axis=0) + running * ((1 << _SLOT_BITS) - least.sum()) // running[-1]
+        bounds = np.pad(self.ends.astype(np.uint32) << _SLOT_SHIFT, ((1, 0), (0, 0)))
+        frequencies = np.diff(bounds, axis=0) // self.class_sizes.astype(np.uint32)
+        # An origin is where rank 0 would start at the class's frequency. It wraps around if that is below zero.
+        self.origins, self.frequencies = (bounds[:-1] - self.first_ranks * frequencies).ravel(), frequencies.ravel()
+        self.slot_classes = None
+
+    def _slot_classes(self) -> np.ndarray:
+        """The class that each slot belongs to. Only decoding needs this."""
+        if self.slot_classes is None:
+            classes = np.zeros((1 << _SLOT_BITS, self.lanes), dtype=np.uint8)
+            classes[self.ends[:-1], self.lane] = 1
+            for earlier, later in pairwise(classes):
+                later += earlier
+            self.slot_classes = classes.ravel()
+        return self.slot_classes
+
+
+def _read(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return table.take(places, mode="clip")
+
+
+def _where(condition: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return condition.astype(np.uint32) * values
 
 
 def _class_bounds(alphabet_size: int) -> np.ndarray:
@@ -174,66 +190,77 @@ def _class_bounds(alphabet_size: int) -> np.ndarray:
 
 def _by_frequency(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct ids with the most frequent first, their counts, and every id's rank among them."""
-    numbered = pa.array(ids).dictionary_encode()
-    if len(numbered.dictionary) > MAX_ALPHABET:
+    highest = int(ids.max(initial=0))
+    names, numbers = (np.arange(highest + 1), ids) if highest < MAX_ALPHABET else np.unique(ids, return_inverse=True)
+    if len(names) > MAX_ALPHABET:
         raise ValueError(f"a frame holds at most {MAX_ALPHABET} different ids")
-    counts = numbered.indices.value_counts().field("counts").to_numpy()
-    order = np.argsort(-counts, kind="stable")
-    ranks = pa.array(np.argsort(order).astype(np.min_scalar_type(len(order)))).take(numbered.indices)
-    return numbered.dictionary.to_numpy()[order], counts[order], ranks.to_numpy()
+    parts = np.array_split(numbers, len(numbers) // arrays.CACHED_BYTES + 1)
+    counts = sum(np.bincount(part, minlength=len(names)) for part in parts)
+    order = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    ranks = np.zeros(len(names), dtype=np.min_scalar_type(len(order)))
+    ranks[order] = np.arange(len(order))
+    return names[order], counts[order], np.concatenate([_read(ranks, part) for part in parts])
+
+
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """A copy made in strips, which stay in the processor's cache."""
+    result = np.empty(matrix.shape[::-1], dtype=matrix.dtype)
+    for start in range(0, len(matrix), _STRIP_ROWS):
+        result[:, start : start + _STRIP_ROWS] = matrix[start : start + _STRIP_ROWS].T
+    return result
 
 
 def _encode_blocks(ranks: np.ndarray, model: _Mixture) -> list[np.ndarray]:
-    """The digits of each column of ranks. Digits are written with their carries, which are settled at the end."""
-    steps, lanes = ranks.shape
-    low, width = np.zeros(lanes, dtype=np.int64), np.full(lanes, 1 << _LOW_BITS + _DIGIT_BITS)
-    digits, written = np.zeros((steps + 2, lanes), dtype=np.int64), np.zeros(lanes, dtype=np.int64)
+    """The digits of each row of ranks. Digits are written with their carries, which are settled at the end."""
+    lanes, steps = ranks.shape
+    low, width = np.zeros(lanes, dtype=np.uint64), np.full(lanes, 1 << _LOW_BITS + _DIGIT_BITS, dtype=np.uint64)
+    digits, free = np.zeros((steps + 2) * lanes, dtype=np.uint64), np.arange(lanes)
 
     def emit(chosen: np.ndarray) -> None:
-        digits[written[chosen], chosen] = low[chosen] >> _LOW_BITS
-        low[chosen] = (low[chosen] & (1 << _LOW_BITS) - 1) << _DIGIT_BITS
-        written[chosen] += 1
+        places, values = free[chosen], low[chosen]
+        digits[places] = values >> _LOW_BITS
+        low[chosen] = (values & (1 << _LOW_BITS) - 1) << _DIGIT_BITS
+        free[chosen] = places + lanes
 
-    for row in ranks:
-        row = row.astype(np.int64)
+    for row in _transposed(ranks):
         model.predict()
-        start, size = model.interval(row)
-        model.learn(row)
+        start, size = model.advance(row.astype(np.uint32))
         unit = width >> _TOTAL_BITS
         low += unit * start
         width = unit * size
-        narrow = np.flatnonzero(width <= 1 << _LOW_BITS)
+        (narrow,) = (width <= 1 << _LOW_BITS).nonzero()
         emit(narrow)
         width[narrow] <<= _DIGIT_BITS
     emit(np.arange(lanes))
     emit(np.arange(lanes))
-    for later, earlier in pairwise(digits[written.max() - 1 :: -1]):
+    written = free // lanes
+    rows = digits.reshape(-1, lanes)[: written.max()]
+    for later, earlier in pairwise(rows[::-1]):
         earlier += later >> _DIGIT_BITS
-    return [lane[:size] for lane, size in zip(digits[: written.max()].astype("<u4").T.copy(), written)]
+    return [lane[:size] for lane, size in zip(_transposed(rows.astype("<u4")), written)]
 
 
 def _decode_blocks(blocks: list[np.ndarray], steps: int, model: _Mixture) -> np.ndarray:
-    digits = np.concatenate(blocks).astype(np.int64)
+    digits = np.concatenate(blocks).astype(np.uint64)
     # The window of 62 bits ends two bits short of a digit, so the stream is read shifted by as much.
     spare = _DIGIT_BITS - _LOW_BITS
     shifted = (digits[:-1] & (1 << spare) - 1) << _LOW_BITS | digits[1:] >> spare
     read = arrays.offsets_of([len(block) for block in blocks])[:-1]
     value = digits[read] << _LOW_BITS | digits[read + 1] >> spare
-    width = np.full(len(blocks), 1 << _LOW_BITS + _DIGIT_BITS)
+    width = np.full(len(blocks), 1 << _LOW_BITS + _DIGIT_BITS, dtype=np.uint64)
     ranks = np.empty((steps, len(blocks)), dtype=model.rank_type)
     for position in range(steps):
         unit = width >> _TOTAL_BITS
         model.predict()
-        ranks[position] = row = model.rank_at(value // unit)
-        start, size = model.interval(row)
-        model.learn(row)
+        ranks[position] = row = model.rank_at((value // unit).astype(np.uint32))
+        start, size = model.advance(row)
         value -= unit * start
         width = unit * size
-        narrow = np.flatnonzero(width <= 1 << _LOW_BITS)
-        read[narrow] += 1
-        value[narrow] = value[narrow] << _DIGIT_BITS | shifted[read[narrow]]
+        (narrow,) = (width <= 1 << _LOW_BITS).nonzero()
+        read[narrow] = places = read[narrow] + 1
+        value[narrow] = value[narrow] << _DIGIT_BITS | _read(shifted, places)
         width[narrow] <<= _DIGIT_BITS
-    return ranks
+    return _transposed(ranks)
 
 
 def _parse(frame: bytes | memoryview) -> tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -51,6 +51,10 @@ def test_order_2_predicts_where_one_id_is_not_enough():
     assert bits_per_id(np.tile(cycle, 64)) < 1.5
 
 
+def test_a_surprise_can_be_coded_after_both_orders_were_always_right():
+    assert bits_per_id(np.array([*[7] * 1500, 2**32 - 1, *[7, 8] * 1200, 9])) < 1
+
+
 def test_damage_is_found_and_spoils_only_its_block():
     ids = np.random.default_rng(0).integers(0, 50, 250)
     frame = range_coder.encode(ids, 100)
