@@ -40,8 +40,10 @@ def seconds_between(earlier: str, later: str) -> Column:
 
 def epoch_microseconds(time: str) -> Column:
     """Microseconds from the start of 1970 to a time."""
-    seconds = (F.col(time) - moment(datetime(1970, 1, 1))).cast("decimal(18,6)")
-    return (seconds * 1_000_000).cast("long")
+    elapsed = F.col(time) - moment(datetime(1970, 1, 1))
+    seconds = elapsed.cast("long")
+    fraction = elapsed - interval(timedelta(seconds=1)) * seconds
+    return seconds * 1_000_000 + (fraction * 1_000_000).cast("long")
 
 
 def period_number(time: str, length: timedelta) -> Column:

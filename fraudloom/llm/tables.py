@@ -5,12 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraudloom.operators.narrowing import narrowed as narrowed
 from fraudloom.session import overridden
 from fraudloom.storage.scratch import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
-# A bitmap has at most this many words of 64 bits, which bounds its broadcast.
-_BITMAP_WORDS = 1 << 20
 
 
 class Workspace(Scratch):
@@ -46,19 +45,6 @@ def row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def narrowed(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` is in `wanted`, and a few others, without shuffling `rows`. An exact join must follow.
-
-    It goes by a bitmap of the wanted keys' hashes. With many millions of them the bitmap fills and lets more pass.
-    """
-    hashed = F.xxhash64(key)
-    place = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
-    bitmap = wanted.groupBy(place.alias("bitmap_place")).agg(F.bit_or(bit).alias("bitmap_word"))
-    is_set = (place == F.col("bitmap_place")) & (bit.bitwiseAND(F.col("bitmap_word")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once. Spark would compute it again for every element in a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -5,14 +5,13 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from fraudloom.fraud.sequences import timed
 from fraudloom.functions.banking import rejected, succeeded, total_amount
 from fraudloom.functions.times import interval, microseconds
+from fraudloom.operators.narrowing import narrowed
 from fraudloom.operators.sessions import merge_sessions, session_pieces
-from fraudloom.schemas import LONG, MONEY_TOTAL, TEXT, TIME, schema
-from fraudloom.session import overridden
+from fraudloom.schemas import FLAG, LONG, MONEY, MONEY_TOTAL, TEXT, TIME, schema
 from fraudloom.storage.scratch import Scratch
 from fraudloom.streaming import changelog
 from fraudloom.streaming.job import StreamJob
@@ -24,59 +23,62 @@ BURST = schema(
 SESSION = schema(
     card_num=TEXT, started_at=TIME, ended_at=TIME, trans_count=LONG, reject_count=LONG, success_amt=MONEY_TOTAL
 )
-
-# Windows are never closed, so their state has to live on disk rather than in the executors' heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_TERMINAL_USE = schema(terminal=TEXT, trans_date=TIME, declined=FLAG, amt=MONEY)
 
 
 @dataclass(frozen=True)
 class TerminalDeclines(StreamJob):
-    """Sliding windows in which a terminal had at `least` that many rejections."""
+    """Sliding windows in which a terminal had at `least` that many rejections.
+
+    Rows may be any time late, so no window ever closes, and nearly every transaction opens windows of its own. The
+    state is therefore the transactions themselves, by day, and only windows with enough rejections are totalled.
+    """
 
     length: timedelta = timedelta(minutes=20)
     slide: timedelta = timedelta(minutes=10)
     least: int = 3
 
-    output_mode = "update"
+    needed = ("terminal", "trans_date", "amt", "oper_result")
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        with overridden(self.spark, _STATE_ON_DISK):
-            return super().start(*streams, every=every)
+    def process(self, batch: DataFrame, label: str) -> None:
+        uses = batch.dropna(subset=["terminal", "trans_date"]).select(
+            "terminal", "trans_date", rejected().alias("declined"), F.when(rejected(), F.col("amt")).alias("amt")
+        )
+        reach = self._uses().reach(uses, self.length, without=label)
+        earlier = reach.stored.where(among(reach.disturbing, "terminal"))
+        near = uses.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+        with Scratch(self.spark) as scratch:
+            self.table("bursts", BURST).append(self._grown_bursts(near, scratch), label)
+        self._uses().append(uses, label)
+
+    def result(self) -> DataFrame:
+        """A window is written again whenever it grows, so its largest version is the current one."""
+        totals = F.struct("trans_count", "reject_count", "rejected_amt")
+        versions = self.table("bursts", BURST).read().groupBy("terminal", "window_start", "window_end")
+        return versions.agg(F.max(totals).alias("totals")).select("terminal", "window_start", "window_end", "totals.*")
 
-    def combine(self, *streams: DataFrame) -> DataFrame:
+    def _grown_bursts(self, uses: DataFrame, scratch: Scratch) -> DataFrame:
+        """The totals of the windows that have enough rejections and a new row."""
         window = F.window("trans_date", *(f"{microseconds(span)} microseconds" for span in (self.length, self.slide)))
+        ends = {f"window_{end}": F.col("window")[end] for end in ("start", "end")}
+        rows, key = uses.withColumn("window", window).withColumns(ends), ["terminal", "window_start"]
+        if self.least > 0:
+            declines = rows.where("declined").groupBy(key).count()
+            bursts = scratch.pin(declines.where(F.col("count") >= self.least).select(key))
+            rows = narrowed(rows, bursts, *key)
         return (
-            super()
-            .combine(*streams)
-            .dropna(subset=["terminal", "trans_date"])
-            .groupBy("terminal", window)
+            rows.groupBy(*key, "window_end")
             .agg(
                 F.count("*").alias("trans_count"),
-                F.count_if(rejected()).alias("reject_count"),
-                total_amount(rejected()).alias("rejected_amt"),
+                F.count_if("declined").alias("reject_count"),
+                total_amount().alias("rejected_amt"),
+                F.bool_or("is_new").alias("grown"),
             )
-            .where(F.col("reject_count") >= self.least)
-            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+            .where(F.col("grown") & (F.col("reject_count") >= self.least))
         )
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        bursts = self.table("bursts", BURST)
-        if bursts.has(label):
-            # The state advances only as the batch is computed, even if its rows are stored already.
-            batch.write.format("noop").mode("append").save()
-        bursts.append(batch, label)
-
-    def result(self) -> DataFrame:
-        """A window is written again whenever it grows, so its largest version is the current one."""
-        totals = F.struct("trans_count", "reject_count", "rejected_amt")
-        versions = self.table("bursts", BURST).read().groupBy("terminal", "window_start", "window_end")
-        return versions.agg(F.max(totals).alias("totals")).select("terminal", "window_start", "window_end", "totals.*")
+    def _uses(self) -> DailyState:
+        return DailyState(self, "uses", _TERMINAL_USE, "terminal", "trans_date", "trans_date")
 
 
 @dataclass(frozen=True)
