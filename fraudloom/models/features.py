@@ -36,35 +36,38 @@ def with_recent_behaviour(transactions: DataFrame, terminals: DataFrame) -> Data
 
     A value is null where the card, its history, the city or the amount that it needs is missing.
     """
-
-    def located(rows: DataFrame) -> DataFrame:
-        rows = with_city(timed(rows), terminals, "terminal_type")
-        # Unlike the city, this key is never null, so a card's transactions without a city can be cut as well.
-        return rows.withColumn("place", F.concat_ws(":", F.lit("city"), "city"))
-
-    by_city = SlicedOrder.fit(transactions, ["card_num", "place"], TIME_ORDER, prepare=located)
+    located = with_city(timed(transactions), terminals, "terminal_type")
+    # Unlike the city, this key is never null, so the count of transactions without a city can cross a cut as well.
+    place = F.concat_ws(":", F.lit("city"), "city")
     by_card, units = card_order(transactions), log_amount_units()
-    rows = by_card.with_previous(located(transactions), ["trans_date", "amt", "oper_result", "city"], _LOOKBACK)
-    rows = by_card.with_running(rows, sums={"uses": F.lit(1), "priced": units.isNotNull().cast("int"), "units": units})
-    rows = by_city.with_position(by_card.release(rows), "uses_in_city")
 
     backs = range(1, _LOOKBACK + 1)
     recent = {back: holds(elapsed_within(previous("trans_date", back), "trans_date", _RECENT)) for back in backs}
     refused = {back: recent[back] & rejected(previous("oper_result", back)) for back in backs}
+    lately = {
+        "idle_seconds": seconds_between(previous("trans_date"), "trans_date"),
+        "recent_uses": sum(recent[back].cast("int") for back in backs),
+        "recent_rejections": sum(refused[back].cast("int") for back in backs),
+        "city_changed": F.col("city") != F.col(previous("city")),
+        "amount_fell": F.col("amt") < F.col(previous("amt")),
+    }
+    sums = {"uses": F.lit(1), "priced": units.isNotNull().cast("int"), "units": units}
+
+    # All three steps work in the slices of one shuffle by card.
+    rows = by_card.with_previous(located, ["trans_date", "amt", "oper_result", "city"], _LOOKBACK).withColumns(lately)
+    rows = by_card.with_running(rows, sums, drawn_from=timed(transactions)).withColumn("place", place)
+    rows = by_card.with_position(rows, "uses_in_city", within=["place"], drawn_from=located.withColumn("place", place))
+
     earlier_uses = F.col("uses") - 1
     usual_units = F.try_divide(F.col("units") - units, F.col("priced") - 1)
-    described = rows.select(
+    described = by_card.release(rows).select(
         *transactions.columns,
         "terminal_type",
         "city",
         earlier_uses.alias("earlier_uses"),
         F.when(F.col("city").isNotNull(), F.try_divide(F.col("uses_in_city") - 1, earlier_uses)).alias("city_share"),
         ((units - usual_units) / LOG_UNIT).alias("amount_excess"),
-        seconds_between(previous("trans_date"), "trans_date").alias("idle_seconds"),
-        sum(recent[back].cast("int") for back in backs).alias("recent_uses"),
-        sum(refused[back].cast("int") for back in backs).alias("recent_rejections"),
-        (F.col("city") != F.col(previous("city"))).alias("city_changed"),
-        (F.col("amt") < F.col(previous("amt"))).alias("amount_fell"),
+        *lately,
     )
     cardless = transactions.where(F.col("card_num").isNull() & F.col("trans_date").isNotNull())
     return described.unionByName(with_city(cardless, terminals, "terminal_type"), allowMissingColumns=True)

@@ -17,6 +17,7 @@ from fraudloom.functions.banking import rejected
 from fraudloom.functions.times import moment
 from fraudloom.models.convergence import MOST_ITERATIONS, require_convergence
 from fraudloom.models.features import with_recent_behaviour
+from fraudloom.operators.narrowing import marked
 from fraudloom.schemas import LONG, NUMBER, TEXT, schema
 from fraudloom.session import small_table
 from fraudloom.storage.scratch import Scratch
@@ -30,6 +31,7 @@ INTERCEPT = "intercept"
 
 # Partial sums meet in no fixed order, which moves the weights' last bits. Cutting those off makes scores repeatable.
 _WEIGHT_DECIMALS = 4
+_NOT_FEATURES = ("card_num", "terminal", "load_dt", "maybe_wanted")
 
 
 def features() -> dict[str, Column]:
@@ -104,7 +106,9 @@ def train_and_score(
     """
     earlier = F.col("trans_date") < moment(cutoff)
     with Scratch(transactions.sparkSession) as scratch:
-        described = scratch.pin(with_recent_behaviour(transactions, terminals))
+        described = marked(with_recent_behaviour(transactions, terminals), verdicts.dropna(), "trans_id")
+        # An earlier transaction without a verdict has shaped its card's features by now, and is of no further use.
+        described = scratch.pin(described.where(~earlier | F.col("maybe_wanted")).drop(*_NOT_FEATURES))
         model = publish(train(described.where(earlier).join(verdicts.dropna(), "trans_id")), f"{location}/model")
         scores = publish(score(described.where(~earlier), model), f"{location}/scores")
     log.info("quality on the later verdicts: %s", publish(evaluate(scores, verdicts), f"{location}/quality").first())

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fraudloom.operators.skew import SAMPLES_PER_SLICE, slice_rows
+from fraudloom.operators.skew import SAMPLES_PER_SLICE, estimated_bytes, slice_rows
 from fraudloom.storage.scratch import pin
 
 DEFAULT_REACH = 4
@@ -23,6 +23,7 @@ DEFAULT_REACH = 4
 _FAN_OUT = 16
 _STRIDES = [_FAN_OUT**level for level in reversed(range(5))]
 _SLICE = "_slice"
+_LARGEST_BROADCAST_BYTES = 8 << 20
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -113,37 +114,56 @@ class SlicedOrder:
         )
 
     def with_running(
-        self, rows: DataFrame, sums: Mapping[str, Column] | None = None, maxima: Mapping[str, Column] | None = None
+        self,
+        rows: DataFrame,
+        sums: Mapping[str, Column] | None = None,
+        maxima: Mapping[str, Column] | None = None,
+        *,
+        within: Sequence[str] = (),
+        drawn_from: DataFrame | None = None,
     ) -> DataFrame:
         """Add named sums and maxima over each row and all of its key's earlier rows. Nulls are skipped.
 
+        Only earlier rows count that are equal in the columns `within`, which are never null. That takes no shuffle.
+
         If keys are cut, `rows` are computed once and stored, so they should have only the columns that are needed.
+        They are not stored if the slices' totals can be `drawn_from` a form of the same rows that is cheap to read.
         """
         measures = {name: (F.sum, _add, value) for name, value in (sums or {}).items()}
         measures |= {name: (F.max, F.greatest, value) for name, value in (maxima or {}).items()}
-        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        so_far = self._window(*within).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         in_slice = {name: fold(value).over(so_far) for name, (fold, _, value) in measures.items()}
         if self.cuts is None:
             return rows.withColumns(in_slice)
 
         # The values are kept apart, since a result may take the name of the column that it is made from.
         values = F.struct(*(value.alias(name) for name, (_, _, value) in measures.items()))
-        rows = pin(self._spread(self._with_slice(rows)).withColumns({**in_slice, "_values": values}))
-        earlier_slices = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        rows = self._spread(self._with_slice(rows)).withColumns({**in_slice, "_values": values})
+        if drawn_from is None:
+            rows = source = pin(rows)
+        else:
+            source = drawn_from.withColumn("_values", values)
+        groups = [*self.keys, *within]
+        earlier_slices = Window.partitionBy(*groups).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
         before = F.struct(*(fold(name).over(earlier_slices).alias(name) for name, (fold, _, _) in measures.items()))
         carried = (
-            self._of_cut_keys(rows)
-            .groupBy(*self.keys, _SLICE)
+            self._with_slice(self._of_cut_keys(source))
+            .groupBy(*groups, _SLICE)
             .agg(*(fold(F.col("_values")[name]).alias(name) for name, (fold, _, _) in measures.items()))
-            .select(*self.keys, _SLICE, before.alias("_before"))
+            .select(*groups, _SLICE, before.alias("_before"))
         )
+        # The number of slices is bounded, but that of the groups within them is not.
+        carried = pin(carried) if within else carried
+        is_small = not within or estimated_bytes(carried) <= _LARGEST_BROADCAST_BYTES
         overall = {name: merge(F.col("_before")[name], F.col(name)) for name, (_, merge, _) in measures.items()}
-        joined = rows.join(F.broadcast(carried), [*self.keys, _SLICE], "left")
+        joined = rows.join(F.broadcast(carried) if is_small else carried, [*groups, _SLICE], "left")
         return joined.withColumns(overall).drop("_before", "_values")
 
-    def with_position(self, rows: DataFrame, name: str) -> DataFrame:
-        """Number each key's rows from 1."""
-        return self.with_running(rows, sums={name: F.lit(1)})
+    def with_position(
+        self, rows: DataFrame, name: str, *, within: Sequence[str] = (), drawn_from: DataFrame | None = None
+    ) -> DataFrame:
+        """Number each key's rows from 1. The options are those of `with_running`."""
+        return self.with_running(rows, sums={name: F.lit(1)}, within=within, drawn_from=drawn_from)
 
     def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
         """Inner or left join on the keys that leaves `rows` in their slices, by copying `per_key` to each."""
@@ -169,9 +189,9 @@ class SlicedOrder:
         """Drop the slice numbers, which the other methods keep so that successive steps share one shuffle."""
         return rows.drop(_SLICE)
 
-    def _window(self) -> WindowSpec:
+    def _window(self, *within: str) -> WindowSpec:
         groups = self.keys if self.cuts is None else [*self.keys, _SLICE]
-        return Window.partitionBy(*groups).orderBy(*self.order)
+        return Window.partitionBy(*groups, *within).orderBy(*self.order)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         # Explicit, because a window would also accept input that is partitioned by the keys alone.
