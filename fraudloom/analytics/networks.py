@@ -11,12 +11,13 @@ from fraudloom.functions.times import elapsed_within
 from fraudloom.graph.communities import communities
 from fraudloom.graph.components import connected_components
 from fraudloom.graph.cores import k_core
-from fraudloom.graph.edges import attach, both_ways
+from fraudloom.graph.edges import HASH_JOINS, attach, both_ways, named, numbered
 from fraudloom.graph.nodes import node, node_id, node_type
 from fraudloom.graph.ranking import personalised_pagerank
 from fraudloom.operators.similarity import similar_sets
 from fraudloom.operators.skew import lookup
-from fraudloom.storage.scratch import pin
+from fraudloom.session import overridden
+from fraudloom.storage.scratch import Scratch, pin
 
 CARD = "card"
 TERMINAL = "terminal"
@@ -70,13 +71,15 @@ def card_communities(transactions: DataFrame) -> DataFrame:
 
     A tie weighs the logarithm of its visits: regular custom counts for more, but a pooled card doesn't dominate.
     """
-    ties = pin(visits(transactions).groupBy("node", "neighbour").count())
-    members = communities(ties.withColumn("weight", F.length(F.bin("count"))))
-    inside = F.sum(F.when(F.col("community") == F.col("other"), F.col("count")).otherwise(0)) / F.sum("count")
-    links = both_ways(ties)
-    placed = attach(attach(links, members, "node"), members.toDF("neighbour", "other"), "neighbour", like=links)
-    loyalty = placed.groupBy("node", "community").agg(inside.alias("inside_share"))
-    return _described(loyalty, "community", "community", "inside_share")
+    spark = transactions.sparkSession
+    with Scratch(spark) as scratch, overridden(spark, HASH_JOINS):
+        ties, nodes = numbered(scratch.pin(visits(transactions).groupBy("node", "neighbour").count()), scratch)
+        members = communities(ties.withColumn("weight", F.length(F.bin("count"))))
+        placed = attach(attach(ties, members, "node"), members.toDF("neighbour", "other"), "neighbour", like=ties)
+        inside = F.when(F.col("community") == F.col("other"), F.col("count")).otherwise(0)
+        links = both_ways(placed.select("node", "neighbour", "count", inside.alias("inside")))
+        loyalty = links.groupBy("node").agg((F.sum("inside") / F.sum("count")).alias("inside_share"))
+        return _described(named(loyalty.join(members, "node"), nodes), "community", "community", "inside_share")
 
 
 def similar_cards(transactions: DataFrame, threshold: Fraction = Fraction(3, 5), least_terminals: int = 5) -> DataFrame:
@@ -93,5 +96,5 @@ def _described(members: DataFrame, group: str, title: str, measure: str) -> Data
         F.count_if(is_card).alias(f"{title}_cards"),
         F.count_if(~is_card).alias(f"{title}_terminals"),
     )
-    named = node_type().alias("node_type"), node_id().alias("node_id")
-    return lookup(members, groups, group, spread_by="node").select(*named, *groups.columns[1:], measure)
+    names = node_type().alias("node_type"), node_id().alias("node_id")
+    return lookup(members, groups, group, spread_by="node").select(*names, *groups.columns[1:], measure)

@@ -26,29 +26,34 @@ def communities(edges: DataFrame, least_gain: float = 0.002, refinements: int =
     with Scratch(edges.sparkSession) as scratch:
 
         def respond(own_edges: DataFrame, other_side: DataFrame) -> DataFrame:
-            ties = scratch.pin(_summed(renamed(own_edges, other_side, "neighbour")))
-            return scratch.pin(_best_choices(ties, total))
+            ties = scratch.pin(_summed(renamed(own_edges, other_side, "neighbour"), "strength"))
+            return _best_choices(ties, total, scratch)
 
-        first = scratch.pin(_best_choices(edges, total))
+        forward, reverse = (scratch.pin(_with_strength(side)) for side in (edges, reverse))
+        first = _best_choices(forward, total, scratch)
         for moves in _merge_levels(_summed(renamed(edges, first, "node")), total, least_gain, scratch):
             first = scratch.pin(renamed(first, moves, "community"))
         for _ in range(max(refinements, 1)):
             second = respond(reverse, first)
-            first = respond(edges, second)
+            first = respond(forward, second)
         return pin(first.union(second))
 
 
-def _summed(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+def _summed(edges: DataFrame, *carried: str) -> DataFrame:
+    return edges.groupBy("node", "neighbour", *carried).agg(F.sum("weight").alias("weight"))
 
 
-def _best_choices(ties: DataFrame, total: float) -> DataFrame:
-    """Each node's best community, given its `ties` to the communities of the other side, which stays put."""
-    strengths = ties.groupBy("node").agg(F.sum("weight").alias("strength"))
-    shares = ties.groupBy("neighbour").agg((F.sum("weight") / total).alias("share"))
+def _with_strength(edges: DataFrame) -> DataFrame:
+    """Add the weight of all edges of the `node`, which no move changes."""
+    return attach(edges, edges.groupBy("node").agg(F.sum("weight").alias("strength")), "node")
+
+
+def _best_choices(ties: DataFrame, total: float, scratch: Scratch) -> DataFrame:
+    """Each node's best community, given its strength and its `ties` to those of the other side, which stays put."""
+    shares = scratch.pin(ties.groupBy("neighbour").agg((F.sum("weight") / total).alias("share")))
     gain = F.col("weight") - F.col("strength") * F.col("share")
-    options = attach(attach(ties, shares, "neighbour"), strengths, "node", like=ties)
-    return options.groupBy("node").agg(F.max(F.struct(gain, "neighbour"))["neighbour"].alias("community"))
+    best = F.max(F.struct(gain, "neighbour"))["neighbour"]
+    return scratch.pin(attach(ties, shares, "neighbour").groupBy("node").agg(best.alias("community")))
 
 
 def _merge_levels(between: DataFrame, total: float, least_gain: float, scratch: Scratch) -> Iterator[DataFrame]:

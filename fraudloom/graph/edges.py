@@ -4,6 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudloom.operators.skew import lookup
+from fraudloom.session import overridden
+from fraudloom.storage.scratch import Scratch
+
+# Where each task's share of the nodes turns out this small, Spark hashes it and leaves the edges unsorted.
+HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -31,3 +36,23 @@ def renamed(edges: DataFrame, names: DataFrame, *ends: str) -> DataFrame:
         joined = attach(result, names.toDF(end, "_new"), end, "left", like=edges)
         result = joined.withColumn(end, F.coalesce("_new", end)).select(edges.columns)
     return result
+
+
+def numbered(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The stored `edges` with numbers for names, and each such `node` with its `name` and `degree`.
+
+    Numbers are far cheaper to shuffle and compare in pass after pass. They sort as the names do, so ties fall alike.
+    """
+    degrees = both_ways(edges).groupBy(F.col("node").alias("name")).agg(F.count("*").alias("degree"))
+    nodes = scratch.pin(scratch.pin(degrees).orderBy("name").withColumn("node", F.monotonically_increasing_id()))
+    result = edges
+    for end in ("node", "neighbour"):
+        joined = attach(result, nodes.select("name", "node").toDF(end, "_number"), end, like=edges)
+        result = joined.withColumn(end, F.col("_number")).select(edges.columns)
+    with overridden(edges.sparkSession, HASH_JOINS):
+        return scratch.pin(result), nodes
+
+
+def named(facts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Give the rows of `facts`, one for each of the `numbered` nodes, their names back."""
+    return facts.join(nodes.select("node", "name"), "node").withColumn("node", F.col("name")).select(facts.columns)

@@ -10,6 +10,7 @@ import pytest
 from fraudloom.analytics.networks import card_communities, confirmed_fraud
 from fraudloom.graph.components import connected_components
 from fraudloom.graph.cores import k_core
+from fraudloom.graph.edges import numbered
 from fraudloom.graph.paths import nearest_sources
 from fraudloom.operators import similarity
 from fraudloom.queries import networks
@@ -131,6 +132,20 @@ def test_planted_communities_are_found_despite_a_terminal_that_everyone_uses(spa
     assert all(0.6 < row.inside_share <= 1 for row in local)
 
 
+def test_numbers_keep_the_edges_and_the_order_of_the_names(spark, tangle):
+    edges, nodes = numbered(frame(spark, EDGES, tangle), Scratch(spark))
+    names = dict(nodes.select("node", "name").collect())
+    assert [names[number] for number in sorted(names)] == sorted(adjacency(tangle))
+    assert Counter((names[one], names[other]) for one, other in edges.collect()) == Counter(tangle)
+
+
+def test_communities_are_sought_on_numbers_and_returned_by_name(spark, pins):
+    rows = [payment(name, None, name, terminal=name) for name in "ab"]
+    members = card_communities(frame(spark, "fact_transactions", rows))
+    assert bag(members) == {(kind, name, name, 1, 1, 1.0): 1 for kind in ("card", "terminal") for name in "ab"}
+    assert {dict(table.dtypes)["node"] for table in pins if "weight" in table.columns} == {"bigint"}
+
+
 @pytest.mark.parametrize("threshold", [Fraction(3, 5), Fraction(1, 3), Fraction(1)])
 def test_the_similarity_join_misses_no_pair(spark, monkeypatch, threshold):
     monkeypatch.setattr(similarity, "_SETS_PER_TILE", 7)
