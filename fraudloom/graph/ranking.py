@@ -1,13 +1,14 @@
 """Personalised PageRank."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudloom.graph.edges import both_ways
-from fraudloom.operators.skew import Salting
+from fraudloom.graph.edges import attach, both_ways, named, numbered
 from fraudloom.storage.scratch import Scratch
 
 _PASSES_PER_PIN = 5
+# A hub's neighbours are dealt out to lists of about this length, which go to different tasks.
+_LIST_LENGTH = 4096
 
 
 def personalised_pagerank(edges: DataFrame, sources: DataFrame, passes: int, restart: float) -> DataFrame:
@@ -17,20 +18,35 @@ def personalised_pagerank(edges: DataFrame, sources: DataFrame, passes: int, res
     and the rest from its neighbours, who divide their scores evenly among their edges.
     """
     scratch = Scratch(edges.sparkSession)
-    links = both_ways(scratch.pin(edges))
-    hubs = Salting.fit(links, "node", spread_by="neighbour")
-    marked = sources.select("node").distinct().withColumn("is_source", F.lit(True))
-    nodes = scratch.pin(links.groupBy("node").agg(F.count("*").alias("degree")).join(marked, "node", "left"))
+    edges, names = numbered(scratch.pin(edges), scratch)
+    lists = _neighbour_lists(edges, names, scratch)
+    marked = sources.select(F.col("node").alias("name")).distinct().withColumn("is_source", F.lit(True))
+    nodes = scratch.pin(names.join(marked, "name", "left").drop("name"))
     share = 1 / max(nodes.where("is_source").count(), 1)
     base = nodes.select("node", F.when(F.col("is_source"), share).otherwise(0.0).alias("score"), "degree")
 
-    # The degree travels with the score, so a pass needs one join, and passes between pins reuse the edges' shuffle.
+    # The degree travels with the score, so a pass needs one join, and passes between pins reuse the lists' shuffle.
     restarts, scores = base.withColumn("score", restart * F.col("score")), base
     for step in range(passes):
         if step and step % _PASSES_PER_PIN == 0:
             scores = scratch.pin(scores)
         passed_on = (1 - restart) * F.col("score") / F.col("degree")
-        received = hubs.join(links, scores, "inner").select("neighbour", passed_on, F.lit(0))
+        senders = scores.where(F.col("score") != 0).select(
+            "node", passed_on.alias("passed_on"), F.explode(F.sequence(F.lit(0), _list_count() - 1)).alias("part")
+        )
+        received = lists.join(senders, ["node", "part"]).select(F.explode("neighbours"), "passed_on", F.lit(0))
         totals = F.sum("score").alias("score"), F.max("degree").alias("degree")
         scores = restarts.union(received).groupBy("node").agg(*totals)
-    return scores.drop("degree")
+    return named(scores.drop("degree"), names)
+
+
+def _list_count() -> Column:
+    return F.ceil(F.col("degree") / _LIST_LENGTH)
+
+
+def _neighbour_lists(edges: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each `part` of a node's `neighbours` as one row, so that a pass joins a row per node rather than per edge."""
+    hubs = scratch.pin(nodes.select("node", _list_count().alias("parts")).where(F.col("parts") > 1))
+    part = F.pmod(F.xxhash64("neighbour"), F.coalesce("parts", F.lit(1))).alias("part")
+    links = attach(both_ways(edges), hubs, "node", "left")
+    return scratch.pin(links.groupBy("node", part).agg(F.collect_list("neighbour").alias("neighbours")))
