@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudloom.functions.times import moment
+from fraudloom.operators.narrowing import narrowed
+from fraudloom.operators.skew import fits_broadcast
 
 
 def differs(old: Column, new: Column) -> Column:
@@ -21,10 +23,14 @@ def without_stored_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str])
     """The rows whose key the stored table lacks.
 
     An anti-join alone always shuffles a large stored table. Narrowed first to the keys in `rows`, it is only
-    scanned whenever Spark finds those keys small enough to broadcast, and costs the same shuffle otherwise.
+    scanned. Keys that are too many to broadcast narrow it by a bitmap of bounded size.
     """
     keys = list(keys)
-    known = stored.select(keys).join(rows.select(keys), keys, "left_semi")
+    known, wanted = stored.select(keys), rows.select(keys)
+    if known.dtypes == wanted.dtypes and not fits_broadcast(wanted):
+        known = narrowed(known, wanted, *keys)
+    else:
+        known = known.join(wanted, keys, "left_semi")
     return rows.join(known, keys, "left_anti")
 
 

@@ -24,6 +24,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast these rows of its own accord."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def slice_rows(table: DataFrame) -> int | None:
     """The number of rows beyond which a key of `table` is split, or None if the table is too small to bother.
 
@@ -95,8 +100,7 @@ def lookup(
 
     If `rows` are costly to compute, hot keys can be sought in the stored table that they are `drawn_from`.
     """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if estimated_bytes(dimension) <= threshold:
+    if fits_broadcast(dimension):
         return _join(rows, dimension, [key], how, where)
     return Salting.fit(rows if drawn_from is None else drawn_from, key, spread_by).join(rows, dimension, how, where)
 

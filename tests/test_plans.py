@@ -85,6 +85,14 @@ def test_a_small_batch_is_checked_without_shuffling_the_stored_table(spark, data
         assert "BroadcastHashJoin LeftSemi" in plan(rows)
 
 
+def test_a_batch_too_large_to_broadcast_still_narrows_the_stored_keys_before_the_shuffle(spark, plan, as_if_large):
+    stored = frame(spark, "id string", zip([*map(str, range(1000)), None]))
+    rows = without_stored_keys(frame(spark, "id string", zip(["7", "new", "new", None])), stored, ["id"])
+    text = plan(rows)
+    assert "BroadcastHashJoin LeftSemi" in text and "SortMergeJoin LeftSemi" not in text
+    assert bag(rows) == {("new",): 2, (None,): 1}
+
+
 @pytest.mark.parametrize(
     "query", [fraud.rule_precision, fraud.rule_threshold_backtest, cards.card_velocity, cards.city_hop_any_in_hour]
 )
