@@ -16,6 +16,7 @@ from fraudloom.fraud.rules import Evidence, any_flag, flag_transactions
 from fraudloom.functions.banking import rejected, succeeded
 from fraudloom.functions.times import moment
 from fraudloom.models.features import with_recent_behaviour
+from fraudloom.operators.narrowing import marked
 from fraudloom.storage.scratch import pin
 
 # In the F-measure that ranks candidates, precision counts twice as much as coverage.
@@ -81,19 +82,29 @@ def discover_rules(
 
 def _tallies(evidence: Evidence, verdicts: DataFrame, cutoff: datetime, vocabulary: list[Condition]) -> DataFrame:
     mask = sum(F.when(condition.test, 1 << bit).otherwise(0) for bit, condition in enumerate(vocabulary))
-    earlier, decided, fraud = F.col("trans_date") < moment(cutoff), F.col("is_fraud").isNotNull(), F.col("is_fraud")
+    earlier, decided, fraud = F.col("earlier"), F.col("is_fraud").isNotNull(), F.col("is_fraud")
+    caught = pin(flag_transactions(evidence).where(any_flag()).select("trans_id"))
+    described = with_recent_behaviour(evidence.transactions, evidence.terminals).select(
+        "trans_id", (F.col("trans_date") < moment(cutoff)).alias("earlier"), mask.cast("long").alias("mask")
+    )
+
+    def count_if(test: Column) -> Column:
+        return F.sum(F.when(test, F.col("count")).otherwise(0))
+
+    # Most transactions are neither caught nor reviewed. Without their ids they are counted before the shuffle.
     return (
-        with_recent_behaviour(evidence.transactions, evidence.terminals)
-        .select("trans_id", "trans_date", mask.cast("long").alias("mask"))
-        .join(flag_transactions(evidence).where(any_flag()), "trans_id", "left_anti")
+        marked(described, caught.union(verdicts.select("trans_id")), "trans_id")
+        .groupBy(F.when(F.col("maybe_wanted"), F.col("trans_id")).alias("trans_id"), "earlier", "mask")
+        .count()
+        .join(caught, "trans_id", "left_anti")
         .join(verdicts, "trans_id", "left")
         .groupBy("mask")
         .agg(
-            F.count("*").alias("alerts"),
-            F.count_if(earlier & decided).alias("decided"),
-            F.count_if(earlier & fraud).alias("fraud"),
-            F.count_if(~earlier & decided).alias("later_decided"),
-            F.count_if(~earlier & fraud).alias("later_fraud"),
+            F.sum("count").alias("alerts"),
+            count_if(earlier & decided).alias("decided"),
+            count_if(earlier & fraud).alias("fraud"),
+            count_if(~earlier & decided).alias("later_decided"),
+            count_if(~earlier & fraud).alias("later_fraud"),
         )
     )
 

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from fraudloom.models import rule_discovery
 from fraudloom.models.features import with_recent_behaviour
 from fraudloom.session import overridden
 from fraudloom.storage.scratch import Scratch
@@ -33,3 +34,18 @@ def test_features_cross_cuts_without_storing_the_transactions(spark, data, monke
     with overridden(spark, AS_IF_LARGE):
         assert bag(with_recent_behaviour(data.transactions, data.terminals)) == whole
     assert "_slice" in stored and "trans_id" not in stored
+
+
+def test_unreviewed_transactions_are_tallied_before_they_meet_the_verdicts(data, monkeypatch):
+    verdicts, joined = data.verdicts, []
+    join = type(verdicts).join
+
+    def watched(rows, other, *how):
+        if other is verdicts:
+            joined.append(rows)
+        return join(rows, other, *how)
+
+    monkeypatch.setattr(type(verdicts), "join", watched)
+    tallies = rule_discovery._tallies(data.evidence, verdicts, datetime(2024, 2, 12), rule_discovery.conditions())
+    assert tuple(tallies.groupBy().sum("alerts", "decided", "fraud", "later_decided").first()) == (3000, 2, 1, 0)
+    assert joined[0].count() < 1000
