@@ -7,6 +7,8 @@ As a script, it takes the corpus's folder and a new folder for the tokens.
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,19 +19,37 @@ from fraudloom.llm.near_duplicates import drop_near_duplicates
 from fraudloom.llm.pii import replace_personal_data
 from fraudloom.llm.quality_ranker import keep_good_documents
 from fraudloom.llm.tables import Workspace, keep, pack, unpack
-from fraudloom.session import build_session
+from fraudloom.session import build_session, overridden
 
+# By default Spark hands Python up to 64 MB of text at once. The executor and its workers hold several copies of such
+# a batch outside the heap, and keep much of that memory through the later stages.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
+
+def _in_small_batches(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Bound the batches of the jobs that `step` runs, and leave the session's settings as they were."""
+
+    @wraps(step)
+    def bounded(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        with overridden(spark, _SMALL_BATCHES):
+            return step(spark, *args, **kwargs)
+
+    return bounded
+
+
+@_in_small_batches
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the ranker, trained on the corpus's labels, rejects. Null and empty texts go."""
     return keep_good_documents(docs, Corpus(spark, sf_dir).labels)
 
 
+@_in_small_batches
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of exact and near copies, the one with the smallest id."""
     return drop_near_duplicates(docs)
 
 
+@_in_small_batches
 def replace_pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data, and bring `n_chars` of the changed texts up to date."""
     replaced = replace_personal_data(_shielded(docs, "doc_id", "text", "n_chars"), recipe.surrogate_key(spark))
@@ -42,6 +62,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return unpack(recipe.mix_sources(_shielded(docs, "doc_id", "text", "source", "lang")).where("sampled"))
 
 
+@_in_small_batches
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every text as SentencePiece ids."""
     return piece_encoding.encode(docs.select("doc_id", "lang", "source", "text"), recipe.piece_model()).drop("text")
@@ -56,6 +77,7 @@ STAGES = [
 ]
 
 
+@_in_small_batches
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the corpus's documents: `doc_id`, `lang`, `source`, `ids` and `n_tokens`."""
     docs = Corpus(spark, sf_dir).documents

@@ -52,17 +52,14 @@ def encode(documents: DataFrame, model: PieceModel, broadcast_bytes: int = 32 <<
     @F.arrow_udf("ids array<int>, round_trip boolean")
     def to_ids(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         shared = pa.ipc.open_stream(frequent.value).read_all()
-        for squeezed, entries in batches:
-            sizes = np.array([zstandard.frame_content_size(item.as_buffer()) for item in squeezed], dtype=np.int64)
-            for part in arrays.portions(sizes, _LOOKUP_BYTES):
+        for batch, entries in batches:
+            for part, texts in _plain_portions(batch):
                 own = pa.Table.from_struct_array(pc.list_flatten(entries[part])).cast(shared.schema)
-                texts = _expanded(squeezed[part])
                 for some, ids in _look_up(texts, splitter, pa.concat_tables([shared, own]), unknown_id):
                     same = pc.equal(joiner.join(ids), some) if verify else pa.nulls(len(ids), pa.bool_())
                     yield arrays.as_struct(ids=ids, round_trip=same)
 
-    joined = rows.withColumn("text", F.arrow_udf(_squeezed, "binary")("text")).join(extras, "key", "left")
-    encoded = joined.select("row", fields_of(to_ids("text", "entries")))
+    encoded = _with_entries(rows, extras).select("row", fields_of(to_ids("text", "entries")))
     encoded = encoded.withColumn("n_tokens", F.size("ids").cast("long"))
     return unpack(encoded, "ids", "n_tokens", *(["round_trip"] if verify else []))
 
@@ -142,6 +139,22 @@ def _rare_entries(rows: DataFrame, splitter: WordSplitter, frequent: Broadcast,
     return needs.join(rare, "word").groupBy("key").agg(F.collect_set(F.struct("word", "ids")).alias("entries"))
 
 
+def _with_entries(rows: DataFrame, extras: DataFrame) -> DataFrame:
+    """Each row with its rare `entries`. If there are any, the `text` is compressed and shuffled to meet them."""
+    if extras.isEmpty():
+        return rows.withColumn("entries", F.lit(None).cast(extras.schema["entries"].dataType))
+    # A broadcast join would compress and encode in one task. That takes two Python workers a core, and they stay.
+    return rows.withColumn("text", F.arrow_udf(_squeezed, "binary")("text")).join(extras.hint("merge"), "key", "left")
+
+
+def _plain_portions(batch: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
+    """Slices of a batch of plain or compressed texts, each with its plain texts."""
+    if batch.type in (pa.string(), pa.large_string()):
+        return ((part, batch[part]) for part in arrays.text_portions(batch, _LOOKUP_BYTES))
+    sizes = np.array([zstandard.frame_content_size(item.as_buffer()) for item in batch], dtype=np.int64)
+    return ((part, _expanded(batch[part])) for part in arrays.portions(sizes, _LOOKUP_BYTES))
+
+
 def _squeezed(texts: pa.Array) -> pa.Array:
     compress = zstandard.ZstdCompressor(level=1).compress
     return pa.array((compress(text.as_buffer()) for text in texts), pa.binary())

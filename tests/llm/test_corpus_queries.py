@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -103,3 +104,17 @@ def test_each_stage_takes_nulls_and_odd_texts_on_its_own(spark, planted, tmp_pat
     result = stage(spark, Corpus(spark, corpus(tmp_path, documents=rows)).documents, planted).collect()
     drops_rows = name in ("quality_classifier", "source_mixing")
     assert len(result) < len(rows) if drops_rows else len(result) == len(rows)
+
+
+def test_the_pipeline_hands_texts_to_python_in_small_batches_and_restores_the_session(spark, tmp_path, monkeypatch):
+    def batch_sizes(*_):
+        size = F.arrow_udf(lambda texts: pa.repeat(texts.nbytes, len(texts)), "long")
+        return spark.range(1200, numPartitions=1).select(size(F.repeat(F.lit("word "), 2000)).alias("size"))
+
+    folder, settings = corpus(tmp_path), spark.conf.getAll
+    monkeypatch.setattr(corpus_pipeline, "drop_near_duplicates", lambda docs: keep(batch_sizes()))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", batch_sizes)])
+    for result in (corpus_pipeline.run(spark, folder), corpus_pipeline.deduplicate(spark, None, folder)):
+        sizes = [row.size for row in result.collect()]
+        assert len(sizes) == 1200 and max(sizes) < 3 << 20
+    assert spark.conf.getAll == settings

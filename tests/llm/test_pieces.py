@@ -106,3 +106,9 @@ def test_edges_are_grouped_by_a_single_aggregate(spark, model):
     words = frame(spark, "word string", [("the",)]).repartition(2, "word")
     with overridden(spark, ONE_PASS_GROUPING):
         assert plan_of(segment(words, model)).count("Aggregate(") == 1
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 24, 0], ids=["all broadcast", "all joined"])
+def test_no_task_of_the_encoder_needs_two_python_workers(spark, model, broadcast_bytes):
+    plan = plan_of(encode(documents(spark, enumerate(["a b", "b c"])), model, broadcast_bytes))
+    assert max(stage.count("ArrowEvalPython") for stage in plan.split("Exchange hashpartitioning")) == 1
