@@ -9,6 +9,7 @@ As a script, it takes the corpus's folder and a new folder for the tokens.
 import argparse
 from collections.abc import Callable
 from functools import wraps
+from inspect import unwrap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,10 @@ _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 
 def _in_small_batches(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Bound the batches of the jobs that `step` runs, and leave the session's settings as they were."""
+    """Bound the batches of the jobs that `step` runs, and leave the session's settings as they were.
+
+    The bound is gone by the time the result is read, so `step` must leave no Python work in it.
+    """
 
     @wraps(step)
     def bounded(spark: SparkSession, *args, **kwargs) -> DataFrame:
@@ -37,6 +41,11 @@ def _in_small_batches(step: Callable[..., DataFrame]) -> Callable[..., DataFrame
     return bounded
 
 
+def _stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Compute the result of `step` before it is handed back."""
+    return wraps(step)(lambda *args, **kwargs: keep(step(*args, **kwargs)))
+
+
 @_in_small_batches
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the ranker, trained on the corpus's labels, rejects. Null and empty texts go."""
@@ -51,8 +60,9 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 @_in_small_batches
 def replace_pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data, and bring `n_chars` of the changed texts up to date."""
-    replaced = replace_personal_data(_shielded(docs, "doc_id", "text", "n_chars"), recipe.surrogate_key(spark))
+    """Put surrogates in place of personal data in stored `docs`, and bring `n_chars` of changed texts up to date."""
+    shielded = _shielded(docs, "doc_id", "text", "n_chars")
+    replaced = replace_personal_data(shielded, recipe.surrogate_key(spark), eager=True)
     n_chars = F.when(F.col("n_replaced") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return unpack(replaced.withColumn("n_chars", n_chars), "text", "n_chars")
 
@@ -63,9 +73,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 @_in_small_batches
+@_stored
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every text as SentencePiece ids."""
-    return piece_encoding.encode(docs.select("doc_id", "lang", "source", "text"), recipe.piece_model()).drop("text")
+    return piece_encoding.encode(docs.select("doc_id", "lang", "source", "text"), recipe.piece_model(), keep_text=False)
 
 
 STAGES = [
@@ -84,7 +95,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with Workspace(spark) as work:
         for _, stage in STAGES[:-1]:
             docs = work.pin(stage(spark, docs, sf_dir))
-        return keep(STAGES[-1][1](spark, docs, sf_dir))
+        # Unwrapped, so that the tokens are not stored twice.
+        return keep(unwrap(STAGES[-1][1])(spark, docs, sf_dir))
 
 
 def _shielded(docs: DataFrame, *needed: str) -> DataFrame:

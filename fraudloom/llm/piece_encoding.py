@@ -32,16 +32,24 @@ _PORTION_BYTES = 1 << 20
 _LOOKUP_BYTES = 10 << 20
 
 
-def encode(documents: DataFrame, model: PieceModel, broadcast_bytes: int = 32 << 20, verify: bool = False) -> DataFrame:
+def encode(
+    documents: DataFrame,
+    model: PieceModel,
+    broadcast_bytes: int = 32 << 20,
+    verify: bool = False,
+    keep_text: bool = True,
+) -> DataFrame:
     """Add the `ids` that the model gives each whole text, without start or end ids, and their number `n_tokens`.
 
     A null or empty text has no ids. Characters outside the vocabulary become byte pieces, or the unknown id if the
     model has none. Rows are encoded one by one, so null and repeated ids do not matter. The result does not depend
     on `broadcast_bytes`. With `verify`, the ids are decoded again in the same task, and `round_trip` says whether
-    that gave the text.
+    that gave the text. Without `keep_text` the result has no `text`, and only its compressed copy is shuffled.
     """
     splitter, joiner, unknown_id = model.splitter, model.joiner, None if model.byte_ids else model.unknown_id
     rows = pack(documents, key=row_key(), text=whole_text())
+    if not keep_text:
+        rows = rows.withColumn("row", F.col("row").dropFields("text"))
     with Workspace(documents.sparkSession) as work:
         words = work.pin(_word_counts(rows, splitter))
         with overridden(documents.sparkSession, ONE_PASS_GROUPING):

@@ -18,6 +18,7 @@ from fraudloom.llm import arrays
 from fraudloom.llm.pii_entities import GIVEN_NAMES, Detector
 from fraudloom.llm.pii_surrogates import Surrogates, written_like
 from fraudloom.llm.tables import Workspace, fields_of, keep, pack, row_key, unpack, whole_text
+from fraudloom.operators.narrowing import left_out, narrowed
 from fraudloom.operators.skew import lookup
 
 _PORTION_BYTES = 4 << 20
@@ -26,7 +27,10 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa
 
 
 def replace_personal_data(
-    documents: DataFrame, key: bytes, given_names: Mapping[tuple[str, str], Sequence[str]] = GIVEN_NAMES
+    documents: DataFrame,
+    key: bytes,
+    given_names: Mapping[tuple[str, str], Sequence[str]] = GIVEN_NAMES,
+    eager: bool = False,
 ) -> DataFrame:
     """Replace names, e-mail and IP addresses, phone, card, account and identity numbers, and credentials.
 
@@ -37,6 +41,9 @@ def replace_personal_data(
     Each row comes back with its new `text`, the `surrogates` in it (`kind`, `start` and `end` in characters from 0,
     the end excluded) and their number `n_replaced`. Null texts and texts without personal data stay as they are.
     Null and repeated ids do not matter.
+
+    With `eager`, the rows in which the first pass found anything are rewritten and stored at once, so that reading
+    the result needs no Python. Use it on stored documents only: a row that appears after that pass is not rewritten.
     """
     if not key:
         raise ValueError("surrogates need a key")
@@ -48,6 +55,7 @@ def replace_personal_data(
         redrawn = work.pin(settle_collisions(found, surrogates, work).select(entity, "attempt"))
         affected = lookup(found.select("key", entity), redrawn, "entity", "inner", spread_by="key")
         redraws = keep(affected.groupBy("key").agg(F.collect_set(F.struct("entity", "attempt")).alias("redraws")))
+        holders = keep(found.select("key")) if eager else None
 
     @F.arrow_udf("text string, surrogates array<struct<kind: string, start: long, end: long>>")
     def rewrite(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -58,10 +66,17 @@ def replace_personal_data(
                 text = pc.coalesce(pa.array(new, texts.type), texts)
                 yield arrays.as_struct(text=text, surrogates=pa.array(spans, _SPANS))
 
-    text = F.make_valid_utf8("row.text")
-    rewritten = rows.drop("text").join(redraws, "key", "left").select("row", fields_of(rewrite(text, "redraws")))
-    counted = rewritten.withColumn("n_replaced", F.size("surrogates").cast("long"))
-    return unpack(counted, "text", "n_replaced", "surrogates")
+    def finished(some: DataFrame) -> DataFrame:
+        counted = some.withColumn("n_replaced", F.size("surrogates").cast("long"))
+        return unpack(counted, "text", "n_replaced", "surrogates")
+
+    rows, text = rows.drop("text"), F.make_valid_utf8("row.text")
+    chosen = narrowed(rows, holders, "key") if eager else rows
+    rewritten = finished(chosen.join(redraws, "key", "left").select("row", fields_of(rewrite(text, "redraws"))))
+    if not eager:
+        return rewritten
+    unchanged = left_out(rows, holders, "key").withColumns({"text": text, "surrogates": F.array()})
+    return keep(rewritten).union(finished(unchanged))
 
 
 def settle_collisions(found: DataFrame, surrogates: Surrogates, work: Workspace) -> DataFrame:

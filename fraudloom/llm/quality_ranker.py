@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fraudloom.llm import arrays
 from fraudloom.llm.tables import fields_of, keep, pack, unpack, whole_text
 from fraudloom.llm.text_features import FEATURES, features_of
+from fraudloom.operators.narrowing import left_out, narrowed
 
 MAX_PAIRS = 100_000
 _PAIRS_PER_EXAMPLE = 4
@@ -104,11 +105,18 @@ def judge(rows: DataFrame, model: QualityModel, least: int, features: Column | N
 
 
 def keep_good_documents(documents: DataFrame, labels: DataFrame, reject_share: float | None = None) -> DataFrame:
-    """The rows at or above a quantile of the score that the labelled ones teach. No text is shuffled."""
+    """The rows at or above a quantile of the score that the labelled ones teach. No text is shuffled.
+
+    Rows that may share their id with a rejected one are judged again by their text, and the good ones are stored.
+    So reading the result needs no Python. The documents must not change between reads.
+    """
     featured = featurize(documents)
     model = fit_labels(featured, labels)
-    judged = judge(pack(documents, text=F.col("text")), model, least_grade(featured, model, reject_share))
-    return unpack(judged.where("kept"))
+    least = least_grade(featured, model, reject_share)
+    rejected = keep(judge(featured, model, least, F.col("features")).where(~F.col("kept")).select("doc_id"))
+    rows = pack(documents, doc_id=F.col("doc_id").cast("long"), text=F.col("text"))
+    cleared = keep(unpack(judge(narrowed(rows, rejected, "doc_id"), model, least).where("kept")))
+    return unpack(left_out(rows, rejected, "doc_id")).union(cleared)
 
 
 def _grade(log_odds: Column) -> Column:

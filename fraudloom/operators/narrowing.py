@@ -16,6 +16,11 @@ def narrowed(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     return rows.join(*_bitmap(wanted, keys), "left_semi")
 
 
+def left_out(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The rows that `narrowed` drops, none of whose `keys` are in `wanted`."""
+    return rows.join(*_bitmap(wanted, keys), "left_anti")
+
+
 def marked(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """All rows, with `maybe_wanted` true on those that `narrowed` keeps."""
     joined = rows.join(*_bitmap(wanted, keys), "left")

@@ -14,7 +14,7 @@ from fraudloom.llm import queries, queries_sql, recipe
 from fraudloom.llm.corpus import TABLES, Corpus
 from fraudloom.llm.tables import keep
 from tests.llm.test_near_duplicates import brute_force
-from tests.llm.texts import ODD_TEXTS, corpus, has_clashes_intact, junk, prose, with_clashes
+from tests.llm.texts import ODD_TEXTS, corpus, has_clashes_intact, junk, plan_of, prose, with_clashes
 
 QUERIES = [name for name, item in vars(queries).items() if getattr(item, "__module__", None) == queries.__name__]
 ADDRESS = "someone.17@mail.example.com"
@@ -118,3 +118,9 @@ def test_the_pipeline_hands_texts_to_python_in_small_batches_and_restores_the_se
         sizes = [row.size for row in result.collect()]
         assert len(sizes) == 1200 and max(sizes) < 3 << 20
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_no_stage_leaves_python_work_to_run_after_its_batch_bound_is_lifted(spark, planted, name):
+    plan = plan_of(dict(corpus_pipeline.STAGES)[name](spark, Corpus(spark, planted).documents, planted))
+    assert not [step for step in ("EvalPython", "InArrow", "InPandas") if step in plan]

@@ -1,6 +1,7 @@
 """The lattice gives the ids of the SentencePiece library, and decoding gives the text back."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,3 +113,11 @@ def test_edges_are_grouped_by_a_single_aggregate(spark, model):
 def test_no_task_of_the_encoder_needs_two_python_workers(spark, model, broadcast_bytes):
     plan = plan_of(encode(documents(spark, enumerate(["a b", "b c"])), model, broadcast_bytes))
     assert max(stage.count("ArrowEvalPython") for stage in plan.split("Exchange hashpartitioning")) == 1
+
+
+def test_an_unwanted_text_is_shuffled_in_compressed_form_only(spark, model):
+    rows = documents(spark, enumerate(["a b", None, "b c"])).withColumn("lang", F.lit("en"))
+    lean, full = (encode(rows, model, broadcast_bytes=0, keep_text=keep_text) for keep_text in (False, True))
+    assert [bool(re.search(r"struct\([^)]*text#", plan_of(result))) for result in (lean, full)] == [False, True]
+    assert lean.columns == ["doc_id", "lang", "ids", "n_tokens"]
+    assert sorted(lean.collect()) == sorted(full.drop("text").collect())

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from fraudloom.llm.pii import replace_personal_data
 from fraudloom.llm.pii_entities import GIVEN_NAMES, Detector, iban_remainder
 from fraudloom.llm.pii_surrogates import Surrogates, luhn_remainder, written_like
-from tests.llm.texts import ODD_TEXTS, documents, has_clashes_intact, prose, with_clashes
+from tests.llm.texts import ODD_TEXTS, documents, has_clashes_intact, plan_of, prose, with_clashes
 
 KEY = b"a key for the tests"
 DETECTOR, SURROGATES = Detector(), Surrogates(KEY)
@@ -132,3 +132,12 @@ def test_odd_rows(spark, as_if_large):
     assert first == second and "203.0.113.7" not in first and has_clashes_intact(result)
     with pytest.raises(ValueError, match="key"):
         replace_personal_data(documents(spark, []), b"")
+
+
+def test_rewriting_at_once_gives_the_same_rows_and_leaves_no_python_work(spark):
+    crowded = [f"1.{a}.{b}.{c}" for a in range(1, 3) for b in range(1, 10) for c in range(1, 10)]
+    texts = [*PERSONAL, *HARMLESS, *ODD_TEXTS, *crowded]
+    rows = with_clashes(documents(spark, product((None, 1, 1), texts)))
+    lazy, eager = (replace_personal_data(rows, KEY, eager=at_once) for at_once in (False, True))
+    assert "EvalPython" not in plan_of(eager) and eager.dtypes == lazy.dtypes
+    assert sorted(eager.collect(), key=repr) == sorted(lazy.collect(), key=repr)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from fraudloom.llm import quality_ranker as ranker
 from fraudloom.llm.text_features import FEATURES
 from tests.builders import frame
-from tests.llm.texts import ODD_TEXTS, documents, has_clashes_intact, junk, prose, with_clashes
+from tests.llm.texts import ODD_TEXTS, documents, has_clashes_intact, junk, plan_of, prose, with_clashes
 
 LABELS = "doc_id long, quality int"
 
@@ -86,3 +86,12 @@ def test_odd_rows(spark, labels):
 def test_without_both_classes_every_text_with_words_is_kept(spark):
     rows = documents(spark, [(1, "some words"), (2, "more"), (3, None)])
     assert {row.doc_id for row in ranker.keep_good_documents(rows, frame(spark, LABELS, [(1, 1)])).collect()} == {1, 2}
+
+
+def test_rows_that_share_an_id_or_have_none_are_judged_by_their_own_texts(spark, labels):
+    good = prose(100, "good")
+    mixed = [(doc_id, text) for doc_id in (None, 1000) for text in (good, good, junk(100, 1), None)]
+    kept = ranker.keep_good_documents(documents(spark, TEXTS + mixed), labels)
+    assert "EvalPython" not in plan_of(kept)
+    rows = kept.where("doc_id IS NULL OR doc_id = 1000").collect()
+    assert sorted((row.doc_id or 0, row.text) for row in rows) == [(0, good)] * 2 + [(1000, good)] * 2
