publish_warehouse: count distinct values under narrow keys

Symptom: Profiling the published tables took nearly three times the task memory of any other step, so it is the first to spill as input splits grow.
Fix: Group by column number and value with one counter, and count text and the other columns in separate tasks. No value is cast and each column is still read once.
Effect: at 1 GB of input CPU 1726 -> 1553 s, shuffle 5.01 -> 5.03 GB, spill 0.71 -> 0.00 GB, read 4.16 -> 4.16 GB, longest task 35 -> 14 s, peak JVM execution memory of a task 834 -> 436 MB; at 6 GB of input CPU 8147 -> 6811 s, shuffle 42.92 -> 43.81 GB, spill 5.64 -> 0.00 GB, read 33.53 -> 33.56 GB, longest task 42 -> 23 s, peak JVM execution memory of a task 1476 -> 738 MB; with hot keys, at 1 GB of input CPU 1716 -> 1571 s, shuffle 4.85 -> 4.85 GB, spill 0.69 -> 0.00 GB, read 4.05 -> 4.05 GB, longest task 30 -> 15 s, peak JVM execution memory of a task 885 -> 436 MB.

@@ -3,16 +3,19 @@
 from collections.abc import Mapping
 from functools import reduce
 from itertools import starmap
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from fraudloom.functions.banking import total_amount
 from fraudloom.functions.times import day_of
 from fraudloom.operators import quality
 from fraudloom.operators.merge import differs, first_versions, rows_to_insert
 from fraudloom.operators.staging import FeedBatch
-from fraudloom.schemas import PRIMARY_KEYS
+from fraudloom.schemas import LONG, PRIMARY_KEYS, TEXT, schema
+from fraudloom.session import small_table
 from fraudloom.sources import manifest
 from fraudloom.sources.feeds import FEEDS, Feed
 from fraudloom.sources.inbox import TableInbox
@@ -152,15 +155,41 @@ def key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each column of the named tables, the exact numbers of rows, nulls and distinct values, in one scan."""
+    """For each column of the named stored tables, the exact numbers of rows, nulls and distinct values.
 
-    def profile(name: str, rows: DataFrame) -> DataFrame:
-        total = F.count("*")
-        counts = (F.struct(F.lit(c), total, total - F.count(c), F.count_distinct(c)) for c in rows.columns)
-        return rows.agg(F.array(*counts).alias("columns")).select(F.lit(name), F.inline("columns"))
-
-    profiles = reduce(DataFrame.union, starmap(profile, tables.items()))
-    return profiles.toDF("table_name", "column_name", "row_count", "null_count", "distinct_count")
+    A task holds every distinct value that it reads. So text and the other columns are counted by separate tasks,
+    under keys that are not as wide as the table. Each column is read once.
+    """
+    names, counts = [], []
+    for name, rows in tables.items():
+        text, others = {}, {}
+        for field in rows.schema:
+            (text if field.dataType == TEXT else others)[len(names)] = field
+            names.append((len(names), name, field.name))
+        counts += [_value_counts(rows, fields) for fields in (text, others) if fields]
+    totals = (
+        reduce(DataFrame.union, counts)
+        .groupBy("column_no")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.col("is_null"), F.col("count"))).alias("null_count"),
+            F.count_if(~F.col("is_null")).alias("distinct_count"),
+        )
+    )
+    columns = small_table(totals.sparkSession, names, schema(column_no=LONG, table_name=TEXT, column_name=TEXT))
+    return columns.join(totals, "column_no", "left").drop("column_no").fillna(0)
+
+
+def _value_counts(rows: DataFrame, fields: Mapping[int, StructField]) -> DataFrame:
+    """One row per numbered field and value in it: `column_no`, whether the value `is_null`, and its `count`."""
+    # Fields of one type share a slot, so that no value has to be cast and each is compared by its own type's rules.
+    slots = {field.dataType: f"value_{number}" for number, field in fields.items()}
+    cells = []
+    for number, field in fields.items():
+        cells += [F.lit(number), *(F.col(field.name) if kind == field.dataType else F.lit(None) for kind in slots)]
+    values = rows.select(F.stack(F.lit(len(fields)), *cells)).toDF("column_no", *slots.values())
+    is_null = reduce(and_, map(F.isnull, slots.values())).alias("is_null")
+    return values.groupBy(values.columns).count().select("column_no", is_null, "count")
 
 
 def quarantine_summary(quarantine: DataFrame) -> DataFrame:
